@@ -1,0 +1,35 @@
+"""State that a sink hands from one micro-batch to the next as a DataFrame.
+
+Spark's per-key state functions give all rows of a key to one Python call. Alerting logic written
+against this class is ordinary DataFrame code instead, which splits hot keys and stays in the JVM.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tillstream.sources.parquet_table import ParquetTable
+from tillstream.sources.tables import BatchId
+from tillstream.streaming.runner import Run
+
+
+class Carry:
+    """What the batch before `batch` left, stored inside the query's checkpoint.
+
+    A sink writes its output first and calls `hand_on` last. A retry then either finds `batch_done`
+    or starts from the same `rows` as the failed attempt.
+    """
+
+    def __init__(self, spark: SparkSession, run: Run, batch: BatchId, schema: StructType):
+        self._table = ParquetTable(spark, f"{run.checkpoint}/carry", schema)
+        self._batch = batch
+        version = self._table.version()
+        self.batch_done = version.includes(batch)
+        self.rows = self._table.read()
+        self.newest_event: int | None = version.properties.get("newest_event")
+
+    def newest_with(self, micros: int | None) -> int | None:
+        """The greatest event time so far in epoch microseconds, given that of this batch."""
+        return max((time for time in (self.newest_event, micros) if time is not None), default=None)
+
+    def hand_on(self, rows: DataFrame, newest_event: int | None) -> None:
+        self._table.overwrite(rows, self._batch, newest_event=newest_event)
