@@ -1,6 +1,6 @@
 """UTC time arithmetic on epoch microseconds, independent of the session's and host's time zone."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -71,6 +71,12 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period_index(time, DAY).cast("int"))
 
 
+def is_on_date(time: str, day: date) -> Column:
+    """Whether `time` lies on a UTC date, as a range that a scan can check against statistics."""
+    midnight = datetime(day.year, day.month, day.day)
+    return (F.col(time) >= instant(midnight)) & (F.col(time) < instant(midnight + timedelta(days=1)))
+
+
 def parse_instant(text: Column) -> Column:
     """Read ISO-8601 text as an instant: UTC unless it names an offset, null if unreadable.
 

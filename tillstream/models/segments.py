@@ -34,7 +34,7 @@ def segment_buyers(bronze: DataFrame, segments: int = 5) -> DataFrame:
         **{f"{name}_spread": F.stddev_pop(trait) for name, trait in traits.items()},
     )
     shown = ["user_id", "orders", "spend", (F.lit(stats["today"]) - F.col("last_day")).cast("int").alias("idle_days")]
-    if stats["today"] is None:
+    if not any(stats[f"{name}_spread"] for name in traits):
         return buyers.select(*shown, F.lit(0).alias("segment"))
 
     def standardised(name: str) -> Column:

@@ -96,11 +96,16 @@ def _tile_pairs(contents: DataFrame, tile_size: int) -> DataFrame:
     meetings = tiles.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).withColumns(
         {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
     )
+
+    def items_of(end: str) -> Column:
+        """Null for a tile that no item fell into, so that the meeting yields no pairs."""
+        return F.first(F.when(F.col("tile") == F.col(end), F.col("items")), ignorenulls=True)
+
     return (
         # A fixed width, since adaptive execution would go by the tiles' bytes, not by their pairs.
         meetings.repartition(shuffle_width(contents.sparkSession), "basket", "low", "high")
         .groupBy("basket", "low", "high")
-        .agg(F.min_by("items", "tile").alias("left"), F.max_by("items", "tile").alias("right"))
+        .agg(items_of("low").alias("left"), items_of("high").alias("right"))
         .select("left", "right", (F.col("low") == F.col("high")).alias("same_tile"))
     )
 

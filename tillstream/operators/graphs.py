@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.frames import materialize, materialize_measuring
+from tillstream.operators.frames import materialize, materialize_measuring, small_frame
 from tillstream.operators.joins import Dimension, lookup
+from tillstream.schemas import schema_of
 
 _ROUNDS_PER_CHECKPOINT = 5
 
 # The extra node through which `page_rank` passes what is shared out evenly.
 _POOL = -1
+_FLOW = schema_of(source="long", node="long", share="double")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -62,22 +64,28 @@ def page_rank(nodes: DataFrame, edges: DataFrame, rounds: int, damping: float) -
     totals = Dimension.of(outflow)
     if not totals.count:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    even_share = F.lit(1 / totals.count)
-
-    def also_into_pool(flows: DataFrame) -> DataFrame:
-        targets = F.when(F.col("outflow") == 0, F.array("node", F.lit(_POOL))).otherwise(F.array("node"))
-        return flows.withColumn("node", F.explode(targets)).drop("outflow")
 
     along_edges = lookup(edges, totals.renamed("source", "outflow"), "source").select(
         F.col("target").alias("node"), "source", (F.col("weight") / F.col("outflow")).alias("share")
     )
-    from_pool = totals.rows.withColumns({"source": F.lit(_POOL), "share": even_share})
-    flows = also_into_pool(lookup(along_edges, totals, "node").unionByName(from_pool))
-    scores = also_into_pool(totals.rows).groupBy("node").agg(F.sum(even_share).alias("score"))
+    from_pool = totals.rows.withColumns({"source": F.lit(_POOL), "share": F.lit(1 / totals.count)})
+    receivers = F.when(F.col("outflow") == 0, F.array("node", F.lit(_POOL))).otherwise(F.array("node"))
+    # An empty flow to itself keeps the pool among the scores when there is no dead end.
+    keep_pool = small_frame(nodes.sparkSession, [(_POOL, _POOL, 0.0)], _FLOW)
+    flows = (
+        lookup(along_edges, totals, "node")
+        .unionByName(from_pool)
+        .select("source", F.explode(receivers).alias("node"), "share")
+        .union(keep_pool)
+        .groupBy("source", "node")
+        .agg(F.sum("share").alias("share"))
+        # Partitioned by receiver, the flows aren't shuffled again while the scores can be broadcast.
+        .repartition("node")
+        .persist()
+    )
+    # Sharing a total of 1 out evenly, as the pool does, gives the uniform start.
+    scores = flows.where(F.col("source") == _POOL).select("node", F.col("share").alias("score"))
     passed_on = damping * F.col("score") + F.when(F.col("source") == _POOL, 1 - damping).otherwise(0)
-
-    # Partitioned by receiver, the flows are never shuffled again while the scores can be broadcast.
-    flows = flows.repartition("node").persist()
     try:
         for done in range(1, rounds + 1):
             senders = totals.bounding(scores.toDF("source", "score"))

@@ -26,9 +26,9 @@ def exact_percentiles(
     """
     rows = rows.select(key, F.col(value).alias("value"))
     number = F.col("value")
-    magnitude = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BINS_PER_E_FOLD)
+    magnitude = F.floor(F.log(F.abs(number)) * _BINS_PER_E_FOLD)
     wanted = (
-        _histogram(rows, [key], magnitude)
+        _histogram(rows, [key], 2 * magnitude + (number < 0).cast("int"))
         .withColumn("total", F.sum("size").over(Window.partitionBy(key)))
         .withColumn("percent", F.explode(F.lit(list(percents))))
         .withColumn("rank", floor_div(F.col("total") * F.col("percent") + 99, 100))

@@ -4,3 +4,22 @@ Every public function takes `(spark, data_dir)` and returns its result as a Data
 write tables or run streams do so in a new workspace in the shared folder, and never change the
 data folder. `sql/` states the exact results a second time, in DuckDB's SQL, for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillstream.plans import audits, ingestion, insights, predictions, serving, streams, upkeep
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def all_plans() -> dict[str, Plan]:
+    """Every plan by its name."""
+    return {
+        name: function
+        for module in (ingestion, streams, serving, upkeep, audits, insights, predictions)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and inspect.getmodule(function) is module and name[0] != "_"
+    }

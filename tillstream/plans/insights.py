@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.analytics import buyers, estimates, funnel, products, revenue
+from tillstream.plans._tables import stored
 from tillstream.sources.datasets import bronze_orders
-from tillstream.sources.parquet_table import ParquetTable
-from tillstream.sources.workspace import new_workspace
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the serving table of measures by date, category and status, and return it."""
-    return _stored(revenue.cube(bronze_orders(spark, data_dir)), "revenue-cube")
+    return stored(revenue.cube(bronze_orders(spark, data_dir)), "revenue-cube")
 
 
 def revenue_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +74,7 @@ def product_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_unique_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a buyer sketch per date and category; estimate daily and weekly buyers from them."""
-    summaries = _stored(estimates.buyer_summaries(bronze_orders(spark, data_dir)), "buyer-summaries")
+    summaries = stored(estimates.buyer_summaries(bronze_orders(spark, data_dir)), "buyer-summaries")
     return estimates.unique_buyers(summaries)
 
 
@@ -87,10 +86,3 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyers and products behind at least one order in a hundred."""
     return estimates.heavy_hitters(bronze_orders(spark, data_dir))
-
-
-def _stored(rows: DataFrame, label: str) -> DataFrame:
-    spark = rows.sparkSession
-    table = ParquetTable(spark, new_workspace(spark, label).location, rows.schema)
-    table.overwrite(rows)
-    return table.read()

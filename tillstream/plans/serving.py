@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.analytics import dashboard, report
 from tillstream.analytics.dashboard import DEFAULT_RECENT_ORDERS, order_totals
-from tillstream.plans.upkeep import stored_bronze, stored_silver
+from tillstream.plans._tables import stored_bronze, stored_silver
 from tillstream.silver import revenue_windows
 from tillstream.sources.datasets import bronze_orders
 from tillstream.sources.workspace import new_workspace

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream import bronze, silver
+from tillstream import bronze
 from tillstream.analytics.dashboard import headline_figures, order_totals
 from tillstream.functions.money import finite, sum_or_zero, without_nan
 from tillstream.functions.times import utc_date
 from tillstream.operators.frames import small_frame, union_all
-from tillstream.schemas import BRONZE, PROMOTED_ORDER_EVENT, SILVER, schema_of
+from tillstream.plans._tables import stored_bronze, stored_silver
+from tillstream.schemas import BRONZE, PROMOTED_ORDER_EVENT, schema_of
 from tillstream.sources import datasets
 from tillstream.sources.parquet_table import ParquetTable
 from tillstream.sources.tables import Table
@@ -74,18 +75,3 @@ def bronze_replay_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver from all of bronze and return the written table."""
     return stored_silver(spark, data_dir).read()
-
-
-def stored_bronze(spark: SparkSession, data_dir: str) -> Table:
-    """A new bronze table whose first version is the exported orders, read where they lie."""
-    table = ParquetTable(spark, new_workspace(spark, "bronze").location, BRONZE)
-    if datasets.has_bronze(spark, data_dir):
-        table.adopt(datasets.location(data_dir, "bronze_orders"))
-    return table
-
-
-def stored_silver(spark: SparkSession, data_dir: str) -> Table:
-    """A new silver table, backfilled from the exported orders."""
-    table = ParquetTable(spark, new_workspace(spark, "silver").location, SILVER)
-    silver.backfill(table, datasets.bronze_orders(spark, data_dir))
-    return table

@@ -5,15 +5,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+_CONTEXT_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Streams checkpoint intermediate results in every micro-batch; let Spark drop the unused ones.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+_SQL_DEFAULTS = {
     # No result depends on the session's zone; it only decides how times are printed.
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -21,10 +23,16 @@ def build_session(
     name: str = "tillstream", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings. Sizing is left to the deployment."""
-    builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**_CONTEXT_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for setting, value in unset_among(spark, _SQL_DEFAULTS).items():
+        spark.conf.set(setting, value)
+    return spark
+
+
+def unset_among(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of `defaults` for which the session has no explicit value."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
 @contextmanager

@@ -30,7 +30,8 @@ class Folder:
         return self._fs.isFile(self._path())
 
     def create(self) -> None:
-        self._fs.mkdirs(self._path())
+        if not self.exists():
+            self._fs.mkdirs(self._path())
 
     def names(self, name: str = "") -> list[str]:
         """The sorted names in a folder, less those that Spark hides; none if it is missing."""

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.functions.times import utc_date
+from tillstream.functions.times import is_on_date, utc_date
 from tillstream.operators.frames import small_frame
 from tillstream.operators.joins import same_key
 from tillstream.schemas import schema_of
@@ -77,7 +77,7 @@ class ParquetTable:
         if version.properties.get("dated_by") == time_column:
             wanted = [name for name in version.folders if _date_of(name) in (None, day.isoformat())]
             version = replace(version, folders=wanted)
-        return self._rows(version).where(utc_date(time_column) == F.lit(day.isoformat()).cast("date"))
+        return self._rows(version).where(is_on_date(time_column, day))
 
     def history(self, latest: int | None = None) -> DataFrame:
         versions = map(self.version, range(self._latest_number(), -1, -1)[:latest])

@@ -33,14 +33,14 @@ class Topic(Protocol):
         """Durably append binary `key` and `value` records."""
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
+def open_topic(spark: SparkSession, address: str, kafka_options: dict[str, str] | None = None) -> Topic:
     """`kafka://host:port,host:port/name` opens a Kafka topic, any other address a folder."""
     if not address.startswith(KAFKA_SCHEME):
-        return FolderTopic(spark, address)
+        return FolderTopic.create(spark, address)
     servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"expected {KAFKA_SCHEME}<servers>/<topic>, got {address}")
-    return KafkaTopic(spark, servers, name)
+    return KafkaTopic(spark, servers, name, kafka_options or {})
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.times import interval_text
-from tillstream.session import runs_on_one_machine, scoped_settings
+from tillstream.session import runs_on_one_machine, scoped_settings, unset_among
 from tillstream.silver import WATERMARK_DELAY
 from tillstream.sources.tables import BatchId
 
@@ -101,4 +101,4 @@ def _unset_defaults(spark: SparkSession) -> dict[str, str]:
     if runs_on_one_machine(spark):
         # Adaptive execution can't merge state partitions, and 200 of them swamp a single machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    return unset_among(spark, defaults)
