@@ -29,6 +29,13 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path())
 
+    def file_size(self) -> int:
+        return self._fs.getFileStatus(self._path()).getLen()
+
+    def is_mounted(self) -> bool:
+        """Whether this is a path of the operating system rather than of HDFS or an object store."""
+        return self.qualified().startswith("file:")
+
     def create(self) -> None:
         if not self.exists():
             self._fs.mkdirs(self._path())

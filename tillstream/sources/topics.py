@@ -16,6 +16,10 @@ KAFKA_SCHEME = "kafka://"
 
 _START_NOTE = "topic-start"
 
+# Compressed records worth a decoding task of their own, and the usual size of a Parquet row group.
+_TASK_BYTES = 512 * 1024
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 class Topic(Protocol):
     """A source and sink of `TOPIC_RECORD` rows."""
@@ -62,6 +66,8 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": starting_offsets,
             "failOnDataLoss": "false",
+            # Offset ranges are split, so that a topic with one busy partition still uses every core.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self.options,
         }
 
@@ -116,14 +122,14 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         reader = self._spark.read.schema(TOPIC_RECORD)
-        return reader.parquet(self._folder.location, recursiveFileLookup=True)
+        return self._spread(reader.parquet(self._folder.location, recursiveFileLookup=True))
 
     def stream(self) -> DataFrame:
         location = self._folder.location
         if self._folder.is_file():
             # The file source takes a folder or a pattern, but not the name of one file.
             location = re.sub(r"([^/]+)$", r"{\1}", location)
-        return self._spark.readStream.schema(TOPIC_RECORD).parquet(location, recursiveFileLookup=True)
+        return self._spread(self._spark.readStream.schema(TOPIC_RECORD).parquet(location, recursiveFileLookup=True))
 
     def stream_from_end(self, checkpoint: str) -> DataFrame:
         """The backlog's files are pruned by their modification time and never opened."""
@@ -156,6 +162,12 @@ class FolderTopic:
         """Make a staged delivery visible."""
         self._folder.rename(staged, f"delivery-{uuid4().hex}")
 
+    def _spread(self, records: DataFrame) -> DataFrame:
+        """Deal out the records of a lone file that has too few row groups to occupy the cores."""
+        size = self._folder.file_size() if self._folder.is_file() else 0
+        tasks = min(self._spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
+        return records.repartition(tasks) if tasks > 1 + size // _ROW_GROUP_BYTES else records
+
     @staticmethod
     def _staging_name() -> str:
         return f"_staged/{uuid4().hex}"

@@ -10,7 +10,7 @@ from tillstream.schemas import CONFIRMED, PENDING, SHIPPED, STATUSES, schema_of
 from tillstream.silver import WATERMARK_DELAY
 from tillstream.sources.tables import BatchId, Table
 from tillstream.streaming.carry import Carry
-from tillstream.streaming.runner import Run, start, watermarked
+from tillstream.streaming.runner import LARGE_STATE, Run, start, upsert_into, watermarked
 from tillstream.wire import decode_orders
 
 ORDER_STATE = schema_of(
@@ -42,7 +42,7 @@ def start_order_state(records: DataFrame, run: Run, table: Table) -> StreamingQu
         .select("order_id", "newest.*", "event_count")
         .select(*ORDER_STATE.names)
     )
-    return start(states, lambda changed, batch: table.upsert(changed, ["order_id"], batch), run, "update")
+    return start(states, upsert_into(table, ["order_id"]), run, "update", LARGE_STATE)
 
 
 def start_shipment_matching(
@@ -64,7 +64,7 @@ def start_shipment_matching(
     pairs = times_of(CONFIRMED).join(times_of(SHIPPED), same_order & shipped_at.between(confirmed_at, latest))
     wait = F.unix_micros(shipped_at) - F.unix_micros(confirmed_at)
     rows = pairs.select("confirmed.order_id", confirmed_at, shipped_at, wait).toDF(*SHIPMENT.names)
-    return start(rows, table.append, run)
+    return start(rows, table.append, run, settings=LARGE_STATE)
 
 
 def start_stuck_order_alerts(
@@ -117,7 +117,7 @@ def start_stuck_order_alerts(
         alerts.append(due.select("order_id", "pending_at", deadline.alias("deadline")), batch)
         carry.hand_on(waiting.where(~is_due(newest)), newest)
 
-    return start(milestones, raise_due, run, "update")
+    return start(milestones, raise_due, run, "update", LARGE_STATE)
 
 
 def _status_events(records: DataFrame, statuses: list[str] | tuple[str, ...]) -> DataFrame:

@@ -9,19 +9,29 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.times import interval_text
 from tillstream.session import runs_on_one_machine, scoped_settings, unset_among
 from tillstream.silver import WATERMARK_DELAY
-from tillstream.sources.tables import BatchId
+from tillstream.sources.files import Folder
+from tillstream.sources.tables import BatchId, Table
 
 Sink = Callable[[DataFrame, BatchId], None]
 
-# Applied where the session has no setting of its own. RocksDB keeps state off the heap, and its
+# For jobs that keep state per order, buyer or product. RocksDB holds it off the heap, and its
 # change log makes a checkpoint cost what the micro-batch changed, not what the state holds.
-_STATE_DEFAULTS = {
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a mounted disk Hadoop's plain file system already renames atomically and keeps checksums.
+# Spark's defaults add nothing to that there, but start a dozen child processes per state file.
+_MOUNTED_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -53,7 +63,7 @@ def start(
 ) -> StreamingQuery:
     """Feed each micro-batch of `rows` to `sink`, which sees a batch again if the query retries it.
 
-    `settings` hold for this query only.
+    `settings` hold for this query only, and only where the session has no value of its own.
     """
     spark = rows.sparkSession
 
@@ -64,10 +74,15 @@ def start(
         sink(batch, BatchId(stream_id, number))
 
     writer = rows.writeStream.foreachBatch(feed).trigger(**run.trigger())
-    with scoped_settings(spark, {**_unset_defaults(spark), **(settings or {})}):
+    with scoped_settings(spark, unset_among(spark, {**_site_defaults(spark, run), **(settings or {})})):
         return writer.start(outputMode=mode, checkpointLocation=run.checkpoint)
 
 
+def upsert_into(table: Table, key: Sequence[str]) -> Sink:
+    """A sink for a query in update mode: each changed row replaces the stored one with its key."""
+    return lambda changed, batch: table.upsert(changed, key, batch)
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait for queries that end by themselves. None is left running if one of them fails."""
     try:
@@ -96,9 +111,9 @@ def stop_all(queries: Sequence[StreamingQuery]) -> None:
         query.stop()
 
 
-def _unset_defaults(spark: SparkSession) -> dict[str, str]:
-    defaults = dict(_STATE_DEFAULTS)
+def _site_defaults(spark: SparkSession, run: Run) -> dict[str, str]:
+    defaults = dict(_MOUNTED_CHECKPOINT) if Folder(spark, run.checkpoint).is_mounted() else {}
     if runs_on_one_machine(spark):
         # Adaptive execution can't merge state partitions, and 200 of them swamp a single machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return unset_among(spark, defaults)
+    return defaults

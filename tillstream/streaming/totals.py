@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.money import sum_or_zero, without_nan
 from tillstream.schemas import schema_of
 from tillstream.sources.tables import Table
-from tillstream.streaming.runner import Run, start
+from tillstream.streaming.runner import Run, start, upsert_into
 from tillstream.wire import decode_orders
 
 RUNNING_TOTAL = schema_of(
@@ -31,4 +31,4 @@ def start_running_totals(records: DataFrame, run: Run, table: Table) -> Streamin
         sum_or_zero("quantity").alias("total_units"),
         F.max("event_time").alias("last_event_time"),
     )
-    return start(totals, lambda changed, batch: table.upsert(changed, _KEY, batch), run, "update")
+    return start(totals, upsert_into(table, _KEY), run, "update")

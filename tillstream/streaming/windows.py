@@ -15,7 +15,7 @@ from tillstream.operators.ranking import top_rows_per_group
 from tillstream.schemas import ORDER_EVENT, SILVER_KEY, schema_of
 from tillstream.silver import WINDOW_LENGTH, revenue_windows
 from tillstream.sources.tables import BatchId, Table
-from tillstream.streaming.runner import Run, start, watermarked
+from tillstream.streaming.runner import LARGE_STATE, Run, start, upsert_into, watermarked
 from tillstream.wire import decode_orders
 
 PREVIEW_ROWS = 20
@@ -51,7 +51,7 @@ def start_silver(records: DataFrame, run: Run, silver: Table) -> StreamingQuery:
 def start_silver_upserts(records: DataFrame, run: Run, silver: Table) -> StreamingQuery:
     """Upsert every window that a micro-batch changes, so that readers also see open windows."""
     windows = revenue_windows(watermarked(decode_orders(records)))
-    return start(windows, lambda changed, batch: silver.upsert(changed, SILVER_KEY, batch), run, "update")
+    return start(windows, upsert_into(silver, SILVER_KEY), run, "update")
 
 
 def start_preview(records: DataFrame, run: Run, latest: Table | None = None) -> StreamingQuery:
@@ -82,7 +82,7 @@ def start_deduplicated_silver(records: DataFrame, run: Run, silver: Table) -> St
     minute = F.window("event_time", interval_text(WINDOW_LENGTH))
     events = watermarked(decode_orders(records)).groupBy(minute, *ORDER_EVENT.names).count()
     once = events.select(F.window_time("window").alias("event_time"), "category", "amount", "quantity")
-    return start(revenue_windows(once), silver.append, run)
+    return start(revenue_windows(once), silver.append, run, settings=LARGE_STATE)
 
 
 def start_sliding_revenue(
@@ -130,7 +130,7 @@ def start_top_products(
         best = top_rows_per_group(closed, "window_start", [F.desc("orders"), F.asc("product")], places)
         table.append(best.select(*TOP_PRODUCT.names), batch)
 
-    return start(sales, rank, run)
+    return start(sales, rank, run, settings=LARGE_STATE)
 
 
 def start_sessions(records: DataFrame, run: Run, table: Table, gap: int = 30 * MINUTE) -> StreamingQuery:
@@ -148,7 +148,7 @@ def start_sessions(records: DataFrame, run: Run, table: Table, gap: int = 30 * M
     )
     # Without this, every order of a reseller would be shuffled to the one task that holds its state.
     merge_first = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return start(sessions.select(*SESSION.names), table.append, run, settings=merge_first)
+    return start(sessions.select(*SESSION.names), table.append, run, settings=LARGE_STATE | merge_first)
 
 
 def start_hourly_reach(records: DataFrame, run: Run, table: Table) -> StreamingQuery:
