@@ -65,7 +65,8 @@ def order(order_id: str = "o", time: str | datetime | None = "00:00", **fields)
 
 def record(payload: dict | bytes | None, offset: int = 0, sent: datetime = MIDNIGHT, partition: int = 0) -> dict:
     value = json.dumps(payload).encode() if isinstance(payload, dict) else payload
-    return {"topic_offset": offset, "topic_partition": partition, "value": value, "timestamp": sent}
+    key = f"key {offset}".encode() if offset % 10 != 9 else None
+    return {"topic_offset": offset, "topic_partition": partition, "key": key, "value": value, "timestamp": sent}
 
 
 def frame(spark: SparkSession, rows: Iterable[dict], schema: StructType) -> DataFrame:
@@ -96,8 +97,8 @@ def write_awkward_shop(folder: Path, seed: int = 1, size: int = 900) -> str:
     categories = ["Home", "Toys", "home", "Home ", "", "Café", "Café", None]
 
     def draw(days: list[int]) -> tuple[dict, datetime, datetime | None]:
-        sent = at(rng.choice(["00:00", "00:30", "01:00", "06:00", "11:58", "13:00", "18:00", "23:57"]), rng.choice(days))
-        sent += timedelta(seconds=10 * rng.randrange(19))
+        clock = rng.choice(["00:00", "00:30", "01:00", "06:00", "11:58", "13:00", "18:00", "23:57"])
+        sent = at(clock, rng.choice(days)) + timedelta(seconds=10 * rng.randrange(19))
         lag = rng.choice([0] * 12 + [-60, 30, 120, 180, 300, 3600, 12 * 3600])
         placed = sent - timedelta(seconds=lag, microseconds=rng.choice([0, 0, 0, 1, -1, 400]))
         placed = None if rng.random() < 0.03 else placed

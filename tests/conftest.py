@@ -16,7 +16,8 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A half-hour offset with daylight saving, so that any use of the session's zone shows.

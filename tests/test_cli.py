@@ -31,6 +31,16 @@ def test_orders_travel_from_the_outbox_to_the_report_and_dashboard(tillstream, t
     assert "MERGE" in tillstream("history", "table")
 
 
+def test_records_are_quarantined_and_mended_and_jobs_follow_bronze(tillstream, awkward_shop):
+    topic = f"--topic {awkward_shop}/order_topic.parquet --from-start"
+    tillstream(f"ingest {topic} --catch-up", "bronze", "quarantine", "checkpoints")
+    assert "Added 0 events" not in tillstream("mend", "bronze", "quarantine")
+    assert "Added 0 events" in tillstream("mend", "bronze", "quarantine")
+    lookups = f"--catalog {awkward_shop}/product_catalog.parquet --prices {awkward_shop}/category_prices.parquet"
+    tillstream(f"enrich {lookups} --catch-up --compact-every 1", "bronze", "table", "checkpoints")
+    assert "OPTIMIZE" in tillstream("history", "table")
+
+
 def test_a_plan_is_printed_or_stored(tillstream, awkward_shop):
     assert "|990 " in tillstream(f"plan order_count --data {awkward_shop}")
     assert tillstream(f"plan order_count --data {awkward_shop}", "output") == ""

@@ -78,7 +78,8 @@ def test_the_forecast_beats_repeating_last_week(spark, large_shop, shop_orders):
     assert len(set(keys)) == len(keys) == 168 * datasets.category_prices(spark, large_shop).count()
     assert rows["actual_orders"].tolist() == [counts.get(key, 0) for key in keys]
     last_week = [counts.get((category, hour - WEEK), 0) for category, hour in keys]
-    assert (rows["forecast_orders"] - rows["actual_orders"]).abs().sum() < (rows["actual_orders"] - last_week).abs().sum()
+    actual = rows["actual_orders"]
+    assert (actual - rows["forecast_orders"]).abs().sum() < (actual - last_week).abs().sum()
 
 
 def test_the_forecast_ignores_the_future_and_survives_having_no_past(spark, awkward_orders, categories):
@@ -141,11 +142,10 @@ def test_recommendations_are_the_best_of_scoring_every_product(spark):
         shared = [(len(buyers[product] & buyers[mine]), len(buyers[mine]) + 10) for mine in owned[user]]
         return len(buyers[product]) / len(owned) + sum(n / base for n, base in shared if n >= 3 and n / base >= 0.1)
 
-    expected = [
-        (user, position, value)
-        for user in owned
-        for position, value in enumerate(sorted((score(user, p) for p in buyers.keys() - owned[user]), reverse=True)[:5], 1)
-    ]
+    def best_scores(user):
+        return sorted((score(user, product) for product in buyers.keys() - owned[user]), reverse=True)[:5]
+
+    expected = [(user, position, value) for user in owned for position, value in enumerate(best_scores(user), 1)]
     orders = [order(user_id=user, product=product) for user in owned for product in owned[user]]
     orders += [order(user_id=None), order(product=None), order(time=None), order(time="01:00")]
     assert_same_rows(recommendations.recommend(bronze_frame(spark, *orders), at("01:00")).drop("product"), expected)

@@ -17,6 +17,7 @@ from tillstream.operators.graphs import connected_components, page_rank
 from tillstream.operators.joins import Dimension, lookup
 from tillstream.operators.ordered import neighbours, running_totals
 from tillstream.operators.percentiles import exact_percentiles
+from tillstream.operators.ranking import number_rows
 from tillstream.schemas import schema_of
 from tillstream.session import scoped_settings
 
@@ -89,10 +90,20 @@ def test_running_totals_spread_a_key_that_holds_every_row(spark, unmerged_partit
     assert largest_partition(running_totals(rows, "key", "time", count=F.lit(1))) <= 3000
 
 
-def test_neighbours_match_brute_force(table, rng):
+@pytest.mark.parametrize("slices", [None, "time div 100"])
+def test_neighbours_match_brute_force(table, rng, slices):
     rows = [(rng.choice(["hot", "hot", f"k{n % 50}"]), rng.choice([7, rng.randrange(900)])) for n in range(3000)]
     expected = [(key, *pair) for key, times in by_key(rows).items() for pair in itertools.pairwise(sorted(set(times)))]
-    assert_same_rows(neighbours(table(rows, key="string", time="long"), "key", "time"), expected)
+    result = neighbours(table(rows, key="string", time="long"), "key", "time", slices and F.expr(slices))
+    assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("size", [0, 3, 2000])
+def test_rows_are_numbered_across_tasks_like_a_single_sort(table, rng, unmerged_partitions, size):
+    values = [rng.choice([5, rng.randrange(500)]) for _ in range(size)]
+    numbered = number_rows(table(zip(values, range(size), strict=True), x="long", n="long"), [F.desc("x"), F.asc("n")])
+    assert rows_of(numbered.select("position", "x")) == list(enumerate(sorted(values, reverse=True), 1))
+    assert size < 100 or largest_partition(numbered) < size / 4
 
 
 @pytest.mark.parametrize("sort_limit", [1, 10_000])

@@ -4,13 +4,13 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import event, records_frame
+from tests.builders import bronze_frame, event, order, records_frame
 from tests.comparison import assert_same_rows
 from tillstream.schemas import BRONZE, SILVER
 from tillstream.sources.parquet_table import ParquetTable
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming import processor
-from tillstream.streaming.runner import supervise
+from tillstream.streaming.runner import stop_all, supervise
 
 
 @pytest.fixture
@@ -24,15 +24,42 @@ def parts(spark, tmp_path):
     }
 
 
-def test_only_the_first_start_skips_the_backlog(spark, parts):
+@pytest.mark.parametrize("through_bronze", [False, True])
+def test_only_the_first_start_skips_the_backlog(spark, parts, through_bronze):
     parts["topic"].deliver(records_frame(spark, event("backlog")))
-    processor.run_processor(**parts, live=False)
+    processor.run_processor(**parts, live=False, through_bronze=through_bronze)
     parts["topic"].deliver(records_frame(spark, event("while stopped"), event("later", "00:10")))
-    processor.run_processor(**parts, live=False)
+    processor.run_processor(**parts, live=False, through_bronze=through_bronze)
     assert_same_rows(parts["bronze"].read().select("order_id"), [("while stopped",), ("later",)])
     assert_same_rows(parts["silver"].read().select("order_count"), [(1,)])
 
 
+def test_through_bronze_the_live_outputs_share_one_read_of_the_topic(spark, parts, monkeypatch, capsys):
+    monkeypatch.setattr(processor, "TABLE_TRIGGER", 0)
+    monkeypatch.setattr(processor, "PREVIEW_TRIGGER", 0)
+    parts["bronze"].append(bronze_frame(spark, order(category="Stored")))
+    queries = processor.start_processor(**parts, through_bronze=True)
+    try:
+        parts["topic"].deliver(records_frame(spark, event(time="00:10", category="Fresh")))
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        stop_all(queries)
+    assert ["/topic" in query.lastProgress.sources[0].description for query in queries] == [True, False, False]
+    assert_same_rows(parts["silver"].read().select("category"), [("Stored",)])
+    printed = capsys.readouterr().out
+    assert "Fresh" in printed and "Stored" not in printed
+
+
+def test_a_long_run_compacts_its_tables_without_repeating_rows_downstream(spark, parts):
+    for time in ("00:00", "00:00", "00:10"):
+        parts["topic"].deliver(records_frame(spark, event(time=time)))
+        processor.run_processor(**parts, live=False, skip_backlog=False, through_bronze=True, batches_per_compaction=2)
+    operations = [row.operation for row in parts["bronze"].history().collect()]
+    assert operations == ["STREAMING UPDATE", "OPTIMIZE", "STREAMING UPDATE", "STREAMING UPDATE"]
+    assert_same_rows(parts["silver"].read().select("order_count"), [(2,)])
+
+
 def test_live_outputs_trigger_every_ten_and_fifteen_seconds(parts, monkeypatch):
     start = Mock()
     for output in ("start_bronze", "start_silver", "start_preview"):

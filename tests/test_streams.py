@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import at, event, frame, records_frame
 from tests.comparison import assert_same_rows
+from tillstream.cli import STREAM_JOBS
 from tillstream.schemas import BRONZE, CATEGORY_PRICES, PRODUCT_CATALOG, SILVER
 from tillstream.sources.parquet_table import ParquetTable
 from tillstream.sources.topics import FolderTopic
@@ -12,6 +13,7 @@ from tillstream.streaming import ingest, lifecycle, totals, velocity, windows
 from tillstream.streaming.carry import Carry
 from tillstream.streaming.replay import replay_in_blocks
 from tillstream.streaming.runner import Run, finish
+from tillstream.wire import decode_orders
 
 
 class Job:
@@ -103,6 +105,18 @@ def test_enrichment_works_with_a_catalog_too_large_to_broadcast(spark, job, with
     assert_same_rows(rows.select("listed", "category", "in_range"), expected)
 
 
+@pytest.mark.parametrize("name", ["silver", "sessions", "order-state", "shipments"])
+def test_a_job_gives_the_same_rows_from_bronze_as_from_the_topic(spark, job, tmp_path, name):
+    start_job, schema = STREAM_JOBS[name]
+    payloads = [event(), event(time="00:01", status="confirmed"), event(time="02:00", status="shipped"), b"no order"]
+    bronze = ParquetTable(spark, str(tmp_path / "bronze"), BRONZE)
+    bronze.append(decode_orders(records_frame(spark, *payloads)))
+    followed = ParquetTable(spark, str(tmp_path / "followed"), schema)
+    finish(start_job(bronze.stream(), Run(str(tmp_path / "following")), followed))
+    assert followed.read().count() > 0
+    assert_same_rows(followed.read(), job(start_job, schema).feed(*payloads))
+
+
 def test_an_order_is_late_only_by_the_watermark_of_the_batch_before(topic_with_late_orders):
     silver = replay_in_blocks(topic_with_late_orders, windows.start_silver, SILVER, close_windows=True)
     assert_counts(silver.read(), {"00:01": 1, "00:03": 1, "00:05": 2})

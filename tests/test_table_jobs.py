@@ -70,7 +70,8 @@ def test_a_replay_adds_only_missing_events_and_only_once(spark, bronze_table):
     odd = {"amount": math.nan, "user_id": None}
     bronze_table.append(bronze_frame(spark, order("known"), order("known"), order("odd", None, **odd)))
     replayed = [event("known"), event("odd", None, **odd), event("known", status="shipped"), event("new")]
-    records = records_frame(spark, *replayed, sent=at("02:00")).union(records_frame(spark, event("new"), sent=at("01:00")))
+    earlier_copy = records_frame(spark, event("new"), sent=at("01:00"))
+    records = records_frame(spark, *replayed, sent=at("02:00")).union(earlier_copy)
     added = bronze.merge_replay(bronze_table, records)
     assert_same_rows(added.select("order_id", "kafka_ingest_time"), [("known", at("02:00")), ("new", at("01:00"))])
     assert bronze.merge_replay(bronze_table, records).count() == 0
@@ -82,7 +83,10 @@ def test_the_layout_report_counts_rows_and_files_per_event_date(spark, bronze_ta
         bronze_table.append(bronze_frame(spark, order(kafka_ingest_time=at(sent)), order(sent, None, amount=math.inf)))
     assert {row.file_count for row in bronze.layout_by_date(bronze_table.read()).collect()} == {2}
     bronze_table.compact("event_time")
-    expected = [(date(2025, 3, 31), 2, 1, 20.0, at("01:00"), at("02:00"), 1), (None, 2, 2, 0.0, at("00:00"), at("00:00"), 1)]
+    expected = [
+        (date(2025, 3, 31), 2, 1, 20.0, at("01:00"), at("02:00"), 1),
+        (None, 2, 2, 0.0, at("00:00"), at("00:00"), 1),
+    ]
     assert_same_rows(bronze.layout_by_date(bronze_table.read()), expected)
 
 
@@ -125,7 +129,8 @@ def test_the_number_of_recent_orders_is_checked(spark, count):
 
 
 @pytest.mark.parametrize(
-    ("low", "high", "width"), [(5, 5, 1), (0, 29.99, 1), (0, 30, 2), (-0.01, 29, 2), (3, 1500, 100), (-1e308, 1e308, 1e307)]
+    ("low", "high", "width"),
+    [(5, 5, 1), (0, 29.99, 1), (0, 30, 2), (-0.01, 29, 2), (3, 1500, 100), (-1e308, 1e308, 1e307)],
 )
 def test_bin_width(low, high, width):
     assert dashboard.bin_width(low, high) == width

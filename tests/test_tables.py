@@ -10,8 +10,9 @@ from tillstream.operators.frames import small_frame
 from tillstream.schemas import BRONZE, schema_of
 from tillstream.sources.delta_table import SESSION_SETTINGS, DeltaTable
 from tillstream.sources.files import Folder
-from tillstream.sources.parquet_table import ParquetTable, TableConflict
-from tillstream.sources.tables import BatchId
+from tillstream.sources.parquet_table import ParquetTable
+from tillstream.sources.tables import BatchId, TableConflict
+from tillstream.streaming.runner import Run, finish, start
 
 STOCK = schema_of(name="string", units="long")
 
@@ -94,6 +95,21 @@ def test_new_columns_widen_the_table_without_rewriting_it(table, stock):
     assert table.read(0).columns == STOCK.names
 
 
+def test_a_stream_gets_each_appended_row_once_despite_compaction(table, stock, tmp_path):
+    def follow(checkpoint, since=0):
+        seen = []
+        finish(start(table.stream(since), lambda rows, _: seen.extend(rows_of(rows)), Run(str(tmp_path / checkpoint))))
+        return sorted(seen)
+
+    assert follow("all") == []
+    for batch in [BatchId("a", 1), BatchId("a", 1), BatchId("a", 2)]:
+        table.append(stock(batch), batch)
+    assert follow("all") == [("a", 1), ("a", 2)]
+    table.compact()
+    table.append(stock(("b", 3)))
+    assert follow("all") == follow("newest", since=table.latest_version()) == [("b", 3)]
+
+
 def test_history_lists_the_latest_commits_including_empty_ones(parquet_table, stock):
     for number in range(7):
         parquet_table.append(stock(*[("a", 1)] * (number % 3)), BatchId("stream", number))
@@ -156,6 +172,10 @@ def test_compaction_lets_one_date_be_read_alone(spark, tmp_path):
     assert compacted < set(bronze.read().inputFiles())
     assert bronze.read().count() == 12
 
+    bronze.append(batch)
+    bronze.compact()
+    assert len(bronze.read_date("event_time", date(2025, 3, 31)).inputFiles()) == 3
+
 
 def test_rows_written_during_a_compaction_survive_it(parquet_table, stock, monkeypatch):
     parquet_table.append(stock(("a", 1)))

@@ -9,7 +9,7 @@ from tests.builders import MIDNIGHT, NOT_ORDERS, at, event, frame, records_frame
 from tests.comparison import assert_same_rows, rows_of
 from tillstream.schemas import BRONZE, ORDER_EVENT, OUTBOX, schema_of
 from tillstream.sources import datasets
-from tillstream.wire import decode_orders, encode_orders, triage_records
+from tillstream.wire import decode_orders, encode_orders, mend_records, triage_records
 
 
 def decoded(spark, column, members):
@@ -83,6 +83,15 @@ def test_triage_keeps_the_raw_record_and_names_the_reason(spark):
     assert_same_rows(triaged.select("rejected.value", "rejected.reason"), [*reasons.items(), (None, None)])
 
 
+def test_batches_and_objects_without_an_id_are_mended_but_cut_off_text_is_not(spark):
+    mendable = [b'{"amount": 1.5, "order_id": null}\n', b'[{"order_id": "a", "amount": NaN}, 7, {"order_id": "b"}]']
+    hopeless = [b'{"amount": 1', b'{"gift": {"amount": 1}', b'[{"order_id": "c"}', b'[{"order_id": "d"}] x', b"{}"]
+    keyless = b'{"amount": 2}'
+    records = records_frame(spark, *mendable, *hopeless, None, b"\xff", keyless)
+    orders = decode_orders(mend_records(triage_records(records).select("rejected.*")))
+    assert_same_rows(orders.select("order_id", "amount"), [("key 0", 1.5), ("a", math.nan), ("b", None)])
+
+
 def test_encoding_writes_every_member_in_order(spark):
     waiting = [
         {**event("é\n", amount=12.3456), "created_at": at("01:02:03")},

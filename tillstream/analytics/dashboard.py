@@ -8,14 +8,14 @@ import itertools
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.analytics.report import latest_windows
 from tillstream.functions.money import dollar_text, finite, is_finite, sum_or_zero, without_nan
 from tillstream.functions.times import format_instant
-from tillstream.operators.frames import materialize, union_all
-from tillstream.operators.ranking import number_labels, top_rows
+from tillstream.operators.frames import concurrently, materialize, union_all
+from tillstream.operators.ranking import number_rows, top_rows
 from tillstream.sources.parquet_table import ParquetTable
 from tillstream.sources.tables import Table
 
@@ -44,12 +44,14 @@ class Dashboard:
 
     def export(self, location: str) -> "Dashboard":
         """Store each panel as the new version of a table under `location`; return the stored panels."""
-        stored = {}
-        for name, rows in self.panels().items():
+
+        def store(rows: DataFrame, name: str) -> DataFrame:
             table = ParquetTable(rows.sparkSession, f"{location}/{name}", rows.schema)
             table.overwrite(rows)
-            stored[name] = table.read()
-        return Dashboard(**stored)
+            return table.read()
+
+        panels = self.panels()
+        return Dashboard(*concurrently(store, list(panels.values()), panels.keys()))
 
     def chart_series(self) -> DataFrame:
         """The headline figures and the bar, pie and line charts as (panel, label, value) rows."""
@@ -119,15 +121,16 @@ def revenue_by_category(totals: DataFrame) -> DataFrame:
     """The bar chart, smallest bar first, from `order_totals` by category."""
     named = totals.where(F.col("category").isNotNull())
     bars = named.groupBy("category").agg(sum_or_zero("revenue").alias("total_revenue"))
-    return number_labels(bars, [F.asc("total_revenue"), F.asc("category")])
+    return number_rows(bars, [F.asc("total_revenue"), F.asc("category")])
 
 
 def status_counts(totals: DataFrame) -> DataFrame:
     """The pie chart, largest slice first, from `order_totals` by status."""
     named = totals.where(F.col("status").isNotNull())
-    slices = named.groupBy("status").agg(F.sum("orders").alias("orders"))
-    shares = slices.withColumn("share", F.col("orders") / F.sum("orders").over(Window.partitionBy()))
-    return number_labels(shares, [F.desc("orders"), F.asc("status")])
+    counts = named.groupBy("status").agg(F.sum("orders").alias("orders"))
+    slices = number_rows(counts, [F.desc("orders"), F.asc("status")])
+    share = F.col("orders") / slices.agg(F.sum("orders")).scalar()
+    return slices.select("status", "orders", share.alias("share"), "position")
 
 
 def revenue_over_time(silver: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tillstream.operators.frames import materialize
 from tillstream.operators.graphs import connected_components, page_rank
 from tillstream.operators.joins import Dimension, lookup
 from tillstream.operators.ordered import neighbours
-from tillstream.operators.ranking import top_rows_per_group
+from tillstream.operators.ranking import number_rows, top_rows_per_group
 
 # Fewer shared buyers than this are taken as chance.
 MIN_SHARED_BUYERS = 3
@@ -75,20 +75,22 @@ def affinity_groups(bronze: DataFrame, one_buyer_in: int = 10) -> DataFrame:
 
 
 def flow_rank(bronze: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
-    """PageRank over the moves that buyers make from one product to another in successive orders."""
+    """PageRank over the moves that buyers make from one product to another in successive orders.
+
+    Products are numbered in the order of their texts, so only numbers are shuffled and sorted.
+    """
     orders = attributable(bronze).where(F.col("product").isNotNull())
-    products = Dimension.of(orders.select("product").distinct().withColumn("node", F.monotonically_increasing_id()))
-    steps = orders.select("user_id", F.struct("event_time", "product").alias("step"))
-    moves = (
-        neighbours(steps, "user_id", "step")
-        .select(F.col("earlier.product").alias("left"), F.col("later.product").alias("reached"))
-        .where(F.col("left") != F.col("reached"))
-        .groupBy("left", "reached")
+    numbered = number_rows(orders.select("product").distinct(), [F.asc("product")])
+    products = Dimension.of(numbered.select("product", F.col("position").cast("long").alias("node")))
+    steps = lookup(orders, products, "product").select("user_id", F.struct("event_time", "node").alias("step"))
+    edges = materialize(
+        # The steps are read more than once, which would repeat the shuffle of a large lookup.
+        neighbours(steps if products.fits_broadcast else materialize(steps), "user_id", "step")
+        .select(F.col("earlier.node").alias("source"), F.col("later.node").alias("target"))
+        .where(F.col("source") != F.col("target"))
+        .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
     )
-    for product, node in (("left", "source"), ("reached", "target")):
-        moves = lookup(moves, products.renamed(product, node), product).drop(product)
-    edges = materialize(moves)
     inflow = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("in_weight"))
     scores = page_rank(products.rows, edges, rounds, damping)
     ranked = products.rows.join(scores, "node").join(inflow, "node", "left")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions import payloads
 from tillstream.functions.money import finite, is_finite, sum_or_zero
+from tillstream.functions.times import MINUTE, floor_time
 from tillstream.operators.frames import materialize_measuring
 from tillstream.operators.joins import lookup
 from tillstream.operators.ordered import neighbours
@@ -12,6 +13,9 @@ from tillstream.schemas import ORDER_EVENT, STATUSES
 
 USUAL_QUANTITY = (1, 5)
 
+# A partition has each offset once, so offsets that differ only in this many low bits fit one task.
+_OFFSET_SLICE_BITS = 14
+
 
 def payload_profile(records: DataFrame) -> DataFrame:
     """How often, and from when until when, each top-level member comes with each JSON type."""
@@ -45,7 +49,7 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     positions = records.select("topic_partition", F.struct("topic_offset", "timestamp").alias("record"))
     before, after = F.col("earlier.topic_offset"), F.col("later.topic_offset")
     return (
-        neighbours(positions, "topic_partition", "record")
+        neighbours(positions, "topic_partition", "record", F.shiftright("record.topic_offset", _OFFSET_SLICE_BITS))
         .where(after - before > 1)
         .select(
             "topic_partition",
@@ -58,6 +62,21 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
+def partition_load(records: DataFrame) -> DataFrame:
+    """Each topic partition's traffic and its busiest minute, to find hot partitions and size a stream."""
+    minutes = records.groupBy("topic_partition", floor_time("timestamp", MINUTE).alias("minute")).agg(
+        F.count("*").alias("records"),
+        F.count_if(F.col("key").isNull()).alias("keyless_records"),
+        sum_or_zero(F.octet_length("value")).alias("value_bytes"),
+    )
+    busiest_then_earliest = F.struct("records", -F.unix_micros("minute"))
+    return minutes.groupBy("topic_partition").agg(
+        *(F.sum(name).alias(name) for name in ("records", "keyless_records", "value_bytes")),
+        F.max("records").alias("peak_records"),
+        F.max_by("minute", busiest_then_earliest).alias("peak_minute"),
+    )
+
+
 def rule_violations(bronze: DataFrame, catalog: DataFrame, prices: DataFrame) -> DataFrame:
     """For each of the shop's rules, the number and share of orders that break it."""
     listing = catalog.withColumnRenamed("category", "catalog_category")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.frames import materialize, union_all
-from tillstream.operators.ranking import number_labels, top_rows, top_rows_per_group
+from tillstream.operators.ranking import number_rows, top_rows, top_rows_per_group
 from tillstream.sources.tables import Table
 
 SAMPLE_ROWS = 10
@@ -45,7 +45,7 @@ def category_rollup(silver: DataFrame) -> DataFrame:
         F.sum("order_count").alias("total_orders"),
         F.avg("avg_order_value").alias("avg_order_value"),
     )
-    return number_labels(categories, [F.desc_nulls_last("total_revenue"), F.asc_nulls_last("category")])
+    return number_rows(categories, [F.desc_nulls_last("total_revenue"), F.asc_nulls_last("category")])
 
 
 def latest_windows(silver: DataFrame, count: int = REPORTED_WINDOWS) -> DataFrame:

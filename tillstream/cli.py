@@ -8,28 +8,28 @@ from datetime import date
 from time import sleep
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillstream import bronze, silver
 from tillstream.analytics import dashboard
 from tillstream.analytics.report import print_report, print_table
 from tillstream.plans import all_plans
-from tillstream.schemas import BRONZE, OUTBOX, SILVER
+from tillstream.schemas import BRONZE, CATEGORY_PRICES, OUTBOX, PRODUCT_CATALOG, SILVER
 from tillstream.session import build_session
 from tillstream.sources import delta_table
 from tillstream.sources.parquet_table import ParquetTable
 from tillstream.sources.tables import Table
 from tillstream.sources.topics import Topic, open_topic
 from tillstream.streaming import ingest, lifecycle, totals, velocity, windows
-from tillstream.streaming.processor import TABLE_TRIGGER, run_processor
-from tillstream.streaming.runner import Run, finish, supervise
-from tillstream.wire import encode_orders
+from tillstream.streaming.processor import BATCHES_PER_COMPACTION, TABLE_TRIGGER, run_processor
+from tillstream.streaming.runner import Run, compact_every, finish, supervise
+from tillstream.wire import encode_orders, mend_records
 
 TABLE_FORMATS = {"parquet": ParquetTable, "delta": delta_table.DeltaTable}
 
-# Each streaming job that writes one table: how to start it, and that table's schema.
+# Each job that turns a stream of orders into one table: how to start it, and that table's schema.
 STREAM_JOBS = {
-    "bronze": (ingest.start_bronze, BRONZE),
     "silver": (windows.start_silver, SILVER),
     "silver-upserts": (windows.start_silver_upserts, SILVER),
     "silver-deduplicated": (windows.start_deduplicated_silver, SILVER),
@@ -59,19 +59,33 @@ def process(spark: SparkSession, args: argparse.Namespace) -> None:
         args.checkpoints,
         live=not args.catch_up,
         skip_backlog=not args.from_start,
+        through_bronze=args.through_bronze,
+        batches_per_compaction=args.compact_every,
     )
 
 
+def ingest_topic(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Feed bronze alone from the topic, optionally keeping the records that hold no order."""
+    orders = _table(spark, args, args.bronze, BRONZE)
+    if args.quarantine:
+        quarantine = _table(spark, args, args.quarantine, ingest.QUARANTINE)
+        _run_stream(spark, args, "bronze", ingest.start_bronze_with_quarantine, orders, quarantine)
+    else:
+        _run_stream(spark, args, "bronze", ingest.start_bronze, orders)
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run one streaming job from the topic into a table."""
+    """Run one streaming job from the topic or from bronze into a table."""
     start_job, schema = STREAM_JOBS[args.job]
-    topic, checkpoint = _topic(spark, args), f"{args.checkpoints}/{args.job}"
-    records = topic.stream() if args.from_start else topic.stream_from_end(checkpoint)
-    table = _table(spark, args, args.table, schema)
-    if args.catch_up:
-        finish(start_job(records, Run(checkpoint), table))
-    else:
-        supervise([start_job(records, Run(checkpoint, TABLE_TRIGGER), table)])
+    _run_stream(spark, args, args.job, start_job, _table(spark, args, args.table, schema))
+
+
+def enrich(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stream orders into a table with their catalog category and a price range check."""
+    enriched = _table(spark, args, args.table, ingest.ENRICHED_ORDER)
+    catalog = spark.read.schema(PRODUCT_CATALOG).parquet(args.catalog)
+    prices = spark.read.schema(CATEGORY_PRICES).parquet(args.prices)
+    _run_stream(spark, args, "enrich", ingest.start_enrichment, enriched, catalog=catalog, prices=prices)
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -118,6 +132,12 @@ def recover(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Added {added.count()} events")
 
 
+def mend(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add to bronze the orders that can still be made out in quarantined records."""
+    records = mend_records(_table(spark, args, args.quarantine, ingest.QUARANTINE).read())
+    print(f"Added {bronze.merge_replay(_table(spark, args, args.bronze, BRONZE), records).count()} events")
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a table's small files into large ones."""
     _table(spark, args, args.table, StructType()).compact(args.by)
@@ -150,19 +170,33 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         for location in locations:
             options.add_argument(f"--{location}", required=True, metavar="LOCATION")
-        if "topic" in locations:
+        if "topic" in locations or "checkpoints" in locations:
             options.add_argument("--topic-option", help="a Kafka connector option", **_repeatable_pair())
         if "checkpoints" in locations:
-            options.add_argument("--from-start", action="store_true", help="don't skip the backlog")
+            options.add_argument("--from-start", action="store_true", help="don't skip the topic's backlog")
             options.add_argument("--catch-up", action="store_true", help="end when nothing is left")
+            options.add_argument(
+                "--compact-every", type=int, default=BATCHES_PER_COMPACTION, metavar="BATCHES", help="0 for never"
+            )
         return options
 
-    add("process", process, "topic", "bronze", "silver", "checkpoints")
-    add("stream", stream, "topic", "table", "checkpoints").add_argument("job", choices=STREAM_JOBS)
+    def with_either_source(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        source = options.add_mutually_exclusive_group(required=True)
+        source.add_argument("--topic", metavar="LOCATION")
+        source.add_argument("--bronze", metavar="LOCATION", help="follow this table from its first version")
+        return options
+
+    options = add("process", process, "topic", "bronze", "silver", "checkpoints")
+    options.add_argument("--through-bronze", action="store_true", help="decode once and feed the rest from bronze")
+
+    add("ingest", ingest_topic, "topic", "bronze", "checkpoints").add_argument("--quarantine", metavar="LOCATION")
+    with_either_source(add("stream", stream, "table", "checkpoints")).add_argument("job", choices=STREAM_JOBS)
+    with_either_source(add("enrich", enrich, "table", "checkpoints", "catalog", "prices"))
     add("publish", publish, "outbox", "topic")
     add("report", report, "bronze", "silver")
     add("backfill", backfill, "bronze", "silver")
     add("recover", recover, "topic", "bronze")
+    add("mend", mend, "quarantine", "bronze")
     add("history", history, "table").add_argument("--latest", type=int, default=5)
     add("compact", compact, "table").add_argument("--by", help="time column to lay the files out by")
 
@@ -196,6 +230,29 @@ def _repeatable_pair() -> dict:
     return {"action": "append", "type": pair, "default": [], "metavar": "NAME=VALUE"}
 
 
+def _run_stream(
+    spark: SparkSession,
+    args: argparse.Namespace,
+    name: str,
+    start_job: Callable[..., StreamingQuery],
+    *tables: Table,
+    **options,
+) -> None:
+    checkpoint = f"{args.checkpoints}/{name}"
+    if args.topic is None:
+        source = _table(spark, args, args.bronze, BRONZE).stream()
+    elif args.from_start:
+        source = _topic(spark, args).stream()
+    else:
+        source = _topic(spark, args).stream_from_end(checkpoint)
+    run = Run(checkpoint, None if args.catch_up else TABLE_TRIGGER, compact_every(args.compact_every, *tables))
+    query = start_job(source, run, *tables, **options)
+    if args.catch_up:
+        finish(query)
+    else:
+        supervise([query])
+
+
 def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
     return open_topic(spark, args.topic, dict(args.topic_option))
 

@@ -45,6 +45,17 @@ def framed_object(parsed: Column) -> Column:
     return F.when(F.size(parsed) == 2, F.get(parsed, 0))
 
 
+def array_elements(text: Column) -> Column:
+    """The text of each element, or null unless `text` is exactly one JSON array."""
+    return framed_object(parse_framed(text, ArrayType(StringType())))
+
+
+def with_member(object_text: Column, name: str, value: Column) -> Column:
+    """The text of a non-empty JSON object with one more member, which overrides any of that name."""
+    member_and_brace = F.substr(F.to_json(F.struct(value.alias(name)), {"ignoreNullFields": "false"}), F.lit(2))
+    return F.concat(F.regexp_replace(object_text, r"\}\s*\z", ","), member_and_brace)
+
+
 def wire_shape(schema: StructType) -> StructType:
     """The shape in which to parse payloads of `schema` before `typed_member` is applied.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.money import finite
 from tillstream.functions.times import MINUTE, period_index
+from tillstream.operators.frames import concurrently
 from tillstream.operators.joins import Dimension, lookup
 
 PACE_PERIOD = 10 * MINUTE
@@ -50,11 +51,14 @@ def score_orders(bronze: DataFrame) -> DataFrame:
     )
     repeats = known.groupBy("user_id", "product").agg(F.count("*").alias("same_product"))
     bursts = known.groupBy("user_id", "period").agg(F.count_distinct("order_id").alias("same_period"))
+    # Counts of 1 are the great majority; leaving them out keeps these two dimensions small.
+    repeats, bursts = repeats.where(F.col("same_product") > 1), bursts.where(F.col("same_period") > 1)
+    habits, repeats, bursts = concurrently(Dimension.of, [habits, repeats, bursts])
 
     context = lookup(orders, products.bounding(products.rows.select("product", "product_orders")), "product", "left")
-    context = lookup(context, habits, "user_id", "left")
-    context = lookup(context, repeats.where(F.col("same_product") > 1), ["user_id", "product"], "left")
-    context = lookup(context, bursts.where(F.col("same_period") > 1), ["user_id", "period"], "left")
+    context = lookup(context, habits, "user_id", "left", probe=orders)
+    context = lookup(context, repeats, ["user_id", "product"], "left", probe=orders)
+    context = lookup(context, bursts, ["user_id", "period"], "left", probe=orders)
 
     scores = {name: _size_surprise(name, shop) for name in _MEASURED}
     scores |= {"product": _product_surprise(shop["orders"]), "pace": _pace_surprise()}
@@ -106,7 +110,8 @@ def _product_surprise(shop_orders: int) -> Column:
     """How much less likely this buyer is to order the product than buyers at large are."""
     shop_share = F.col("product_orders") / max(shop_orders, 1)
     other_orders = F.zeroifnull(F.col("buyer_orders") - 1)
-    buyer_share = (F.zeroifnull(F.col("same_product") - 1) + _PRIOR_ORDERS * shop_share) / (other_orders + _PRIOR_ORDERS)
+    others_alike = F.zeroifnull(F.col("same_product") - 1)
+    buyer_share = (others_alike + _PRIOR_ORDERS * shop_share) / (other_orders + _PRIOR_ORDERS)
     return F.greatest(F.log(shop_share / buyer_share), F.lit(0.0))
 
 

@@ -21,13 +21,13 @@ def repurchase_chances(bronze: DataFrame, cutoff: datetime, horizon_days: int =
     `returned` is what really happened and plays no part in the model. That is a logistic regression
     trained one horizon earlier: on the buyers as they stood then, and who had returned by the cutoff.
     """
-    day = F.col("day")
+    day, product = F.col("day"), F.hash("product")
     active_days = (
         attributable(bronze)
         .select("user_id", "product", floor_div(F.unix_micros("event_time") - epoch_micros(cutoff), DAY).alias("day"))
         .where(day < horizon_days)
         .groupBy("user_id", "day")
-        .agg(F.count("*").alias("orders"), F.min(F.hash("product")).alias("one"), F.max(F.hash("product")).alias("other"))
+        .agg(F.count("*").alias("orders"), F.min(product).alias("one"), F.max(product).alias("other"))
     )
     histories = active_days.groupBy("user_id").agg(
         F.sum(F.when(day < 0, F.col("orders"))).alias("past_orders"),
@@ -44,7 +44,8 @@ def repurchase_chances(bronze: DataFrame, cutoff: datetime, horizon_days: int =
         model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(
             examples.select("label", array_to_vector(F.col("traits_then")).alias("features"))
         )
-        effects = [F.col("traits_now")[index] * weight for index, weight in enumerate(model.coefficients.toArray().tolist())]
+        weights = model.coefficients.toArray().tolist()
+        effects = [F.col("traits_now")[index] * weight for index, weight in enumerate(weights)]
         probability = 1 / (1 + F.exp(-sum(effects, F.lit(model.intercept))))
     else:
         # With at most one outcome to learn from, fall back to the rule of succession.

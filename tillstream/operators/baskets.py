@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.operators.frames import materialize
+from tillstream.operators.frames import concurrently, materialize
 from tillstream.operators.joins import Dimension, lookup
 from tillstream.session import shuffle_width
 
@@ -37,8 +37,8 @@ class Baskets:
         complete = rows.where(F.col(basket).isNotNull() & F.col(label).isNotNull())
         held = materialize(complete.select(basket, label).toDF("basket", "label").distinct())
         labels = held.groupBy("label").agg(F.count("*").alias("owners"))
-        items = Dimension.of(labels.withColumn("item", F.monotonically_increasing_id()))
-        sizes = Dimension.of(held.groupBy("basket").agg(F.count("*").alias("size")))
+        numbered = labels.withColumn("item", F.monotonically_increasing_id())
+        items, sizes = concurrently(Dimension.of, [numbered, held.groupBy("basket").agg(F.count("*").alias("size"))])
         return cls(items, sizes, lookup(held, items, "label").drop("label"))
 
 
@@ -71,6 +71,9 @@ def shared_baskets(baskets: Baskets, needed: Column, bulk_size: int = BULK_SIZE)
     )
 
     items = Dimension.of(baskets.items.rows.withColumns({"needed": needed, "allowance": allowance}))
+    if not (items.fits_broadcast and bulk.fits_broadcast):
+        # Each shuffled lookup below reads its input twice, and the pairs are too costly to redo.
+        pairs = materialize(pairs)
     for side in "ab":
         pairs = lookup(pairs, items.renamed(*(f"{name}_{side}" for name in items.rows.columns)), f"item_{side}")
     both_need = F.greatest("needed_a", "needed_b")

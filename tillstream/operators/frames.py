@@ -1,16 +1,20 @@
 """Making DataFrames: small ones from local values, and durable ones from long plans."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from typing import Any
+from typing import Any, TypeVar
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstream.sources.workspace import shared_folder
 
+_Result = TypeVar("_Result")
+
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
     """A few local rows as a DataFrame that needs no Python worker. Times may be epoch micros."""
@@ -48,3 +52,10 @@ def materialize_measuring(frame: DataFrame, **measures: Column) -> tuple[DataFra
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialize(frame.observe(observation, *named)), observation.get
+
+
+def concurrently(action: Callable[..., _Result], frames: Sequence[DataFrame], *more: Iterable) -> list[_Result]:
+    """`map(action, frames, *more)` with the jobs side by side, so none waits for another's last task."""
+    in_same_job_group = inheritable_thread_target(frames[0].sparkSession)(action)
+    with ThreadPoolExecutor(len(frames)) as pool:
+        return list(pool.map(in_same_job_group, frames, *more))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.frames import materialize, materialize_measuring, small_frame
+from tillstream.operators.frames import materialize, small_frame
 from tillstream.operators.joins import Dimension, lookup
 from tillstream.schemas import schema_of
 
@@ -21,31 +21,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     chain takes few rounds and the number of links never grows.
     """
     one, other = map(F.col, links.columns)
-    links = links.where(one != other).select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+    ordered = links.where(one != other).select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     # Any change lowers the sum of all link ends, so an unchanged sum means that only stars are left.
     end_sum = F.sum(F.col("high").cast("decimal(20,0)") + F.col("low"))
-    links, measured = materialize_measuring(links, end_sum=end_sum)
-    before = None
-    while measured["end_sum"] != before:
-        before = measured["end_sum"]
-        links, measured = materialize_measuring(_small_star(materialize(_large_star(links))), end_sum=end_sum)
-    return links.toDF("node", "root")
+    graph, before = Dimension.of(ordered, end_sum=end_sum), None
+    while graph.measures["end_sum"] != before:
+        before = graph.measures["end_sum"]
+        graph = Dimension.of(_small_star(_large_star(graph)), end_sum=end_sum)
+    return graph.rows.toDF("node", "root")
 
 
-def _least_neighbours(links: DataFrame) -> Dimension:
-    return Dimension.of(links.groupBy("high").agg(F.min("low").alias("least")))
+def _least_neighbours(links: Dimension) -> Dimension:
+    return links.bounding(links.rows.groupBy("high").agg(F.min("low").alias("least")))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: Dimension) -> Dimension:
     """Link each node's greater neighbours to its least neighbour instead, if that is below it."""
-    moved = lookup(links, _least_neighbours(links).renamed("low", "least"), "low", "left")
-    return moved.select("high", F.coalesce("least", "low").alias("low"))
+    moved = lookup(links.rows, _least_neighbours(links).renamed("low", "least"), "low", "left")
+    return links.bounding(materialize(moved.select("high", F.coalesce("least", "low").alias("low"))))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: Dimension) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return lookup(links, _least_neighbours(links), "high").select(high, "least").toDF("high", "low").distinct()
+    return lookup(links.rows, _least_neighbours(links), "high").select(high, "least").toDF("high", "low").distinct()
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, rounds: int, damping: float) -> DataFrame:

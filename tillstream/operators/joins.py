@@ -52,19 +52,25 @@ class Dimension:
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame | Dimension, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    dimension: DataFrame | Dimension,
+    on: str | Sequence[str],
+    how: str = "inner",
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to `dimension` (inner, left, left_semi or left_anti) without a straggling task.
 
     The dimension is broadcast if its measured size allows. Otherwise the join shuffles, with the
-    rows of each hot key spread over many tasks.
+    rows of each hot key spread over many tasks. Finding those keys takes a pass over `rows`, or over
+    `probe` if there is a cheaper frame with the same keys.
     """
     key = [on] if isinstance(on, str) else list(on)
     if not isinstance(dimension, Dimension):
         dimension = Dimension.of(dimension)
     if dimension.fits_broadcast:
         return rows.join(F.broadcast(dimension.rows), key, how)
-    return _salted_join(rows, dimension.rows, key, how)
+    salts = F.lit(_STREAM_SALTS) if rows.isStreaming else _salts_of_key(rows if probe is None else probe, key)
+    return _salted_join(rows, dimension.rows, key, how, salts)
 
 
 def _row_bytes(frame: DataFrame) -> Column:
@@ -77,8 +83,7 @@ def _row_bytes(frame: DataFrame) -> Column:
     return reduce(add, sizes)
 
 
-def _salted_join(rows: DataFrame, dimension: DataFrame, key: list[str], how: str) -> DataFrame:
-    salts = F.lit(_STREAM_SALTS) if rows.isStreaming else _salts_of_key(rows, key)
+def _salted_join(rows: DataFrame, dimension: DataFrame, key: list[str], how: str, salts: Column) -> DataFrame:
     # The input partition is the salt: it splits even identical rows, and a retry reproduces it.
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

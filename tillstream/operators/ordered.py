@@ -8,7 +8,7 @@ whole, so the rows are still shuffled only once.
 Neither `key` nor `order` may be null; `order` may be a struct.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstream.operators.frames import materialize
@@ -25,14 +25,15 @@ def running_totals(rows: DataFrame, key: str, order: str, **terms: Column) -> Da
     including this `order` value. `previous` is the key's greatest smaller `order` value, if any.
     """
     slicing = _Slicing(rows, key, order)
-    own = {name: F.sum(term).alias(name) for name, term in terms.items()}
-    summaries = slicing.hot_slices(F.max(order).alias("_last"), *own.values())
-    earlier = slicing.across.rowsBetween(Window.unboundedPreceding, -1)
+    within, across = _windows(key, order)
+    sums = [F.sum(term).alias(name) for name, term in terms.items()]
+    summaries = slicing.hot_rows().groupBy(key, "_slice").agg(F.max(order).alias("_last"), *sums)
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     # Tied slices are spread over tasks, so their own sum has to come from the summary as well.
     carried = summaries.select(
         key,
         "_slice",
-        F.lag("_last").over(slicing.across).alias("_carried_previous"),
+        F.lag("_last").over(across).alias("_carried_previous"),
         *(
             (F.zeroifnull(F.sum(name).over(earlier)) + F.when(_is_tie(), F.col(name)).otherwise(0)).alias(
                 f"_carried_{name}"
@@ -40,7 +41,7 @@ def running_totals(rows: DataFrame, key: str, order: str, **terms: Column) -> Da
             for name in terms
         ),
     )
-    so_far = slicing.within.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = within.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {
         name: F.zeroifnull(f"_carried_{name}") + F.sum(F.when(_is_tie(), 0).otherwise(term)).over(so_far)
         for name, term in terms.items()
@@ -50,22 +51,32 @@ def running_totals(rows: DataFrame, key: str, order: str, **terms: Column) -> Da
         # At most three summaries per cut, and the number of cuts doesn't depend on the data.
         slicing.all_rows()
         .join(F.broadcast(carried), [key, "_slice"], "left")
-        .withColumn("_before", F.lag(order).over(slicing.within))
+        .withColumn("_before", F.lag(order).over(within))
         .withColumns({**totals, "previous": F.coalesce(F.max(step_from).over(so_far), "_carried_previous")})
         .select(*rows.columns, *terms, "previous")
     )
 
 
-def neighbours(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """One (key, earlier, later) row for every two successive distinct `order` values of a key."""
-    slicing = _Slicing(rows.select(key, order), key, order)
-    within = slicing.all_rows().select(
-        key, F.lag(order).over(slicing.within).alias("earlier"), F.col(order).alias("later")
-    )
-    across = slicing.hot_slices(F.min(order).alias("later"), F.max(order).alias("_last")).select(
-        key, F.lag("_last").over(slicing.across).alias("earlier"), "later"
-    )
-    return within.unionByName(across).where(F.col("earlier") < F.col("later"))
+def neighbours(rows: DataFrame, key: str, order: str, slices: Column | None = None) -> DataFrame:
+    """One (key, earlier, later) row for every two successive distinct `order` values of a key.
+
+    `slices` may number ranges of `order` that are known to be small, which saves looking for hot keys.
+    """
+    within, across = _windows(key, order)
+    if slices is None:
+        slicing = _Slicing(rows.select(key, order), key, order)
+        all_rows, hot_rows = slicing.all_rows(), slicing.hot_rows()
+    else:
+        all_rows = hot_rows = rows.withColumns({"_slice": slices, "_lane": F.lit(0)})
+    inner = all_rows.select(key, F.lag(order).over(within).alias("earlier"), F.col(order).alias("later"))
+    ends = hot_rows.groupBy(key, "_slice").agg(F.min(order).alias("later"), F.max(order).alias("_last"))
+    bridging = ends.select(key, F.lag("_last").over(across).alias("earlier"), "later")
+    return inner.unionByName(bridging).where(F.col("earlier") < F.col("later"))
+
+
+def _windows(key: str, order: str) -> tuple[WindowSpec, WindowSpec]:
+    """The window over the rows within a slice, and the one across the summaries of a key's slices."""
+    return Window.partitionBy(key, "_slice", "_lane").orderBy(order), Window.partitionBy(key).orderBy("_slice")
 
 
 def _is_tie() -> Column:
@@ -84,14 +95,12 @@ class _Slicing:
         self._rows, self._key, self._order = rows, key, order
         self._most_cuts = _SLICES_PER_TASK * shuffle_width(rows.sparkSession)
         self._cuts = materialize(self._choose_cuts())
-        self.within = Window.partitionBy(key, "_slice", "_lane").orderBy(order)
-        self.across = Window.partitionBy(key).orderBy("_slice")
 
     def all_rows(self) -> DataFrame:
         return self._sliced("left").withColumn("_lane", F.when(_is_tie(), F.spark_partition_id()))
 
-    def hot_slices(self, *aggregates: Column) -> DataFrame:
-        return self._sliced("inner").groupBy(self._key, "_slice").agg(*aggregates)
+    def hot_rows(self) -> DataFrame:
+        return self._sliced("inner")
 
     def _choose_cuts(self) -> DataFrame:
         share = min(1.0, self._most_cuts * _PROBES_PER_SLICE / max(self._rows.count(), 1))

@@ -1,14 +1,21 @@
 """Numbering rows from 1 in a column named `position`."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.operators.frames import materialize_measuring
+
+# `monotonically_increasing_id` counts a partition's rows in this many bits, below the partition's number.
+_ROW_BITS = 33
+
 
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     """The first `count` rows. Each task keeps only its own best, so nothing is fully sorted."""
-    return number_labels(rows.orderBy(*order).limit(count), order)
+    position = F.row_number().over(Window.orderBy(*order))
+    return rows.orderBy(*order).limit(count).withColumn("position", position).orderBy("position")
 
 
 def top_rows_per_group(rows: DataFrame, group: str, order: Sequence[Column], count: int) -> DataFrame:
@@ -17,9 +24,12 @@ def top_rows_per_group(rows: DataFrame, group: str, order: Sequence[Column], cou
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def number_labels(labels: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Sort and number the lines of a report or chart.
-
-    One task does the numbering, so this is for rows already aggregated to one per displayed label.
-    """
-    return labels.withColumn("position", F.row_number().over(Window.orderBy(*order))).orderBy("position")
+def number_rows(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """All rows, sorted. Each task numbers its own range and only learns the sizes of those before it."""
+    identified = rows.orderBy(*order).withColumn("position", F.monotonically_increasing_id())
+    ranges, measured = materialize_measuring(identified, last=F.max("position"))
+    range_number, place = F.shiftright("position", _ROW_BITS), F.col("position") % 2**_ROW_BITS
+    last_range = (measured["last"] or 0) >> _ROW_BITS
+    sizes = dict(ranges.groupBy(range_number).count().collect()) if last_range else {}
+    firsts = list(accumulate((sizes.get(number, 0) for number in range(last_range)), initial=1))
+    return ranges.withColumn("position", (F.get(F.lit(firsts), range_number.cast("int")) + place).cast("int"))

@@ -36,6 +36,11 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.offset_gaps(order_topic(spark, data_dir).read())
 
 
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records, bytes and busiest minute of each topic partition."""
+    return quality.partition_load(order_topic(spark, data_dir).read())
+
+
 def order_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored orders break each of the shop's rules."""
     catalog, prices = product_catalog(spark, data_dir), category_prices(spark, data_dir)

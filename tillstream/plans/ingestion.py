@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.bronze import merge_replay
 from tillstream.functions.money import sum_or_zero
 from tillstream.operators.frames import union_all
 from tillstream.schemas import BRONZE, SILVER
@@ -14,7 +15,7 @@ from tillstream.streaming import ingest
 from tillstream.streaming.processor import run_processor
 from tillstream.streaming.replay import catch_up
 from tillstream.streaming.runner import Run, finish
-from tillstream.wire import decode_orders, encode_orders
+from tillstream.wire import decode_orders, encode_orders, mend_records
 
 
 def order_stream_processor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +25,8 @@ def order_stream_processor(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = ParquetTable(spark, workspace / "silver", SILVER)
     preview = ParquetTable(spark, workspace / "preview", SILVER)
     topic = datasets.order_topic(spark, data_dir)
-    checkpoints = workspace / "checkpoints"
-    run_processor(spark, topic, bronze, silver, checkpoints, live=False, skip_backlog=False, preview=preview)
+    options = {"live": False, "skip_backlog": False, "through_bronze": True, "preview": preview}
+    run_processor(spark, topic, bronze, silver, workspace / "checkpoints", **options)
     outputs = [
         bronze.read().select("category", F.lit(1).alias("in_bronze")),
         silver.read().select("category", F.col("order_count").alias("in_silver"), "total_revenue"),
@@ -57,15 +58,17 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic with a quarantine, and list the records that ended up in it."""
-    workspace = new_workspace(spark, "quarantine")
-    bronze = ParquetTable(spark, workspace / "bronze", BRONZE)
-    quarantine = ParquetTable(spark, workspace / "quarantine", ingest.QUARANTINE)
-    records = datasets.order_topic(spark, data_dir).stream()
-    finish(ingest.start_bronze_with_quarantine(records, Run(workspace / "checkpoint"), bronze, quarantine))
+    _, quarantine = _ingested_with_quarantine(spark, data_dir)
     size = F.octet_length("value").cast("long").alias("value_bytes")
     return quarantine.read().select("topic_partition", "topic_offset", "timestamp", "reason", size)
 
 
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the topic with a quarantine, mend what it caught and return the rows that bronze gains."""
+    bronze, quarantine = _ingested_with_quarantine(spark, data_dir)
+    return merge_replay(bronze, mend_records(quarantine.read()))
+
+
 def stream_catalog_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic's orders with their catalog category and a price range check."""
     return catch_up(
@@ -88,6 +91,15 @@ def publish_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return catch_up(_published_outbox(spark, data_dir), ingest.start_bronze, BRONZE).read()
 
 
+def _ingested_with_quarantine(spark: SparkSession, data_dir: str) -> tuple[ParquetTable, ParquetTable]:
+    workspace = new_workspace(spark, "quarantine")
+    bronze = ParquetTable(spark, workspace / "bronze", BRONZE)
+    quarantine = ParquetTable(spark, workspace / "quarantine", ingest.QUARANTINE)
+    records = datasets.order_topic(spark, data_dir).stream()
+    finish(ingest.start_bronze_with_quarantine(records, Run(workspace / "checkpoint"), bronze, quarantine))
+    return bronze, quarantine
+
+
 def _published_outbox(spark: SparkSession, data_dir: str) -> FolderTopic:
     topic = FolderTopic.create(spark, new_workspace(spark, "topic").location)
     topic.publish(encode_orders(datasets.order_outbox(spark, data_dir)))

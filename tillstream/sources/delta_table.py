@@ -29,15 +29,24 @@ class DeltaTable:
         self._sql_name = f"delta.`{self._root.qualified().replace('`', '``')}`"
 
     def read(self, version: int | None = None) -> DataFrame:
-        if version is None:
-            if not self._exists():
-                return small_frame(self._spark, [], self._declared)
-            version = self.history(1).first()["version"]
+        if version is None and (version := self.latest_version()) < 0:
+            return small_frame(self._spark, [], self._declared)
         return self._spark.read.load(self._root.location, "delta", versionAsOf=version)
 
     def read_date(self, time_column: str, day: date) -> DataFrame:
         return self.read().where(is_on_date(time_column, day))
 
+    def stream(self, since: int = 0) -> DataFrame:
+        """Delta can only stream a table that exists, so a missing one is created empty."""
+        columns = self._declared.toDDL()
+        if not self._exists():
+            self._spark.sql(f"CREATE TABLE IF NOT EXISTS {self._sql_name} ({columns}) USING delta")
+        options = {"startingVersion": "latest" if since > self.latest_version() else since} if since else {}
+        return self._spark.readStream.load(self._root.location, "delta", skipChangeCommits=True, **options)
+
+    def latest_version(self) -> int:
+        return self.history(1).first()["version"] if self._exists() else -1
+
     def history(self, latest: int | None = None) -> DataFrame:
         if not self._exists():
             return small_frame(self._spark, [], HISTORY)

@@ -36,9 +36,9 @@ class Folder:
         """Whether this is a path of the operating system rather than of HDFS or an object store."""
         return self.qualified().startswith("file:")
 
-    def create(self) -> None:
-        if not self.exists():
-            self._fs.mkdirs(self._path())
+    def create(self, name: str = "") -> None:
+        if not self.exists(name):
+            self._fs.mkdirs(self._path(name))
 
     def names(self, name: str = "") -> list[str]:
         """The sorted names in a folder, less those that Spark hides; none if it is missing."""
@@ -51,25 +51,38 @@ class Folder:
         if not self._fs.rename(self._path(name), self._path(new_name)):
             raise OSError(f"could not rename {self / name} to {self / new_name}")
 
-    def write_once(self, name: str, text: str) -> bool:
-        """Store `text` as the note `name` unless it exists; true if the note now holds this text.
+    def claim(self, draft: str, name: str) -> str:
+        """Rename the folder `draft` to `name` unless that is taken. Returns where the draft now is.
 
-        A note is a folder with one file in it. Renaming a folder never replaces a non-empty one, so
-        of several racing writers exactly one wins, and readers never see a half-written note.
+        Hadoop moves a folder into an existing one instead of replacing it, so of several racing
+        writers exactly one gets the name, and readers never see a half-written folder under it.
         """
-        parent, _, _ = name.rpartition("/")
-        draft = f"{parent}/.draft-{uuid4().hex}".lstrip("/")
-        stream = self._fs.create(self._path(f"{draft}/note"), False)
+        self.create(name.rpartition("/")[0])
+        self.rename(draft, name)
+        nested = f"{name}/{draft.rpartition('/')[2]}"
+        return nested if self.exists(nested) else name
+
+    def write_once(self, name: str, text: str) -> bool:
+        """Make a folder `name` with the note `text` in it; false if the folder was already there."""
+        draft = draft_name()
+        self.write_note(draft, text)
+        return self.claim(draft, name) == name
+
+    def write_note(self, folder: str, text: str) -> None:
+        stream = self._fs.create(self._path(f"{folder}/note"))
         try:
             stream.write(bytearray(text, "utf-8"))
         finally:
             stream.close()
-        self.rename(draft, name)
-        return self.read_note(name) == text
 
-    def read_note(self, name: str) -> str:
-        stream = self._fs.open(self._path(f"{name}/note"))
+    def read_note(self, folder: str) -> str:
+        stream = self._fs.open(self._path(f"{folder}/note"))
         try:
             return bytes(stream.readAllBytes()).decode("utf-8")
         finally:
             stream.close()
+
+
+def draft_name() -> str:
+    """An unused name under which to prepare a folder. Spark skips it when it lists the parent."""
+    return f"_drafts/{uuid4().hex}"

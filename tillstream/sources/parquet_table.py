@@ -1,8 +1,9 @@
 """A `Table` made of plain Parquet folders, for clusters without a table format.
 
-Spark writes every change to a new folder under `data/`. A numbered note under `_versions/` then
-lists the folders that make up the table, and readers go by those notes alone. A failed write is
-therefore never seen, and no file is ever changed or removed.
+Spark writes every change into a draft folder, next to a note that lists the folders which then make
+up the table. One rename turns the draft into the next numbered version. A failed write is therefore
+never seen, and no committed file is ever changed or removed. The file system must rename folders
+atomically, as HDFS and mounted disks do.
 """
 
 import json
@@ -10,27 +11,26 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from uuid import uuid4
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.functions.times import is_on_date, utc_date
-from tillstream.operators.frames import small_frame
+from tillstream.operators.frames import concurrently, small_frame
 from tillstream.operators.joins import same_key
 from tillstream.schemas import schema_of
-from tillstream.sources.files import Folder
-from tillstream.sources.tables import HISTORY, BatchId
+from tillstream.sources.files import Folder, draft_name
+from tillstream.sources.tables import HISTORY, BatchId, TableConflict
+
+# The folder within a version that holds its rows is named for how they were written.
+_APPENDED, _OVERWRITTEN, _UPSERTED, _COMPACTED = "appended", "overwritten", "upserted", "compacted"
 
 _UPSERTED_IN = "_upserted_in"
 _DATE = "utc_date"
 
 
-class TableConflict(RuntimeError):
-    """Another writer changed the rows that this write was based on."""
-
-
 @dataclass(frozen=True)
 class Version:
     """One committed state of a table. The default is the state before the first commit."""
@@ -40,6 +40,7 @@ class Version:
     operation: str = ""
     rows_written: int = 0
     schema: dict | None = None
+    # Names relative to the table, or the URIs of adopted data.
     folders: list[str] = field(default_factory=list)
     # Folders whose rows replace older rows with the same key when the table is read.
     upserts: list[str] = field(default_factory=list)
@@ -52,6 +53,17 @@ class Version:
         return batch is not None and self.batches.get(batch.stream, -1) >= batch.number
 
 
+class _Draft(NamedTuple):
+    """Rows that are written but not committed; `parts` are the folders in `name` that hold any."""
+
+    name: str
+    parts: list[str]
+    rows: int
+
+    def folders_under(self, parent: str) -> list[str]:
+        return [f"{parent}/{part}" for part in self.parts]
+
+
 class ParquetTable:
     """See `Table` for the methods. Until its first commit the table reads as empty `schema`."""
 
@@ -60,14 +72,26 @@ class ParquetTable:
         self._root = Folder(spark, location)
         self._declared = schema
 
+    def latest_version(self) -> int:
+        """Versions have no gaps, so bisection finds the last without listing all of them."""
+        present, absent = -1, 0
+        while self._root.exists(_version_folder(absent)):
+            present, absent = absent, 2 * absent + 1
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            if self._root.exists(_version_folder(middle)):
+                present = middle
+            else:
+                absent = middle
+        return present
+
     def version(self, number: int | None = None) -> Version:
         if number is None:
-            number = self._latest_number()
-            if number < 0:
+            if (number := self.latest_version()) < 0:
                 return Version()
-        elif not self._root.exists(_note_name(number)):
+        elif not self._root.exists(_version_folder(number)):
             raise ValueError(f"{self._root.location} has no version {number}")
-        return Version(**json.loads(self._root.read_note(_note_name(number))))
+        return Version(**json.loads(self._root.read_note(_version_folder(number))))
 
     def read(self, version: int | None = None) -> DataFrame:
         return self._rows(self.version(version))
@@ -79,83 +103,85 @@ class ParquetTable:
             version = replace(version, folders=wanted)
         return self._rows(version).where(is_on_date(time_column, day))
 
+    def stream(self, since: int = 0) -> DataFrame:
+        reader = self._spark.readStream.schema(self._schema(self.version()))
+        rows = reader.parquet(self._root / f"versions/*/{_APPENDED}")
+        number = F.regexp_extract("_metadata.file_path", rf"/(\d+)/{_APPENDED}/[^/]+$", 1)
+        return rows.where(number.cast("long") >= since) if since else rows
+
     def history(self, latest: int | None = None) -> DataFrame:
-        versions = map(self.version, range(self._latest_number(), -1, -1)[:latest])
+        versions = map(self.version, range(self.latest_version(), -1, -1)[:latest])
         rows = [(v.number, v.committed_micros, v.operation, v.rows_written) for v in versions]
         return small_frame(self._spark, rows, HISTORY)
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
-        folder, written = self._write(rows)
-
-        def change(head: Version) -> Version:
-            if head.upserts:
-                raise ValueError("compact a table that has been upserted before appending to it")
-            return replace(head, schema=_widened(head, rows), folders=[*head.folders, *folder])
-
-        self._commit("STREAMING UPDATE" if batch else "WRITE", written, change, batch)
+        operation = "STREAMING UPDATE" if batch else "WRITE"
+        self._commit(operation, self._write(rows, _APPENDED), lambda head, new: _with_added(head, rows, new), batch)
 
     def adopt(self, location: str) -> None:
-        """Append existing Parquet data of the declared schema where it lies, without copying it."""
+        """Add existing Parquet data of the declared schema where it lies. `stream` doesn't see it."""
         uri = Folder(self._spark, location).qualified()
         rows = self._scan([uri], self._declared)
-
-        def change(head: Version) -> Version:
-            return replace(head, schema=_widened(head, rows), folders=[*head.folders, uri])
-
-        self._commit("CONVERT", rows.count(), change)
+        self._commit("CONVERT", _Draft(draft_name(), [], rows.count()), lambda head, _: _with_added(head, rows, [uri]))
 
     def overwrite(self, rows: DataFrame, batch: BatchId | None = None, **properties) -> None:
         """`properties` are small JSON values that are committed together with the rows."""
-        folder, written = self._write(rows)
-        fresh = Version(schema=rows.schema.jsonValue(), folders=folder, properties=properties)
-        self._commit("WRITE", written, lambda head: replace(fresh, batches=head.batches), batch)
+
+        def change(head: Version, new: list[str]) -> Version:
+            return Version(schema=rows.schema.jsonValue(), folders=new, batches=head.batches, properties=properties)
+
+        self._commit("WRITE", self._write(rows, _OVERWRITTEN), change, batch)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], batch: BatchId | None = None) -> None:
         """Writes only `rows`, however large the table; `compact` later folds them in."""
         start = self.version()
         stamped = rows.withColumn(_UPSERTED_IN, F.lit(start.number + 1).cast("long"))
-        folder, written = self._write(stamped)
 
-        def change(head: Version) -> Version:
+        def change(head: Version, new: list[str]) -> Version:
             if not set(head.upserts) <= set(start.upserts):
                 raise TableConflict(f"another writer is upserting into {self._root.location}")
             if head.upserts and head.key != list(key):
                 raise ValueError(f"the table is keyed by {head.key}, not {list(key)}")
-            upserts = [*head.upserts, *folder]
-            return replace(head, schema=_widened(head, rows), upserts=upserts, key=list(key))
+            return replace(head, schema=_widened(head, rows), upserts=[*head.upserts, *new], key=list(key))
 
-        self._commit("MERGE", written, change, batch)
+        self._commit("MERGE", self._write(stamped, _UPSERTED), change, batch)
 
     def compact(self, time_column: str | None = None) -> None:
-        """Folders already laid out by date are left alone, and other writers may go on meanwhile.
+        """What is already compacted in this layout is left alone, and other writers may go on.
 
         The new files are read back and committed only if they hold the same rows as the old ones.
         """
         start = self.version()
-        keeps_dates = time_column == start.properties.get("dated_by") and not start.upserts
-        old = replace(start, folders=[f for f in start.folders if not (keeps_dates and _date_of(f))])
+        time_column = time_column or start.properties.get("dated_by")
+        rewrite_all = start.upserts or time_column != start.properties.get("dated_by")
+        old = replace(start, folders=[name for name in start.folders if rewrite_all or not _is_compacted(name)])
         replaced = {*old.folders, *old.upserts}
         if not replaced:
             return
-        folders = self._write_compacted(self._rows(old), time_column)
-        before = _fingerprint(self._rows(old))
-        if _fingerprint(self._rows(replace(start, folders=folders, upserts=[]))) != before:
+        rows = self._rows(old)
+        draft = self._write_compacted(rows, time_column)
+        rewritten = self._scan(draft.folders_under(draft.name), rows.schema)
+        before, after = concurrently(_fingerprint, [rows, rewritten])
+        if before != after:
             raise RuntimeError(f"compacting {self._root.location} would have changed its rows")
 
-        def change(head: Version) -> Version:
+        def change(head: Version, new: list[str]) -> Version:
             if not replaced <= {*head.folders, *head.upserts}:
                 raise TableConflict(f"{self._root.location} was rewritten during its compaction")
             return replace(
                 head,
-                folders=[name for name in head.folders if name not in replaced] + folders,
+                folders=[name for name in head.folders if name not in replaced] + new,
                 upserts=[name for name in head.upserts if name not in replaced],
                 properties={**head.properties, "dated_by": time_column},
             )
 
-        self._commit("OPTIMIZE", before[0], change)
+        self._commit("OPTIMIZE", draft, change)
+
+    def _schema(self, version: Version) -> StructType:
+        return StructType.fromJson(version.schema) if version.schema else self._declared
 
     def _rows(self, version: Version) -> DataFrame:
-        schema = StructType.fromJson(version.schema) if version.schema else self._declared
+        schema = self._schema(version)
         settled = self._scan(version.folders, schema)
         if not version.upserts:
             return settled
@@ -164,71 +190,71 @@ class ParquetTable:
         if len(version.upserts) > 1:
             age = F.row_number().over(Window.partitionBy(*version.key).orderBy(F.desc(_UPSERTED_IN)))
             newest = upserted.withColumn("_age", age).where(F.col("_age") == 1)
-        untouched = settled.join(upserted, same_key(settled, upserted, version.key), "left_anti")
-        return untouched.unionByName(newest.select(*schema.names))
+        newest = newest.select(*schema.names)
+        if not version.folders:
+            return newest
+        return settled.join(upserted, same_key(settled, upserted, version.key), "left_anti").unionByName(newest)
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        locations = [self._root / name if name.startswith("data/") else name for name in folders]
+        locations = [name if ":" in name else self._root / name for name in folders]
         return self._spark.read.schema(schema).parquet(*locations, recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame) -> tuple[list[str], int]:
-        """Write rows to a new folder. Returns it, unless it is empty, and the number of rows."""
-        folder, counter = f"data/{uuid4().hex}", Observation()
-        rows.observe(counter, F.count("*").alias("rows")).write.parquet(self._root / folder)
+    def _write(self, rows: DataFrame, kind: str, partition_by: str | None = None) -> _Draft:
+        name, counter = draft_name(), Observation()
+        counted = rows.observe(counter, F.count("*").alias("rows"))
+        counted.write.parquet(self._root / f"{name}/{kind}", partitionBy=partition_by)
         written = counter.get["rows"]
-        return [folder] if written else [], written
+        parts = [f"{kind}/{part}" for part in self._root.names(f"{name}/{kind}")] if partition_by else [kind]
+        return _Draft(name, parts if written else [], written)
 
-    def _write_compacted(self, rows: DataFrame, time_column: str | None) -> list[str]:
+    def _write_compacted(self, rows: DataFrame, time_column: str | None) -> _Draft:
         # Rebalancing merges small partitions and splits large ones, so a busy date gets many tasks.
         if time_column is None:
-            return self._write(rows.hint("rebalance"))[0]
-        folder = f"data/{uuid4().hex}"
-        dated = rows.withColumn(_DATE, utc_date(time_column)).hint("rebalance", _DATE)
-        dated.write.partitionBy(_DATE).parquet(self._root / folder)
-        return [f"{folder}/{name}" for name in self._root.names(folder)]
+            return self._write(rows.hint("rebalance"), _COMPACTED)
+        return self._write(rows.withColumn(_DATE, utc_date(time_column)).hint("rebalance", _DATE), _COMPACTED, _DATE)
 
     def _commit(
         self,
         operation: str,
-        rows_written: int,
-        change: Callable[[Version], Version],
+        draft: _Draft,
+        change: Callable[[Version, list[str]], Version],
         batch: BatchId | None = None,
     ) -> None:
-        """Commit `change` of the latest version, trying again if another writer gets in first."""
+        """Commit `change(latest version, the draft's folders)`, again if another writer gets in first."""
+        place = draft.name
         while not (head := self.version()).includes(batch):
+            target = _version_folder(head.number + 1)
             version = replace(
-                change(head),
+                change(head, draft.folders_under(target)),
                 number=head.number + 1,
                 committed_micros=max(time.time_ns() // 1000, head.committed_micros),
                 operation=operation,
-                rows_written=rows_written,
+                rows_written=draft.rows,
                 batches={**head.batches, batch.stream: batch.number} if batch else head.batches,
             )
-            if self._root.write_once(_note_name(version.number), json.dumps(asdict(version))):
+            self._root.write_note(place, json.dumps(asdict(version)))
+            if (place := self._root.claim(place, target)) == target:
                 return
 
-    def _latest_number(self) -> int:
-        """Versions have no gaps, so bisection finds the last without listing all of them."""
-        present, absent = -1, 0
-        while self._root.exists(_note_name(absent)):
-            present, absent = absent, 2 * absent + 1
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            if self._root.exists(_note_name(middle)):
-                present = middle
-            else:
-                absent = middle
-        return present
+
+def _version_folder(number: int) -> str:
+    return f"versions/{number:012d}"
 
 
-def _note_name(number: int) -> str:
-    return f"_versions/{number:012d}"
+def _is_compacted(folder: str) -> bool:
+    return folder.startswith("versions/") and folder.split("/")[2] == _COMPACTED
 
 
 def _date_of(folder: str) -> str | None:
     """The date under which compaction filed a folder, or None for a folder of mixed dates."""
     column, _, value = folder.rpartition("/")[2].partition("=")
-    return value if column == _DATE else None
+    return value if _is_compacted(folder) and column == _DATE else None
+
+
+def _with_added(version: Version, rows: DataFrame, folders: list[str]) -> Version:
+    if version.upserts:
+        raise ValueError("compact a table that has been upserted before appending to it")
+    return replace(version, schema=_widened(version, rows), folders=[*version.folders, *folders])
 
 
 def _widened(version: Version, rows: DataFrame) -> dict:

@@ -11,6 +11,10 @@ from tillstream.schemas import schema_of
 HISTORY = schema_of(version="long", timestamp="timestamp", operation="string", num_output_rows="long")
 
 
+class TableConflict(RuntimeError):
+    """Another writer changed the rows that this write was based on."""
+
+
 class BatchId(NamedTuple):
     """One micro-batch of one stream. The stream's id lives and dies with its checkpoint."""
 
@@ -27,6 +31,12 @@ class Table(Protocol):
     def read_date(self, time_column: str, day: date) -> DataFrame:
         """The rows whose `time_column` lies on a UTC date, skipping compacted data of others."""
 
+    def stream(self, since: int = 0) -> DataFrame:
+        """A stream of the rows appended in version `since` and later. Compaction repeats none."""
+
+    def latest_version(self) -> int:
+        """The number of the latest version, or -1 before the first commit."""
+
     def history(self, latest: int | None = None) -> DataFrame:
         """`HISTORY` rows of all versions or only the `latest` ones, newest first."""
 
@@ -40,4 +50,4 @@ class Table(Protocol):
         """Insert or replace rows by `key`, which is unique in `rows`. Null matches null."""
 
     def compact(self, time_column: str | None = None) -> None:
-        """Rewrite small files into large ones, laid out by `time_column` if one is given."""
+        """Rewrite small files into large ones, laid out by `time_column` or else as before."""

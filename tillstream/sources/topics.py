@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import MILLISECOND, floor_time
 from tillstream.schemas import TOPIC_RECORD
-from tillstream.sources.files import Folder
+from tillstream.sources.files import Folder, draft_name
 
 KAFKA_SCHEME = "kafka://"
 
@@ -146,13 +146,13 @@ class FolderTopic:
 
     def deliver(self, records: DataFrame) -> None:
         """Append records that already have their timestamps, such as those of another topic."""
-        staged = self._staging_name()
+        staged = draft_name()
         records.write.parquet(self._folder / staged)
         self.release(staged)
 
     def stage(self, records: DataFrame, delivery: Column) -> list[str]:
         """Write one hidden delivery per integer value of `delivery`; return them in that order."""
-        staged = self._staging_name()
+        staged = draft_name()
         numbered = records.withColumn("delivery", delivery)
         numbered.write.partitionBy("delivery").parquet(self._folder / staged)
         names = sorted(self._folder.names(staged), key=lambda name: int(name.partition("=")[2]))
@@ -168,10 +168,6 @@ class FolderTopic:
         tasks = min(self._spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
         return records.repartition(tasks) if tasks > 1 + size // _ROW_GROUP_BYTES else records
 
-    @staticmethod
-    def _staging_name() -> str:
-        return f"_staged/{uuid4().hex}"
-
     def _newest_file_micros(self) -> int:
         files = self._spark.read.load(self._folder.location, "binaryFile", recursiveFileLookup=True)
         newest = files.agg(F.max(F.unix_micros("modificationTime"))).first()[0]

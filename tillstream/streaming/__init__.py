@@ -1 +1,6 @@
-"""Structured Streaming jobs over the order topic."""
+"""Structured Streaming jobs.
+
+Each `start_*` function takes a stream, a `Run` and the table to write. A stream named `records` is
+the topic's. One named `source` may also be `bronze.stream()`, which spares the job all decoding and
+lets it read only the columns that it uses.
+"""

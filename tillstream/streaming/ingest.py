@@ -10,7 +10,7 @@ from tillstream.operators.joins import lookup
 from tillstream.schemas import ORDER_EVENT, TOPIC_RECORD, schema_of
 from tillstream.sources.tables import BatchId, Table
 from tillstream.streaming.runner import Run, start
-from tillstream.wire import decode_orders, triage_records
+from tillstream.wire import as_orders, decode_orders, triage_records
 
 QUARANTINE = schema_of(TOPIC_RECORD, reason="string")
 
@@ -74,7 +74,7 @@ def enrich_orders(orders: DataFrame, catalog: DataFrame, prices: DataFrame) -> D
 
 
 def start_enrichment(
-    records: DataFrame, run: Run, enriched: Table, catalog: DataFrame, prices: DataFrame
+    source: DataFrame, run: Run, enriched: Table, catalog: DataFrame, prices: DataFrame
 ) -> StreamingQuery:
     """Append `enrich_orders` rows, using the catalog and prices as they stand at the start."""
-    return start(enrich_orders(decode_orders(records), catalog, prices), enriched.append, run)
+    return start(enrich_orders(as_orders(source), catalog, prices), enriched.append, run)

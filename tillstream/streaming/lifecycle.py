@@ -11,7 +11,7 @@ from tillstream.silver import WATERMARK_DELAY
 from tillstream.sources.tables import BatchId, Table
 from tillstream.streaming.carry import Carry
 from tillstream.streaming.runner import LARGE_STATE, Run, start, upsert_into, watermarked
-from tillstream.wire import decode_orders
+from tillstream.wire import as_orders
 
 ORDER_STATE = schema_of(
     order_id="string",
@@ -30,13 +30,16 @@ STUCK_ORDER = schema_of(order_id="string", pending_at="timestamp", deadline="tim
 _WAITING_ORDER = schema_of(order_id="string", pending_at="timestamp", progress_at="timestamp")
 
 
-def start_order_state(records: DataFrame, run: Run, table: Table) -> StreamingQuery:
-    """Upsert `ORDER_STATE` rows: each order's newest event, in whatever order the events arrive."""
-    position = ["topic_partition", "topic_offset"]
+def start_order_state(source: DataFrame, run: Run, table: Table) -> StreamingQuery:
+    """Upsert `ORDER_STATE` rows: each order's newest event, in whatever order the events arrive.
+
+    Ties go to the later broker time, then to the later place in the topic if `source` still has it.
+    """
+    position = [name for name in ("topic_partition", "topic_offset") if name in source.columns]
     recency = ["event_time", "kafka_ingest_time", *position]
     details = ["user_id", "product", "category", "amount", "quantity", "status"]
     states = (
-        decode_orders(records, keep=position)
+        as_orders(source, keep=position)
         .groupBy("order_id")
         .agg(F.max(F.struct(*recency, *details)).alias("newest"), F.count("*").alias("event_count"))
         .select("order_id", "newest.*", "event_count")
@@ -46,13 +49,13 @@ def start_order_state(records: DataFrame, run: Run, table: Table) -> StreamingQu
 
 
 def start_shipment_matching(
-    records: DataFrame, run: Run, table: Table, longest_wait: int = 6 * HOUR
+    source: DataFrame, run: Run, table: Table, longest_wait: int = 6 * HOUR
 ) -> StreamingQuery:
     """Append `SHIPMENT` rows: each confirmation with each shipment that follows it in time.
 
     The time bound on the join lets Spark forget both sides as the watermark moves on.
     """
-    events = _status_events(records, [CONFIRMED, SHIPPED])
+    events = _status_events(source, [CONFIRMED, SHIPPED])
 
     def times_of(status: str) -> DataFrame:
         times = events.where(F.col("status") == status).select("order_id", "event_time")
@@ -68,7 +71,7 @@ def start_shipment_matching(
 
 
 def start_stuck_order_alerts(
-    records: DataFrame, run: Run, alerts: Table, patience: int = HOUR, delay: int = WATERMARK_DELAY
+    source: DataFrame, run: Run, alerts: Table, patience: int = HOUR, delay: int = WATERMARK_DELAY
 ) -> StreamingQuery:
     """Append a `STUCK_ORDER` row once the watermark passes the deadline of an order still pending.
 
@@ -78,7 +81,7 @@ def start_stuck_order_alerts(
     """
     is_pending = F.col("status") == PENDING
     milestones = (
-        _status_events(records, STATUSES)
+        _status_events(source, STATUSES)
         .groupBy("order_id")
         .agg(
             F.min(F.when(is_pending, F.col("event_time"))).alias("pending_at"),
@@ -120,8 +123,8 @@ def start_stuck_order_alerts(
     return start(milestones, raise_due, run, "update", LARGE_STATE)
 
 
-def _status_events(records: DataFrame, statuses: list[str] | tuple[str, ...]) -> DataFrame:
+def _status_events(source: DataFrame, statuses: list[str] | tuple[str, ...]) -> DataFrame:
     """Events that can be tied to an order and placed in time."""
-    return decode_orders(records).where(
+    return as_orders(source).where(
         (F.col("order_id") != "") & F.col("status").isin(*statuses) & F.col("event_time").isNotNull()
     )

@@ -2,20 +2,23 @@
 
 from contextlib import ExitStack
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.times import SECOND
+from tillstream.functions.times import HOUR, SECOND
 from tillstream.sources.tables import Table
 from tillstream.sources.topics import Topic
 from tillstream.sources.workspace import new_workspace
 from tillstream.streaming.ingest import start_bronze
-from tillstream.streaming.runner import Run, finish, supervise
+from tillstream.streaming.runner import Run, compact_every, finish, stop_all, supervise
 from tillstream.streaming.windows import start_preview, start_silver
 
 TABLE_TRIGGER = 10 * SECOND
 PREVIEW_TRIGGER = 15 * SECOND
 
+# A busy live stream compacts its table once an hour.
+BATCHES_PER_COMPACTION = HOUR // TABLE_TRIGGER
+
 
 def start_processor(
     spark: SparkSession,
@@ -26,6 +29,8 @@ def start_processor(
     *,
     live: bool = True,
     skip_backlog: bool = True,
+    through_bronze: bool = False,
+    batches_per_compaction: int = BATCHES_PER_COMPACTION,
     preview: Table | None = None,
 ) -> list[StreamingQuery]:
     """Start the bronze, silver and preview queries, or none of them if one can't start.
@@ -33,37 +38,43 @@ def start_processor(
     Bronze and silver resume from their own folders under `checkpoints`, so either can be rebuilt
     without the other. The preview starts afresh each time. A `live` processor runs until it is
     stopped, any other ends when it has caught up. `skip_backlog` only affects a first start.
+
+    By default each query reads the topic. `through_bronze` feeds silver and the preview from the
+    bronze table instead: the topic is read and decoded once rather than three times, and the tables
+    can't disagree about lost offsets, for one more trigger of delay. Keep to the first start's choice.
     """
-    outputs = [
-        (start_bronze, bronze, f"{checkpoints}/bronze", TABLE_TRIGGER),
-        (start_silver, silver, f"{checkpoints}/silver", TABLE_TRIGGER),
-        (start_preview, preview, new_workspace(spark, "preview").location, PREVIEW_TRIGGER),
-    ]
-    queries = []
+
+    def table_run(name: str, table: Table) -> Run:
+        upkeep = compact_every(batches_per_compaction, table)
+        return Run(f"{checkpoints}/{name}", TABLE_TRIGGER if live else None, upkeep)
+
+    def records(run: Run) -> DataFrame:
+        return topic.stream_from_end(run.checkpoint) if skip_backlog else topic.stream()
+
+    bronze_run, silver_run = table_run("bronze", bronze), table_run("silver", silver)
+    preview_run = Run(new_workspace(spark, "preview").location, PREVIEW_TRIGGER if live else None)
+    if through_bronze:
+        for_silver, for_preview = bronze.stream(), bronze.stream(bronze.latest_version() + 1 if skip_backlog else 0)
+    else:
+        for_silver, for_preview = records(silver_run), records(preview_run)
+
+    queries = [start_bronze(records(bronze_run), bronze_run, bronze)]
     with ExitStack() as on_failure:
-        for start_output, table, checkpoint, interval in outputs:
-            records = topic.stream_from_end(checkpoint) if skip_backlog else topic.stream()
-            queries.append(start_output(records, Run(checkpoint, interval if live else None), table))
-            on_failure.callback(queries[-1].stop)
+        on_failure.callback(stop_all, queries)
+        if through_bronze and not live:
+            # A query that catches up reads only what its source held at the start.
+            finish(*queries)
+        queries.append(start_silver(for_silver, silver_run, silver))
+        queries.append(start_preview(for_preview, preview_run, preview))
         on_failure.pop_all()
     return queries
 
 
 def run_processor(
-    spark: SparkSession,
-    topic: Topic,
-    bronze: Table,
-    silver: Table,
-    checkpoints: str,
-    *,
-    live: bool = True,
-    skip_backlog: bool = True,
-    preview: Table | None = None,
+    spark: SparkSession, topic: Topic, bronze: Table, silver: Table, checkpoints: str, *, live: bool = True, **options
 ) -> None:
     """`start_processor`, then block: if `live`, until one output ends or the user interrupts."""
-    queries = start_processor(
-        spark, topic, bronze, silver, checkpoints, live=live, skip_backlog=skip_backlog, preview=preview
-    )
+    queries = start_processor(spark, topic, bronze, silver, checkpoints, live=live, **options)
     if live:
         supervise(queries)
     else:

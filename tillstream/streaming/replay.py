@@ -12,17 +12,13 @@ from tillstream.sources.parquet_table import ParquetTable
 from tillstream.sources.tables import Table
 from tillstream.sources.topics import FolderTopic, Topic
 from tillstream.sources.workspace import new_workspace
-from tillstream.streaming.runner import Run, finish
+from tillstream.streaming.runner import NO_IDLE_BATCHES, Run, finish
 
 # Any of this package's `start_*` functions: (records, run, table, **options).
 Job = Callable[..., StreamingQuery]
 
 BLOCK_LENGTH = 4 * HOUR
 
-# An idle micro-batch between two deliveries would move the watermark on, so which orders count as
-# late would depend on timing.
-_BACK_TO_BACK = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
 
 def catch_up(topic: Topic, job: Job, schema: StructType, **options) -> Table:
     """Run `job` over all retained records at once, so that none is late; return its table."""
@@ -46,8 +42,8 @@ def replay_in_blocks(
     """Run `job` with one micro-batch per non-empty block of broker time, oldest first.
 
     `close_windows` adds an empty micro-batch, in which an append-mode job emits what the last block
-    closed. `watch` is shown the job's table before the job starts, while each block is in progress,
-    after each block and after the job has stopped.
+    closed. `watch` is shown the job's table just before and after the job starts and stops, and
+    while each block is in progress.
     """
     records = topic.read()
     spark = records.sparkSession
@@ -56,17 +52,19 @@ def replay_in_blocks(
     feed = FolderTopic.create(spark, workspace / "topic")
     deliveries = feed.stage(records, period_index("timestamp", block_length))
     watch(table)
-    with scoped_settings(spark, _BACK_TO_BACK):
+    # With idle micro-batches between the deliveries, which orders are late would depend on timing.
+    with scoped_settings(spark, NO_IDLE_BATCHES):
         query = job(feed.stream(), Run(workspace / "checkpoint", interval=0), table, **options)
     try:
+        watch(table)
         for delivery in deliveries:
             feed.release(delivery)
             watch(table)
             query.processAllAvailable()
-            watch(table)
         if close_windows:
             feed.deliver(records.where(F.lit(False)))
             query.processAllAvailable()
+        watch(table)
     finally:
         query.stop()
     watch(table)

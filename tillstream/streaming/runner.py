@@ -1,6 +1,7 @@
 """Starting, finishing and supervising streaming queries."""
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from tillstream.functions.times import interval_text
 from tillstream.session import runs_on_one_machine, scoped_settings, unset_among
 from tillstream.silver import WATERMARK_DELAY
 from tillstream.sources.files import Folder
-from tillstream.sources.tables import BatchId, Table
+from tillstream.sources.tables import BatchId, Table, TableConflict
 
 Sink = Callable[[DataFrame, BatchId], None]
 
@@ -23,6 +24,9 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# No micro-batch without input, so the watermark moves on only when more orders arrive.
+NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 # On a mounted disk Hadoop's plain file system already renames atomically and keeps checksums.
 # Spark's defaults add nothing to that there, but start a dozen child processes per state file.
 _MOUNTED_CHECKPOINT = {
@@ -38,11 +42,13 @@ class Run:
     """Where a query keeps its progress and how it is triggered.
 
     With an `interval` in microseconds it runs until it is stopped; 0 means back to back. Without
-    one it processes what is available and ends.
+    one it processes what is available and ends. `after_batch` is given the number of each
+    micro-batch once its output is written.
     """
 
     checkpoint: str
     interval: int | None = None
+    after_batch: Callable[[int], None] | None = None
 
     def trigger(self) -> dict:
         if self.interval is None:
@@ -72,6 +78,8 @@ def start(
         if stream_id is None:
             raise RuntimeError("can't identify the stream; PySpark's pinned thread mode must be on")
         sink(batch, BatchId(stream_id, number))
+        if run.after_batch:
+            run.after_batch(number)
 
     writer = rows.writeStream.foreachBatch(feed).trigger(**run.trigger())
     with scoped_settings(spark, unset_among(spark, {**_site_defaults(spark, run), **(settings or {})})):
@@ -83,6 +91,19 @@ def upsert_into(table: Table, key: Sequence[str]) -> Sink:
     return lambda changed, batch: table.upsert(changed, key, batch)
 
 
+def compact_every(batches: int, *tables: Table) -> Callable[[int], None]:
+    """An `after_batch` step that keeps a long run's small files from piling up; 0 turns it off."""
+
+    def compact_if_due(number: int) -> None:
+        if batches and (number + 1) % batches == 0:
+            for table in tables:
+                # After a conflict, someone else has just rewritten the table.
+                with suppress(TableConflict):
+                    table.compact()
+
+    return compact_if_due
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait for queries that end by themselves. None is left running if one of them fails."""
     try:

@@ -8,7 +8,7 @@ from tillstream.functions.money import sum_or_zero, without_nan
 from tillstream.schemas import schema_of
 from tillstream.sources.tables import Table
 from tillstream.streaming.runner import Run, start, upsert_into
-from tillstream.wire import decode_orders
+from tillstream.wire import as_orders
 
 RUNNING_TOTAL = schema_of(
     category="string",
@@ -22,9 +22,9 @@ RUNNING_TOTAL = schema_of(
 _KEY = ["category", "status"]
 
 
-def start_running_totals(records: DataFrame, run: Run, table: Table) -> StreamingQuery:
+def start_running_totals(source: DataFrame, run: Run, table: Table) -> StreamingQuery:
     """Upsert `RUNNING_TOTAL` rows. There is no watermark: late and untimed orders count too."""
-    totals = decode_orders(records).groupBy(*_KEY).agg(
+    totals = as_orders(source).groupBy(*_KEY).agg(
         F.count("*").alias("orders"),
         sum_or_zero(without_nan("amount")).alias("total_revenue"),
         F.avg(without_nan("amount")).alias("avg_order_value"),

@@ -14,7 +14,7 @@ from tillstream.silver import WATERMARK_DELAY
 from tillstream.sources.tables import BatchId, Table
 from tillstream.streaming.carry import Carry
 from tillstream.streaming.runner import Run, start
-from tillstream.wire import decode_orders
+from tillstream.wire import as_orders
 
 VELOCITY_ALERT = schema_of(user_id="string", alert_time="timestamp", recent_orders="long")
 
@@ -36,14 +36,14 @@ class VelocityRule:
 
 
 def start_velocity_alerts(
-    records: DataFrame, run: Run, alerts: Table, rule: VelocityRule = VelocityRule()
+    source: DataFrame, run: Run, alerts: Table, rule: VelocityRule = VelocityRule()
 ) -> StreamingQuery:
     """Append `VELOCITY_ALERT` rows in the micro-batch that completes a burst, without waiting.
 
     Between batches the job remembers only the orders and alerts that can still affect a new order.
     """
     orders = (
-        decode_orders(records)
+        as_orders(source)
         .dropna(subset=["user_id", "event_time"])
         .select("user_id", "order_id", F.unix_micros("event_time"))
         .toDF(*_REMEMBERED.names)

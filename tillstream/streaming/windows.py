@@ -15,8 +15,8 @@ from tillstream.operators.ranking import top_rows_per_group
 from tillstream.schemas import ORDER_EVENT, SILVER_KEY, schema_of
 from tillstream.silver import WINDOW_LENGTH, revenue_windows
 from tillstream.sources.tables import BatchId, Table
-from tillstream.streaming.runner import LARGE_STATE, Run, start, upsert_into, watermarked
-from tillstream.wire import decode_orders
+from tillstream.streaming.runner import LARGE_STATE, NO_IDLE_BATCHES, Run, start, upsert_into, watermarked
+from tillstream.wire import as_orders
 
 PREVIEW_ROWS = 20
 
@@ -43,18 +43,18 @@ SESSION = schema_of(
 HOURLY_REACH = schema_of(hour_start="timestamp", event_count="long", buyers="long", order_ids="long")
 
 
-def start_silver(records: DataFrame, run: Run, silver: Table) -> StreamingQuery:
+def start_silver(source: DataFrame, run: Run, silver: Table) -> StreamingQuery:
     """Append each window once, when the watermark closes it. Later orders for it are dropped."""
-    return start(revenue_windows(watermarked(decode_orders(records))), silver.append, run)
+    return start(revenue_windows(watermarked(as_orders(source))), silver.append, run)
 
 
-def start_silver_upserts(records: DataFrame, run: Run, silver: Table) -> StreamingQuery:
+def start_silver_upserts(source: DataFrame, run: Run, silver: Table) -> StreamingQuery:
     """Upsert every window that a micro-batch changes, so that readers also see open windows."""
-    windows = revenue_windows(watermarked(decode_orders(records)))
+    windows = revenue_windows(watermarked(as_orders(source)))
     return start(windows, upsert_into(silver, SILVER_KEY), run, "update")
 
 
-def start_preview(records: DataFrame, run: Run, latest: Table | None = None) -> StreamingQuery:
+def start_preview(source: DataFrame, run: Run, latest: Table | None = None) -> StreamingQuery:
     """Print the newest windows that each trigger changes; `latest` also keeps all last values."""
 
     def preview(changed: DataFrame, batch: BatchId) -> None:
@@ -70,33 +70,33 @@ def start_preview(records: DataFrame, run: Run, latest: Table | None = None) ->
         finally:
             changed.unpersist()
 
-    return start(revenue_windows(watermarked(decode_orders(records))), preview, run, "update")
+    return start(revenue_windows(watermarked(as_orders(source))), preview, run, "update", NO_IDLE_BATCHES)
 
 
-def start_deduplicated_silver(records: DataFrame, run: Run, silver: Table) -> StreamingQuery:
+def start_deduplicated_silver(source: DataFrame, run: Run, silver: Table) -> StreamingQuery:
     """Like `start_silver`, but events equal in all payload fields count once.
 
     Copies are removed by grouping, since `dropDuplicates` on a stream would shuffle every copy of
     an event to one task. An event is forgotten when the watermark closes its window.
     """
     minute = F.window("event_time", interval_text(WINDOW_LENGTH))
-    events = watermarked(decode_orders(records)).groupBy(minute, *ORDER_EVENT.names).count()
+    events = watermarked(as_orders(source)).groupBy(minute, *ORDER_EVENT.names).count()
     once = events.select(F.window_time("window").alias("event_time"), "category", "amount", "quantity")
     return start(revenue_windows(once), silver.append, run, settings=LARGE_STATE)
 
 
 def start_sliding_revenue(
-    records: DataFrame, run: Run, table: Table, length: int = 5 * MINUTE, slide: int = MINUTE
+    source: DataFrame, run: Run, table: Table, length: int = 5 * MINUTE, slide: int = MINUTE
 ) -> StreamingQuery:
     """Append silver's measures over overlapping windows, for a smoother revenue line."""
-    windows = revenue_windows(watermarked(decode_orders(records)), length=length, slide=slide)
+    windows = revenue_windows(watermarked(as_orders(source)), length=length, slide=slide)
     return start(windows, table.append, run)
 
 
-def start_hourly_rollup(records: DataFrame, run: Run, table: Table) -> StreamingQuery:
+def start_hourly_rollup(source: DataFrame, run: Run, table: Table) -> StreamingQuery:
     """Append `HOURLY_REVENUE` rows, rolled up from closed minutes within the same query."""
     minutes = (
-        watermarked(decode_orders(records))
+        watermarked(as_orders(source))
         .groupBy(F.window("event_time", interval_text(WINDOW_LENGTH)), "category")
         .agg(F.sum("amount").alias("revenue"), F.count("*").alias("orders"))
         .withColumn("minute", F.col("window.start"))
@@ -114,10 +114,10 @@ def start_hourly_rollup(records: DataFrame, run: Run, table: Table) -> Streaming
 
 
 def start_top_products(
-    records: DataFrame, run: Run, table: Table, length: int = 10 * MINUTE, places: int = 3
+    source: DataFrame, run: Run, table: Table, length: int = 10 * MINUTE, places: int = 3
 ) -> StreamingQuery:
     """Append `TOP_PRODUCT` rows: the most ordered products of each closed window."""
-    orders = decode_orders(records).where(F.col("product").isNotNull())
+    orders = as_orders(source).where(F.col("product").isNotNull())
     sales = (
         watermarked(orders)
         .groupBy(F.window("event_time", interval_text(length)), "product")
@@ -133,9 +133,9 @@ def start_top_products(
     return start(sales, rank, run, settings=LARGE_STATE)
 
 
-def start_sessions(records: DataFrame, run: Run, table: Table, gap: int = 30 * MINUTE) -> StreamingQuery:
+def start_sessions(source: DataFrame, run: Run, table: Table, gap: int = 30 * MINUTE) -> StreamingQuery:
     """Append `SESSION` rows: runs of a buyer's orders at most `gap` apart, once they have closed."""
-    orders = decode_orders(records).where(F.col("user_id").isNotNull())
+    orders = as_orders(source).where(F.col("user_id").isNotNull())
     sessions = (
         watermarked(orders)
         .groupBy("user_id", F.session_window("event_time", interval_text(gap)))
@@ -151,10 +151,10 @@ def start_sessions(records: DataFrame, run: Run, table: Table, gap: int = 30 * M
     return start(sessions.select(*SESSION.names), table.append, run, settings=LARGE_STATE | merge_first)
 
 
-def start_hourly_reach(records: DataFrame, run: Run, table: Table) -> StreamingQuery:
+def start_hourly_reach(source: DataFrame, run: Run, table: Table) -> StreamingQuery:
     """Append `HOURLY_REACH` rows. An open hour's state is two fixed-size sketches and a count."""
     hours = (
-        watermarked(decode_orders(records))
+        watermarked(as_orders(source))
         .groupBy(F.window("event_time", interval_text(HOUR)))
         .agg(
             F.count("*").alias("event_count"),

@@ -39,6 +39,11 @@ def decode_orders(
     return decoded.where(F.col("order_id").isNotNull()).select(*BRONZE.names, *added, *keep)
 
 
+def as_orders(source: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Topic records decoded, bronze rows as they are, so that a job can be fed from either."""
+    return source if "event_time" in source.columns else decode_orders(source, keep=keep)
+
+
 def triage_records(records: DataFrame) -> DataFrame:
     """One row per record: its bronze columns, and `rejected` if `decode_orders` would drop it.
 
@@ -56,6 +61,18 @@ def triage_records(records: DataFrame) -> DataFrame:
     return decoded.select(*BRONZE.names, "rejected")
 
 
+def mend_records(rejected: DataFrame) -> DataFrame:
+    """Records to decode again, for the orders that can still be made out in rejected ones.
+
+    An array is taken as a batch and gives one record per element. A whole object that lacks the order
+    id gets the record's key, which publishers set to that id. Cut-off text is never guessed at.
+    """
+    text = payloads.payload_text(F.col("value"))
+    keyed = payloads.with_member(text, "order_id", payloads.payload_text(F.col("key")))
+    mended = F.when(F.col("reason") == "no_order_id", F.array(keyed)).otherwise(payloads.array_elements(text))
+    return rejected.select(F.explode(mended.cast("array<binary>")).alias("value"), "timestamp")
+
+
 def _decode(records: DataFrame, schema: StructType, carried: Sequence[Column]) -> DataFrame:
     text = payloads.payload_text(F.col("value"))
     parsed = records.withColumn("parsed", payloads.parse_framed(text, payloads.wire_shape(schema)))
