@@ -22,9 +22,14 @@ from tillstream.sources import datasets
 WEEK = timedelta(days=7)
 
 
-@pytest.fixture(scope="module")
-def shop_orders(large_shop):
-    return pd.read_parquet(f"{large_shop}/bronze_orders.parquet")
+@pytest.fixture(params=["small_shop", "large_shop"])
+def shop(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def shop_orders(shop):
+    return pd.read_parquet(f"{shop}/bronze_orders.parquet")
 
 
 @pytest.fixture
@@ -45,8 +50,8 @@ def baskets_of(orders):
     return orders.dropna(subset=["user_id", "product"]).groupby("user_id")["product"].agg(set).to_dict()
 
 
-def test_segments_are_tight_and_settled(spark, large_shop, shop_orders):
-    buyers = predictions.buyer_segments(spark, large_shop).toPandas().set_index("user_id").sort_index()
+def test_segments_are_tight_and_settled(spark, shop, shop_orders):
+    buyers = predictions.buyer_segments(spark, shop).toPandas().set_index("user_id").sort_index()
     known = shop_orders.dropna(subset=["user_id", "event_time"])
     last_day = known["event_time"].dt.floor("D").groupby(known["user_id"]).max()
     assert buyers["orders"].tolist() == known.groupby("user_id").size().tolist()
@@ -71,11 +76,11 @@ def test_too_few_different_buyers_still_get_segments(spark, amounts):
     assert len({buyer.segment for buyer in buyers}) == len({buyer.spend for buyer in buyers})
 
 
-def test_the_forecast_beats_repeating_last_week(spark, large_shop, shop_orders):
+def test_the_forecast_beats_repeating_last_week(spark, shop, shop_orders):
     counts = shop_orders.groupby(["category", shop_orders["event_time"].dt.floor("h")]).size().to_dict()
-    rows = predictions.demand_forecast(spark, large_shop).toArrow().to_pandas()
+    rows = predictions.demand_forecast(spark, shop).toArrow().to_pandas()
     keys = list(zip(rows["category"], rows["hour_start"], strict=True))
-    assert len(set(keys)) == len(keys) == 168 * datasets.category_prices(spark, large_shop).count()
+    assert len(set(keys)) == len(keys) == 168 * datasets.category_prices(spark, shop).count()
     assert rows["actual_orders"].tolist() == [counts.get(key, 0) for key in keys]
     last_week = [counts.get((category, hour - WEEK), 0) for category, hour in keys]
     actual = rows["actual_orders"]
@@ -96,8 +101,8 @@ def test_the_expected_week_finds_the_rhythm_and_leaves_out_a_rush():
     assert demand.expected_week(history) == pytest.approx(week, rel=0.02)
 
 
-def test_imputed_categories_agree_with_the_catalog(spark, large_shop, shop_orders):
-    rows = predictions.category_imputation(spark, large_shop).toPandas()
+def test_imputed_categories_agree_with_the_catalog(spark, shop, shop_orders):
+    rows = predictions.category_imputation(spark, shop).toPandas()
     judged = rows.dropna(subset=["catalog_category"])
     assert len(rows) == shop_orders["category"].isna().sum()
     assert (judged["predicted_category"] == judged["catalog_category"]).mean() >= 0.9
@@ -115,13 +120,14 @@ def test_imputation_always_names_a_listed_category(spark, categories, taught):
         assert {row.product: row.predicted_category for row in rows}["blue KITE"] == "Toys"
 
 
-def test_recommendations_get_more_hits_than_the_most_popular_products(spark, large_shop, shop_orders):
+@pytest.mark.parametrize("shop", ["large_shop"], indirect=True)
+def test_recommendations_get_more_hits_than_the_most_popular_products(spark, shop, shop_orders):
     owned = baskets_of(shop_orders[shop_orders["event_time"] < CUTOFF])
     later = baskets_of(shop_orders[shop_orders["event_time"] >= CUTOFF])
     buyers = Counter(product for basket in owned.values() for product in basket)
     chart = sorted(buyers, key=lambda product: (-buyers[product], product))
     popular = [(user, p) for user in owned for p in islice((p for p in chart if p not in owned[user]), 5)]
-    recommended = predictions.product_recommendations(spark, large_shop).select("user_id", "product").collect()
+    recommended = predictions.product_recommendations(spark, shop).select("user_id", "product").collect()
 
     def hits(pairs):
         return sum(product in later.get(user, ()) for user, product in pairs)
@@ -151,8 +157,8 @@ def test_recommendations_are_the_best_of_scoring_every_product(spark):
     assert_same_rows(recommendations.recommend(bronze_frame(spark, *orders), at("01:00")).drop("product"), expected)
 
 
-def test_repurchase_chances_rank_and_add_up_well(spark, large_shop, shop_orders):
-    buyers = predictions.repeat_purchase_model(spark, large_shop).toPandas().set_index("user_id")
+def test_repurchase_chances_rank_and_add_up_well(spark, shop, shop_orders):
+    buyers = predictions.repeat_purchase_model(spark, shop).toPandas().set_index("user_id")
     times = shop_orders["event_time"]
     assert buyers["past_orders"].to_dict() == shop_orders[times < CUTOFF].groupby("user_id").size().to_dict()
     returned = buyers.index.isin(shop_orders[(times >= CUTOFF) & (times < CUTOFF + WEEK)]["user_id"])

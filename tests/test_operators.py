@@ -168,7 +168,7 @@ def test_page_rank_matches_matrix_iteration(table, rng, either_join, senders):
         scores = 0.15 / 12 + 0.85 * scores @ moves
     edges = [(int(a), int(b), int(weights[a, b])) for a, b in np.argwhere(weights)]
     nodes = table([(node,) for node in range(12)], node="long")
-    result = page_rank(nodes, table(edges, source="long", target="long", weight="long"), rounds=6, damping=0.85)
+    result = page_rank(nodes, table(edges, source="long", target="long", weight="long"), iterations=6, damping=0.85)
     assert_same_rows(result, enumerate(scores.tolist()))
 
 

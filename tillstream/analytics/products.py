@@ -74,7 +74,7 @@ def affinity_groups(bronze: DataFrame, one_buyer_in: int = 10) -> DataFrame:
     return lookup(members, families, "root").drop("root")
 
 
-def flow_rank(bronze: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
+def flow_rank(bronze: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank over the moves that buyers make from one product to another in successive orders.
 
     Products are numbered in the order of their texts, so only numbers are shuffled and sorted.
@@ -92,6 +92,6 @@ def flow_rank(bronze: DataFrame, rounds: int = 20, damping: float = 0.85) -> Dat
         .agg(F.count("*").alias("weight"))
     )
     inflow = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("in_weight"))
-    scores = page_rank(products.rows, edges, rounds, damping)
+    scores = page_rank(products.rows, edges, iterations, damping)
     ranked = products.rows.join(scores, "node").join(inflow, "node", "left")
     return ranked.select("product", F.zeroifnull("in_weight").alias("in_weight"), "score")

@@ -10,6 +10,9 @@ from tillstream.operators.percentiles import exact_percentiles
 
 _MINUTES_PER_DAY = DAY // MINUTE
 
+# The cube's dimensions, and what leaving each one out adds to `rolled_up`.
+_CUBE_DIMENSIONS = {"event_date": 4, "category": 2, "status": 1}
+
 # A minute is a spike if it has at least SPIKE_MIN_ORDERS orders and more than SPIKE_FACTOR times
 # the mean of the BASELINE_MINUTES before it.
 SPIKE_MIN_ORDERS = 5
@@ -21,9 +24,12 @@ def cube(bronze: DataFrame) -> DataFrame:
     """The dashboard's measures for every subset of event date, category and status.
 
     `rolled_up` tells a left-out dimension from a null value: it adds 4 for the date, 2 for the
-    category and 1 for the status. Rows are reduced per buyer before they are multiplied by eight.
+    category and 1 for the status.
+
+    `DataFrame.cube` would shuffle eight copies of every row to count distinct buyers. Here a buyer's
+    rows, at most one per cell, are brought together first, so the copies never leave their task.
     """
-    dimensions = ["event_date", "category", "status"]
+    dimensions = list(_CUBE_DIMENSIONS)
     per_buyer = (
         bronze.withColumn("event_date", utc_date("event_time"))
         .groupBy(*dimensions, "user_id")
@@ -33,14 +39,20 @@ def cube(bronze: DataFrame) -> DataFrame:
             F.count(finite("amount")).alias("priced_orders"),
         )
     )
-    cells = per_buyer.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
+    left_out = {name: F.col("rolled_up").bitwiseAND(flag) != 0 for name, flag in _CUBE_DIMENSIONS.items()}
+    buyers_in_cells = (
+        per_buyer.repartition("user_id")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(dimensions))))))
+        .withColumns({name: F.when(~left_out[name], F.col(name)) for name in dimensions})
+        .groupBy("rolled_up", *dimensions, "user_id")
+        .agg(*(F.sum(name).alias(name) for name in ("orders", "revenue", "priced_orders")))
+    )
+    return buyers_in_cells.groupBy("rolled_up", *dimensions).agg(
         F.sum("orders").alias("orders"),
-        F.count_distinct("user_id").alias("buyers"),
+        F.count("user_id").alias("buyers"),
         sum_or_zero("revenue").alias("total_revenue"),
         F.try_divide(F.sum("revenue"), F.sum("priced_orders")).alias("avg_order_value"),
     )
-    return cells.select("rolled_up", *dimensions, "orders", "buyers", "total_revenue", "avg_order_value")
 
 
 def moving_average(bronze: DataFrame, minutes: int = 15) -> DataFrame:

@@ -7,7 +7,7 @@ from tillstream.operators.frames import materialize, small_frame
 from tillstream.operators.joins import Dimension, lookup
 from tillstream.schemas import schema_of
 
-_ROUNDS_PER_CHECKPOINT = 5
+_ITERATIONS_PER_CHECKPOINT = 5
 
 # The extra node through which `page_rank` passes what is shared out evenly.
 _POOL = -1
@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for each node of two-column `links` that isn't the least of its component.
 
     Alternates the large-star and small-star steps of Kiveris et al. (SoCC 2014), so that even a long
-    chain takes few rounds and the number of links never grows.
+    chain takes few iterations and the number of links never grows.
     """
     one, other = map(F.col, links.columns)
     ordered = links.where(one != other).select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
@@ -47,11 +47,11 @@ def _small_star(links: Dimension) -> DataFrame:
     return lookup(links.rows, _least_neighbours(links), "high").select(high, "least").toDF("high", "low").distinct()
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, rounds: int, damping: float) -> DataFrame:
-    """(node, score) after `rounds` rounds of weighted PageRank from a uniform start.
+def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """(node, score) after `iterations` steps of weighted PageRank from a uniform start.
 
     `nodes` has the column `node`; `edges` has `source`, `target` and `weight`. A dead end shares its
-    score among all nodes. To keep a round to one join and one sum, whatever flows into a dead end
+    score among all nodes. To keep a step to one join and one sum, whatever flows into a dead end
     also flows into a pool node, which thus always holds their total and has an edge to every node.
     """
     outflow = (
@@ -86,11 +86,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, rounds: int, damping: float) -
     scores = flows.where(F.col("source") == _POOL).select("node", F.col("share").alias("score"))
     passed_on = damping * F.col("score") + F.when(F.col("source") == _POOL, 1 - damping).otherwise(0)
     try:
-        for done in range(1, rounds + 1):
+        for done in range(1, iterations + 1):
             senders = totals.bounding(scores.toDF("source", "score"))
             received = lookup(flows, senders, "source").groupBy("node")
             scores = received.agg(F.sum(passed_on * F.col("share")).alias("score"))
-            if done % _ROUNDS_PER_CHECKPOINT == 0 or done == rounds:
+            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 scores = materialize(scores)
     finally:
         flows.unpersist()

@@ -3,12 +3,13 @@
 A window partitioned by key sends all rows of a key to one task. Here the few keys that would
 overfill a task are cut into slices of consecutive `order` values. Windows run per slice, and a
 small table of slice summaries carries the result from each slice to the next. Ordinary keys stay
-whole, so the rows are still shuffled only once.
+whole, so the rows are still shuffled only once. Very many rows that agree in key and order make a
+tied slice; its summary says all about them, so they aren't shuffled at all.
 
 Neither `key` nor `order` may be null; `order` may be a struct.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.operators.frames import materialize
@@ -24,37 +25,27 @@ def running_totals(rows: DataFrame, key: str, order: str, **terms: Column) -> Da
     Every name in `terms` becomes the sum of that non-null term over the key's rows up to and
     including this `order` value. `previous` is the key's greatest smaller `order` value, if any.
     """
-    slicing = _Slicing(rows, key, order)
-    within, across = _windows(key, order)
+    cuts = _choose_cuts(rows, key, order)
+    within, across = Window.partitionBy(key, "_slice").orderBy(order), Window.partitionBy(key).orderBy("_slice")
     sums = [F.sum(term).alias(name) for name, term in terms.items()]
-    summaries = slicing.hot_rows().groupBy(key, "_slice").agg(F.max(order).alias("_last"), *sums)
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    # Tied slices are spread over tasks, so their own sum has to come from the summary as well.
-    carried = summaries.select(
-        key,
-        "_slice",
-        F.lag("_last").over(across).alias("_carried_previous"),
-        *(
-            (F.zeroifnull(F.sum(name).over(earlier)) + F.when(_is_tie(), F.col(name)).otherwise(0)).alias(
-                f"_carried_{name}"
-            )
-            for name in terms
-        ),
-    )
-    so_far = within.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {
-        name: F.zeroifnull(f"_carried_{name}") + F.sum(F.when(_is_tie(), 0).otherwise(term)).over(so_far)
-        for name, term in terms.items()
-    }
+    summaries = _sliced(rows, cuts, key, order, "inner").groupBy(key, "_slice").agg(F.max(order).alias("_last"), *sums)
+
+    def carried_total(name: str) -> Column:
+        before = F.zeroifnull(F.sum(name).over(across.rowsBetween(Window.unboundedPreceding, -1)))
+        return (before + F.when(_is_tied(), F.col(name)).otherwise(0)).alias(name)
+
+    carried = summaries.select(key, "_slice", *map(carried_total, terms), F.lag("_last").over(across).alias("previous"))
+    # At most three summaries per cut, and the number of cuts doesn't depend on the data.
+    started = _sliced(rows, cuts, key, order, "left").join(F.broadcast(materialize(carried)), [key, "_slice"], "left")
+    totals = {name: F.zeroifnull(name) + F.sum(term).over(within) for name, term in terms.items()}
     step_from = F.when(F.col("_before") < F.col(order), F.col("_before"))
-    return (
-        # At most three summaries per cut, and the number of cuts doesn't depend on the data.
-        slicing.all_rows()
-        .join(F.broadcast(carried), [key, "_slice"], "left")
+    untied = (
+        started.where(~_is_tied())
         .withColumn("_before", F.lag(order).over(within))
-        .withColumns({**totals, "previous": F.coalesce(F.max(step_from).over(so_far), "_carried_previous")})
-        .select(*rows.columns, *terms, "previous")
+        .withColumns({**totals, "previous": F.coalesce(F.max(step_from).over(within), "previous")})
     )
+    columns = [*rows.columns, *terms, "previous"]
+    return untied.select(columns).union(started.where(_is_tied()).select(columns))
 
 
 def neighbours(rows: DataFrame, key: str, order: str, slices: Column | None = None) -> DataFrame:
@@ -62,65 +53,53 @@ def neighbours(rows: DataFrame, key: str, order: str, slices: Column | None = No
 
     `slices` may number ranges of `order` that are known to be small, which saves looking for hot keys.
     """
-    within, across = _windows(key, order)
     if slices is None:
-        slicing = _Slicing(rows.select(key, order), key, order)
-        all_rows, hot_rows = slicing.all_rows(), slicing.hot_rows()
+        cuts = _choose_cuts(rows, key, order)
+        to_sort = _sliced(rows, cuts, key, order, "left").where(~_is_tied())
+        to_bridge = _sliced(rows, cuts, key, order, "inner")
     else:
-        all_rows = hot_rows = rows.withColumns({"_slice": slices, "_lane": F.lit(0)})
-    inner = all_rows.select(key, F.lag(order).over(within).alias("earlier"), F.col(order).alias("later"))
-    ends = hot_rows.groupBy(key, "_slice").agg(F.min(order).alias("later"), F.max(order).alias("_last"))
+        to_sort = to_bridge = rows.withColumn("_slice", slices)
+    within, across = Window.partitionBy(key, "_slice").orderBy(order), Window.partitionBy(key).orderBy("_slice")
+    inner = to_sort.select(key, F.lag(order).over(within).alias("earlier"), F.col(order).alias("later"))
+    ends = to_bridge.groupBy(key, "_slice").agg(F.min(order).alias("later"), F.max(order).alias("_last"))
     bridging = ends.select(key, F.lag("_last").over(across).alias("earlier"), "later")
-    return inner.unionByName(bridging).where(F.col("earlier") < F.col("later"))
+    return inner.union(bridging).where(F.col("earlier") < F.col("later"))
 
 
-def _windows(key: str, order: str) -> tuple[WindowSpec, WindowSpec]:
-    """The window over the rows within a slice, and the one across the summaries of a key's slices."""
-    return Window.partitionBy(key, "_slice", "_lane").orderBy(order), Window.partitionBy(key).orderBy("_slice")
+def _most_cuts(rows: DataFrame) -> int:
+    return _SLICES_PER_TASK * shuffle_width(rows.sparkSession)
 
 
-def _is_tie() -> Column:
-    return F.col("_slice").bitwiseAND(1) == 1
+def _choose_cuts(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """(key, `_cuts`) for the hot keys, with the sorted `order` values at which to cut each.
 
+    Like the bounds of a range partitioning, the cuts are quantiles of a random probe of fixed size.
+    They decide where rows are processed, never the result. A value that very many rows share is a cut.
+    """
+    share = min(1.0, _most_cuts(rows) * _PROBES_PER_SLICE / max(rows.count(), 1))
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(order))
+    return materialize(
+        rows.select(key, order)
+        .sample(share, seed=0)
+        .withColumn("_rank", rank)
+        .where(F.col("_rank") % _PROBES_PER_SLICE == 0)
+        .groupBy(key)
+        .agg(F.slice(F.sort_array(F.collect_set(order)), 1, _most_cuts(rows)).alias("_cuts"))
+    )
 
-class _Slicing:
-    """Numbers the slices of each key in order: even between two cuts, odd exactly on a cut.
 
-    Like the bounds of a range partitioning, the cuts are quantiles of a random probe. They decide
-    where rows are processed, never the result. A value that very many rows share becomes a cut;
-    such tied rows need no sorting, so they are spread over tasks as they come.
-    """
+def _sliced(rows: DataFrame, cuts: DataFrame, key: str, order: str, how: str) -> DataFrame:
+    """All rows ("left") or the hot keys' ("inner") with `_slice`: even between cuts, odd on a cut."""
+    value, below = F.col(order), F.col("_below")
+    rows = rows.join(F.broadcast(cuts), key, how).withColumn("_below", F.lit(0))
+    # Count the cuts below the value by bisection, unrolled so that it stays in generated code.
+    for bit in reversed(range(_most_cuts(rows).bit_length())):
+        passed = F.get("_cuts", below + (2**bit - 1)) < value
+        rows = rows.withColumn("_below", below + F.when(passed, 2**bit).otherwise(0))
+    on_cut = F.get("_cuts", below).eqNullSafe(value)
+    # Behind a generator, a filter on the slice can't be rewritten into copies of the whole bisection.
+    return rows.withColumn("_slice", F.explode(F.array(2 * below + on_cut.cast("int")))).drop("_cuts", "_below")
 
-    def __init__(self, rows: DataFrame, key: str, order: str):
-        self._rows, self._key, self._order = rows, key, order
-        self._most_cuts = _SLICES_PER_TASK * shuffle_width(rows.sparkSession)
-        self._cuts = materialize(self._choose_cuts())
-
-    def all_rows(self) -> DataFrame:
-        return self._sliced("left").withColumn("_lane", F.when(_is_tie(), F.spark_partition_id()))
-
-    def hot_rows(self) -> DataFrame:
-        return self._sliced("inner")
-
-    def _choose_cuts(self) -> DataFrame:
-        share = min(1.0, self._most_cuts * _PROBES_PER_SLICE / max(self._rows.count(), 1))
-        probes = self._rows.select(self._key, self._order).sample(share, seed=0)
-        rank = F.row_number().over(Window.partitionBy(self._key).orderBy(self._order))
-        return (
-            probes.withColumn("_part", F.floor(rank / _PROBES_PER_SLICE))
-            .where(F.col("_part").between(1, self._most_cuts))
-            .groupBy(self._key, "_part")
-            .agg(F.min(self._order).alias("_cut"))
-            .groupBy(self._key)
-            .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
-        )
-
-    def _sliced(self, how: str) -> DataFrame:
-        value, below = F.col(self._order), F.col("_below")
-        rows = self._rows.join(F.broadcast(self._cuts), self._key, how).withColumn("_below", F.lit(0))
-        # Count the cuts below the value by bisection, unrolled so that it stays in generated code.
-        for bit in reversed(range(self._most_cuts.bit_length())):
-            passed = F.get("_cuts", below + (2**bit - 1)) < value
-            rows = rows.withColumn("_below", below + F.when(passed, 2**bit).otherwise(0))
-        on_cut = F.get("_cuts", below).eqNullSafe(value)
-        return rows.withColumn("_slice", 2 * below + on_cut.cast("int")).drop("_cuts", "_below")
+
+def _is_tied() -> Column:
+    return F.col("_slice").bitwiseAND(1) == 1

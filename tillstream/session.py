@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _CONTEXT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Streams checkpoint intermediate results in every micro-batch; let Spark drop the unused ones.
@@ -57,5 +59,8 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which the cluster is set up to spread a large shuffle."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    # Spark's default of 200 suits a cluster that may still grow, but swamps a single machine.
+    if runs_on_one_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)

@@ -10,7 +10,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -32,6 +33,11 @@ class Folder:
     def file_size(self) -> int:
         return self._fs.getFileStatus(self._path()).getLen()
 
+    def row_groups(self) -> int:
+        """The number of parts of a Parquet file that different tasks can read."""
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return reader.readFooter(self._fs.getConf(), self._path()).getBlocks().size()
+
     def is_mounted(self) -> bool:
         """Whether this is a path of the operating system rather than of HDFS or an object store."""
         return self.qualified().startswith("file:")

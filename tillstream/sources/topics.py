@@ -16,9 +16,8 @@ KAFKA_SCHEME = "kafka://"
 
 _START_NOTE = "topic-start"
 
-# Compressed records worth a decoding task of their own, and the usual size of a Parquet row group.
-_TASK_BYTES = 512 * 1024
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+# Compressed records of this size are worth a decoding task of their own.
+_TASK_BYTES = 768 * 1024
 
 
 class Topic(Protocol):
@@ -164,9 +163,10 @@ class FolderTopic:
 
     def _spread(self, records: DataFrame) -> DataFrame:
         """Deal out the records of a lone file that has too few row groups to occupy the cores."""
-        size = self._folder.file_size() if self._folder.is_file() else 0
-        tasks = min(self._spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
-        return records.repartition(tasks) if tasks > 1 + size // _ROW_GROUP_BYTES else records
+        if not self._folder.is_file():
+            return records
+        tasks = min(self._spark.sparkContext.defaultParallelism, self._folder.file_size() // _TASK_BYTES)
+        return records.repartition(tasks) if tasks > 2 * self._folder.row_groups() else records
 
     def _newest_file_micros(self) -> int:
         files = self._spark.read.load(self._folder.location, "binaryFile", recursiveFileLookup=True)

@@ -1,5 +1,7 @@
 """Streams that follow each order through its statuses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.times import HOUR, MILLISECOND, interval_text, shift_time
 from tillstream.operators.frames import drop_local_copies, materialize, materialize_measuring
 from tillstream.schemas import CONFIRMED, PENDING, SHIPPED, STATUSES, schema_of
+from tillstream.session import shuffle_width
 from tillstream.silver import WATERMARK_DELAY
 from tillstream.sources.tables import BatchId, Table
 from tillstream.streaming.carry import Carry
@@ -55,11 +58,12 @@ def start_shipment_matching(
 
     The time bound on the join lets Spark forget both sides as the watermark moves on.
     """
-    events = _status_events(source, [CONFIRMED, SHIPPED])
+    events = _status_events(source, [CONFIRMED, SHIPPED]).select("order_id", "status", "event_time")
+    # Both sides of the join share this narrow shuffle, so the source is read and decoded only once.
+    events = drop_local_copies(events.repartition(shuffle_width(source.sparkSession)))
 
     def times_of(status: str) -> DataFrame:
-        times = events.where(F.col("status") == status).select("order_id", "event_time")
-        return watermarked(drop_local_copies(times)).dropDuplicates().alias(status)
+        return watermarked(events.where(F.col("status") == status).drop("status")).dropDuplicates().alias(status)
 
     confirmed_at, shipped_at = F.col("confirmed.event_time"), F.col("shipped.event_time")
     latest = confirmed_at + F.expr(f"INTERVAL {interval_text(longest_wait)}")
@@ -123,7 +127,7 @@ def start_stuck_order_alerts(
     return start(milestones, raise_due, run, "update", LARGE_STATE)
 
 
-def _status_events(source: DataFrame, statuses: list[str] | tuple[str, ...]) -> DataFrame:
+def _status_events(source: DataFrame, statuses: Sequence[str]) -> DataFrame:
     """Events that can be tied to an order and placed in time."""
     return as_orders(source).where(
         (F.col("order_id") != "") & F.col("status").isin(*statuses) & F.col("event_time").isNotNull()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.times import interval_text
-from tillstream.session import runs_on_one_machine, scoped_settings, unset_among
+from tillstream.session import SHUFFLE_PARTITIONS, scoped_settings, shuffle_width, unset_among
 from tillstream.silver import WATERMARK_DELAY
 from tillstream.sources.files import Folder
 from tillstream.sources.tables import BatchId, Table, TableConflict
@@ -133,8 +133,6 @@ def stop_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 def _site_defaults(spark: SparkSession, run: Run) -> dict[str, str]:
-    defaults = dict(_MOUNTED_CHECKPOINT) if Folder(spark, run.checkpoint).is_mounted() else {}
-    if runs_on_one_machine(spark):
-        # Adaptive execution can't merge state partitions, and 200 of them swamp a single machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return defaults
+    storage = _MOUNTED_CHECKPOINT if Folder(spark, run.checkpoint).is_mounted() else {}
+    # The checkpoint fixes the number of state partitions for good; adaptive execution can't adjust it.
+    return {SHUFFLE_PARTITIONS: str(shuffle_width(spark)), **storage}
