@@ -26,7 +26,8 @@ def spark() -> SparkSession:
         # A half-hour offset with daylight saving, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("tillstream-tests", "local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = build_session("tillstream-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -8,8 +8,16 @@ from tests.comparison import rows_of
 from tillstream.operators.frames import small_frame
 from tillstream.schemas import schema_of
 from tillstream.session import scoped_settings
+from tillstream.sources import datasets
 from tillstream.sources.topics import FolderTopic, from_kafka_columns, open_topic
 from tillstream.sources.workspace import SHARED_FOLDER_SETTING, new_workspace, shared_folder
+from tillstream.streaming.runner import Run, finish, start
+
+
+def streamed_values(records, checkpoint):
+    seen = []
+    finish(start(records.select("value"), lambda rows, _: seen.extend(rows_of(rows)), Run(checkpoint)))
+    return seen
 
 
 def test_a_kafka_address_becomes_connector_options(spark):
@@ -39,11 +47,26 @@ def test_staged_deliveries_are_hidden_until_released_in_order(spark, tmp_path):
     topic = FolderTopic.create(spark, str(tmp_path / "topic"))
     deliveries = topic.stage(records_frame(spark, *[event()] * 3), F.col("topic_offset") * 7 - 5)
     assert topic.read().count() == 0
-    for released, delivery in enumerate(deliveries):
+    for released, delivery in enumerate(deliveries.values()):
         topic.release(delivery)
         assert sorted(row.topic_offset for row in topic.read().collect()) == list(range(released + 1))
 
 
+def test_the_backlog_is_what_was_released_at_the_first_start_however_old_the_rest_is(spark, tmp_path):
+    topic, checkpoint = FolderTopic.create(spark, str(tmp_path / "a topic")), str(tmp_path / "checkpoint")
+    (held_back,) = topic.stage(records_frame(spark, b"held back"), F.lit(0)).values()
+    topic.deliver(records_frame(spark, b"backlog"))
+    topic.stream_from_end(checkpoint)
+    topic.release(held_back)
+    assert streamed_values(topic.stream_from_end(checkpoint), checkpoint) == [(b"held back",)]
+
+
+def test_a_lone_file_is_decoded_by_several_tasks_and_can_be_skipped(spark, large_shop, tmp_path):
+    topic = datasets.order_topic(spark, large_shop)
+    assert topic.read().select(F.spark_partition_id()).distinct().count() > 1
+    assert streamed_values(topic.stream_from_end(str(tmp_path)), str(tmp_path)) == []
+
+
 def test_workspaces_are_distinct_and_lie_in_the_shared_folder(spark):
     locations = {new_workspace(spark, "job").location for _ in range(2)}
     assert len(locations) == 2

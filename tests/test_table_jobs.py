@@ -122,6 +122,22 @@ def test_all_panels_show_the_state_at_the_refresh(spark, bronze_table, silver_ta
     assert panels.histogram.first().orders == panels.windows.first().order_count == 1
 
 
+def test_the_panels_are_recomputed_only_after_a_commit(spark, bronze_table, silver_table):
+    refreshes = dashboard.refreshes(bronze_table, silver_table)
+    assert next(refreshes) is next(refreshes)
+    bronze_table.append(bronze_frame(spark, order()))
+    assert next(refreshes).kpis.first().total_orders == 1
+
+
+def test_every_version_has_its_figures_even_an_empty_one(spark, bronze_table):
+    assert dashboard.figures_by_version(bronze_table).isEmpty()
+    for orders in ([], [order(amount=4.0)], [order(amount=math.nan, category="Toys")]):
+        bronze_table.append(bronze_frame(spark, *orders))
+    expected = [(0, 0, 0.0, None, 0), (1, 1, 4.0, 4.0, 1), (2, 2, 4.0, 4.0, 2)]
+    assert_same_rows(dashboard.figures_by_version(bronze_table), expected)
+    assert_same_rows(dashboard.figures_by_version(bronze_table, latest=1), expected[-1:])
+
+
 @pytest.mark.parametrize("count", [4, 101])
 def test_the_number_of_recent_orders_is_checked(spark, count):
     with pytest.raises(ValueError, match="from 5 to 100"):

@@ -6,6 +6,7 @@ for a missing category or status.
 
 import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +43,10 @@ class Dashboard:
     def panels(self) -> dict[str, DataFrame]:
         return dict(vars(self))
 
+    def computed(self) -> "Dashboard":
+        """The same panels, computed now rather than every time that they are shown."""
+        return Dashboard(*concurrently(materialize, list(self.panels().values())))
+
     def export(self, location: str) -> "Dashboard":
         """Store each panel as the new version of a table under `location`; return the stored panels."""
 
@@ -85,6 +90,18 @@ def refresh(bronze: Table, silver: Table, recent_count: int = DEFAULT_RECENT_ORD
     )
 
 
+def refreshes(
+    bronze: Table, silver: Table, recent_count: int = DEFAULT_RECENT_ORDERS, export_to: str | None = None
+) -> Iterator[Dashboard]:
+    """An endless series of current, computed panels. Tables without a new version aren't read again."""
+    shown_versions = None
+    while True:
+        if (versions := (bronze.latest_version(), silver.latest_version())) != shown_versions:
+            shown_versions, fresh = versions, refresh(bronze, silver, recent_count)
+            shown = fresh.export(export_to) if export_to else fresh.computed()
+        yield shown
+
+
 def order_totals(bronze: DataFrame, *by: str) -> DataFrame:
     """Totals that can be added up further, so that one scan of bronze serves several panels."""
     return bronze.groupBy(*by).agg(
@@ -96,14 +113,24 @@ def order_totals(bronze: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def headline_figures(totals: DataFrame) -> DataFrame:
+def headline_figures(totals: DataFrame, *by: str) -> DataFrame:
     """Revenue, orders, mean order value and active categories from `order_totals` by category."""
-    return totals.agg(
+    return totals.groupBy(*by).agg(
         sum_or_zero("revenue"),
         sum_or_zero("orders"),
         F.try_divide(F.sum("revenue"), F.sum("priced_orders")),
         F.count_distinct("category"),
-    ).toDF(*_HEADLINE_FIGURES)
+    ).toDF(*by, *_HEADLINE_FIGURES)
+
+
+def figures_by_version(bronze: Table, latest: int | None = None) -> DataFrame:
+    """The `headline_figures` that each version of bronze gave, or each of the `latest` ones."""
+    versions = bronze.history(latest).select("version")
+    states = [bronze.read(number).withColumn("version", F.lit(number).cast("long")) for (number,) in versions.collect()]
+    # A table without versions is empty, and a version without rows still gets its line.
+    orders = union_all(states or [bronze.read(), versions])
+    figures = headline_figures(union_all([order_totals(orders, "version", "category"), versions]), "version")
+    return figures.select("version", "total_orders", "total_revenue", "avg_order_value", "active_categories")
 
 
 def kpi_summary(totals: DataFrame) -> DataFrame:

@@ -100,14 +100,13 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def show_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh the dashboard's panels until interrupted."""
-    tables = _bronze_and_silver(spark, args)
     with suppress(KeyboardInterrupt):
-        while True:
-            panels = dashboard.refresh(*tables, args.recent)
-            if args.export:
-                panels = panels.export(args.export)
-            for name, rows in panels.panels().items():
-                print_table(name.capitalize(), rows)
+        for current in dashboard.refreshes(*_bronze_and_silver(spark, args), args.recent, args.export):
+            for name, rows in current.panels().items():
+                if rows.isEmpty():
+                    print(f"\n{name.capitalize()}: nothing to show yet")
+                else:
+                    print_table(name.capitalize(), rows)
             if args.once:
                 return
             sleep(args.every)

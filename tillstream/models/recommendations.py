@@ -10,8 +10,7 @@ from tillstream.functions.times import instant
 from tillstream.operators.baskets import Baskets, shared_baskets
 from tillstream.operators.frames import union_all
 from tillstream.operators.joins import lookup
-from tillstream.operators.ordered import running_totals
-from tillstream.operators.ranking import top_rows_per_group
+from tillstream.operators.ranking import number_rows, top_rows_per_group
 
 # A rule is believed if at least this share of a product's buyers ordered the other one.
 MIN_CONFIDENCE = 0.1
@@ -60,8 +59,7 @@ def association_rules(baskets: Baskets) -> DataFrame:
 
 def _most_popular(baskets: Baskets, places: int) -> DataFrame:
     """For each basket, enough of the most popular items that `places` of them are new to it."""
-    standing = F.struct((-F.col("owners")).alias("rarity"), "item")
-    items = baskets.items.rows.select("item", "owners", F.lit(0).alias("shop"), standing.alias("standing"))
-    chart = running_totals(items, "shop", "standing", place=F.lit(1)).select("place", "item", "owners")
-    wanted = F.explode(F.sequence(F.lit(1), F.col("size") + places)).alias("place")
-    return lookup(baskets.sizes.rows.select("basket", wanted), chart, "place").drop("place")
+    chart = number_rows(baskets.items.rows.select("item", "owners"), [F.desc("owners"), F.asc("item")])
+    wanted = F.explode(F.sequence(F.lit(1), (F.col("size") + places).cast("int"))).alias("position")
+    popular = lookup(baskets.sizes.rows.select("basket", wanted), baskets.items.bounding(chart), "position")
+    return popular.drop("position")

@@ -48,7 +48,8 @@ def shared_baskets(baskets: Baskets, needed: Column, bulk_size: int = BULK_SIZE)
     `needed` is at least 1 and may depend on the item's `owners`. The result has `shared`, and `item`,
     `label` and `owners` with the suffixes `_a` and `_b`.
     """
-    eligible = baskets.contents.where(F.col("owners") >= needed)
+    is_eligible = F.col("owners") >= needed
+    eligible = baskets.contents.where(is_eligible)
     bulk_sizes = Dimension.of(baskets.sizes.rows.where(F.col("size") > bulk_size))
     ordinary = lookup(eligible, bulk_sizes, "basket", "left_anti")
 
@@ -70,7 +71,7 @@ def shared_baskets(baskets: Baskets, needed: Column, bulk_size: int = BULK_SIZE)
         .agg(F.count("*").alias("shared"))
     )
 
-    items = Dimension.of(baskets.items.rows.withColumns({"needed": needed, "allowance": allowance}))
+    items = Dimension.of(baskets.items.rows.where(is_eligible).withColumns({"needed": needed, "allowance": allowance}))
     if not (items.fits_broadcast and bulk.fits_broadcast):
         # Each shuffled lookup below reads its input twice, and the pairs are too costly to redo.
         pairs = materialize(pairs)

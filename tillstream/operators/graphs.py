@@ -54,44 +54,42 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     score among all nodes. To keep a step to one join and one sum, whatever flows into a dead end
     also flows into a pool node, which thus always holds their total and has an edge to every node.
     """
-    outflow = (
-        nodes.select("node", F.lit(0).alias("weight"))
-        .union(edges.select("source", "weight"))
-        .groupBy("node")
-        .agg(F.sum("weight").alias("outflow"))
-    )
-    totals = Dimension.of(outflow)
-    if not totals.count:
+    weights = nodes.select("node", F.lit(0).alias("weight")).union(edges.select("source", "weight"))
+    outflows = Dimension.of(weights.groupBy("node").agg(F.sum("weight").alias("outflow")))
+    if not outflows.count:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    along_edges = lookup(edges, totals.renamed("source", "outflow"), "source").select(
-        F.col("target").alias("node"), "source", (F.col("weight") / F.col("outflow")).alias("share")
-    )
-    from_pool = totals.rows.withColumns({"source": F.lit(_POOL), "share": F.lit(1 / totals.count)})
-    receivers = F.when(F.col("outflow") == 0, F.array("node", F.lit(_POOL))).otherwise(F.array("node"))
-    # An empty flow to itself keeps the pool among the scores when there is no dead end.
-    keep_pool = small_frame(nodes.sparkSession, [(_POOL, _POOL, 0.0)], _FLOW)
-    flows = (
-        lookup(along_edges, totals, "node")
-        .unionByName(from_pool)
-        .select("source", F.explode(receivers).alias("node"), "share")
-        .union(keep_pool)
-        .groupBy("source", "node")
-        .agg(F.sum("share").alias("share"))
-        # Partitioned by receiver, the flows aren't shuffled again while the scores can be broadcast.
-        .repartition("node")
-        .persist()
-    )
+    # Partitioned by receiver, the flows aren't shuffled again while the scores can be broadcast.
+    flows = materialize(_flows(edges, outflows)).repartition("node").persist()
     # Sharing a total of 1 out evenly, as the pool does, gives the uniform start.
     scores = flows.where(F.col("source") == _POOL).select("node", F.col("share").alias("score"))
     passed_on = damping * F.col("score") + F.when(F.col("source") == _POOL, 1 - damping).otherwise(0)
+    received = F.sum(passed_on * F.col("share")).alias("score")
     try:
         for done in range(1, iterations + 1):
-            senders = totals.bounding(scores.toDF("source", "score"))
-            received = lookup(flows, senders, "source").groupBy("node")
-            scores = received.agg(F.sum(passed_on * F.col("share")).alias("score"))
+            senders = outflows.bounding(scores.toDF("source", "score"))
+            scores = lookup(flows, senders, "source").groupBy("node").agg(received)
             if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 scores = materialize(scores)
     finally:
         flows.unpersist()
     return scores.where(F.col("node") != _POOL)
+
+
+def _flows(edges: DataFrame, outflows: Dimension) -> DataFrame:
+    """`_FLOW` rows: the share of each source's score that reaches each node, the pool included."""
+    along_edges = lookup(edges, outflows.renamed("source", "outflow"), "source").select(
+        F.col("target").alias("node"), "source", (F.col("weight") / F.col("outflow")).alias("share")
+    )
+    from_pool = outflows.rows.withColumns({"source": F.lit(_POOL), "share": F.lit(1 / outflows.count)})
+    receivers = F.when(F.col("outflow") == 0, F.array("node", F.lit(_POOL))).otherwise(F.array("node"))
+    # An empty flow to itself keeps the pool among the scores when there is no dead end.
+    keep_pool = small_frame(edges.sparkSession, [(_POOL, _POOL, 0.0)], _FLOW)
+    return (
+        lookup(along_edges, outflows, "node")
+        .unionByName(from_pool)
+        .select("source", F.explode(receivers).alias("node"), "share")
+        .union(keep_pool)
+        .groupBy("source", "node")
+        .agg(F.sum("share").alias("share"))
+    )

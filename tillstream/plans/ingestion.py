@@ -13,7 +13,7 @@ from tillstream.sources.topics import FolderTopic
 from tillstream.sources.workspace import new_workspace
 from tillstream.streaming import ingest
 from tillstream.streaming.processor import run_processor
-from tillstream.streaming.replay import catch_up
+from tillstream.streaming.replay import catch_up, sized_for
 from tillstream.streaming.runner import Run, finish
 from tillstream.wire import decode_orders, encode_orders, mend_records
 
@@ -26,7 +26,8 @@ def order_stream_processor(spark: SparkSession, data_dir: str) -> DataFrame:
     preview = ParquetTable(spark, workspace / "preview", SILVER)
     topic = datasets.order_topic(spark, data_dir)
     options = {"live": False, "skip_backlog": False, "through_bronze": True, "preview": preview}
-    run_processor(spark, topic, bronze, silver, workspace / "checkpoints", **options)
+    with sized_for(spark, topic):
+        run_processor(spark, topic, bronze, silver, workspace / "checkpoints", **options)
     outputs = [
         bronze.read().select("category", F.lit(1).alias("in_bronze")),
         silver.read().select("category", F.col("order_count").alias("in_silver"), "total_revenue"),

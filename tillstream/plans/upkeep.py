@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import bronze
-from tillstream.analytics.dashboard import headline_figures, order_totals
+from tillstream.analytics.dashboard import figures_by_version
 from tillstream.functions.money import finite, sum_or_zero, without_nan
 from tillstream.functions.times import utc_date
-from tillstream.operators.frames import small_frame, union_all
+from tillstream.operators.frames import small_frame
 from tillstream.plans._tables import stored_bronze, stored_silver
 from tillstream.schemas import BRONZE, PROMOTED_ORDER_EVENT, schema_of
 from tillstream.sources import datasets
@@ -27,14 +27,7 @@ def bronze_history(spark: SparkSession, data_dir: str, latest: int = 5) -> DataF
 def bronze_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic in four-hour deliveries, then read each version's headline figures."""
     table = replay_in_blocks(datasets.order_topic(spark, data_dir), start_bronze, BRONZE)
-
-    def figures(version: int | None) -> DataFrame:
-        as_of = headline_figures(order_totals(table.read(version), "category"))
-        number = F.lit(version).cast("long").alias("version")
-        return as_of.select(number, "total_orders", "total_revenue", "avg_order_value", "active_categories")
-
-    versions = [row.version for row in table.history().select("version").collect()]
-    return union_all(map(figures, sorted(versions))) if versions else figures(None).where(F.lit(False))
+    return figures_by_version(table)
 
 
 def read_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,9 @@ _SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Without it, a stream that another thread starts at the same time would pick up scoped settings.
+_SCOPE_LOCK = RLock()
+
 
 def build_session(
     name: str = "tillstream", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -27,8 +31,7 @@ def build_session(
     """A session with the recommended settings. Sizing is left to the deployment."""
     builder = SparkSession.builder.appName(name).config(map={**_CONTEXT_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for setting, value in unset_among(spark, _SQL_DEFAULTS).items():
-        spark.conf.set(setting, value)
+    _apply(spark, unset_among(spark, _SQL_DEFAULTS))
     return spark
 
 
@@ -40,17 +43,13 @@ def unset_among(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, s
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply `settings` inside the block. A stream started there keeps them for its whole run."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    with _SCOPE_LOCK:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            _apply(spark, settings)
+            yield
+        finally:
+            _apply(spark, before)
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -64,3 +63,11 @@ def shuffle_width(spark: SparkSession) -> int:
     if runs_on_one_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
         return cores
     return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

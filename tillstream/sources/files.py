@@ -30,8 +30,8 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path())
 
-    def file_size(self) -> int:
-        return self._fs.getFileStatus(self._path()).getLen()
+    def total_bytes(self) -> int:
+        return self._fs.getContentSummary(self._path()).getLength()
 
     def row_groups(self) -> int:
         """The number of parts of a Parquet file that different tasks can read."""

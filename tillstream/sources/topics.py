@@ -16,7 +16,7 @@ KAFKA_SCHEME = "kafka://"
 
 _START_NOTE = "topic-start"
 
-# Compressed records of this size are worth a decoding task of their own.
+# Compressed records of this size are worth a task of their own.
 _TASK_BYTES = 768 * 1024
 
 
@@ -35,6 +35,9 @@ class Topic(Protocol):
     def publish(self, records: DataFrame) -> None:
         """Durably append binary `key` and `value` records."""
 
+    def useful_tasks(self, at_most: int) -> int:
+        """How many tasks the records now retained can keep busy, as far as that is known."""
+
 
 def open_topic(spark: SparkSession, address: str, kafka_options: dict[str, str] | None = None) -> Topic:
     """`kafka://host:port,host:port/name` opens a Kafka topic, any other address a folder."""
@@ -92,6 +95,9 @@ class KafkaTopic:
     def publish(self, records: DataFrame) -> None:
         records.select("key", "value").write.save(format="kafka", **self.sink_options())
 
+    def useful_tasks(self, at_most: int) -> int:
+        return at_most
+
     def _load(self, reader, starting_offsets: str) -> DataFrame:
         return from_kafka_columns(reader.load(format="kafka", **self.source_options(starting_offsets)))
 
@@ -131,31 +137,37 @@ class FolderTopic:
         return self._spread(self._spark.readStream.schema(TOPIC_RECORD).parquet(location, recursiveFileLookup=True))
 
     def stream_from_end(self, checkpoint: str) -> DataFrame:
-        """The backlog's files are pruned by their modification time and never opened."""
-        notes = Folder(self._spark, checkpoint)
+        """The backlog's files are noted in the checkpoint, pruned from every scan and never opened.
+
+        They are known by their paths. Their times wouldn't do: a delivery is older than its release.
+        """
+        notes, file_id = Folder(self._spark, checkpoint), "xxhash64(_metadata.file_path)"
         if not notes.exists(_START_NOTE):
-            notes.write_once(_START_NOTE, str(self._newest_file_micros()))
-        backlog_end = F.timestamp_micros(F.lit(int(notes.read_note(_START_NOTE))))
-        return self.stream().where(F.col("_metadata.file_modification_time") > backlog_end)
+            files = self._spark.read.load(self._folder.location, "binaryFile", recursiveFileLookup=True)
+            notes.write_once(_START_NOTE, files.selectExpr(f"listagg(string({file_id}), ',')").first()[0] or "")
+        backlog = notes.read_note(_START_NOTE)
+        return self.stream().where(f"{file_id} NOT IN ({backlog})") if backlog else self.stream()
 
     def publish(self, records: DataFrame) -> None:
         """Records get the time of publishing; a folder assigns no partitions or offsets."""
         published_at = floor_time(F.current_timestamp(), MILLISECOND)
         self.deliver(records.select("key", "value", published_at.alias("timestamp")))
 
+    def useful_tasks(self, at_most: int) -> int:
+        return min(at_most, max(self._folder.total_bytes() // _TASK_BYTES, 2))
+
     def deliver(self, records: DataFrame) -> None:
         """Append records that already have their timestamps, such as those of another topic."""
         staged = draft_name()
         records.write.parquet(self._folder / staged)
         self.release(staged)
 
-    def stage(self, records: DataFrame, delivery: Column) -> list[str]:
-        """Write one hidden delivery per integer value of `delivery`; return them in that order."""
+    def stage(self, records: DataFrame, delivery: Column) -> dict[int, str]:
+        """Write one hidden delivery per integer value of `delivery`; return them by rising value."""
         staged = draft_name()
         numbered = records.withColumn("delivery", delivery)
         numbered.write.partitionBy("delivery").parquet(self._folder / staged)
-        names = sorted(self._folder.names(staged), key=lambda name: int(name.partition("=")[2]))
-        return [f"{staged}/{name}" for name in names]
+        return dict(sorted((int(name.partition("=")[2]), f"{staged}/{name}") for name in self._folder.names(staged)))
 
     def release(self, staged: str) -> None:
         """Make a staged delivery visible."""
@@ -165,10 +177,5 @@ class FolderTopic:
         """Deal out the records of a lone file that has too few row groups to occupy the cores."""
         if not self._folder.is_file():
             return records
-        tasks = min(self._spark.sparkContext.defaultParallelism, self._folder.file_size() // _TASK_BYTES)
+        tasks = self.useful_tasks(self._spark.sparkContext.defaultParallelism)
         return records.repartition(tasks) if tasks > 2 * self._folder.row_groups() else records
-
-    def _newest_file_micros(self) -> int:
-        files = self._spark.read.load(self._folder.location, "binaryFile", recursiveFileLookup=True)
-        newest = files.agg(F.max(F.unix_micros("modificationTime"))).first()[0]
-        return -1 if newest is None else newest

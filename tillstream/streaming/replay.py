@@ -1,13 +1,15 @@
 """Running a streaming job over what a topic already holds, into a new table."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillstream.functions.times import HOUR, period_index
-from tillstream.session import scoped_settings
+from tillstream.session import SHUFFLE_PARTITIONS, scoped_settings, shuffle_width
 from tillstream.sources.parquet_table import ParquetTable
 from tillstream.sources.tables import Table
 from tillstream.sources.topics import FolderTopic, Topic
@@ -20,12 +22,23 @@ Job = Callable[..., StreamingQuery]
 BLOCK_LENGTH = 4 * HOUR
 
 
+def sized_for(spark: SparkSession, topic: Topic) -> AbstractContextManager:
+    """Within this block, a new stream gets no more state partitions than `topic` can keep busy.
+
+    Every partition costs files in every micro-batch. This is for runs that end with the present records.
+    """
+    return scoped_settings(spark, {SHUFFLE_PARTITIONS: str(topic.useful_tasks(shuffle_width(spark)))})
+
+
 def catch_up(topic: Topic, job: Job, schema: StructType, **options) -> Table:
     """Run `job` over all retained records at once, so that none is late; return its table."""
     records = topic.stream()
-    workspace = new_workspace(records.sparkSession, "catch-up")
-    table = ParquetTable(records.sparkSession, workspace / "table", schema)
-    finish(job(records, Run(workspace / "checkpoint"), table, **options))
+    spark = records.sparkSession
+    workspace = new_workspace(spark, "catch-up")
+    table = ParquetTable(spark, workspace / "table", schema)
+    with sized_for(spark, topic):
+        query = job(records, Run(workspace / "checkpoint"), table, **options)
+    finish(query)
     return table
 
 
@@ -53,11 +66,11 @@ def replay_in_blocks(
     deliveries = feed.stage(records, period_index("timestamp", block_length))
     watch(table)
     # With idle micro-batches between the deliveries, which orders are late would depend on timing.
-    with scoped_settings(spark, NO_IDLE_BATCHES):
+    with sized_for(spark, topic), scoped_settings(spark, NO_IDLE_BATCHES):
         query = job(feed.stream(), Run(workspace / "checkpoint", interval=0), table, **options)
     try:
         watch(table)
-        for delivery in deliveries:
+        for delivery in deliveries.values():
             feed.release(delivery)
             watch(table)
             query.processAllAvailable()
