@@ -24,7 +24,9 @@ def test_orders_travel_from_the_outbox_to_the_report_and_dashboard(tillstream, t
     assert "$2,000.50" in tillstream("dashboard --once --recent 5", "bronze", "silver", "export")
     assert "Added 0 events" in tillstream("recover", "topic", "bronze")
     tillstream(f"compact --table {tmp_path}/bronze --by event_time")
+    assert "missing" in tillstream("verify", "bronze", "silver")
     assert "inserted" in tillstream("repair --date 2025-03-31", "bronze", "silver")
+    assert "missing" not in tillstream("verify", "bronze", "silver")
     tillstream("backfill", "bronze", "silver")
     assert "MERGE" in tillstream(f"history --table {tmp_path}/silver")
     tillstream("stream running-totals --from-start --catch-up", "topic", "table", "checkpoints")
@@ -39,6 +41,7 @@ def test_records_are_quarantined_and_mended_and_jobs_follow_bronze(tillstream, a
     lookups = f"--catalog {awkward_shop}/product_catalog.parquet --prices {awkward_shop}/category_prices.parquet"
     tillstream(f"enrich {lookups} --catch-up --compact-every 1", "bronze", "table", "checkpoints")
     assert "OPTIMIZE" in tillstream("history", "table")
+    assert tillstream("obsolete --keep 1", "table").endswith("/appended\n")
 
 
 def test_a_plan_is_printed_or_stored(tillstream, awkward_shop):

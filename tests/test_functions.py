@@ -9,6 +9,7 @@ from tests.comparison import assert_same_rows, rows_of
 from tillstream.functions import money, times
 from tillstream.operators.frames import small_frame
 from tillstream.schemas import schema_of
+from tillstream.sources import datasets
 
 
 def apply(spark, expression, values, type_name):
@@ -39,6 +40,11 @@ def test_unreadable_instants_are_null(spark):
     assert apply(spark, times.parse_instant, texts, "string") == [None] * len(texts)
 
 
+def test_stored_event_times_are_what_their_texts_parse_to(spark, large_shop):
+    parsed = times.parse_instant(F.col("timestamp"))
+    assert datasets.bronze_orders(spark, large_shop).where(~parsed.eqNullSafe(F.col("event_time"))).isEmpty()
+
+
 def test_formatting_agrees_with_python_around_clock_changes(spark):
     changes = [datetime(2025, 3, 9), datetime(2025, 11, 2), datetime(1969, 12, 31, 20), datetime(999, 1, 1)]
     moments = [day + timedelta(minutes=25 * step, microseconds=step % 3 * 500) for day in changes for step in range(20)]

@@ -60,6 +60,16 @@ def test_a_long_run_compacts_its_tables_without_repeating_rows_downstream(spark,
     assert_same_rows(parts["silver"].read().select("order_count"), [(2,)])
 
 
+def test_extreme_payloads_fail_no_output(spark, parts):
+    # Made-up payloads at the edges of what times, numbers and nesting allow.
+    times = ["0000-01-01T00:00:00+18:00", "1582-10-10T00:00:00", "9999-12-31T23:59:59.999999-18:00"]
+    extremes = [event(timestamp=text, amount=1.7e308, quantity=2**31 - 1) for text in times] * 2
+    extremes += [b'{"order_id": "o", "amount": 1e999, "quantity": {"a": 1, "a": 2}, "product": "\\ud800"}']
+    parts["topic"].deliver(records_frame(spark, *extremes, b'{"amount": ' * 100_000))
+    processor.run_processor(**parts, live=False, skip_backlog=False)
+    assert parts["bronze"].read().count() == len(extremes)
+
+
 def test_live_outputs_trigger_every_ten_and_fifteen_seconds(parts, monkeypatch):
     start = Mock()
     for output in ("start_bronze", "start_silver", "start_preview"):

@@ -61,6 +61,15 @@ def test_the_backlog_is_what_was_released_at_the_first_start_however_old_the_res
     assert streamed_values(topic.stream_from_end(checkpoint), checkpoint) == [(b"held back",)]
 
 
+def test_a_folder_topic_passes_its_options_to_the_stream(spark, tmp_path):
+    topic = open_topic(spark, str(tmp_path / "topic"), {"maxFilesPerTrigger": "1"})
+    for _ in range(2):
+        topic.deliver(records_frame(spark, event()))
+    sizes = []
+    finish(start(topic.stream(), lambda rows, _: sizes.append(rows.count()), Run(str(tmp_path / "checkpoint"))))
+    assert sizes == [1, 1]
+
+
 def test_a_lone_file_is_decoded_by_several_tasks_and_can_be_skipped(spark, large_shop, tmp_path):
     topic = datasets.order_topic(spark, large_shop)
     assert topic.read().select(F.spark_partition_id()).distinct().count() > 1

@@ -102,6 +102,15 @@ def test_repair_makes_silver_equal_to_a_backfill_however_often_it_runs(spark, aw
         assert_same_rows(silver_table.read(), silver.revenue_windows(orders))
 
 
+def test_drift_names_missing_short_and_excess_windows(spark):
+    def orders(*categories):
+        return bronze_frame(spark, *(order(category=category) for category in categories))
+
+    stored = silver.revenue_windows(orders("same", None, "gone"))
+    drifted = silver.drift(stored, orders("same", None, None, "new")).drop("window_start")
+    assert_same_rows(drifted, [(None, 1, 2, "short"), ("gone", 1, 0, "excess"), ("new", 0, 1, "missing")])
+
+
 def test_missing_tables_give_empty_panels(spark, bronze_table, silver_table, tmp_path):
     panels = dashboard.refresh(bronze_table, silver_table).panels()
     nothing_yet = [(0.0, 0, None, 0, "$0.00", "0", "$nan")]

@@ -1,5 +1,6 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -204,6 +205,21 @@ def test_a_compaction_that_changes_rows_is_not_committed(parquet_table, stock, m
     assert parquet_table.version().number == 0
 
 
+def test_obsolete_folders_are_exactly_those_that_only_older_versions_read(parquet_table, stock):
+    def folders_read(versions):
+        files = (name for number in versions for name in parquet_table.read(number).inputFiles())
+        return {urlparse(name).path.rpartition("/")[0] for name in files}
+
+    for _ in range(2):
+        parquet_table.append(stock(("a", 1)))
+        parquet_table.compact()
+    parquet_table.upsert(stock(("a", 2)), ["name"])
+    versions = range(5)
+    for keep in (1, 3, 9):
+        assert set(parquet_table.obsolete_folders(keep)) == folders_read(versions) - folders_read(versions[-keep:])
+    assert len(parquet_table.obsolete_folders(1)) == 2
+
+
 def test_adopted_files_are_read_where_they_lie(parquet_table, stock, tmp_path):
     stock(("a", 1)).write.parquet(str(tmp_path / "export"))
     parquet_table.adopt(str(tmp_path / "export"))

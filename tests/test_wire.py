@@ -2,6 +2,8 @@
 
 import json
 import math
+import random
+from contextlib import suppress
 
 import pytest
 
@@ -37,6 +39,27 @@ def test_no_cut_off_payload_is_taken_for_an_order(spark):
     assert decode_orders(records_frame(spark, *cuts)).count() == 1
 
 
+def test_randomly_damaged_payloads_are_read_like_a_strict_json_parser_reads_them(spark):
+    rng = random.Random(2)
+    whole = json.dumps(event(product='é "b"', amount=12.5, gift={"tags": [1, None]}), ensure_ascii=False).encode()
+
+    def damaged():
+        start = rng.randrange(len(whole))
+        noise = bytes(rng.choices(b'{}[]",:\\ \n\t0-.eu\x00\xff', k=rng.randrange(3)))
+        return whole[:start] + noise + whole[start + rng.randrange(3) :]
+
+    def strictly_read(payload):
+        with suppress(ValueError):
+            members = json.loads(payload.decode())
+            if isinstance(members, dict) and members.get("order_id") is not None:
+                return [tuple(map(members.get, ("order_id", "product", "amount")))]
+        return []
+
+    payloads = [damaged() for _ in range(5000)]
+    orders = decode_orders(records_frame(spark, *payloads)).select("order_id", "product", "amount")
+    assert rows_of(orders) == [row for payload in payloads for row in strictly_read(payload)]
+
+
 def test_any_non_null_order_id_counts(spark):
     payloads = [{"order_id": value} for value in ("", 5, True, {"a": 1})]
     ids = decode_orders(records_frame(spark, *payloads, b' \n{"order_id":\n"x"} ')).select("order_id")
@@ -109,5 +132,6 @@ def test_encoding_writes_every_member_in_order(spark):
 def test_a_payload_is_parsed_once_however_it_is_filtered(spark, small_shop, capsys):
     decode_orders(datasets.order_topic(spark, small_shop).read()).where("amount > 1 AND status = 'x'").explain()
     plan = capsys.readouterr().out
-    assert plan.count("from_json") == 1
+    assert plan.count("StructField(order_id") == 1
+    assert plan.count("from_json") == 2, "the parse, and the syntax check that only follows an error"
     assert "ReadSchema: struct<value:binary,timestamp:timestamp>" in plan

@@ -20,6 +20,7 @@ from tillstream.functions.times import (
     micros_between,
     period_index,
     shift_time,
+    utc_date,
 )
 from tillstream.operators.joins import lookup
 from tillstream.operators.percentiles import exact_percentiles
@@ -32,13 +33,13 @@ LAG_PERCENTS = (50, 95, 99)
 _FATES = ("untimed", "late", "silver", "open")
 
 
-def with_horizon(bronze: DataFrame, trigger: int = TABLE_TRIGGER) -> DataFrame:
-    """Add `window_end` and `horizon`, the greatest event time by which the row's lateness is judged.
+def with_horizon(bronze: DataFrame, trigger: int = TABLE_TRIGGER, clock: Column | str = "event_time") -> DataFrame:
+    """Add `window_end` and `horizon`, the greatest `clock` time by which the row's lateness is judged.
 
     The running maximum is taken over one row per trigger, day by day, and then carried across days.
     """
     rows = bronze.withColumn("slot", period_index("kafka_ingest_time", trigger))
-    peaks = rows.groupBy("slot").agg(F.max("event_time").alias("peak"))
+    peaks = rows.groupBy("slot").agg(F.max(clock).alias("peak"))
     question = F.struct("slot", F.lit(None).cast("timestamp").alias("peak"), F.lit(True).alias("asks"))
     effect = F.struct((F.col("slot") + 2).alias("slot"), "peak", F.lit(False).alias("asks"))
     timeline = peaks.select(F.inline(F.array(question, effect))).withColumn(
@@ -114,6 +115,25 @@ def delay_tradeoff(bronze: DataFrame, delay_seconds: Sequence[int] = CANDIDATE_D
     return windows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
+def fast_clock_losses(bronze: DataFrame, delay: int = WATERMARK_DELAY) -> DataFrame:
+    """Per ingest date, the late orders that were dropped only because other senders' clocks run ahead.
+
+    One order from the future moves the watermark for everybody. A loss is avoidable if the order would
+    have counted under a watermark that trusts no event time beyond its own broker time.
+    """
+    is_ahead = F.col("event_time") > F.col("kafka_ingest_time")
+    capped = F.when(is_ahead, F.col("kafka_ingest_time")).otherwise(F.col("event_time"))
+    orders = with_horizon(with_horizon(bronze, clock=capped).withColumnRenamed("horizon", "capped_horizon"))
+    is_lost = _closed_by("horizon", delay)
+    is_avoidable = is_lost & ~_closed_by("capped_horizon", delay)
+    return orders.groupBy(utc_date("kafka_ingest_time").alias("ingest_date")).agg(
+        F.count_if(is_ahead).alias("ahead_orders"),
+        F.count_if(is_lost).alias("lost_orders"),
+        F.count_if(is_avoidable).alias("avoidable_orders"),
+        _revenue_if(is_avoidable).alias("avoidable_revenue"),
+    )
+
+
 def lag_by_hour(bronze: DataFrame, slow_after: int = WATERMARK_DELAY) -> DataFrame:
     """Exact figures on the time from order to broker for each hour of ingest.
 

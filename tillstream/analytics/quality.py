@@ -20,7 +20,7 @@ _OFFSET_SLICE_BITS = 14
 def payload_profile(records: DataFrame) -> DataFrame:
     """How often, and from when until when, each top-level member comes with each JSON type."""
     parsed = records.select("timestamp", payloads.parse_members(payloads.payload_text(F.col("value"))).alias("parsed"))
-    members = payloads.last_members(payloads.framed_object(F.col("parsed")))
+    members = payloads.last_members(F.col("parsed"))
     # One nameless entry per object counts the objects in the same pass, empty ones included.
     entries = parsed.select("timestamp", F.explode(F.array_append(members, F.lit(None))).alias("entry"))
     counts = entries.groupBy(

@@ -125,6 +125,13 @@ def repair(spark: SparkSession, args: argparse.Namespace) -> None:
     print_table("Repaired windows", silver.repair(windows_table, scope).groupBy("action").count())
 
 
+def verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the newest windows in which silver and bronze disagree."""
+    orders, windows_table = _bronze_and_silver(spark, args)
+    drifted = silver.drift(windows_table.read(), orders.read())
+    print_table("Windows that differ", drifted.orderBy("window_start", ascending=False))
+
+
 def recover(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the topic's events that bronze lacks, after a lost checkpoint."""
     added = bronze.merge_replay(_table(spark, args, args.bronze, BRONZE), _topic(spark, args).read())
@@ -142,6 +149,12 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     _table(spark, args, args.table, StructType()).compact(args.by)
 
 
+def obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List, without deleting them, the folders of a Parquet table that its latest versions don't need."""
+    for folder in ParquetTable(spark, args.table, StructType()).obsolete_folders(args.keep):
+        print(folder)
+
+
 def history(spark: SparkSession, args: argparse.Namespace) -> None:
     """List a table's latest versions."""
     versions = _table(spark, args, args.table, StructType()).history(args.latest)
@@ -170,7 +183,7 @@ def build_parser() -> argparse.ArgumentParser:
         for location in locations:
             options.add_argument(f"--{location}", required=True, metavar="LOCATION")
         if "topic" in locations or "checkpoints" in locations:
-            options.add_argument("--topic-option", help="a Kafka connector option", **_repeatable_pair())
+            options.add_argument("--topic-option", help="an option of the Kafka or file source", **_repeatable_pair())
         if "checkpoints" in locations:
             options.add_argument("--from-start", action="store_true", help="don't skip the topic's backlog")
             options.add_argument("--catch-up", action="store_true", help="end when nothing is left")
@@ -194,9 +207,11 @@ def build_parser() -> argparse.ArgumentParser:
     add("publish", publish, "outbox", "topic")
     add("report", report, "bronze", "silver")
     add("backfill", backfill, "bronze", "silver")
+    add("verify", verify, "bronze", "silver")
     add("recover", recover, "topic", "bronze")
     add("mend", mend, "quarantine", "bronze")
     add("history", history, "table").add_argument("--latest", type=int, default=5)
+    add("obsolete", obsolete, "table").add_argument("--keep", type=int, required=True, metavar="VERSIONS")
     add("compact", compact, "table").add_argument("--by", help="time column to lay the files out by")
 
     options = add("repair", repair, "bronze", "silver")

@@ -30,24 +30,32 @@ def payload_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def parse_framed(text: Column, shape: DataType) -> Column:
-    """Parse `text` as the first element of a two-element array; see `framed_object`.
+def parse_whole(text: Column, shape: DataType) -> Column:
+    """`text` read as `shape`, or null unless all of it is one well-formed JSON value of that kind."""
 
-    On its own, `from_json` stops at the first closing brace and ignores whatever follows. Inside
-    an array it has to get through all of the text to reach the second element.
-    """
-    framed = F.concat(F.lit("["), text, F.lit(",null]"))
-    return F.from_json(framed, ArrayType(shape), {"allowSingleQuotes": "false"})
+    def accepted(attempt: Column) -> Column:
+        # After an error, a pass that keeps no member tells bad syntax from a member that didn't fit.
+        well_formed = attempt["error"].isNull() | _attempt(text, StructType())["error"].isNull()
+        return F.when((F.size(attempt["items"]) == 2) & well_formed, attempt["items"][0])
+
+    # `transform` binds the attempt to a name, so that it is made once however often it is looked at.
+    return F.transform(F.array(_attempt(text, shape)), accepted)[0]
 
 
-def framed_object(parsed: Column) -> Column:
-    """The object that `parse_framed` read, or null unless the text was exactly one object."""
-    return F.when(F.size(parsed) == 2, F.get(parsed, 0))
+def _attempt(text: Column, shape: DataType) -> Column:
+    """Parse `text` as the first of two `items`; `error` is set if the parser stumbled on the way.
+
+    On its own, `from_json` ignores whatever follows the first closing brace, and reads on after a
+    broken string. In this frame it has to get through all of the text to reach the second item.
+    """
+    frame = StructType().add("items", ArrayType(shape)).add("error", StringType())
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
+    return F.from_json(F.concat(F.lit('{"items":['), text, F.lit(",null]}")), frame, options)
 
 
 def array_elements(text: Column) -> Column:
     """The text of each element, or null unless `text` is exactly one JSON array."""
-    return framed_object(parse_framed(text, ArrayType(StringType())))
+    return parse_whole(text, ArrayType(StringType()))
 
 
 def with_member(object_text: Column, name: str, value: Column) -> Column:
@@ -88,12 +96,12 @@ def typed_member(member: Column, wanted: DataType) -> Column:
 
 
 def parse_members(text: Column) -> Column:
-    """Like `parse_framed`, for an object of unknown members; see `member_name` and `member_type`.
+    """Like `parse_whole`, for an object of unknown members; see `member_name` and `member_type`.
 
     Every string is marked first, since a map of texts can't otherwise tell "5" from 5.
     """
     marked = F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_MARK}$1"')
-    return parse_framed(marked, MapType(StringType(), StringType()))
+    return parse_whole(marked, MapType(StringType(), StringType()))
 
 
 def last_members(members: Column) -> Column:

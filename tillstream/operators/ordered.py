@@ -34,18 +34,23 @@ def running_totals(rows: DataFrame, key: str, order: str, **terms: Column) -> Da
         before = F.zeroifnull(F.sum(name).over(across.rowsBetween(Window.unboundedPreceding, -1)))
         return (before + F.when(_is_tied(), F.col(name)).otherwise(0)).alias(name)
 
-    carried = summaries.select(key, "_slice", *map(carried_total, terms), F.lag("_last").over(across).alias("previous"))
-    # At most three summaries per cut, and the number of cuts doesn't depend on the data.
-    started = _sliced(rows, cuts, key, order, "left").join(F.broadcast(materialize(carried)), [key, "_slice"], "left")
+    previous = F.lag("_last").over(across).alias("previous")
+    # At most two summaries per cut, and the number of cuts doesn't depend on the data.
+    carried = F.broadcast(materialize(summaries.select(key, "_slice", *map(carried_total, terms), previous)))
     totals = {name: F.zeroifnull(name) + F.sum(term).over(within) for name, term in terms.items()}
     step_from = F.when(F.col("_before") < F.col(order), F.col("_before"))
     untied = (
-        started.where(~_is_tied())
+        _sliced(rows, cuts, key, order, "left")
+        .where(~_is_tied())
+        .join(carried, [key, "_slice"], "left")
         .withColumn("_before", F.lag(order).over(within))
         .withColumns({**totals, "previous": F.coalesce(F.max(step_from).over(within), "previous")})
     )
+    # Usually no cut repeats; this side of the join is then empty, and Spark skips the scan.
+    repeating = cuts.where(F.array_distinct("_cuts") != F.col("_cuts"))
+    tied = _sliced(rows, repeating, key, order, "inner").where(_is_tied()).join(carried, [key, "_slice"])
     columns = [*rows.columns, *terms, "previous"]
-    return untied.select(columns).union(started.where(_is_tied()).select(columns))
+    return untied.select(columns).union(tied.select(columns))
 
 
 def neighbours(rows: DataFrame, key: str, order: str, slices: Column | None = None) -> DataFrame:
@@ -74,7 +79,7 @@ def _choose_cuts(rows: DataFrame, key: str, order: str) -> DataFrame:
     """(key, `_cuts`) for the hot keys, with the sorted `order` values at which to cut each.
 
     Like the bounds of a range partitioning, the cuts are quantiles of a random probe of fixed size.
-    They decide where rows are processed, never the result. A value that very many rows share is a cut.
+    They decide where rows are processed, never the result. A value that very many rows share repeats.
     """
     share = min(1.0, _most_cuts(rows) * _PROBES_PER_SLICE / max(rows.count(), 1))
     rank = F.row_number().over(Window.partitionBy(key).orderBy(order))
@@ -84,21 +89,21 @@ def _choose_cuts(rows: DataFrame, key: str, order: str) -> DataFrame:
         .withColumn("_rank", rank)
         .where(F.col("_rank") % _PROBES_PER_SLICE == 0)
         .groupBy(key)
-        .agg(F.slice(F.sort_array(F.collect_set(order)), 1, _most_cuts(rows)).alias("_cuts"))
+        .agg(F.slice(F.sort_array(F.collect_list(order)), 1, _most_cuts(rows)).alias("_cuts"))
     )
 
 
 def _sliced(rows: DataFrame, cuts: DataFrame, key: str, order: str, how: str) -> DataFrame:
-    """All rows ("left") or the hot keys' ("inner") with `_slice`: even between cuts, odd on a cut."""
+    """All rows ("left") or the hot keys' ("inner") with a rising `_slice`, which is odd on a repeated cut."""
     value, below = F.col(order), F.col("_below")
     rows = rows.join(F.broadcast(cuts), key, how).withColumn("_below", F.lit(0))
     # Count the cuts below the value by bisection, unrolled so that it stays in generated code.
     for bit in reversed(range(_most_cuts(rows).bit_length())):
         passed = F.get("_cuts", below + (2**bit - 1)) < value
         rows = rows.withColumn("_below", below + F.when(passed, 2**bit).otherwise(0))
-    on_cut = F.get("_cuts", below).eqNullSafe(value)
+    tied = F.get("_cuts", below + 1).eqNullSafe(value)
     # Behind a generator, a filter on the slice can't be rewritten into copies of the whole bisection.
-    return rows.withColumn("_slice", F.explode(F.array(2 * below + on_cut.cast("int")))).drop("_cuts", "_below")
+    return rows.withColumn("_slice", F.explode(F.array(2 * below + tied.cast("int")))).drop("_cuts", "_below")
 
 
 def _is_tied() -> Column:

@@ -21,6 +21,11 @@ def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.delay_tradeoff(bronze_orders(spark, data_dir))
 
 
+def fast_clock_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's orders that silver lost only because other senders' clocks pushed the watermark ahead."""
+    return lateness.fast_clock_losses(bronze_orders(spark, data_dir))
+
+
 def ingest_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly percentiles of the time from order to broker."""
     return lateness.lag_by_hour(bronze_orders(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.schemas import SILVER
-from tillstream.silver import revenue_windows
+from tillstream.silver import drift, revenue_windows
 from tillstream.sources.datasets import order_topic
 from tillstream.streaming import lifecycle, totals, velocity, windows
 from tillstream.streaming.replay import catch_up, replay_in_blocks
@@ -31,6 +31,11 @@ def silver_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_in_blocks(topic, windows.start_silver, SILVER, close_windows=True).read()
 
 
+def silver_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows in which silver from four-hour deliveries falls short of the topic's orders."""
+    return drift(silver_late_drop(spark, data_dir), decode_orders(order_topic(spark, data_dir).read()))
+
+
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver upserted from four-hour deliveries: open windows are there, late orders are not."""
     return replay_in_blocks(order_topic(spark, data_dir), windows.start_silver_upserts, SILVER).read()

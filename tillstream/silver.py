@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.money import sum_or_zero
 from tillstream.functions.times import MINUTE, interval_text, micros_between
-from tillstream.operators.frames import materialize
+from tillstream.operators.frames import materialize, union_all
 from tillstream.operators.joins import same_key
 from tillstream.schemas import SILVER, SILVER_KEY
 from tillstream.sources.tables import Table
@@ -64,3 +65,22 @@ def repair(silver: Table, bronze: DataFrame, delay: int = WATERMARK_DELAY) -> Da
     )
     silver.upsert(repaired.select(*SILVER.names), SILVER_KEY)
     return repaired
+
+
+def drift(silver: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The windows whose stored order count isn't bronze's, whatever the cause.
+
+    `state` is missing (not stored, which includes open windows), short or excess. Counts are compared
+    rather than money, whose last digits depend on the order of summing.
+    """
+    stored = silver.select(*SILVER_KEY, F.col("order_count").alias("silver_orders"))
+    actual = revenue_windows(bronze).select(*SILVER_KEY, F.col("order_count").alias("bronze_orders"))
+    in_silver, in_bronze = F.col("silver_orders"), F.col("bronze_orders")
+    state = F.when(in_silver == 0, "missing").when(in_silver < in_bronze, "short").otherwise("excess")
+    return (
+        union_all([stored, actual])
+        .groupBy(*SILVER_KEY)
+        .agg(sum_or_zero(in_silver).alias("silver_orders"), sum_or_zero(in_bronze).alias("bronze_orders"))
+        .where(in_silver != in_bronze)
+        .withColumn("state", state)
+    )

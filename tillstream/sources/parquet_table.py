@@ -25,7 +25,7 @@ from tillstream.sources.files import Folder, draft_name
 from tillstream.sources.tables import HISTORY, BatchId, TableConflict
 
 # The folder within a version that holds its rows is named for how they were written.
-_APPENDED, _OVERWRITTEN, _UPSERTED, _COMPACTED = "appended", "overwritten", "upserted", "compacted"
+_APPENDED, _OVERWRITTEN, _UPSERTED, _COMPACTED = _KINDS = ("appended", "overwritten", "upserted", "compacted")
 
 _UPSERTED_IN = "_upserted_in"
 _DATE = "utc_date"
@@ -177,6 +177,19 @@ class ParquetTable:
 
         self._commit("OPTIMIZE", draft, change)
 
+    def obsolete_folders(self, keep: int) -> list[str]:
+        """The data folders that none of the latest `keep` versions reads, for the owner to delete.
+
+        Streams that follow the table must have got past them. All other files have to stay.
+        """
+        first_kept = self.latest_version() - keep + 1
+        if first_kept <= 0:
+            return []
+        kept = self.version(first_kept)
+        needed = {"/".join(name.split("/")[:3]) for name in (*kept.folders, *kept.upserts)}
+        written = (f"{_version_folder(number)}/{kind}" for number in range(first_kept) for kind in _KINDS)
+        return [self._root / name for name in written if name not in needed and self._root.exists(name)]
+
     def _schema(self, version: Version) -> StructType:
         return StructType.fromJson(version.schema) if version.schema else self._declared
 

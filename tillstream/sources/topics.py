@@ -39,14 +39,14 @@ class Topic(Protocol):
         """How many tasks the records now retained can keep busy, as far as that is known."""
 
 
-def open_topic(spark: SparkSession, address: str, kafka_options: dict[str, str] | None = None) -> Topic:
+def open_topic(spark: SparkSession, address: str, options: dict[str, str] | None = None) -> Topic:
     """`kafka://host:port,host:port/name` opens a Kafka topic, any other address a folder."""
     if not address.startswith(KAFKA_SCHEME):
-        return FolderTopic.create(spark, address)
+        return FolderTopic.create(spark, address, options)
     servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"expected {KAFKA_SCHEME}<servers>/<topic>, got {address}")
-    return KafkaTopic(spark, servers, name, kafka_options or {})
+    return KafkaTopic(spark, servers, name, options or {})
 
 
 @dataclass(frozen=True)
@@ -112,18 +112,20 @@ class FolderTopic:
     """Topic records in Parquet: an archive of a topic, or a folder that producers deliver into.
 
     A delivery is written in parallel to a hidden folder and then appears through one rename, so a
-    stream sees all of it or none of it.
+    stream sees all of it or none of it. `options` go to the file stream source; `maxBytesPerTrigger`,
+    for example, cuts a large backlog into micro-batches.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, options: dict[str, str] | None = None):
         self._spark = spark
+        self._options = options or {}
         self._folder = Folder(spark, location)
 
     @classmethod
-    def create(cls, spark: SparkSession, location: str) -> "FolderTopic":
+    def create(cls, spark: SparkSession, location: str, options: dict[str, str] | None = None) -> "FolderTopic":
         """Open a topic, making its folder if needed, so streams can start before any delivery."""
         Folder(spark, location).create()
-        return cls(spark, location)
+        return cls(spark, location, options)
 
     def read(self) -> DataFrame:
         reader = self._spark.read.schema(TOPIC_RECORD)
@@ -134,7 +136,8 @@ class FolderTopic:
         if self._folder.is_file():
             # The file source takes a folder or a pattern, but not the name of one file.
             location = re.sub(r"([^/]+)$", r"{\1}", location)
-        return self._spread(self._spark.readStream.schema(TOPIC_RECORD).parquet(location, recursiveFileLookup=True))
+        reader = self._spark.readStream.schema(TOPIC_RECORD).options(**self._options)
+        return self._spread(reader.parquet(location, recursiveFileLookup=True))
 
     def stream_from_end(self, checkpoint: str) -> DataFrame:
         """The backlog's files are noted in the checkpoint, pruned from every scan and never opened.

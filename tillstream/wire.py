@@ -50,7 +50,7 @@ def triage_records(records: DataFrame) -> DataFrame:
     `rejected` is a struct of the whole raw record and a `reason`: empty, not_an_object or
     no_order_id. It is null for accepted records, so their raw bytes travel no further.
     """
-    payload = payloads.framed_object(F.col("parsed"))
+    payload = F.col("parsed")
     reason = (
         F.when(F.coalesce(F.octet_length("value"), F.lit(0)) == 0, "empty")
         .when(payload.isNull(), "not_an_object")
@@ -75,12 +75,12 @@ def mend_records(rejected: DataFrame) -> DataFrame:
 
 def _decode(records: DataFrame, schema: StructType, carried: Sequence[Column]) -> DataFrame:
     text = payloads.payload_text(F.col("value"))
-    parsed = records.withColumn("parsed", payloads.parse_framed(text, payloads.wire_shape(schema)))
+    parsed = records.withColumn("parsed", payloads.parse_whole(text, payloads.wire_shape(schema)))
     # Unpacking through a generator keeps filters on the members above the parse. Catalyst would
     # push them through a plain projection and parse every payload a second time to evaluate them.
     members = (
         parsed.select("parsed", F.col("timestamp").alias("kafka_ingest_time"), *carried)
-        .select("*", F.inline(F.array(payloads.framed_object(F.col("parsed")))))
+        .select("*", F.inline(F.array("parsed")))
         .drop("parsed")
     )
     typed = {field.name: payloads.typed_member(F.col(field.name), field.dataType) for field in schema}
