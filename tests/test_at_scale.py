@@ -12,6 +12,7 @@ from tillstream.operators.joins import Dimension
 from tillstream.operators.ranking import number_rows
 from tillstream.plans import all_plans, sql
 from tillstream.schemas import BRONZE, SILVER
+from tillstream.session import SHUFFLE_PARTITIONS, scoped_settings
 from tillstream.sources.parquet_table import ParquetTable
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming.ingest import start_bronze
@@ -66,6 +67,18 @@ def test_a_plan_gives_the_same_rows_when_nothing_fits_a_broadcast(spark, awkward
     assert_matches_sql(all_plans()[name](spark, awkward_shop), sql.statements()[name], awkward_shop)
 
 
+def test_the_newest_rows_are_found_without_a_full_sort(spark, small_shop, capsys):
+    all_plans()["recent_orders"](spark, small_shop).explain()
+    plan = capsys.readouterr().out
+    assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
+
+
+def test_histories_are_right_at_the_shuffle_width_of_a_large_cluster(spark, awkward_shop):
+    name = "buyer_running_spend"
+    with scoped_settings(spark, {SHUFFLE_PARTITIONS: "20000"}):
+        assert_matches_sql(all_plans()[name](spark, awkward_shop), sql.statements()[name], awkward_shop)
+
+
 def test_retried_tasks_are_measured_and_numbered_once(spark):
     numbers = failing_once(spark.range(1000, numPartitions=2))
     dimension = Dimension.of(numbers, total=F.sum("id"))

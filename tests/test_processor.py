@@ -1,3 +1,5 @@
+import os
+import signal
 import threading
 from unittest.mock import Mock
 
@@ -102,6 +104,16 @@ def test_nothing_keeps_running_if_an_output_cannot_start(spark, parts, monkeypat
     assert not spark.streams.active
 
 
+@pytest.mark.parametrize("number", [signal.SIGINT, signal.SIGTERM])
+def test_a_signal_during_a_call_to_the_jvm_stops_every_query_cleanly(spark, parts, number):
+    handler = signal.getsignal(number)
+    queries = processor.start_processor(**parts)
+    threading.Timer(0.5, os.kill, (os.getpid(), number)).start()
+    supervise(queries)
+    assert not spark.streams.active
+    assert signal.getsignal(number) is handler
+
+
 def test_an_interrupt_stops_every_query_quietly():
     queries = [Mock(**{"awaitTermination.side_effect": KeyboardInterrupt}), Mock()]
     supervise(queries)

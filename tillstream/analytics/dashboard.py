@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.analytics.report import latest_windows
+from tillstream.analytics.report import latest_windows, print_table
 from tillstream.functions.money import dollar_text, finite, is_finite, sum_or_zero, without_nan
 from tillstream.functions.times import format_instant
 from tillstream.operators.frames import concurrently, materialize, union_all
@@ -27,6 +27,16 @@ DEFAULT_RECENT_ORDERS = 20
 
 _HEADLINE_FIGURES = ["total_revenue", "total_orders", "avg_order_value", "active_categories"]
 
+_HEADINGS = {
+    "kpis": "Headline figures",
+    "categories": "Revenue per category",
+    "timeline": "Revenue per minute",
+    "statuses": "Orders per status",
+    "histogram": "Orders per value range",
+    "windows": "Newest silver windows",
+    "recent": "Newest orders",
+}
+
 
 @dataclass(frozen=True)
 class Dashboard:
@@ -43,6 +53,13 @@ class Dashboard:
     def panels(self) -> dict[str, DataFrame]:
         return dict(vars(self))
 
+    def show(self) -> None:
+        for name, rows in self.panels().items():
+            if rows.isEmpty():
+                print(f"\n{_HEADINGS[name]}: nothing to show yet")
+            else:
+                print_table(_HEADINGS[name], rows)
+
     def computed(self) -> "Dashboard":
         """The same panels, computed now rather than every time that they are shown."""
         return Dashboard(*concurrently(materialize, list(self.panels().values())))

@@ -16,7 +16,7 @@ from tillstream.analytics import dashboard
 from tillstream.analytics.report import print_report, print_table
 from tillstream.plans import all_plans
 from tillstream.schemas import BRONZE, CATEGORY_PRICES, OUTBOX, PRODUCT_CATALOG, SILVER
-from tillstream.session import build_session
+from tillstream.session import build_session, deferred_interrupt
 from tillstream.sources import delta_table
 from tillstream.sources.parquet_table import ParquetTable
 from tillstream.sources.tables import Table
@@ -100,13 +100,11 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def show_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh the dashboard's panels until interrupted."""
+    refreshes = dashboard.refreshes(*_bronze_and_silver(spark, args), args.recent, args.export)
     with suppress(KeyboardInterrupt):
-        for current in dashboard.refreshes(*_bronze_and_silver(spark, args), args.recent, args.export):
-            for name, rows in current.panels().items():
-                if rows.isEmpty():
-                    print(f"\n{name.capitalize()}: nothing to show yet")
-                else:
-                    print_table(name.capitalize(), rows)
+        while True:
+            with deferred_interrupt():
+                next(refreshes).show()
             if args.once:
                 return
             sleep(args.every)

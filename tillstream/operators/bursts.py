@@ -24,7 +24,8 @@ def burst_instants(events: DataFrame, span: int, min_items: int) -> DataFrame:
     An `item` is recent at time t if it has an event in (t - span, t]; `items` is their number. Time
     is cut into periods of one span. Within a period an item is recent until its last event of the
     period before expires, and again from its first event on. So the count is a running sum of at
-    most three steps per item, and every (key, period) is computed on its own.
+    most three steps per item, and every (key, period) is computed on its own, from at most one row
+    per instant of one span.
     """
     at, period = F.col("at"), floor_div(F.col("at"), span)
     nothing = F.lit(None).cast("long")

@@ -14,8 +14,8 @@ _ROW_BITS = 33
 
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     """The first `count` rows. Each task keeps only its own best, so nothing is fully sorted."""
-    position = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(count).withColumn("position", position).orderBy("position")
+    best = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return best.withColumn("position", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def top_rows_per_group(rows: DataFrame, group: str, order: Sequence[Column], count: int) -> DataFrame:

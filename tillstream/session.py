@@ -1,8 +1,9 @@
-"""Building a session, and changing the settings of someone else's for a moment."""
+"""Building a session, and working politely in someone else's."""
 
+import signal
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from threading import RLock
+from threading import Event, RLock, current_thread, main_thread
 
 from pyspark.sql import SparkSession
 
@@ -52,6 +53,25 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
             _apply(spark, before)
 
 
+@contextmanager
+def deferred_interrupt() -> Iterator[Event]:
+    """Hold back Ctrl+C and termination signals until the block ends, then raise `KeyboardInterrupt`.
+
+    A signal that arrives during a call to the JVM would otherwise break the connection to it. The
+    event tells the block that it should end.
+    """
+    interrupted = Event()
+    signals = (signal.SIGINT, signal.SIGTERM) if current_thread() is main_thread() else ()
+    handlers = {number: signal.signal(number, lambda *_: interrupted.set()) for number in signals}
+    try:
+        yield interrupted
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+    if interrupted.is_set():
+        raise KeyboardInterrupt
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.times import interval_text
-from tillstream.session import SHUFFLE_PARTITIONS, scoped_settings, shuffle_width, unset_among
+from tillstream.session import SHUFFLE_PARTITIONS, deferred_interrupt, scoped_settings, shuffle_width, unset_among
 from tillstream.silver import WATERMARK_DELAY
 from tillstream.sources.files import Folder
 from tillstream.sources.tables import BatchId, Table, TableConflict
@@ -114,15 +114,14 @@ def finish(*queries: StreamingQuery) -> None:
 
 
 def supervise(queries: Sequence[StreamingQuery], poll_seconds: float = 0.2) -> None:
-    """Block until one query ends or the user interrupts, then stop them all.
+    """Block until one query ends or the process is told to stop, then stop them all.
 
     A query's failure is raised. Other streams of the session are neither watched nor stopped.
     """
     try:
-        while not any(query.awaitTermination(poll_seconds) for query in queries):
-            pass
-    except KeyboardInterrupt:
-        pass
+        with suppress(KeyboardInterrupt), deferred_interrupt() as interrupted:
+            while not interrupted.is_set() and not any(query.awaitTermination(poll_seconds) for query in queries):
+                pass
     finally:
         stop_all(queries)
 
