@@ -70,6 +70,22 @@ def test_a_folder_topic_passes_its_options_to_the_stream(spark, tmp_path):
     assert sizes == [1, 1]
 
 
+def test_records_lost_to_retention_do_not_stop_a_stream(spark, tmp_path):
+    topic = FolderTopic.create(spark, str(tmp_path / "topic"))
+    topic.deliver(records_frame(spark, b"expires"))
+    expiring = list(tmp_path.glob("topic/delivery-*/*.parquet"))
+    topic.deliver(records_frame(spark, b"stays"))
+    seen = []
+
+    def expire_then_read(records, _):
+        for path in expiring:
+            path.unlink()
+        seen.extend(rows_of(records.select("value")))
+
+    finish(start(topic.stream(), expire_then_read, Run(str(tmp_path / "checkpoint"))))
+    assert seen == [(b"stays",)]
+
+
 def test_a_lone_file_is_decoded_by_several_tasks_and_can_be_skipped(spark, large_shop, tmp_path):
     topic = datasets.order_topic(spark, large_shop)
     assert topic.read().select(F.spark_partition_id()).distinct().count() > 1

@@ -1,17 +1,20 @@
 """How the streaming jobs behave across micro-batches, crashes and restarts."""
 
+import random
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import at, event, frame, records_frame
+from tests.builders import at, event, frame, record, records_frame
 from tests.comparison import assert_same_rows
 from tillstream.cli import STREAM_JOBS
-from tillstream.schemas import BRONZE, CATEGORY_PRICES, PRODUCT_CATALOG, SILVER
+from tillstream.functions.times import MINUTE
+from tillstream.schemas import BRONZE, CATEGORY_PRICES, PRODUCT_CATALOG, SILVER, STATUSES, TOPIC_RECORD
 from tillstream.sources.parquet_table import ParquetTable
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming import ingest, lifecycle, totals, velocity, windows
 from tillstream.streaming.carry import Carry
-from tillstream.streaming.replay import replay_in_blocks
+from tillstream.streaming.replay import catch_up, replay_in_blocks
 from tillstream.streaming.runner import Run, finish
 from tillstream.wire import decode_orders
 
@@ -211,3 +214,25 @@ def test_bursts_and_quiet_periods_reach_across_batches(job, crash_point):
     alerts.feed(*placed("00:00:51", "00:10:01", "00:10:02", "00:10:03", "00:10:04", "00:10:49"))
     rows = alerts.feed(*placed("00:10:50", "00:00:01"))
     assert_same_rows(rows, [("u", at("00:00:50"), 5), ("u", at("00:10:50"), 6)])
+
+
+@pytest.mark.parametrize(
+    ("name", "options"),
+    [
+        ("velocity-alerts", {"rule": velocity.VelocityRule(quiet=3 * MINUTE)}),
+        ("stuck-orders", {"patience": 5 * MINUTE}),
+        ("shipments", {"longest_wait": 5 * MINUTE}),
+        ("order-state", {}),
+    ],
+)
+def test_punctual_orders_give_the_same_rows_however_the_stream_is_cut(spark, tmp_path, name, options):
+    rng = random.Random(6)
+    times = [at(f"00:00:{rng.randrange(28 * 60)}") for _ in range(400)]
+    events = [
+        event(f"o{rng.randrange(150)}", time, user_id=rng.choice("aab"), status=rng.choice(STATUSES)) for time in times
+    ]
+    topic = FolderTopic.create(spark, str(tmp_path))
+    topic.deliver(frame(spark, map(record, events, range(len(events)), times), TOPIC_RECORD))
+    at_once = catch_up(topic, *STREAM_JOBS[name], **options).read()
+    assert at_once.count() > 10
+    assert_same_rows(replay_in_blocks(topic, *STREAM_JOBS[name], block_length=7 * MINUTE, **options).read(), at_once)

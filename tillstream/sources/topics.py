@@ -118,7 +118,8 @@ class FolderTopic:
 
     def __init__(self, spark: SparkSession, location: str, options: dict[str, str] | None = None):
         self._spark = spark
-        self._options = options or {}
+        # As with Kafka's lost offsets, records that retention has removed don't stop a stream.
+        self._options = {"ignoreMissingFiles": "true", **(options or {})}
         self._folder = Folder(spark, location)
 
     @classmethod
