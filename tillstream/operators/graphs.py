@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.frames import materialize, small_frame
+from tillstream.operators.frames import materialize, materialize_measuring, small_frame
 from tillstream.operators.joins import Dimension, lookup
 from tillstream.schemas import schema_of
+from tillstream.session import shuffle_width
 
 _ITERATIONS_PER_CHECKPOINT = 5
+_FLOWS_PER_TASK = 10_000
 
 # The extra node through which `page_rank` passes what is shared out evenly.
 _POOL = -1
@@ -60,7 +62,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         return nodes.select("node", F.lit(0.0).alias("score"))
 
     # Partitioned by receiver, the flows aren't shuffled again while the scores can be broadcast.
-    flows = materialize(_flows(edges, outflows)).repartition("node").persist()
+    # Adaptive execution doesn't merge cached partitions, so their number is chosen here.
+    flows, measured = materialize_measuring(_flows(edges, outflows), rows=F.count("*"))
+    tasks = min(shuffle_width(nodes.sparkSession), measured["rows"] // _FLOWS_PER_TASK + 1)
+    flows = flows.repartition(tasks, "node").persist()
     # Sharing a total of 1 out evenly, as the pool does, gives the uniform start.
     scores = flows.where(F.col("source") == _POOL).select("node", F.col("share").alias("score"))
     passed_on = damping * F.col("score") + F.when(F.col("source") == _POOL, 1 - damping).otherwise(0)
