@@ -8,9 +8,9 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, NumericType, StringType, TimestampType
 
-from tillstream.operators.frames import materialize_measuring
+from tillstream.operators.frames import materialize_measuring, quoted
 from tillstream.session import shuffle_width
 
 BROADCAST_LIMIT_SETTING = "spark.tillstream.broadcastLimitBytes"
@@ -20,6 +20,7 @@ DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 _LEAST_HOT_SHARE = 1e-4
 # A stream's hot keys can't be known beforehand, so all of its keys are split this many ways.
 _STREAM_SALTS = 16
+_HASHABLE = (BinaryType, NumericType, StringType, TimestampType)
 
 
 def same_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
@@ -84,8 +85,10 @@ def _row_bytes(frame: DataFrame) -> Column:
 
 
 def _salted_join(rows: DataFrame, dimension: DataFrame, key: list[str], how: str, salts: Column) -> DataFrame:
-    # The input partition is the salt: it splits even identical rows, and a retry reproduces it.
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+    # A row's values split a hot key, and its input partition splits even identical rows. A retry reproduces both.
+    values = [quoted(column.name) for column in rows.schema if isinstance(column.dataType, _HASHABLE)]
+    salt = F.when(salts > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *values), salts)).otherwise(0)
+    salted = rows.withColumn("_salt", salt.cast("int"))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [*key, "_salt"], how).drop("_salt")
 

@@ -73,7 +73,7 @@ def deferred_interrupt() -> Iterator[Event]:
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_width(spark: SparkSession) -> int:
