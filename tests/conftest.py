@@ -69,3 +69,10 @@ def either_join(request) -> None:
     """Run a test once on each path of `lookup`."""
     if request.param == "shuffled":
         request.getfixturevalue("without_broadcasts")
+
+
+@pytest.fixture
+def fixed_partitions(spark) -> Iterator[None]:
+    """Keep small shuffles from being merged into one task, so that a test sees how rows are dealt out."""
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
