@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -37,6 +38,26 @@ def distinct_per_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray,
     return pairs[runs[:-1]] >> 32, pairs[runs[:-1]] & 0xFFFFFFFF, np.diff(runs)
 
 
+def number_windows(values: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct windows `values[start:start + width]` as a matrix, and each start's row in it."""
+    if not len(starts):
+        return np.empty((0, width), values.dtype), np.empty(0, np.int32)
+    windows = np.ascontiguousarray(sliding_window_view(values, width)[starts])
+    rows = pa.Array.from_buffers(pa.binary(width * values.itemsize), len(starts), [None, pa.py_buffer(windows)])
+    numbered = rows.dictionary_encode()
+    distinct = np.frombuffer(numbered.dictionary.buffers()[1], values.dtype, len(numbered.dictionary) * width)
+    return distinct.reshape(-1, width), numbered.indices.to_numpy()
+
+
+def in_step(starts: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """The positions of all rows' first values, then of their second values, and so on.
+
+    Rows must come by falling length, so that those still running are always the first ones.
+    """
+    running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+    return (starts[:count] + step for step, count in enumerate(running))
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive rows whose sizes add up to at most `limit`, or a single larger row."""
     offsets, first = offsets_of(sizes), 0

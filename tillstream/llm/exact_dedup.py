@@ -9,8 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.tables import id_and_text, whole_text
-from tillstream.operators.frames import materialize, quoted
+from tillstream.llm.tables import id_and_text, whole_row, whole_text
+from tillstream.operators.frames import materialize
 from tillstream.operators.joins import lookup
 
 Hash = Callable[[Column], Column]
@@ -51,7 +51,7 @@ def drop_copies(docs: DataFrame, content_hash: Hash = md5_bytes) -> DataFrame:
 def _split_by_hash(docs: DataFrame, content_hash: Hash) -> tuple[DataFrame, DataFrame]:
     """(`row`, `content`, `hash`) of the rows whose hash is theirs alone, and of the others."""
     content = F.regexp_replace(whole_text(), _WHITE_SPACE_RUN, " ")
-    hashed = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), content_hash(content).alias("hash"))
+    hashed = docs.select(whole_row(docs), content_hash(content).alias("hash"))
     repeats = hashed.groupBy("hash").agg((F.count("*") > 1).alias("repeats")).where("repeats")
     marked = materialize(lookup(hashed, repeats, "hash", "left"))
     marked = marked.withColumn("text", F.col("row.text")).select("row", content.alias("content"), "hash", "repeats")

@@ -5,17 +5,29 @@ quality) and `benchmark` (item_id, text), each as `<name>.parquet`. Each job app
 to a whole table and reports on every row, with digests in place of long texts and id arrays.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.llm.decontamination import find_contamination
 from tillstream.llm.exact_dedup import find_copies
+from tillstream.llm.language_model import fit_language_model, score_texts
+from tillstream.llm.main_text import extract_main_text, fit_extractor, label_by_markup, starter_pages
+from tillstream.llm.near_duplicates import find_near_duplicates
 from tillstream.llm.packing import cut_pieces, place_pieces
+from tillstream.llm.personal_data import KINDS, find_personal_data
+from tillstream.llm.quality import KEEP_FROM, fit_quality, score_quality
 from tillstream.llm.sharding import assign_shards
-from tillstream.llm.tables import id_and_text, read_table
+from tillstream.llm.tables import bounded_sample, fold_of, id_and_text, read_table
 from tillstream.llm.token_files import read_tokens, write_tokens
+from tillstream.operators.frames import materialize
 from tillstream.sources.workspace import new_workspace
 
 SHARDS = 16
+SELF_LABELLED_PAGES = 300
+
+# Models don't learn from one of so many folds of the documents, so that they can be judged on it.
+QUALITY_FOLDS = 3
+LANGUAGE_MODEL_FOLDS = 5
 
 # The ids that end a document in token files and in packed sequences.
 FILE_END_ID = 0
@@ -30,6 +42,67 @@ WINDOW same AS (PARTITION BY content)
 """
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of the seeds, and all spans as kind:start:end."""
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("seeds", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = find_personal_data(_documents(spark, data_dir))
+    return found.withColumn("seeds", F.filter("spans", lambda span: span.is_seed)).select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(listed("seeds"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+        (F.size("spans") - F.size("seeds")).cast("long").alias("n_discovered"),
+    )
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article. The extractor learns from common layouts and from a sample of the pages' own markup."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    own = materialize(label_by_markup(bounded_sample(pages, "page_id", SELF_LABELLED_PAGES)))
+    extracted = extract_main_text(pages, fit_extractor(own.union(starter_pages(spark))))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good, learned from the labels of those that aren't held out."""
+    docs, held_out = _documents(spark, data_dir), _held_out(QUALITY_FOLDS)
+    model = fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= KEEP_FROM).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model of those that aren't held out."""
+    docs, held_out = _documents(spark, data_dir), _held_out(LANGUAGE_MODEL_FOLDS)
+    model = fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.lexicon.tokens).cast("long").alias("train_tokens")
+    scores = score_texts(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of the benchmark, and of which items."""
+    return find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the least id among those that it is linked to by near copies."""
+    return find_near_duplicates(_documents(spark, data_dir))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy that stays in its place, white space aside."""
     copies = find_copies(_documents(spark, data_dir))
@@ -69,5 +142,9 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return id_and_text(read_table(spark, data_dir, "documents"))
 
 
+def _held_out(folds: int) -> Column:
+    return fold_of(folds) == 1
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.operators.frames import quoted
+from tillstream.llm.tables import whole_row
 from tillstream.session import shuffle_width
 
 # Ranges reach tasks by a hash, which is even only if each task gets several.
@@ -48,8 +48,8 @@ class PrefixSums:
         Rows are ordered by key with nulls first, then by size, then by `ties`.
         """
         order = F.struct(self.key, self.size, *ties).alias("order")
-        whole = F.struct(*map(quoted, rows.columns)).alias("row")
-        ranged = rows.select(whole, order, self.size.alias("size"), bisect(self.cuts, self.key).alias("range"))
+        in_range = bisect(self.cuts, self.key).alias("range")
+        ranged = rows.select(whole_row(rows), order, self.size.alias("size"), in_range)
         so_far = Window.partitionBy("range").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
         rows_before = F.get(constant_array(self.rows_before), "range") + F.count("*").over(so_far)
         size_before = F.get(constant_array(self.size_before), "range") + F.zeroifnull(F.sum("size").over(so_far))

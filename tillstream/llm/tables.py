@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.operators.frames import quoted
 from tillstream.sources.datasets import location
 from tillstream.sources.files import Folder
 from tillstream.sources.workspace import new_workspace
@@ -31,6 +32,11 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
+def whole_row(rows: DataFrame) -> Column:
+    """All columns as the struct `row`, in which they pass through an operator whatever their names."""
+    return F.struct(*map(quoted, rows.columns)).alias("row")
+
+
 def fold_of(folds: int) -> Column:
     """A document's stable fold from 0 to `folds` - 1: the CRC-32 of its id as text. No id is fold 0."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(0))
