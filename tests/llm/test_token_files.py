@@ -1,6 +1,7 @@
 import os
 import zlib
 from itertools import accumulate, pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,30 +12,44 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, documents, in_id_order, read_rows, token_ids, unpacked
-from tillstream.llm import plans
+from tests.llm.corpus import ODD_ROWS, documents, in_id_order, prose, read_rows, token_ids, unpacked
+from tillstream.llm import plans, tokenizing
 from tillstream.llm.range_coder import CorruptBlock, decode_block, encode_block
 from tillstream.llm.token_files import read_tokens, write_tokens
-from tillstream.llm.tokenizing import TextEncoder, read_tokenizer
+from tillstream.llm.tokenizing import TextEncoder
 
 FRAGMENTS = (*" \n\t\r\x00\x1c\x7f\x85\xa0   　'sl1.éà…漢か🙂", "  ", " the", "'re", "<|endoftext|>")
 
 
+def encoder_of(name: str) -> TextEncoder:
+    return TextEncoder(Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"))
+
+
+def encoded(encoder, texts) -> list[list[int]]:
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": pa.array(texts, pa.string())})
+    return [ids[a:b].tolist() for _, ids, offsets in encoder.encode([batch], end_id=7) for a, b in pairwise(offsets)]
+
+
 @pytest.fixture(scope="module")
 def encoder():
-    return TextEncoder(read_tokenizer())
+    return encoder_of("byte_bpe_50k.json")
 
 
 @settings(max_examples=400, deadline=None, database=None)
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(), max_size=5))
 def test_word_by_word_encoding_equals_the_library_on_whole_texts(encoder, texts):
-    ids, offsets = encoder.encode(pa.array(texts, pa.string()), end_id=7)
-    assert [ids[begin:end].tolist() for begin, end in pairwise(offsets)] == [token_ids(text, 7) for text in texts]
+    assert encoded(encoder, texts) == [token_ids(text, 7) for text in texts]
+
+
+def test_forgetting_words_changes_no_id(encoder, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 2000)
+    for text in (prose(300, seed) for seed in range(5)):
+        assert encoded(encoder, [text]) == [token_ids(text, 7)]
 
 
 def test_a_tokenizer_that_is_not_byte_level_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
-        TextEncoder(read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+        encoder_of("word_bpe_49k.json")
 
 
 @pytest.mark.parametrize("count", [0, 1, 127, 128, 129, 5000, 200_001])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillstream.llm.arrays import offsets_of, ranges, to_binary
 from tillstream.llm.prefix_sums import PrefixSums, bisect, constant_array
 from tillstream.llm.tables import id_and_text, store
-from tillstream.llm.tokenizing import ID_TYPE, TextEncoder, read_tokenizer
+from tillstream.llm.tokenizing import ID_TYPE, shared_encoder
 
 SEQUENCE_LENGTH = 2048
 
@@ -32,10 +32,10 @@ def cut_pieces(
     `ids` holds little-endian unsigned 32-bit integers. Every row is cut, whether its id repeats or
     is null. Other columns are ignored.
     """
-    definition = read_tokenizer(tokenizer_file)
+    encoder = shared_encoder(docs.sparkSession, tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, ids, offsets in TextEncoder(definition).encode_batches(batches, end_id):
+        for doc_ids, ids, offsets in encoder().encode(batches, end_id):
             tokens = np.diff(offsets)
             pieces = -(-tokens // capacity)
             owners = np.repeat(np.arange(len(tokens)), pieces)

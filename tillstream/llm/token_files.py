@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, LongType
 from tillstream.llm.arrays import offsets_of, to_binary
 from tillstream.llm.range_coder import decode_block, encode_block
 from tillstream.llm.tables import PARQUET_OPTIONS, id_and_text
-from tillstream.llm.tokenizing import TextEncoder, read_tokenizer
+from tillstream.llm.tokenizing import shared_encoder
 from tillstream.schemas import schema_of
 
 BLOCK_IDS = 2_000_000
@@ -42,12 +42,12 @@ def write_tokens(
     the end id. Every row is written: null ids come first, and rows of one id are ordered by text.
     Other columns are ignored. The texts are shuffled once and tokenized once.
     """
-    definition, layout = read_tokenizer(tokenizer_file), to_arrow_schema(BLOCK)
+    encoder, layout = shared_encoder(docs.sparkSession, tokenizer_file), to_arrow_schema(BLOCK)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = TextEncoder(definition), TaskContext.get().partitionId(), 0
-        alphabet = max(encoder.vocabulary_size, end_id + 1)
-        for block, (doc_ids, ids, lengths) in enumerate(_blocks(encoder.encode_batches(batches, end_id), block_ids)):
+        part, before = TaskContext.get().partitionId(), 0
+        alphabet = max(encoder().vocabulary_size, end_id + 1)
+        for block, (doc_ids, ids, lengths) in enumerate(_blocks(encoder().encode(batches, end_id), block_ids)):
             row = part, block, before, len(ids), encode_block(ids, alphabet), doc_ids.to_pylist(), lengths
             yield pa.record_batch([[value] for value in row], layout)
             before += len(ids)

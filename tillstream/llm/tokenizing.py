@@ -1,11 +1,14 @@
 """Token ids of whole texts from a byte-level BPE file of the `tokenizers` library."""
 
 import os
-from collections.abc import Iterator
+import re
+import string
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tillstream.llm.arrays import from_binary, offsets_of, portions, to_binary
@@ -14,97 +17,120 @@ from tillstream.llm.texts import text_portions
 # How ids lie in binary columns.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 400_000
-_BYTES_PER_CALL = 4096
+_REMEMBERED_BYTES = 32 << 20
+_BYTES_PER_CALL = 2048
 
-
-def read_tokenizer(path: str | None = None) -> str:
-    """The definition in a tokenizer file, by default `byte_bpe_50k.json` in `$TOKENIZER_DIR`.
-
-    It travels with the job, so only the submitting machine needs the file.
-    """
-    return Path(path or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text(encoding="utf-8")
+# What a byte can be at the edge of a word.
+_OTHER, _LETTER, _SPACE, _MARK = range(4)
 
 
 class TextEncoder:
-    """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, several times faster.
+    """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, many times faster.
 
-    No token of such a tokenizer reaches from a visible character into the white space after it. So
-    texts are cut there into words, and the library sees only the words that aren't remembered yet.
+    No token of such a tokenizer reaches from a visible character into white space, or from a letter
+    into punctuation. So texts are cut there into words, and the library sees each word only once.
     """
 
     def __init__(self, definition: str):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        splitter = self._tokenizer.pre_tokenizer
-        plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-        if not plain or self._tokenizer.normalizer:
-            raise ValueError("the tokenizer must be a byte-level BPE without a normalizer or a prefix space")
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if not _splits_plainly(self._tokenizer, added):
+            raise ValueError("the tokenizer must be a byte-level BPE that neither normalizes, adds nor strips spaces")
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._remembered: dict[bytes, bytes] = {}
+        marks = set(string.punctuation).difference(*(token.content for token in added))
+        kinds = dict.fromkeys(string.ascii_letters, _LETTER) | dict.fromkeys(" \n", _SPACE) | dict.fromkeys(marks, _MARK)
+        self._kinds = bytes(kinds.get(chr(byte), _OTHER) for byte in range(256))
+        self._words = self._ids = pa.array([], pa.binary())
 
     @property
     def vocabulary_size(self) -> int:
         return len(self._token_bytes)
 
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and offsets of `texts`, each followed by `end_id`."""
-        data, bounds = from_binary(texts)
-        cuts = _word_cuts(data, bounds)
-        words = to_binary(data, cuts).dictionary_encode()
-        ids, word_offsets = from_binary(self._encode_words(words.dictionary).take(words.indices), ID_TYPE)
-        offsets = word_offsets[np.searchsorted(cuts, bounds)]
-        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-
-    def encode_batches(
+    def encode(
         self, batches: Iterator[pa.RecordBatch], end_id: int
     ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """(doc ids, ids, offsets) for one portion after another of (`doc_id`, `text`) batches."""
+        """(doc ids, ids, offsets) for portions of (`doc_id`, `text`) batches; `end_id` follows each text."""
         for batch in batches:
-            for rows in text_portions(batch["text"]):
-                yield batch["doc_id"][rows], *self.encode(batch["text"][rows], end_id)
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            self._remembered.clear()
-        spellings = words.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._remembered.get, spellings), object, len(spellings))
-        missing = np.flatnonzero(~encoded.astype(bool))
-        data, bounds = from_binary(words.take(missing))
+            parts = [(rows, *self._cut(batch["text"][rows])) for rows in text_portions(batch["text"])]
+            numbers, first = self._remember([words.dictionary for _, words, _ in parts]), 0
+            for rows, words, first_words in parts:
+                encoded = self._ids.take(numbers.slice(first, len(words.dictionary)))
+                ids, word_offsets = from_binary(encoded.take(words.indices), ID_TYPE)
+                offsets, first = word_offsets[first_words], first + len(encoded)
+                yield batch["doc_id"][rows], np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of `texts`, and the offsets of each text's words."""
+        data, bounds = from_binary(texts)
+        kinds = self._kinds_of(data)
+        edges = np.flatnonzero(kinds >= _SPACE)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[edges] = kinds[edges - 1] == _LETTER
+        other_spaces = edges[~is_cut[edges] & (kinds[edges] == _SPACE)]
+        is_cut[other_spaces] = _follows_visible(data, other_spaces)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return to_binary(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
+
+    def _kinds_of(self, data: np.ndarray) -> np.ndarray:
+        return np.frombuffer(data.tobytes().translate(self._kinds), np.uint8)
+
+    def _remember(self, words: list[pa.Array]) -> pa.Array:
+        """Encode the words that are new, and return where each of `words` is among the remembered ones."""
+        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            # The words that came first are the likeliest to come again.
+            self._words, self._ids = (column[: len(column) * 3 // 4] for column in (self._words, self._ids))
+        known, numbered = len(self._words), pa.concat_arrays([self._words, *words]).dictionary_encode()
+        new = numbered.dictionary[known:]
+        data, bounds = from_binary(new)
         # Words that begin with white space and end in a visible character keep their ids when joined.
-        joinable = _is_space(data[bounds[:-1]]) & _follows_visible(data, bounds[1:])
-        for chosen, limit in ((missing[joinable], _BYTES_PER_CALL), (missing[~joinable], 0)):
-            encoded[chosen] = self._ask_library(spellings[chosen], limit)
-        self._remembered.update(zip(spellings[missing], encoded[missing], strict=True))
-        return pa.array(encoded, pa.binary())
-
-    def _ask_library(self, words: np.ndarray, joined_bytes: int) -> np.ndarray:
-        """Each word's ids as bytes. Words are joined up to `joined_bytes`, then told apart by their lengths."""
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        joined = [b"".join(words[some]) for some in portions(lengths, joined_bytes)] if joined_bytes else words
-        found: list[int] = []
-        for text in joined:
-            found += self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
-        ids = np.array(found, ID_TYPE)
-        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(lengths))
-        return to_binary(ids, offsets).to_numpy(zero_copy_only=False)
-
-
-def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The text bounds, and each space or line feed that follows a visible character."""
-    spaces = np.flatnonzero(_is_space(data))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[_follows_visible(data, spaces)]] = is_cut[bounds] = True
-    return np.flatnonzero(is_cut)
-
-
-def _is_space(data: np.ndarray) -> np.ndarray:
-    return (data == ord(" ")) | (data == ord("\n"))
+        joinable = (self._kinds_of(data[bounds[:-1]]) == _SPACE) & _follows_visible(data, bounds[1:])
+        encoded = [self._ask_library(new.filter(~joinable), 0), self._ask_library(new.filter(joinable), _BYTES_PER_CALL)]
+        in_order = pa.concat_arrays(encoded).take(np.argsort(np.argsort(joinable, kind="stable")))
+        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, in_order])
+        return numbered.indices[known:]
+
+    def _ask_library(self, words: pa.Array, joined_bytes: int) -> pa.Array:
+        """Each word's ids. Words are joined up to `joined_bytes`, then told apart by their lengths."""
+        (data, bounds), found = from_binary(words), []
+        for some in portions(np.diff(bounds), joined_bytes):
+            text = data[bounds[some.start] : bounds[some.stop]].tobytes().decode()
+            found += self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        ids = np.fromiter(found, ID_TYPE, len(found))
+        return to_binary(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bounds))
+
+
+def shared_encoder(spark: SparkSession, path: str | None = None) -> Callable[[], TextEncoder]:
+    """A function that gives a task its encoder for a file, by default `byte_bpe_50k.json` in `$TOKENIZER_DIR`.
+
+    The file is broadcast, so only the submitting machine needs it. A worker keeps a broadcast's
+    value from one task of a job to the next, and with it the encoder and the words that it knows.
+    """
+    file = Path(path or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    held = spark.sparkContext.broadcast({"definition": file.read_text(encoding="utf-8")})
+
+    def encoder() -> TextEncoder:
+        if "encoder" not in held.value:
+            held.value["encoder"] = TextEncoder(held.value["definition"])
+        return held.value["encoder"]
+
+    return encoder
+
+
+def _splits_plainly(tokenizer: Tokenizer, added) -> bool:
+    splitter = tokenizer.pre_tokenizer
+    if tokenizer.normalizer or not isinstance(splitter, pre_tokenizers.ByteLevel):
+        return False
+    for token in added:
+        if token.lstrip or token.rstrip or token.single_word or not re.fullmatch("[!-~]+", token.content):
+            return False
+    return splitter.use_regex and not splitter.add_prefix_space
 
 
 def _follows_visible(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
