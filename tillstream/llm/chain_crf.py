@@ -27,9 +27,9 @@ class ChainCrf(NamedTuple):
         for features, link in chain:
             moves = self.transitions[link] if came_from else ((0, 0), (0, 0))
             into = [(best[0] + moves[0][label], best[1] + moves[1][label]) for label in (0, 1)]
-            came_from.append([from_one > from_zero for from_zero, from_one in into])
+            came_from.append([bool(from_one > from_zero) for from_zero, from_one in into])
             best = max(into[0]), max(into[1]) + sum(self.weights.get(name, 0.0) for name in features)
-        label, labels = best[1] > best[0], []
+        label, labels = bool(best[1] > best[0]), []
         for choices in reversed(came_from):
             labels.append(label)
             label = choices[label]

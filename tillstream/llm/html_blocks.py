@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 # Groups of HTML elements: those within a line, those without content, and those whose content isn't page text.
@@ -40,6 +41,7 @@ PURPOSE_WORDS = {
     "comments": "comment comments discussion replies reply respond responses".split(),
 }
 _PURPOSE_OF = {word: purpose for purpose, words in PURPOSE_WORDS.items() for word in words}
+_ARTICLE_MARKS = frozenset({"<article>", "<main>", "content"})
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -72,13 +74,27 @@ def leaf_blocks(html: str | None) -> list[Block]:
     # Browsers read marked sections as comments, whereas the standard parser may reject them.
     parser.feed((html or "").replace("<![", "<!-["))
     parser.close()
+    _inherit_marks(parser.elements, parser.blocks)
     return parser.blocks
 
 
+def _inherit_marks(elements: list[Element], blocks: list[Block]) -> None:
+    """Hand marks down. A wrapper around the title and most of the text names what it has, not what it is."""
+    text = [0, *accumulate(len(block.text) * (1 - block.link_share) for block in blocks)]
+    titles = [0, *accumulate(block.element.tag == "h1" for block in blocks)]
+    for element in elements:
+        first, end = element.first_block, element.end_block
+        if titles[end] > titles[first] and text[end] - text[first] > text[-1] / 2:
+            element.marks &= _ARTICLE_MARKS
+        if element.tag != "main":
+            element.marks |= element.parent.marks
+
+
 class _BlockParser(HTMLParser):
     def __init__(self):
         HTMLParser.__init__(self)
         self.blocks: list[Block] = []
+        self.elements: list[Element] = []
         self._open, self._open_tags = [Element("", None, frozenset(), 0)], Counter()
         self._parts, self._link_characters, self._in_link, self._unseen = [], 0, False, 0
 
@@ -93,7 +109,8 @@ class _BlockParser(HTMLParser):
                 self._close_element()
             self._open[-1].has_controls |= tag in _CONTROLS
             if tag not in _VOID:
-                self._open.append(Element(tag, self._open[-1], _marks(self._open[-1], tag, attrs), len(self.blocks)))
+                self.elements.append(Element(tag, self._open[-1], _own_marks(tag, attrs), len(self.blocks)))
+                self._open.append(self.elements[-1])
                 self._open_tags[tag] += 1
                 self._unseen += tag in _UNSEEN
 
@@ -131,13 +148,11 @@ class _BlockParser(HTMLParser):
         return element.tag
 
 
-def _marks(parent: Element, tag: str, attributes: list[tuple[str, str | None]]) -> frozenset[str]:
+def _own_marks(tag: str, attributes: list[tuple[str, str | None]]) -> frozenset[str]:
     own = {f"<{tag}>"} if tag in _TELLING_TAGS else set()
-    # The classes of the whole page name what it has, not what it is.
     for name, value in attributes if tag not in ("html", "body") else ():
         if name in ("class", "id", "role") and value:
             own.update(filter(None, (_PURPOSE_OF.get(part.lower()) for part in _NAME_PART.findall(value))))
         elif name == "hidden" or (name == "style" and _INVISIBLE.search(value or "")):
             own.add("hidden")
-    # Likewise, whatever wraps the main part says nothing about it.
-    return frozenset(own) if tag == "main" else parent.marks | own if own else parent.marks
+    return frozenset(own)

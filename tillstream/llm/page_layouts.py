@@ -45,6 +45,7 @@ class _Layout:
         middle = [self._maybe_wrapped(column), self._maybe(0.6, self._sidebar()), self._maybe(0.4, self._advert())]
         self._pick.shuffle(middle)
         if self._pick.random() < 0.1:
+            middle.insert(self._pick.randint(0, 3), self._words(_OTHER_WORD, 5, 40) + ".")
             middle = ["<table><tr>", *(f"<td>{part}</td>" for part in middle), "</tr></table>"]
         logo = self._other(self._pick.choice(("div", "div", "p", "h1")), 1, 4)
         top = self._maybe(0.6, self._part("header", logo + self._maybe(0.5, self._other("p", 3, 12))))
