@@ -74,6 +74,16 @@ def lookup(
     return _salted_join(rows, dimension.rows, key, how, salts)
 
 
+def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[Column]:
+    """For each key, a condition that holds for every value which would overfill a task, found in one pass.
+
+    It may hold for some other values too, but for no more than 10,000 in all.
+    """
+    hashes = {f"key_{number}": F.xxhash64(*key) for number, key in enumerate(keys)}
+    found = rows.select(*hashes.values()).toDF(*hashes).freqItems(list(hashes), _hot_share(rows)).first()
+    return [key_hash.isin(hot) for key_hash, hot in zip(hashes.values(), found, strict=True)]
+
+
 def _row_bytes(frame: DataFrame) -> Column:
     sizes = [F.lit(8 * (len(frame.columns) + 1)).cast("long")]
     for column in frame.schema:
@@ -95,7 +105,9 @@ def _salted_join(rows: DataFrame, dimension: DataFrame, key: list[str], how: str
 
 def _salts_of_key(rows: DataFrame, key: list[str]) -> Column:
     """How many ways to split a key: widely if it would overfill a task, otherwise not at all."""
-    share = min(max(1 / shuffle_width(rows.sparkSession), _LEAST_HOT_SHARE), 0.05)
-    key_hash = F.xxhash64(*key)
-    hot = rows.select(key_hash.alias("key")).freqItems(["key"], share).first()[0]
-    return F.when(key_hash.isin(hot), round(1 / share)).otherwise(1)
+    (is_hot,) = hot_keys(rows, key)
+    return F.when(is_hot, round(1 / _hot_share(rows))).otherwise(1)
+
+
+def _hot_share(rows: DataFrame) -> float:
+    return min(max(1 / shuffle_width(rows.sparkSession), _LEAST_HOT_SHARE), 0.05)
