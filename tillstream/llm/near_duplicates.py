@@ -17,14 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import offsets_of, to_lists
+from tillstream.llm.arrays import to_lists
 from tillstream.llm.pigeonhole import bands_of, connect
 from tillstream.llm.shingles import Similarity, shingle_sets
 from tillstream.llm.tables import id_and_text, whole_row
 from tillstream.llm.texts import text_function
 from tillstream.operators.frames import materialize, materialize_measuring
 from tillstream.operators.graphs import connected_components
-from tillstream.operators.joins import Dimension, lookup
+from tillstream.operators.joins import Dimension, hot_keys, lookup
 
 NEAR_DUPLICATE = Similarity(words=5, percent=80)
 BLOCK_SHINGLES = 200_000
@@ -85,19 +85,24 @@ def _roots(links: DataFrame) -> Dimension:
     return Dimension.of(connected_components(links).toDF("doc_id", "root"))
 
 
+def _fingerprints(hashes: np.ndarray) -> np.ndarray:
+    """Shorter hashes take less room in a shuffle, and their rare collisions do no harm."""
+    return (hashes >> np.uint64(64 - _FINGERPRINT_BITS)).astype(np.int64)
+
+
 def _screen(rows: DataFrame, key: str, similarity: Similarity, examined: float) -> DataFrame:
     """Add `n_shingles` and `sharable`, a bound on any overlap; null the text if that is too few to link."""
 
-    def fingerprints(texts: pa.Array) -> pa.Array:
+    def examine(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, similarity.words)
-        prints = (sets.hashes[sets.members] >> np.uint64(64 - _FINGERPRINT_BITS)).astype(np.int64)
+        prints = _fingerprints(sets.hashes)[sets.members]
         chosen = np.flatnonzero(prints < int(examined * 2**_FINGERPRINT_BITS))
         return to_lists(prints[chosen], np.searchsorted(chosen, sets.offsets))
 
     def sizes(texts: pa.Array) -> pa.Array:
         return pa.array(shingle_sets(texts, similarity.words).sizes)
 
-    shingles = rows.select(key, F.explode(text_function(fingerprints, "array<long>")("text")).alias("shingle"))
+    shingles = rows.select(key, F.explode(text_function(examine, "array<long>")("text")).alias("shingle"))
     holders = shingles.groupBy("shingle").agg(F.count("*").alias("sets"), F.min(key).alias(key))
     tallies = holders.where(F.col("sets") == 1).select(key, "sets").union(rows.select(key, F.lit(0)))
     private = tallies.groupBy(key).agg(F.sum("sets").alias("private"), F.count_if(F.col("sets") == 0).alias("rows"))
@@ -118,25 +123,25 @@ def _canopies(sets: DataFrame, similarity: Similarity, block_shingles: int) -> t
     def segment(texts: pa.Array) -> pa.Array:
         rows = [[] for _ in range(len(texts))]
         for band in bands_of(shingle_sets(texts, similarity.words), similarity):
-            for number, probes, subsets in zip(band.sets, band.probes, band.subsets.view(np.int64), strict=True):
+            for number, probes, subsets in zip(band.sets, band.probes, _fingerprints(band.subsets), strict=True):
                 rows[number].append((band.number, len(subsets) - probes, subsets))
         band_type = pa.struct({"band": pa.int32(), "spare": pa.int32(), "subsets": pa.list_(pa.int64())})
         return pa.array(rows, pa.list_(band_type))
 
     # The set with the least private share leads: in a crowd of copies, their original.
     private_share = F.ceil(100 * (1 - F.col("sharable") / F.col("n_shingles")))
-    rank = F.shiftleft(private_share, 56) + F.shiftrightunsigned(F.xxhash64("set_id"), 8)
-    segmented = materialize(sets.select("set_id", rank.alias("rank"), F.inline(text_function(segment, _BANDS)("text"))))
-    postings = segmented.withColumn("subset", F.explode("subsets"))
-    lists = postings.groupBy("subset").agg(F.count("*").alias("cost"), F.min("rank").alias("canopy"))
-    dearest_first = Window.partitionBy("set_id").orderBy("band", F.desc("cost"), "subset")
-    place_in_band = F.row_number().over(dearest_first) - F.rank().over(Window.partitionBy("set_id").orderBy("band"))
+    rank = (F.shiftleft(private_share, 56) + F.col("set_id")).alias("rank")
+    segmented = materialize(sets.select(rank, F.inline(text_function(segment, _BANDS)("text"))))
+    postings = _with_lists(segmented.select("rank", "band", "spare", F.explode("subsets").alias("subset")))
+    dearest_first = Window.partitionBy("rank", "band").orderBy(F.desc("cost"), "subset")
     chosen = (
-        lookup(postings.select("subset", "set_id", "band", "spare"), lists.where(F.col("cost") > 1), "subset")
-        .withColumn("place", place_in_band)
-        .where(F.col("place") >= F.col("spare"))
-        .groupBy("set_id", "canopy")
+        postings.where(F.col("cost") > 1)
+        .repartition("rank")
+        .withColumn("place", F.row_number().over(dearest_first))
+        .where(F.col("place") > F.col("spare"))
+        .groupBy("rank", "canopy")
         .agg(F.sum("cost").alias("cost"))
+        .select((F.col("rank") % 2**56).alias("set_id"), "canopy", "cost")
     )
     members = materialize(chosen.join(sets.drop("text"), "set_id"))
     # The set with the fewest rare subsets to choose from is the most typical one.
@@ -148,6 +153,18 @@ def _canopies(sets: DataFrame, similarity: Similarity, block_shingles: int) -> t
     return members, found["blocks"] or 0
 
 
+def _with_lists(postings: DataFrame) -> DataFrame:
+    """Add the length (`cost`) and the leader (`canopy`) of each subset's list, in one shuffle.
+
+    The lists of hot subsets are summed up beforehand, so that their postings can go to any task.
+    """
+    (is_hot,), summary = hot_keys(postings, ["subset"]), {"cost": F.count("*"), "canopy": F.min("rank")}
+    hot = postings.where(is_hot).groupBy("subset").agg(*(value.alias(name) for name, value in summary.items()))
+    salted, same_list = postings.withColumn("salt", F.when(is_hot, F.col("rank"))), Window.partitionBy("subset", "salt")
+    joined = salted.repartition("subset", "salt").join(F.broadcast(hot), "subset", "left")
+    return joined.withColumns({name: F.coalesce(name, value.over(same_list)) for name, value in summary.items()})
+
+
 def _blocks_needed(block_shingles: int) -> Column:
     """An aggregate over sets. However large they are, a block gets a few of them."""
     by_weight = F.sum(F.col("n_shingles") + _SET_OVERHEAD) / block_shingles
