@@ -37,7 +37,10 @@ NOT_ORDERS = [
     b'[{"order_id": "in an array"}]',
     b'{"order_id": "cut", "amount": 1',
     b'{"order_id": "followed"} by more',
-    b'{"order_id": null, "amount": NaN}',
+    b'{"order_id":"a"},null]} junk',
+    b'{"order_id":"a"},null],"x":[1',
+    b'{}],"items":[{},{"order_id":"a"}',
+    b'{"order_id": null, "amount": NaN, "timestamp": "2025-04-01T09:00:00"}',
     b'{"ORDER_ID": "upper case"}',
     b'{"order_id": "withdrawn", "order_id": null}',
 ]

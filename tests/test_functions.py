@@ -30,6 +30,9 @@ def test_instants_are_utc_unless_they_name_an_offset(spark):
         "2025-03-31T10:30:00-0800": at("18:30"),
         "2025-03-31T10:30:00+01": at("09:30"),
         "2025-03-31": at("00:00"),
+        "2025-03-31T10:30:00,25": at("10:30:00.25"),
+        "20250331T103000": at("10:30"),
+        "20250331T103000,5+0100": at("09:30:00.5"),
     }
     assert apply(spark, times.parse_instant, readable, "string") == list(readable.values())
 

@@ -1,5 +1,8 @@
 """Strict reading of JSON payloads. No payload can make these expressions fail."""
 
+import json
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -18,6 +21,9 @@ from pyspark.sql.types import (
 # JSON has no literal for these numbers, so serialisers write their names, often in quotes.
 _QUOTED_NON_FINITE = ('"NaN"', '"Infinity"', '"-Infinity"')
 
+# No sender can know this text, so no payload can close the frame around it or pass for that frame.
+_SEAL = f"seal{secrets.token_hex(8)}"
+
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 
@@ -30,27 +36,35 @@ def payload_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def parse_whole(text: Column, shape: DataType) -> Column:
+def parse_whole(text: Column, shape: StructType | MapType | ArrayType) -> Column:
     """`text` read as `shape`, or null unless all of it is one well-formed JSON value of that kind."""
+    is_array, is_struct = isinstance(shape, ArrayType), isinstance(shape, StructType)
+
+    def is_seal(item: Column) -> Column:
+        return (F.get(item, 0) if is_array else item[_SEAL]) == _SEAL
 
     def accepted(attempt: Column) -> Column:
+        first, value, last = (F.get(attempt["items"], index) for index in range(3))
+        sealed = (F.size(attempt["items"]) == 3) & is_seal(first) & is_seal(last)
         # After an error, a pass that keeps no member tells bad syntax from a member that didn't fit.
         well_formed = attempt["error"].isNull() | _attempt(text, StructType())["error"].isNull()
-        return F.when((F.size(attempt["items"]) == 2) & well_formed, attempt["items"][0])
+        return F.when(sealed & well_formed, value.dropFields(_SEAL) if is_struct else value)
 
+    item_shape = StructType([*shape, StructField(_SEAL, StringType())]) if is_struct else shape
     # `transform` binds the attempt to a name, so that it is made once however often it is looked at.
-    return F.transform(F.array(_attempt(text, shape)), accepted)[0]
+    return F.transform(F.array(_attempt(text, item_shape)), accepted)[0]
 
 
 def _attempt(text: Column, shape: DataType) -> Column:
-    """Parse `text` as the first of two `items`; `error` is set if the parser stumbled on the way.
+    """Parse `text` as the one of three `items` between two seals; `error` is set if the parser stumbled.
 
     On its own, `from_json` ignores whatever follows the first closing brace, and reads on after a
-    broken string. In this frame it has to get through all of the text to reach the second item.
+    broken string. In this frame it has to get through all of the text to reach the second seal.
     """
     frame = StructType().add("items", ArrayType(shape)).add("error", StringType())
     options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
-    return F.from_json(F.concat(F.lit('{"items":['), text, F.lit(",null]}")), frame, options)
+    seal = json.dumps([_SEAL] if isinstance(shape, ArrayType) else {_SEAL: _SEAL})
+    return F.from_json(F.concat(F.lit(f'{{"items":[{seal},'), text, F.lit(f",{seal}]}}")), frame, options)
 
 
 def array_elements(text: Column) -> Column:

@@ -20,6 +20,8 @@ _DATE = r"\A\d{4}-\d\d-\d\d"
 _MINUTES = r"[T ]\d\d:\d\d"
 _SECONDS = r":\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+# The same to the second, with optional separators and a point or a comma before the fraction.
+_ANY_FORMAT = r"\A(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d):?(\d\d)(?:[.,](\d+))?"
 
 
 def interval_text(length: int) -> str:
@@ -84,12 +86,15 @@ def parse_instant(text: Column) -> Column:
     of the current day, so that a replay would give other rows than the first run.
     """
     with_seconds = F.overlay(text, F.lit(":00"), len("2025-01-31T08:00") + 1, 0)
+    extended = F.regexp_replace(text, _ANY_FORMAT, r"$1-$2-$3T$4:$5:$6.$7\0")
     zoned = (
         F.when(text.rlike(rf"{_DATE}{_MINUTES}{_SECONDS}\z"), F.concat(text, F.lit("Z")))
         .when(text.rlike(rf"{_DATE}{_MINUTES}{_SECONDS}{_ZONE}\z"), text)
         .when(text.rlike(rf"{_DATE}{_MINUTES}\z"), F.concat(with_seconds, F.lit("Z")))
         .when(text.rlike(rf"{_DATE}{_MINUTES}{_ZONE}\z"), with_seconds)
         .when(text.rlike(rf"{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
+        .when(text.rlike(rf"{_ANY_FORMAT}\z"), F.concat(extended, F.lit("Z")))
+        .when(text.rlike(rf"{_ANY_FORMAT}{_ZONE}\z"), extended)
     )
     return zoned.try_cast("timestamp")
 
