@@ -8,6 +8,7 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,10 +96,11 @@ def test_the_forecast_ignores_the_future_and_survives_having_no_past(spark, awkw
     assert {row.forecast_orders for row in forecast(bronze_frame(spark, order())).collect()} == {0.0}
 
 
-def test_the_expected_week_finds_the_rhythm_and_leaves_out_a_rush():
+def test_the_expected_week_finds_the_rhythm_and_leaves_out_a_rush(spark):
     week = np.outer([1, 1, 1, 1, 1, 2, 2], np.arange(100, 340, 10)).ravel()
     history = {hour: week[hour % 168] for hour in range(-3 * 168, 0)} | {-30: 5000}
-    assert demand.expected_week(history) == pytest.approx(week, rel=0.02)
+    shop_orders = spark.createDataFrame(pa.table({"hour": list(history), "orders": list(history.values())}))
+    assert demand.expected_week(shop_orders, range(min(history), 0)) == pytest.approx(week, rel=0.02)
 
 
 def test_imputed_categories_agree_with_the_catalog(spark, shop, shop_orders):
@@ -202,3 +204,19 @@ def test_every_awkward_order_gets_a_finite_score(awkward_orders):
     scores = anomalies.score_orders(awkward_orders).select("anomaly_score").collect()
     assert len(scores) == awkward_orders.count()
     assert all(0 <= score < math.inf for (score,) in scores)
+
+
+def test_orders_of_any_age_shape_the_forecast(spark, categories):
+    old = [order(time=CUTOFF - 30 * WEEK + timedelta(hours=hour)) for hour in range(168)]
+    forecast = demand.forecast_demand(bronze_frame(spark, *old), categories, CUTOFF).where("category = 'Home'")
+    assert [row.forecast_orders for row in forecast.collect()] == pytest.approx([1.0] * 168)
+
+
+def test_anomaly_scores_do_not_depend_on_which_buyers_are_split(awkward_orders, without_broadcasts, monkeypatch, capsys):
+    scores = anomalies.score_orders(awkward_orders)
+    scores.explain("formatted")
+    exchanges = [step for step in capsys.readouterr().out.split("\n\n") if ") Exchange" in step]
+    assert sum("event_time#" in step for step in exchanges) == 2
+    for busy, flood in ((False, False), (True, False), (True, True)):
+        monkeypatch.setattr(anomalies, "hot_keys", lambda *_, found=(busy, flood): list(map(F.lit, found)))
+        assert_same_rows(anomalies.score_orders(awkward_orders).drop("main_reason"), scores.drop("main_reason"))

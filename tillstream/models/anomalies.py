@@ -1,12 +1,11 @@
 """How unusual each order is for its buyer, to pick orders for manual review."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import finite
 from tillstream.functions.times import MINUTE, period_index
-from tillstream.operators.frames import concurrently
-from tillstream.operators.joins import Dimension, lookup
+from tillstream.operators.joins import Dimension, hot_keys, lookup
 
 PACE_PERIOD = 10 * MINUTE
 
@@ -27,7 +26,8 @@ def score_orders(bronze: DataFrame) -> DataFrame:
     A score is a surprise in nats: about 0 for the usual, and 1 more for each factor e of
     improbability. An order is compared with its buyer's other orders, blended with the whole shop's,
     so it can't vouch for itself. An order without a buyer is compared with the shop alone, and a
-    missing value scores 0.
+    missing value scores 0. The orders are shuffled once by buyer, and once by product if there are
+    too many products to broadcast.
     """
     orders = bronze.withColumns(
         {
@@ -36,29 +36,16 @@ def score_orders(bronze: DataFrame) -> DataFrame:
             "period": period_index("event_time", PACE_PERIOD),
         }
     )
-    products = Dimension.of(
-        orders.groupBy("product").agg(F.count("*").alias("product_orders"), *_moments()),
-        orders=F.sum("product_orders"),
-        **{f"{name}_{part}": F.sum(f"{name}_{part}") for name in _MEASURED for part in ("count", "sum", "squares")},
-    )
-    shop = {name: value or 0 for name, value in products.measures.items()}
-    known = orders.where(F.col("user_id").isNotNull())
-    habits = known.groupBy("user_id").agg(
-        F.count("*").alias("buyer_orders"),
-        F.count("period").alias("timed_orders"),
-        (F.max("period") - F.min("period") + 1).alias("periods"),
-        *_moments(),
+    is_busy, is_flood = hot_keys(orders.where(F.isnotnull("user_id")), ["user_id"], ["user_id", "period"])
+    # Busy buyers' counts per product travel with the shop's; all other buyers share the empty name there.
+    orders = orders.withColumns(
+        {
+            "busy_buyer": F.coalesce(F.when(is_busy, F.concat(F.lit("#"), "user_id")), F.lit("")),
+            "is_flood": is_busy & is_flood,
+        }
     )
-    repeats = known.groupBy("user_id", "product").agg(F.count("*").alias("same_product"))
-    bursts = known.groupBy("user_id", "period").agg(F.count_distinct("order_id").alias("same_period"))
-    # Counts of 1 are the great majority; leaving them out keeps these two dimensions small.
-    repeats, bursts = repeats.where(F.col("same_product") > 1), bursts.where(F.col("same_period") > 1)
-    habits, repeats, bursts = concurrently(Dimension.of, [habits, repeats, bursts])
-
-    context = lookup(orders, products.bounding(products.rows.select("product", "product_orders")), "product", "left")
-    context = lookup(context, habits, "user_id", "left", probe=orders)
-    context = lookup(context, repeats, ["user_id", "product"], "left", probe=orders)
-    context = lookup(context, bursts, ["user_id", "period"], "left", probe=orders)
+    context, shop = _with_products(orders)
+    context = _with_buyers(context, orders)
 
     scores = {name: _size_surprise(name, shop) for name in _MEASURED}
     scores |= {"product": _product_surprise(shop["orders"]), "pace": _pace_surprise()}
@@ -78,15 +65,59 @@ def score_orders(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _moments() -> list[Column]:
-    moments = []
+def _with_products(orders: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """Add `product_orders` and, for busy buyers, `same_product`. Also returns the whole shop's totals."""
+    totals = {"orders": F.count("*"), **_moments()}
+    counts = orders.groupBy("product", "busy_buyer").agg(*(total.alias(name) for name, total in totals.items()))
+    products = Dimension.of(
+        counts.withColumn("product_orders", F.sum("orders").over(Window.partitionBy("product"))),
+        **{name: F.sum(name) for name in totals},
+    )
+    same_product = F.when(F.col("busy_buyer") != "", F.col("orders")).alias("same_product")
+    narrow = products.bounding(products.rows.select("product", "busy_buyer", "product_orders", same_product))
+    shop = {name: value or 0 for name, value in products.measures.items()}
+    return lookup(orders, narrow, ["product", "busy_buyer"], "left"), shop
+
+
+def _with_buyers(context: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add each buyer's habits, `same_product` and `same_period`.
+
+    An ordinary buyer's come from windows over one partitioning. A busy buyer is split by period, and a
+    flood within one period is dealt out freely; what their rows then can't see is aggregated beforehand.
+    """
+    habits = {
+        "buyer_orders": F.count("*"),
+        "timed_orders": F.count("period"),
+        "first_period": F.min("period"),
+        "last_period": F.max("period"),
+        **_moments(),
+    }
+    is_busy, has_buyer = F.col("busy_buyer") != "", F.isnotnull("user_id")
+    # Both have a row per hot key, and `hot_keys` bounds those.
+    busy = orders.where(is_busy).groupBy("user_id").agg(*(habit.alias(name) for name, habit in habits.items()))
+    floods = orders.where("is_flood").groupBy("user_id", "period").agg(F.count_distinct("order_id").alias("same_period"))
+    anywhere = F.xxhash64("order_id", "kafka_ingest_time", F.spark_partition_id())
+    part = F.when(~has_buyer | F.col("is_flood"), anywhere).when(is_busy, F.col("period"))
+
+    own = {name: habit.over(Window.partitionBy("user_id", "part")) for name, habit in habits.items()}
+    own["same_product"] = F.count("*").over(Window.partitionBy("user_id", "part", "product"))
+    in_period = Window.partitionBy("user_id", "part", "period")
+    own["same_period"] = F.when(F.isnotnull("period"), F.max("nth_order").over(in_period))
+    return (
+        context.withColumn("part", part)
+        .repartition("user_id", "part")
+        .join(F.broadcast(busy), "user_id", "left")
+        .join(F.broadcast(floods), ["user_id", "period"], "left")
+        .withColumn("nth_order", F.dense_rank().over(in_period.orderBy("order_id")))
+        .withColumns({name: F.when(has_buyer, F.coalesce(name, value)) for name, value in own.items()})
+    )
+
+
+def _moments() -> dict[str, Column]:
+    moments = {}
     for name in _MEASURED:
         value = F.col(f"log_{name}")
-        moments += [
-            F.count(value).alias(f"{name}_count"),
-            F.sum(value).alias(f"{name}_sum"),
-            F.sum(value * value).alias(f"{name}_squares"),
-        ]
+        moments |= {f"{name}_count": F.count(value), f"{name}_sum": F.sum(value), f"{name}_squares": F.sum(value * value)}
     return moments
 
 
@@ -118,5 +149,5 @@ def _product_surprise(shop_orders: int) -> Column:
 def _pace_surprise() -> Column:
     """The Poisson deviance of the buyer's orders in this period, where they exceed the usual rate."""
     placed = F.col("same_period")
-    usual = 1 + (F.col("timed_orders") - placed) / F.col("periods")
+    usual = 1 + (F.col("timed_orders") - placed) / (F.col("last_period") - F.col("first_period") + 1)
     return F.when(placed > usual, placed * F.log(placed / usual) - (placed - usual))

@@ -3,18 +3,16 @@
 from datetime import datetime
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import HOUR, epoch_micros, period_index, period_start
-from tillstream.operators.frames import materialize
+from tillstream.operators.frames import constant_array, materialize_measuring
 
 HOURS_PER_WEEK = 168
 
 # The weight of an hour in a category's level halves with every week of age.
 _HALF_LIFE_HOURS = HOURS_PER_WEEK
-# The rhythm and the levels are learned from this many weeks before the cutoff.
-_HISTORY_WEEKS = 12
 # An hour with more than this many times its expected orders held a rush, which won't recur on cue.
 _RUSH_FACTOR = 1.5
 
@@ -26,23 +24,23 @@ def forecast_demand(
 
     The forecast is the shop's expected orders for that hour of the week times the category's recent
     share of them. Pooling the rhythm over categories and weeks averages out the noise that
-    repeating last week's counts would copy. Only orders before the cutoff are learned from.
+    repeating last week's counts would copy. All orders before the cutoff, and no others, are learned from.
     """
     first_hour = epoch_micros(cutoff) // HOUR
     hour, listed = F.col("hour"), categories.select("category")
-    counts = materialize(
+    counts, span = materialize_measuring(
         bronze.select("category", (period_index("event_time", HOUR) - first_hour).alias("hour"))
-        .where(hour.between(-_HISTORY_WEEKS * HOURS_PER_WEEK, hours - 1))
+        .where(hour < hours)
         .groupBy("category", "hour")
         .agg(F.count("*").alias("orders"))
-        .join(listed, "category", "left_semi")
+        .join(listed, "category", "left_semi"),
+        first=F.min(F.when(hour < 0, hour)),
+        last=F.max(F.when(hour < 0, hour)),
     )
-    past = counts.where(hour < 0)
-    shop_orders = dict(past.groupBy("hour").agg(F.sum("orders")).collect())
-    weighted_total = sum(orders * 0.5 ** (-age / _HALF_LIFE_HOURS) for age, orders in shop_orders.items())
-    weighted = F.sum(F.col("orders") * F.pow(F.lit(0.5), -hour / _HALF_LIFE_HOURS))
-    shares = past.groupBy("category").agg(F.try_divide(weighted, F.lit(weighted_total)).alias("share"))
-    expected = F.get(F.lit(expected_week(shop_orders).tolist()), F.pmod(hour, F.lit(HOURS_PER_WEEK)))
+    past, history = counts.where(hour < 0), range(span["first"], span["last"] + 1) if span["first"] else range(0)
+    weights = past.groupBy("category").agg(F.sum(F.col("orders") * _recency(history)).alias("weight"))
+    shares = weights.select("category", (F.col("weight") / weights.agg(F.sum("weight")).scalar()).alias("share"))
+    expected = _at_hour_of_week(expected_week(past.groupBy("hour").agg(F.sum("orders").alias("orders")), history))
     return (
         listed.join(shares, "category", "left")
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))))
@@ -56,29 +54,39 @@ def forecast_demand(
     )
 
 
-def expected_week(orders_by_hour: dict[int, int]) -> np.ndarray:
-    """The shop's expected orders in hours 0 to 167, given its totals for hours below 0.
+def expected_week(shop_orders: DataFrame, history: range) -> np.ndarray:
+    """The shop's expected orders in each hour of the week, from its `orders` by `hour` of `history`.
 
     The model is level x weekday x hour of day. It is fitted a few times, each time with the rushes
-    that the last fit revealed cut down to size.
+    that the last fit revealed cut down to size. Spark folds any length of history into one week.
     """
-    if not orders_by_hour:
+    if not history:
         return np.zeros(HOURS_PER_WEEK)
-    past = np.arange(min(orders_by_hour), 0)
-    observed = np.array([orders_by_hour.get(hour, 0) for hour in past.tolist()], dtype=float)
-    recency = 0.5 ** (-past / _HALF_LIFE_HOURS)
-    usual = observed
+    # How often each hour of the week has occurred, and the recency of those times added up.
+    newest_age = (history[-1] - np.arange(HOURS_PER_WEEK)) % HOURS_PER_WEEK
+    times, weekly = -((newest_age - len(history)) // HOURS_PER_WEEK), 0.5 ** (HOURS_PER_WEEK / _HALF_LIFE_HOURS)
+    recency = 0.5 ** (newest_age / _HALF_LIFE_HOURS) * (1 - weekly**times) / (1 - weekly)
+    usual = observed = F.col("orders")
     for _ in range(3):
-        rhythm = np.outer(_factors(usual, past // 24 % 7, 7), _factors(usual, past % 24, 24)).ravel()
-        past_rhythm = rhythm[past % HOURS_PER_WEEK]
-        level = (recency @ usual) / (recency @ past_rhythm)
-        fitted = level * past_rhythm
-        is_rush = observed > _RUSH_FACTOR * fitted + 3 * np.sqrt(fitted) + 1
-        usual = np.where(is_rush, fitted, observed)
-    return level * rhythm
-
-
-def _factors(orders: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
-    """Each group's mean relative to the overall mean; 1 for a group that was never seen."""
-    expected = np.bincount(group, minlength=groups) * orders.mean()
-    return (np.bincount(group, orders, groups) + 1) / (expected + 1)
+        orders, recent_orders = np.zeros((2, HOURS_PER_WEEK))
+        folded = shop_orders.groupBy(_hour_of_week()).agg(F.sum(usual), F.sum(usual * _recency(history)))
+        for hour, total, recent_total in folded.collect():
+            orders[hour], recent_orders[hour] = total, recent_total
+        seen, even = orders.reshape(7, 24), (times * orders.sum() / len(history)).reshape(7, 24)
+        rhythm = np.outer(*((seen.sum(axis) + 1) / (even.sum(axis) + 1) for axis in (1, 0))).ravel()
+        expected = rhythm * recent_orders.sum() / (recency @ rhythm)
+        fitted = _at_hour_of_week(expected)
+        usual = F.when(observed > _RUSH_FACTOR * fitted + 3 * F.sqrt(fitted) + 1, fitted).otherwise(observed)
+    return expected
+
+
+def _recency(history: range) -> Column:
+    return F.pow(F.lit(0.5), (history.stop - 1 - F.col("hour")) / _HALF_LIFE_HOURS)
+
+
+def _hour_of_week() -> Column:
+    return F.pmod("hour", F.lit(HOURS_PER_WEEK)).cast("int")
+
+
+def _at_hour_of_week(values: np.ndarray) -> Column:
+    return F.get(constant_array(values.tolist(), "double"), _hour_of_week())

@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.analytics.products import MIN_SHARED_BUYERS
 from tillstream.functions.times import instant
-from tillstream.operators.baskets import Baskets, shared_baskets
+from tillstream.operators.baskets import Baskets, companions
 from tillstream.operators.frames import union_all
 from tillstream.operators.joins import lookup
 from tillstream.operators.ranking import number_rows, top_rows_per_group
@@ -44,17 +44,10 @@ def recommend(bronze: DataFrame, cutoff: datetime, places: int = 5) -> DataFrame
 
 def association_rules(baskets: Baskets) -> DataFrame:
     """(item, suggested, owners of the suggested item, confidence) for each believed rule."""
-
-    def rule(source: str, target: str) -> Column:
-        return F.struct(
-            F.col(f"item_{source}").alias("item"),
-            F.col(f"item_{target}").alias("suggested"),
-            F.col(f"owners_{target}").alias("owners"),
-            (F.col("shared") / (F.col(f"owners_{source}") + _PRIOR_BUYERS)).alias("confidence"),
-        )
-
-    pairs = shared_baskets(baskets, F.lit(MIN_SHARED_BUYERS))
-    return pairs.select(F.inline(F.array(rule("a", "b"), rule("b", "a")))).where(F.col("confidence") >= MIN_CONFIDENCE)
+    confidence = F.col("shared") / (F.col("owners_a") + _PRIOR_BUYERS)
+    needed = F.greatest(F.lit(MIN_SHARED_BUYERS), F.floor(MIN_CONFIDENCE * (F.col("owners") + _PRIOR_BUYERS)))
+    rules = companions(baskets, needed).where(confidence >= MIN_CONFIDENCE)
+    return rules.select("item_a", "item_b", "owners_b", confidence).toDF("item", "suggested", "owners", "confidence")
 
 
 def _most_popular(baskets: Baskets, places: int) -> DataFrame:

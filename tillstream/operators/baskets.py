@@ -19,6 +19,8 @@ from tillstream.session import shuffle_width
 # A basket with more items than this is a bulk basket; it is also the usual size of a tile.
 BULK_SIZE = 128
 
+_PAIR = [*(f"{name}_{side}" for name in ("item", "label", "owners") for side in "ab"), "shared"]
+
 
 @dataclass(frozen=True)
 class Baskets:
@@ -55,15 +57,50 @@ def shared_baskets(baskets: Baskets, needed: Column, bulk_size: int = BULK_SIZE)
 
     # Sitting out of about half the needed baskets, not all but one, keeps the false candidates few.
     allowance = F.least(needed - 1, F.ceil(needed / 2), F.lit(bulk_sizes.count))
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    bulk = Dimension.of(
-        lookup(eligible, bulk_sizes, "basket").select(
-            "basket", "item", "size", (F.row_number().over(largest_first) <= allowance).alias("sits_out")
-        )
-    )
+    bulk = _bulk_contents(eligible, bulk_sizes, allowance)
+    pairs = _count_pairs(_whole_baskets(ordinary).union(_tile_pairs(bulk.rows.where(~F.col("sits_out")), bulk_size)))
+
+    items = Dimension.of(baskets.items.rows.where(is_eligible).withColumns({"needed": needed, "allowance": allowance}))
+    pairs = _with_items(pairs, items, bulk)
+    both_need = F.greatest("needed_a", "needed_b")
+    # Both items rank their baskets alike, so the shared ones that either sat out of number no more
+    # than the larger allowance.
+    candidates = pairs.where(F.col("shared") + F.greatest("allowance_a", "allowance_b") >= both_need)
+    counted = _add_baskets_sat_out(candidates, bulk, F.col("out_a") | F.col("out_b"))
+    return counted.where(F.col("shared") >= both_need).select(*_PAIR)
+
+
+def companions(baskets: Baskets, needed: Column, bulk_size: int = BULK_SIZE) -> DataFrame:
+    """Like `shared_baskets`, but each ordered pair that shares as many baskets as its item `_a` needs.
+
+    An item sits out of a bulk basket only as `_a`, and the more baskets it needs, the more
+    it sits out of. So bulk baskets are paired only for items that few ordinary baskets hold.
+    """
+    bulk_sizes = Dimension.of(baskets.sizes.rows.where(F.col("size") > bulk_size))
+    allowance = F.least(needed - 1, F.ceil(needed * 0.75), F.lit(bulk_sizes.count))
+    bulk = _bulk_contents(baskets.contents, bulk_sizes, allowance)
+    ordinary = _count_pairs(_whole_baskets(lookup(baskets.contents, bulk_sizes, "basket", "left_anti")))
+    mirrored = ordinary.select("item_b", "item_a", "shared")
+    # A fixed width, since adaptive execution would go by these rows' bytes, not by their pairs.
+    playing = bulk.rows.where(~F.col("sits_out")).repartition(shuffle_width(ordinary.sparkSession), "item")
+    in_bulk = lookup(playing.select("basket", "item"), bulk.renamed("basket", "other", "size", "sits_out"), "basket")
+    summands = ordinary.union(mirrored).union(in_bulk.select("item", "other", F.lit(1)).where("item != other"))
+    pairs = summands.groupBy("item_a", "item_b").agg(F.sum("shared").alias("shared"))
+
+    items = Dimension.of(baskets.items.rows.withColumns({"needed": needed, "allowance": allowance}))
+    candidates = _with_items(pairs, items, bulk).where(F.col("shared") + F.col("allowance_a") >= F.col("needed_a"))
+    counted = _add_baskets_sat_out(candidates, bulk, F.col("out_a"))
+    return counted.where(F.col("shared") >= F.col("needed_a")).select(*_PAIR)
+
 
-    tiles = _whole_baskets(ordinary).union(_tile_pairs(bulk.rows.where(~F.col("sits_out")), bulk_size))
-    pairs = (
+def _bulk_contents(contents: DataFrame, bulk_sizes: Dimension, allowance: Column) -> Dimension:
+    sits_out = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket")) <= allowance
+    in_bulk = lookup(contents, bulk_sizes, "basket")
+    return Dimension.of(in_bulk.select("basket", "item", "size", sits_out.alias("sits_out")))
+
+
+def _count_pairs(tiles: DataFrame) -> DataFrame:
+    return (
         tiles.select(F.explode("left").alias("one"), "right", "same_tile")
         .select("one", F.explode("right").alias("other"), "same_tile")
         .where(~F.col("same_tile") | (F.col("one") < F.col("other")))
@@ -71,19 +108,14 @@ def shared_baskets(baskets: Baskets, needed: Column, bulk_size: int = BULK_SIZE)
         .agg(F.count("*").alias("shared"))
     )
 
-    items = Dimension.of(baskets.items.rows.where(is_eligible).withColumns({"needed": needed, "allowance": allowance}))
+
+def _with_items(pairs: DataFrame, items: Dimension, bulk: Dimension) -> DataFrame:
     if not (items.fits_broadcast and bulk.fits_broadcast):
-        # Each shuffled lookup below reads its input twice, and the pairs are too costly to redo.
+        # Each shuffled lookup from here on reads its input twice, and the pairs are too costly to redo.
         pairs = materialize(pairs)
     for side in "ab":
         pairs = lookup(pairs, items.renamed(*(f"{name}_{side}" for name in items.rows.columns)), f"item_{side}")
-    both_need = F.greatest("needed_a", "needed_b")
-    # Both items rank their baskets alike, so the shared ones that either sat out of number no more
-    # than the larger allowance.
-    candidates = pairs.where(F.col("shared") + F.greatest("allowance_a", "allowance_b") >= both_need)
-    counted = _add_baskets_sat_out(candidates, bulk) if bulk.count else candidates
-    columns = [f"{name}_{side}" for name in ("item", "label", "owners") for side in "ab"]
-    return counted.where(F.col("shared") >= both_need).select(*columns, "shared")
+    return pairs
 
 
 def _whole_baskets(contents: DataFrame) -> DataFrame:
@@ -114,9 +146,11 @@ def _tile_pairs(contents: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
-def _add_baskets_sat_out(pairs: DataFrame, bulk: Dimension) -> DataFrame:
+def _add_baskets_sat_out(pairs: DataFrame, bulk: Dimension, sat_out: Column) -> DataFrame:
+    if not bulk.count:
+        return pairs
     holding_a = lookup(pairs, bulk.renamed("basket", "item_a", "size_a", "out_a"), "item_a", "left")
     holding_both = lookup(holding_a, bulk.renamed("basket", "item_b", "size_b", "out_b"), ["basket", "item_b"], "left")
-    was_missed = F.col("out_b").isNotNull() & (F.col("out_a") | F.col("out_b"))
+    was_missed = F.col("out_b").isNotNull() & sat_out
     totals = holding_both.groupBy(*pairs.columns).agg(F.count_if(was_missed).alias("missed"))
     return totals.withColumn("shared", F.col("shared") + F.col("missed"))
