@@ -25,6 +25,11 @@ def spark() -> SparkSession:
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # On one machine's disk, Spark's defaults start a dozen child processes for every state file.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         # A half-hour offset with daylight saving, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -1,7 +1,11 @@
+from functools import partial
+
 import pytest
 
-from tests.builders import at, event, write_shop
+from tests.builders import at, event, records_frame, write_shop
 from tillstream import cli
+from tillstream.sources.topics import FolderTopic
+from tillstream.streaming import live
 
 
 @pytest.fixture
@@ -25,9 +29,16 @@ def test_orders_travel_from_the_outbox_to_the_report_and_dashboard(tillstream, t
     assert "Added 0 events" in tillstream("recover", "topic", "bronze")
     tillstream(f"compact --table {tmp_path}/bronze --by event_time")
     assert "missing" in tillstream("verify", "bronze", "silver")
-    assert "inserted" in tillstream("repair --date 2025-03-31", "bronze", "silver")
-    assert "missing" not in tillstream("verify", "bronze", "silver")
+    assert "updated" in tillstream("repair --date 2025-03-31", "bronze", "silver")
+    write_shop(tmp_path, order_outbox=[{**event(time), "created_at": at(time)} for time in ("00:05", "00:20")])
+    tillstream(f"publish --outbox {tmp_path}/order_outbox.parquet", "topic")
+    tillstream("process --from-start --catch-up", "topic", "bronze", "silver", "checkpoints")
+    assert "inserted" in tillstream("repair", "bronze", "silver")
+    only_the_open_window = tillstream("verify", "bronze", "silver")
+    assert only_the_open_window.count("missing") == 1 and "excess" not in only_the_open_window
     tillstream("backfill", "bronze", "silver")
+    assert "missing" not in tillstream("verify", "bronze", "silver")
+    assert "version 3" in tillstream(f"statuses --table {tmp_path}/periods --after 0", "bronze")
     assert "MERGE" in tillstream(f"history --table {tmp_path}/silver")
     tillstream("stream running-totals --from-start --catch-up", "topic", "table", "checkpoints")
     assert "MERGE" in tillstream("history", "table")
@@ -41,7 +52,6 @@ def test_records_are_quarantined_and_mended_and_jobs_follow_bronze(tillstream, a
     lookups = f"--catalog {awkward_shop}/product_catalog.parquet --prices {awkward_shop}/category_prices.parquet"
     tillstream(f"enrich {lookups} --catch-up --compact-every 1", "bronze", "table", "checkpoints")
     assert "OPTIMIZE" in tillstream("history", "table")
-    assert tillstream("obsolete --keep 1", "table").endswith("/appended\n")
 
 
 def test_a_plan_is_printed_or_stored(tillstream, awkward_shop):
@@ -49,6 +59,24 @@ def test_a_plan_is_printed_or_stored(tillstream, awkward_shop):
     assert tillstream(f"plan order_count --data {awkward_shop}", "output") == ""
 
 
+def test_the_live_dashboard_waits_for_orders_and_then_shows_them(spark, tillstream, tmp_path, monkeypatch):
+    pauses = []
+
+    def pause(seconds):
+        if pauses:
+            raise KeyboardInterrupt
+        pauses.append(seconds)
+        FolderTopic(spark, str(tmp_path / "topic")).deliver(records_frame(spark, event(amount=12.5)))
+        for query in spark.streams.active:
+            query.processAllAvailable()
+
+    monkeypatch.setattr(cli, "sleep", pause)
+    monkeypatch.setattr(live, "table_streams", partial(live.table_streams, interval=0))
+    printed = tillstream("live --every 3", "topic", "bronze", "silver", "checkpoints", "export")
+    assert printed.index("Nothing to show yet") < printed.index("$12.50")
+    assert pauses == [3] and not spark.streams.active
+
+
 def test_the_dashboard_refreshes_until_interrupted(tillstream, monkeypatch):
     pauses = []
 

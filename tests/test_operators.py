@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
-from tillstream.operators.baskets import Baskets, shared_baskets
-from tillstream.operators.bursts import burst_instants, space_out
-from tillstream.operators.frames import drop_local_copies, small_frame
+from tillstream.operators import baskets
+from tillstream.operators.baskets import Baskets, companions, shared_baskets
+from tillstream.operators.bursts import burst_instants, periods_reached, space_out
+from tillstream.operators.frames import small_frame
 from tillstream.operators.graphs import connected_components, page_rank
 from tillstream.operators.joins import Dimension, lookup
 from tillstream.operators.ordered import neighbours, running_totals
@@ -128,7 +129,7 @@ def test_percentiles_match_sorting(table, rng, either_join, sort_limit):
 def test_shared_baskets_match_counting_every_pair(table, rng, least, share):
     sizes = [40, 38, 35, 30, 12, 9] + [rng.randrange(1, 6) for _ in range(80)]
     held = [(f"b{basket}", f"i{item}") for basket, size in enumerate(sizes) for item in rng.sample(range(40), size)]
-    owners = {item: set(baskets) for item, baskets in by_key((item, basket) for basket, item in held).items()}
+    owners = {item: set(holders) for item, holders in by_key((item, basket) for basket, item in held).items()}
     expected = [
         (a, b, len(owners[a] & owners[b]))
         for a, b in itertools.combinations(sorted(owners), 2)
@@ -139,6 +140,29 @@ def test_shared_baskets_match_counting_every_pair(table, rng, least, share):
     pairs = shared_baskets(Baskets.of(rows, "buyer", "product"), needed, bulk_size=5)
     assert expected
     assert_same_rows(pairs.select(F.least("label_a", "label_b"), F.greatest("label_a", "label_b"), "shared"), expected)
+    one_sided = [
+        (a, b, len(owners[a] & owners[b]))
+        for a, b in itertools.permutations(owners, 2)
+        if len(owners[a] & owners[b]) >= max(least, share * len(owners[a]))
+    ]
+    ordered = companions(Baskets.of(rows, "buyer", "product"), needed, bulk_size=5)
+    assert_same_rows(ordered.select("label_a", "label_b", "shared"), one_sided)
+
+
+def test_many_bulk_baskets_add_no_candidate_companions(spark, monkeypatch):
+    """Each of 1,000 items is in 20 baskets that hold everything, and in 280 with its one companion."""
+    slot, item, made = F.col("id") % 300, F.floor(F.col("id") / 300), []
+    basket = F.when(slot < 20, -1 - slot).otherwise(F.floor(item / 2) * 300 + slot)
+    with_items = baskets._with_items
+
+    def counting(pairs, *rest):
+        made.append(pairs.count())
+        return with_items(pairs, *rest)
+
+    monkeypatch.setattr(baskets, "_with_items", counting)
+    held = Baskets.of(spark.range(300_000).select(basket.alias("buyer"), item.alias("product")), "buyer", "product")
+    assert rows_of(companions(held, F.ceil(F.col("owners") / 10)).groupBy("shared").count()) == [(300, 1000)]
+    assert made == [1000]
 
 
 def test_baskets_that_hold_everything_are_counted_without_being_paired(spark):
@@ -172,32 +196,28 @@ def test_page_rank_matches_matrix_iteration(table, rng, either_join, senders):
     assert_same_rows(result, enumerate(scores.tolist()))
 
 
-def test_burst_instants_match_brute_force(table, rng, either_join):
+def test_burst_instants_match_brute_force(table, rng):
     events = [(rng.choice("aaab"), f"i{rng.randrange(12)}", rng.randrange(-200, 400)) for _ in range(500)]
     counts = {
         (key, at, len({item for item, other in seen if at - 10 < other <= at}))
         for key, seen in by_key(events).items()
         for _, at in seen
     }
-    result = burst_instants(table(events, key="string", item="string", at="long"), span=10, min_items=4)
+    rows = table(events, key="string", item="string", at="long")
+    result = burst_instants(rows.withColumn("period", F.explode(periods_reached(F.col("at"), 10))), span=10, min_items=4)
     assert_same_rows(result, [row for row in counts if row[2] >= 4])
 
 
-@pytest.mark.parametrize("scan_limit", [12, 10_000])
-def test_space_out_matches_a_sequential_scan(table, rng, scan_limit):
+def test_space_out_matches_a_sequential_scan(table, rng):
     times = {"dense": rng.sample(range(-20, 40), 45), "sparse": rng.sample(range(200), 25), "once": [5]}
-    earlier = {"dense": -25, "once": -14, "gone": 0}
+    earlier = {"dense": -25, "sparse": 100, "once": -14, "gone": 0}
     expected = []
     for key, candidates in times.items():
-        last = earlier.get(key, -math.inf)
+        last = -math.inf
         for at in sorted(candidates):
-            if at >= last + 20:
+            if at >= last + 20 and abs(at - earlier[key]) >= 20:
                 expected.append((key, at, -at))
                 last = at
     rows = table([(key, at, -at) for key in times for at in times[key]], key="string", at="long", note="long")
-    assert_same_rows(space_out(rows, table(earlier.items(), key="string", at="long"), 20, scan_limit), expected)
-
-
-def test_local_copies_are_thinned_and_nothing_else_is_lost(spark):
-    rows = spark.range(1000, numPartitions=2).select(F.when(F.col("id") > 900, F.col("id")).alias("value"))
-    assert_same_rows(drop_local_copies(rows), [(None,), (None,), *((value,) for value in range(901, 1000))])
+    with scoped_settings(rows.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same_rows(space_out(rows, table(earlier.items(), key="string", at="long"), 20), expected)

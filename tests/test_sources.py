@@ -1,6 +1,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.builders import MIDNIGHT, event, records_frame
@@ -22,7 +23,8 @@ def streamed_values(records, checkpoint):
 
 def test_a_kafka_address_becomes_connector_options(spark):
     topic = open_topic(spark, "kafka://one:9092,two:9092/orders", {"minPartitions": "64"})
-    assert topic.source_options("latest") == {
+    assert "failOnDataLoss" not in topic.source_options("latest")
+    assert topic.tolerating_loss().source_options("latest") == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "orders",
         "startingOffsets": "latest",
@@ -61,6 +63,17 @@ def test_the_backlog_is_what_was_released_at_the_first_start_however_old_the_res
     assert streamed_values(topic.stream_from_end(checkpoint), checkpoint) == [(b"held back",)]
 
 
+def test_the_start_mark_does_not_grow_with_the_backlog(spark, tmp_path):
+    topic, checkpoint = FolderTopic.create(spark, str(tmp_path / "topic")), str(tmp_path / "checkpoint")
+    *backlog, last = topic.stage(records_frame(spark, *[b"old"] * 40, b"new"), F.col("topic_offset")).values()
+    for delivery in backlog:
+        topic.release(delivery)
+    topic.stream_from_end(checkpoint)
+    topic.release(last)
+    assert streamed_values(topic.stream_from_end(checkpoint), checkpoint) == [(b"new",)]
+    assert len((tmp_path / "checkpoint/topic-start/note").read_text()) < 25
+
+
 def test_a_folder_topic_passes_its_options_to_the_stream(spark, tmp_path):
     topic = open_topic(spark, str(tmp_path / "topic"), {"maxFilesPerTrigger": "1"})
     for _ in range(2):
@@ -70,7 +83,7 @@ def test_a_folder_topic_passes_its_options_to_the_stream(spark, tmp_path):
     assert sizes == [1, 1]
 
 
-def test_records_lost_to_retention_do_not_stop_a_stream(spark, tmp_path):
+def test_records_lost_to_retention_stop_a_stream_unless_it_tolerates_that(spark, tmp_path):
     topic = FolderTopic.create(spark, str(tmp_path / "topic"))
     topic.deliver(records_frame(spark, b"expires"))
     expiring = list(tmp_path.glob("topic/delivery-*/*.parquet"))
@@ -82,7 +95,11 @@ def test_records_lost_to_retention_do_not_stop_a_stream(spark, tmp_path):
             path.unlink()
         seen.extend(rows_of(records.select("value")))
 
-    finish(start(topic.stream(), expire_then_read, Run(str(tmp_path / "checkpoint"))))
+    with pytest.raises(StreamingQueryException, match="FILE_NOT_EXIST"):
+        finish(start(topic.stream(), expire_then_read, Run(str(tmp_path / "checkpoint"))))
+    topic.deliver(records_frame(spark, b"expires too"))
+    expiring = list(tmp_path.glob("topic/delivery-*2/*.parquet"))
+    finish(start(topic.tolerating_loss().stream(), expire_then_read, Run(str(tmp_path / "tolerant"))))
     assert seen == [(b"stays",)]
 
 

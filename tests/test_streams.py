@@ -1,19 +1,21 @@
 """How the streaming jobs behave across micro-batches, crashes and restarts."""
 
 import random
+from datetime import timedelta
+from operator import add
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import at, event, frame, record, records_frame
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tillstream.cli import STREAM_JOBS
 from tillstream.functions.times import MINUTE
+from tillstream.plans import sql, streams
 from tillstream.schemas import BRONZE, CATEGORY_PRICES, PRODUCT_CATALOG, SILVER, STATUSES, TOPIC_RECORD
 from tillstream.sources.parquet_table import ParquetTable
 from tillstream.sources.topics import FolderTopic
-from tillstream.streaming import ingest, lifecycle, totals, velocity, windows
-from tillstream.streaming.carry import Carry
+from tillstream.streaming import ingest, lifecycle, progress, totals, velocity, windows
 from tillstream.streaming.replay import catch_up, replay_in_blocks
 from tillstream.streaming.runner import Run, finish
 from tillstream.wire import decode_orders
@@ -79,7 +81,7 @@ def test_bronze_gets_every_record_once_through_a_crash(job):
     bronze.feed(event("a"), event("a"), b"no order")
     bronze.crash_after(bronze.table, "append", event("b"))
     bronze.feed()
-    assert sum(progress.numInputRows for progress in bronze.query.recentProgress) == 1
+    assert sum(batch.numInputRows for batch in bronze.query.recentProgress) == 1
     assert_same_rows(bronze.feed().select("order_id"), [("a",), ("a",), ("b",)])
     assert bronze.table.history().count() == 2
 
@@ -181,10 +183,22 @@ def test_running_totals_add_up_across_batches(job):
 def test_an_older_event_never_replaces_an_orders_state(job):
     states = job(lifecycle.start_order_state, lifecycle.ORDER_STATE)
     states.feed(event(time="02:00", status="shipped", amount=None))
-    rows = states.feed(event(time="01:00", status="confirmed"), event(time=None))
+    rows = lifecycle.current_orders(states.feed(event(time="01:00", status="confirmed"), event(time=None)))
     assert_same_rows(rows.select("status", "amount", "event_count"), [("shipped", None, 3)])
 
 
+def test_order_state_is_folded_bucket_by_bucket_while_the_stream_goes_on(job):
+    states = job(lifecycle.start_order_state, lifecycle.ORDER_STATE)
+    orders = [event(str(number)) for number in range(20)]
+    for _ in range(2):
+        states.feed(*orders)
+    lifecycle.fold_order_state(states.table, 0, buckets=2)
+    first_bucket = {name for name in states.table.read().inputFiles() if "part=0" in name}
+    lifecycle.fold_order_state(states.table, 1, buckets=2)
+    assert states.table.read().count() == 20 and first_bucket < set(states.table.read().inputFiles())
+    assert_same_rows(lifecycle.current_orders(states.feed(*orders)).select("event_count"), [(3,)] * 20)
+
+
 def test_shipments_match_across_batches_once_and_are_then_forgotten(job):
     shipments = job(lifecycle.start_shipment_matching, lifecycle.SHIPMENT)
     shipped = event(time="06:00", status="shipped")
@@ -195,44 +209,89 @@ def test_shipments_match_across_batches_once_and_are_then_forgotten(job):
     assert shipments.rows_in_state() <= 4
 
 
-@pytest.mark.parametrize("crash_point", [(ParquetTable, "append"), (Carry, "hand_on")])
-def test_a_silent_order_is_reported_once_when_its_deadline_passes(job, crash_point):
+def test_very_many_events_of_one_order_that_cannot_match_are_not_compared(job):
+    """Comparing each confirmation with each shipment would take 400 million steps."""
+    times = {"confirmed": "00:00", "shipped": "10:00"}
+    flood = [event(time=f"{time}:{n / 1000}", status=status) for status, time in times.items() for n in range(20_000)]
+    rows = job(lifecycle.start_shipment_matching, lifecycle.SHIPMENT).feed(*flood, event(status="shipped"))
+    assert_same_rows(rows, [("o", at("00:00"), at("00:00"), 0)])
+
+
+def test_an_order_that_arrives_after_its_deadline_alerts_exactly_once(job):
+    alerts = job(lifecycle.start_stuck_order_alerts, lifecycle.STUCK_ORDER)
+    alerts.feed(event("in time", "01:30", status="shipped"), event("slow", "12:00", status="confirmed"))
+    late = [event(name, "01:00") for name in ("in time", "slow", "silent")]
+    expected = [(name, at("01:00"), at("02:00")) for name in ("slow", "silent")]
+    assert_same_rows(alerts.feed(*late), expected)
+    assert_same_rows(alerts.feed(*late, event("silent", "00:10")), expected)
+
+
+def test_a_fast_clock_does_not_silence_another_buyers_burst(job):
+    alerts = job(velocity.start_velocity_alerts, velocity.VELOCITY_ALERT)
+    alerts.feed(*placed("00:00:01", "00:00:02"), event(time="00:07", user_id="fast"), event(time=at("00:00", day=900)))
+    rows = alerts.feed(*placed("00:00:03", "00:00:04", "00:00:05", "00:00:06"))
+    assert_same_rows(rows, [("u", at("00:00:05"), 5)])
+
+
+def test_the_progress_log_survives_a_crash_and_agrees_with_sparks_state(spark, job, tmp_path):
+    silver = ParquetTable(spark, str(tmp_path / "silver"), SILVER)
+    tallies = ParquetTable(spark, str(tmp_path / "tallies"), progress.WINDOW_TALLY)
+    log = job(progress.start_logged_silver, progress.PROGRESS, silver=silver, tallies=tallies)
+    log.feed(*placed("00:00", "00:10", None), b"no order")
+    log.crash_after(log.table, "append", *placed("00:11"))
+    rows = log.feed(*placed("00:00:01", "00:00:02", "00:12"))
+    expected = [(0, 4, 1, 1, 0, 2, None, 0, 2), (1, 1, 0, 0, 0, 1, at("00:08"), 1, 2), (2, 3, 0, 0, 2, 1, at("00:09"), 0, 3)]
+    assert_same_rows(rows.drop("duration_ms"), expected)
+    assert log.rows_in_state() == 3
+    assert_counts(silver.read(), {"00:00": 1})
+
+
+@pytest.mark.parametrize("shop", ["awkward_shop", "small_shop"])
+def test_the_progress_log_matches_its_sql(spark, request, shop):
+    data_dir = request.getfixturevalue(shop)
+    log = streams.stream_progress_log(spark, data_dir).where("duration_ms >= 0").drop("duration_ms")
+    assert_matches_sql(log, sql.expand("{{delivery_progress}}"), data_dir)
+
+
+def test_a_silent_order_is_reported_once_when_its_deadline_passes(job):
     alerts = job(lifecycle.start_stuck_order_alerts, lifecycle.STUCK_ORDER)
     alerts.feed(event("early", "00:00", status="confirmed"), event("silent", "09:00"), event("saved", "09:00"))
     just_in_time = event("saved", "10:00", status="shipped")
     assert alerts.feed(event("early", "09:00"), just_in_time, event("waiting", "10:02")).count() == 0
-    alerts.crash_after(*crash_point, event("other", "10:02:00.001", status="shipped"))
+    alerts.crash_after(ParquetTable, "append", event("other", "10:02:00.001", status="shipped"))
     rows = alerts.feed(event("silent", "09:00"), event("silent", "10:03", status="confirmed"))
     assert_same_rows(rows, [("silent", at("09:00"), at("10:00"))])
 
 
-@pytest.mark.parametrize("crash_point", [(ParquetTable, "append"), (Carry, "hand_on")])
-def test_bursts_and_quiet_periods_reach_across_batches(job, crash_point):
+def test_bursts_and_quiet_periods_reach_across_batches(job):
     alerts = job(velocity.start_velocity_alerts, velocity.VELOCITY_ALERT)
     assert alerts.feed(*placed("00:00:01", "00:00:02", "00:00:02", "00:00:03", "00:00:50")).count() == 0
-    alerts.crash_after(*crash_point, *placed("00:00:04"))
+    alerts.crash_after(ParquetTable, "append", *placed("00:00:04"))
     alerts.feed(*placed("00:00:51", "00:10:01", "00:10:02", "00:10:03", "00:10:04", "00:10:49"))
     rows = alerts.feed(*placed("00:10:50", "00:00:01"))
     assert_same_rows(rows, [("u", at("00:00:50"), 5), ("u", at("00:10:50"), 6)])
 
 
 @pytest.mark.parametrize(
-    ("name", "options"),
+    ("name", "options", "delayed_by"),
     [
-        ("velocity-alerts", {"rule": velocity.VelocityRule(quiet=3 * MINUTE)}),
-        ("stuck-orders", {"patience": 5 * MINUTE}),
-        ("shipments", {"longest_wait": 5 * MINUTE}),
-        ("order-state", {}),
+        ("velocity-alerts", {"rule": velocity.VelocityRule(quiet=3 * MINUTE)}, "user_id"),
+        ("stuck-orders", {"patience": 5 * MINUTE}, "order_id"),
+        ("shipments", {"longest_wait": 5 * MINUTE}, None),
+        ("order-state", {}, None),
     ],
 )
-def test_punctual_orders_give_the_same_rows_however_the_stream_is_cut(spark, tmp_path, name, options):
+def test_the_rows_are_the_same_however_the_stream_is_cut(spark, tmp_path, name, options, delayed_by):
+    """For the alerts, all events of a buyer or an order also arrive up to a quarter of an hour late."""
     rng = random.Random(6)
     times = [at(f"00:00:{rng.randrange(28 * 60)}") for _ in range(400)]
     events = [
         event(f"o{rng.randrange(150)}", time, user_id=rng.choice("aab"), status=rng.choice(STATUSES)) for time in times
     ]
     topic = FolderTopic.create(spark, str(tmp_path))
-    topic.deliver(frame(spark, map(record, events, range(len(events)), times), TOPIC_RECORD))
+    delays = [timedelta(minutes=15 * (ord(payload[delayed_by][-1]) % 2) if delayed_by else 0) for payload in events]
+    topic.deliver(frame(spark, map(record, events, range(len(events)), map(add, times, delays)), TOPIC_RECORD))
     at_once = catch_up(topic, *STREAM_JOBS[name], **options).read()
+    cut = replay_in_blocks(topic, *STREAM_JOBS[name], block_length=7 * MINUTE, close_windows=True, **options).read()
     assert at_once.count() > 10
-    assert_same_rows(replay_in_blocks(topic, *STREAM_JOBS[name], block_length=7 * MINUTE, **options).read(), at_once)
+    assert_same_rows(lifecycle.current_orders(cut) if name == "order-state" else cut, at_once)

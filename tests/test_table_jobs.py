@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, bronze_frame, event, order, records_frame, write_shop
 from tests.comparison import assert_same_rows, duckdb_over, rows_of
-from tillstream import bronze, silver
+from tillstream import bronze, silver, status_history
 from tillstream.analytics import dashboard, report
 from tillstream.plans import ingestion, serving, sql, upkeep
 from tillstream.schemas import BRONZE, SILVER
@@ -138,6 +138,66 @@ def test_the_panels_are_recomputed_only_after_a_commit(spark, bronze_table, silv
     assert next(refreshes).kpis.first().total_orders == 1
 
 
+def test_a_refresh_reads_only_new_commits_and_equals_a_full_one(spark, awkward_shop, bronze_table, silver_table, tmp_path):
+    orders, is_old = datasets.bronze_orders(spark, awkward_shop), F.coalesce(F.col("amount") < 50, F.lit(True))
+    windows, refreshes = silver.revenue_windows(orders), dashboard.refreshes(bronze_table, silver_table)
+    bronze_table.append(orders.where(is_old))
+    silver_table.append(windows.where("order_count = 1"))
+    next(refreshes)
+    counted_files = list(tmp_path.rglob("*.parquet"))
+    bronze_table.append(orders.where(~is_old))
+    silver_table.append(windows.where("order_count > 1"))
+    bronze_table.compact()
+    expected = {name: rows_of(rows) for name, rows in dashboard.refresh(bronze_table, silver_table).panels().items()}
+    for path in counted_files:
+        path.write_bytes(b"made unreadable for the test")
+    for name, rows in next(refreshes).panels().items():
+        assert_same_rows(rows, expected[name])
+    assert_same_rows(serving.amount_histogram(spark, awkward_shop), expected["histogram"])
+
+
+def test_a_refresh_starts_over_when_rows_were_replaced(spark, bronze_table, silver_table):
+    refreshes = dashboard.refreshes(bronze_table, silver_table)
+    for amount in (1.0, 2.0):
+        silver.backfill(silver_table, bronze_frame(spark, order(amount=amount)))
+        assert rows_of(next(refreshes).timeline) == [(at("00:00"), amount)]
+
+
+def test_long_panels_and_sections_are_printed_whole(spark, bronze_table, silver_table, capsys):
+    bronze_table.append(bronze_frame(spark, *(order(time=f"00:{n}", category=f"kind {n % 130}") for n in range(1200))))
+    silver.backfill(silver_table, bronze_table.read())
+    report.print_report(bronze_table, silver_table)
+    assert capsys.readouterr().out.split("\n\n")[2].count("kind ") == 130
+    for minutes, lines in ((None, 1200), (5, 5)):
+        dashboard.refresh(bronze_table, silver_table).show(minutes)
+        line = capsys.readouterr().out.split("\n\n")[2]
+        newest = spark.range(1).select(F.lit(at("19:59")).cast("string")).first()[0]
+        assert line.count("|10.0 ") == lines and newest in line.splitlines()[-1]
+
+
+def test_the_figures_of_all_versions_take_two_scans(spark, bronze_table, capsys):
+    for _ in range(6):
+        bronze_table.append(bronze_frame(spark, order()))
+    dashboard.figures_by_version(bronze_table).explain()
+    assert capsys.readouterr().out.count("FileScan") == 2
+
+
+def test_a_late_event_splits_a_stored_period_and_merging_again_changes_nothing(spark, tmp_path):
+    history = ParquetTable(spark, str(tmp_path), status_history.STATUS_PERIOD)
+    stored = bronze_frame(spark, order("a", "01:00"), order("a", "03:00"), order("b", "01:00"))
+    history.overwrite(status_history.status_periods(stored))
+    expected = [
+        ("a", at("01:00"), at("02:00"), "pending"),
+        ("a", at("02:00"), at("03:00"), "shipped"),
+        ("a", at("03:00"), None, "pending"),
+        ("b", at("01:00"), None, "pending"),
+    ]
+    for _ in range(2):
+        status_history.merge_events(history, bronze_frame(spark, order("a", "02:00", status="shipped")), stored)
+        assert_same_rows(history.read(), expected)
+    assert_same_rows(status_history.statuses_at(history.read(), at("02:00")), [("a", "shipped"), ("b", "pending")])
+
+
 def test_every_version_has_its_figures_even_an_empty_one(spark, bronze_table):
     assert dashboard.figures_by_version(bronze_table).isEmpty()
     for orders in ([], [order(amount=4.0)], [order(amount=math.nan, category="Toys")]):

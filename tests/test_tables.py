@@ -1,6 +1,5 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,11 +131,7 @@ def test_misuse_is_refused(parquet_table, stock):
     with pytest.raises(ValueError, match="no version 5"):
         parquet_table.read(5)
     with pytest.raises(ValueError, match="stored as"):
-        parquet_table.upsert(stock(("a", 1)).withColumn("units", F.lit("many")), ["name"])
-    with pytest.raises(ValueError, match="keyed by"):
-        parquet_table.upsert(stock(("a", 1)), ["units"])
-    with pytest.raises(ValueError, match="compact"):
-        parquet_table.append(stock(("a", 1)))
+        parquet_table.append(stock(("a", 1)).withColumn("units", F.lit("many")))
 
 
 def test_racing_appends_all_get_their_own_version(parquet_table, stock):
@@ -180,16 +175,17 @@ def test_compaction_lets_one_date_be_read_alone(spark, tmp_path):
 
 def test_rows_written_during_a_compaction_survive_it(parquet_table, stock, monkeypatch):
     parquet_table.append(stock(("a", 1)))
-    after_next(monkeypatch, parquet_table, "_write_compacted", lambda: parquet_table.append(stock(("b", 1))))
-    parquet_table.compact()
-    after_next(monkeypatch, parquet_table, "_write_compacted", lambda: parquet_table.upsert(stock(("a", 2)), ["name"]))
+    after_next(monkeypatch, parquet_table, "_write", lambda: parquet_table.append(stock(("b", 1))))
     parquet_table.compact()
+    after_next(monkeypatch, parquet_table, "_write", lambda: parquet_table.upsert(stock(("a", 2)), ["name"]))
+    with pytest.raises(TableConflict):
+        parquet_table.compact()
     assert_same_rows(parquet_table.read(), [("a", 2), ("b", 1)])
 
 
 def test_a_compaction_gives_way_to_an_overwrite(parquet_table, stock, monkeypatch):
     parquet_table.append(stock(("old", 1)))
-    after_next(monkeypatch, parquet_table, "_write_compacted", lambda: parquet_table.overwrite(stock(("new", 1))))
+    after_next(monkeypatch, parquet_table, "_write", lambda: parquet_table.overwrite(stock(("new", 1))))
     with pytest.raises(TableConflict):
         parquet_table.compact()
     assert_same_rows(parquet_table.read(), [("new", 1)])
@@ -198,26 +194,33 @@ def test_a_compaction_gives_way_to_an_overwrite(parquet_table, stock, monkeypatc
 def test_a_compaction_that_changes_rows_is_not_committed(parquet_table, stock, monkeypatch):
     parquet_table.append(stock(("a", 1), ("a", 1), ("b", 1)))
     wrong = stock(("a", 1), ("b", 1), ("b", 1))
-    write = parquet_table._write_compacted
-    monkeypatch.setattr(parquet_table, "_write_compacted", lambda rows, column: write(wrong, column))
+    write = parquet_table._write
+    monkeypatch.setattr(parquet_table, "_write", lambda rows, *where: write(wrong, *where))
     with pytest.raises(RuntimeError, match="changed its rows"):
         parquet_table.compact()
     assert parquet_table.version().number == 0
 
 
-def test_obsolete_folders_are_exactly_those_that_only_older_versions_read(parquet_table, stock):
-    def folders_read(versions):
-        files = (name for number in versions for name in parquet_table.read(number).inputFiles())
-        return {urlparse(name).path.rpartition("/")[0] for name in files}
+def test_an_upsert_leaves_other_dates_files_alone_and_appends_go_on(spark, tmp_path):
+    table, key = ParquetTable(spark, str(tmp_path), BRONZE), ["order_id", "event_time"]
+    table.overwrite(bronze_frame(spark, order(), order(time=at("00:00", day=1)), order(time=None)), "event_time")
+    before = set(table.read().inputFiles())
+    table.append(bronze_frame(spark, order("appended"), order("appended", at("00:00", day=2))))
+    table.upsert(bronze_frame(spark, order(amount=1.0), order("appended", amount=2.0)), key, "event_time")
+    assert [name.split("/")[-2] for name in before - set(table.read().inputFiles())] == ["part=2025-03-31"]
+    table.append(bronze_frame(spark, order("later", amount=3.0)))
+    assert sorted(row.amount for row in table.read().collect()) == [1.0, 2.0, 3.0, 10.0, 10.0, 10.0]
 
-    for _ in range(2):
-        parquet_table.append(stock(("a", 1)))
-        parquet_table.compact()
-    parquet_table.upsert(stock(("a", 2)), ["name"])
-    versions = range(5)
-    for keep in (1, 3, 9):
-        assert set(parquet_table.obsolete_folders(keep)) == folders_read(versions) - folders_read(versions[-keep:])
-    assert len(parquet_table.obsolete_folders(1)) == 2
+
+def test_appended_rows_are_told_by_version_until_rows_are_replaced(table, stock):
+    for number in range(12):
+        table.append(stock(*[("a", number)] * (number != 10)))
+    table.compact()
+    assert_same_rows(table.appended(7, 12), [("a", number, number) for number in (8, 9, 11)])
+    assert table.appended(11, 12).isEmpty()
+    table.upsert(stock(("b", 0)), ["units"])
+    with pytest.raises(TableConflict):
+        table.appended(11, 13)
 
 
 def test_adopted_files_are_read_where_they_lie(parquet_table, stock, tmp_path):

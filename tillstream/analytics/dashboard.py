@@ -6,37 +6,43 @@ for a missing category or status.
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream.analytics.report import latest_windows, print_table
 from tillstream.functions.money import dollar_text, finite, is_finite, sum_or_zero, without_nan
 from tillstream.functions.times import format_instant
 from tillstream.operators.frames import concurrently, materialize, union_all
 from tillstream.operators.ranking import number_rows, top_rows
-from tillstream.sources.parquet_table import ParquetTable
-from tillstream.sources.tables import Table
+from tillstream.sources.tables import Change, Table, TableConflict
 
 MAX_HISTOGRAM_BINS = 30
 DISPLAYED_WINDOWS = 30
 RECENT_ORDER_CHOICES = range(5, 101)
 DEFAULT_RECENT_ORDERS = 20
 
+_ADDED_UP = ("orders", "revenue", "priced_orders")
 _HEADLINE_FIGURES = ["total_revenue", "total_orders", "avg_order_value", "active_categories"]
 
-_HEADINGS = {
-    "kpis": "Headline figures",
-    "categories": "Revenue per category",
-    "timeline": "Revenue per minute",
-    "statuses": "Orders per status",
-    "histogram": "Orders per value range",
-    "windows": "Newest silver windows",
-    "recent": "Newest orders",
+# Each panel's heading, and the columns by which its rows are printed.
+_PRINTED = {
+    "kpis": ["Headline figures"],
+    "categories": ["Revenue per category", "position"],
+    "timeline": ["Revenue per minute", "window_start"],
+    "statuses": ["Orders per status", "position"],
+    "histogram": ["Orders per value range", "category", "bin_start"],
+    "windows": ["Newest silver windows", "position"],
+    "recent": ["Newest orders", "position"],
 }
 
+# Opens the table for a panel, given its name and schema.
+TableOpener = Callable[[str, StructType], Table]
+
 
 @dataclass(frozen=True)
 class Dashboard:
@@ -53,22 +59,18 @@ class Dashboard:
     def panels(self) -> dict[str, DataFrame]:
         return dict(vars(self))
 
-    def show(self) -> None:
-        for name, rows in self.panels().items():
-            if rows.isEmpty():
-                print(f"\n{_HEADINGS[name]}: nothing to show yet")
-            else:
-                print_table(_HEADINGS[name], rows)
-
-    def computed(self) -> "Dashboard":
-        """The same panels, computed now rather than every time that they are shown."""
-        return Dashboard(*concurrently(materialize, list(self.panels().values())))
+    def show(self, minutes: int | None = None) -> None:
+        """Print every panel whole, or of the revenue line only the newest `minutes` that have orders."""
+        line = self.timeline if minutes is None else self.timeline.orderBy(F.desc("window_start")).limit(minutes)
+        for name, rows in (self.panels() | {"timeline": line}).items():
+            heading, *order = _PRINTED[name]
+            print_table(heading, rows.orderBy(*order) if order else rows)
 
-    def export(self, location: str) -> "Dashboard":
-        """Store each panel as the new version of a table under `location`; return the stored panels."""
+    def export(self, open_table: TableOpener) -> "Dashboard":
+        """Store each panel as the new version of its table; return the stored panels."""
 
         def store(rows: DataFrame, name: str) -> DataFrame:
-            table = ParquetTable(rows.sparkSession, f"{location}/{name}", rows.schema)
+            table = open_table(name, rows.schema)
             table.overwrite(rows)
             return table.read()
 
@@ -91,31 +93,65 @@ class Dashboard:
         )
 
 
+class Summary:
+    """A small digest of a table that is kept current from the rows appended since it was last asked for."""
+
+    def __init__(self, table: Table, digest: Change, merge: Change):
+        self.table, self._digest, self._merge = table, digest, merge
+        self._version, self._rows = -1, None
+
+    def as_of(self, version: int) -> DataFrame:
+        if self._rows is None or version != self._version:
+            self._rows, self._version = materialize(self._advanced_to(version)), version
+        return self._rows
+
+    def _advanced_to(self, version: int) -> DataFrame:
+        if version < 0:
+            return self._digest(self.table.read().limit(0))
+        if self._rows is not None:
+            # If rows were replaced, as by a repair, the table has to be read again.
+            with suppress(TableConflict):
+                added = self.table.appended(self._version, version).drop("version")
+                return self._merge(union_all([self._rows, self._digest(added)]))
+        return self._digest(self.table.read(version))
+
+
 def refresh(bronze: Table, silver: Table, recent_count: int = DEFAULT_RECENT_ORDERS) -> Dashboard:
     """Build every panel. A table that doesn't exist yet gives empty panels and zero totals."""
-    orders, windows = bronze.read(), silver.read()
-    recent = recent_orders(orders, recent_count)
-    totals = materialize(order_totals(orders, "category", "status"))
-    return Dashboard(
-        kpis=kpi_summary(totals),
-        categories=revenue_by_category(totals),
-        timeline=revenue_over_time(windows),
-        statuses=status_counts(totals),
-        histogram=amount_histogram(orders, totals),
-        windows=latest_windows_display(windows),
-        recent=recent,
-    )
+    return next(refreshes(bronze, silver, recent_count))
 
 
 def refreshes(
-    bronze: Table, silver: Table, recent_count: int = DEFAULT_RECENT_ORDERS, export_to: str | None = None
+    bronze: Table, silver: Table, recent_count: int = DEFAULT_RECENT_ORDERS, export_to: TableOpener | None = None
 ) -> Iterator[Dashboard]:
-    """An endless series of current, computed panels. Tables without a new version aren't read again."""
+    """An endless series of current panels. After the first, a refresh reads only what was appended since."""
+
+    def newest_orders(orders: DataFrame) -> DataFrame:
+        return recent_orders(orders, recent_count)
+
+    def newest_windows(windows: DataFrame) -> DataFrame:
+        return latest_windows(windows, DISPLAYED_WINDOWS).drop("position")
+
+    summaries = [
+        Summary(bronze, _totals_by_dollar, _added_totals),
+        Summary(bronze, newest_orders, newest_orders),
+        Summary(silver, _minute_revenue, _added_minutes),
+        Summary(silver, newest_windows, newest_windows),
+    ]
     shown_versions = None
     while True:
-        if (versions := (bronze.latest_version(), silver.latest_version())) != shown_versions:
-            shown_versions, fresh = versions, refresh(bronze, silver, recent_count)
-            shown = fresh.export(export_to) if export_to else fresh.computed()
+        if (versions := {table: table.latest_version() for table in (bronze, silver)}) != shown_versions:
+            totals, recent, timeline, windows = (summary.as_of(versions[summary.table]) for summary in summaries)
+            shown = Dashboard(
+                kpis=kpi_summary(totals),
+                categories=revenue_by_category(totals),
+                timeline=timeline,
+                statuses=status_counts(totals),
+                histogram=amount_histogram(totals.withColumnRenamed("dollars", "amount"), totals, F.col("orders")),
+                windows=latest_windows_display(windows),
+                recent=recent,
+            )
+            shown_versions, shown = versions, shown.export(export_to) if export_to else shown
         yield shown
 
 
@@ -141,13 +177,23 @@ def headline_figures(totals: DataFrame, *by: str) -> DataFrame:
 
 
 def figures_by_version(bronze: Table, latest: int | None = None) -> DataFrame:
-    """The `headline_figures` that each version of bronze gave, or each of the `latest` ones."""
-    versions = bronze.history(latest).select("version")
-    states = [bronze.read(number).withColumn("version", F.lit(number).cast("long")) for (number,) in versions.collect()]
-    # A table without versions is empty, and a version without rows still gets its line.
-    orders = union_all(states or [bronze.read(), versions])
-    figures = headline_figures(union_all([order_totals(orders, "version", "category"), versions]), "version")
-    return figures.select("version", "total_orders", "total_revenue", "avg_order_value", "active_categories")
+    """The `headline_figures` that each version of bronze gave, or each of the `latest` ones.
+
+    Every row is read once: a version's figures are those of the one before plus what it appended.
+    """
+    last = bronze.latest_version()
+    first = 0 if latest is None else max(last - latest + 1, 0)
+    orders = (bronze.read(first) if first <= last else bronze.read().limit(0)).withColumn("version", F.lit(first))
+    if first < last:
+        orders = union_all([orders, bronze.appended(first, last)])
+    is_debut = F.isnotnull("category") & (F.col("version") == F.min("version").over(Window.partitionBy("category")))
+    by_category = order_totals(orders, "version", "category").withColumn("categories", is_debut.cast("long"))
+    # A version without rows still gets its line.
+    versions, added = orders.sparkSession.range(first, last + 1).toDF("version"), _ADDED_UP + ("categories",)
+    steps = union_all([by_category, versions]).groupBy("version").agg(*(sum_or_zero(name).alias(name) for name in added))
+    count, revenue, priced, categories = (F.sum(name).over(Window.orderBy("version")) for name in added)
+    figures = steps.select("version", count, revenue, F.try_divide(revenue, priced), categories)
+    return figures.toDF("version", "total_orders", "total_revenue", "avg_order_value", "active_categories")
 
 
 def kpi_summary(totals: DataFrame) -> DataFrame:
@@ -179,19 +225,21 @@ def status_counts(totals: DataFrame) -> DataFrame:
 
 def revenue_over_time(silver: DataFrame) -> DataFrame:
     """The line chart: revenue per minute over all categories whose revenue is a number."""
-    revenue = sum_or_zero(without_nan("total_revenue")).alias("total_revenue")
-    return silver.groupBy("window_start").agg(revenue).orderBy("window_start")
+    return _minute_revenue(silver).orderBy("window_start")
+
 
+def amount_histogram(bronze: DataFrame, totals: DataFrame, orders: Column | int = 1) -> DataFrame:
+    """Orders per category and amount bin, if a row stands for so many `orders`.
 
-def amount_histogram(bronze: DataFrame, totals: DataFrame) -> DataFrame:
-    """Orders per category and amount bin. `order_totals` by category supplies the shared range."""
+    `order_totals` by category supplies the shared range.
+    """
     has_category = F.col("category").isNotNull()
     low, high = totals.where(has_category).agg(F.min("least_amount"), F.max("greatest_amount")).first()
     width = 1.0 if low is None else bin_width(low, high)
     bins = (
         bronze.where(has_category & is_finite("amount"))
         .groupBy("category", _floor(F.col("amount") / width).alias("bin"))
-        .agg(F.count("*").alias("orders"))
+        .agg(F.sum(F.lit(orders)).alias("orders"))
     )
     start, end = F.col("bin") * width, (F.col("bin") + 1) * width
     return bins.select("category", start.alias("bin_start"), end.alias("bin_end"), "orders")
@@ -220,6 +268,24 @@ def recent_orders(bronze: DataFrame, count: int = DEFAULT_RECENT_ORDERS) -> Data
     return newest.select("position", *details, "event_time")
 
 
+def _totals_by_dollar(bronze: DataFrame) -> DataFrame:
+    """Every bin is a range of whole dollars, so these totals serve the histogram whatever its width becomes."""
+    return order_totals(bronze.withColumn("dollars", _floor(finite("amount"))), "category", "status", "dollars")
+
+
+def _added_totals(totals: DataFrame) -> DataFrame:
+    extremes = F.min("least_amount").alias("least_amount"), F.max("greatest_amount").alias("greatest_amount")
+    return totals.groupBy("category", "status", "dollars").agg(*(F.sum(name).alias(name) for name in _ADDED_UP), *extremes)
+
+
+def _minute_revenue(silver: DataFrame) -> DataFrame:
+    return silver.groupBy("window_start").agg(sum_or_zero(without_nan("total_revenue")).alias("total_revenue"))
+
+
+def _added_minutes(minutes: DataFrame) -> DataFrame:
+    return minutes.groupBy("window_start").agg(F.sum("total_revenue").alias("total_revenue"))
+
+
 def _floor(number: Column) -> Column:
     """`floor` as a double. Spark's own returns a long, which huge numbers would overflow."""
     return F.when(F.abs(number) < 2.0**52, F.floor(number).cast("double")).otherwise(number)

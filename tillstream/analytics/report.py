@@ -1,9 +1,11 @@
 """The batch report over the stored bronze and silver tables."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.frames import materialize, union_all
+from tillstream.operators.frames import materialize, quoted, union_all
 from tillstream.operators.ranking import number_rows, top_rows, top_rows_per_group
 from tillstream.sources.tables import Table
 
@@ -11,6 +13,9 @@ SAMPLE_ROWS = 10
 REPORTED_WINDOWS = 20
 REPORTED_VERSIONS = 5
 
+_PAGE_ROWS = 1000
+_CONTROL_CHARACTERS = {code: repr(chr(code))[1:-1] for code in range(32)}
+
 _WINDOW_COLUMNS = [
     "window_start",
     "window_end",
@@ -74,14 +79,23 @@ def print_report(bronze: Table, silver: Table) -> DataFrame:
     """Print some bronze rows, the `report_sections` and bronze's history; return the sections."""
     orders = bronze.read()
     sections = materialize(report_sections(orders, silver.read()))
-    print_table("Some bronze rows", orders, SAMPLE_ROWS)
+    print_table("Some bronze rows", orders.limit(SAMPLE_ROWS))
     for name, (heading, columns) in _SECTIONS.items():
         print_table(heading, sections.where(F.col("section") == name).orderBy("position").select(*columns))
     print_table("Latest bronze versions", bronze.history(REPORTED_VERSIONS))
     return sections
 
 
-def print_table(heading: str, rows: DataFrame, most_rows: int = 100) -> None:
-    """Print the first rows in full width; Spark adds a line if there are more."""
+def print_table(heading: str, rows: DataFrame) -> None:
+    """Print all rows in full width. They are fetched one partition at a time and aligned page by page."""
     print(f"\n{heading}")
-    rows.show(most_rows, truncate=False)
+    texts = rows.select(*(F.coalesce(quoted(name).cast("string"), F.lit("NULL")) for name in rows.columns))
+    lines = ([text.translate(_CONTROL_CHARACTERS) for text in row] for row in texts.toLocalIterator())
+    page = list(islice(lines, _PAGE_ROWS))
+    if not page:
+        print("Nothing to show yet")
+    while page:
+        widths = [max(map(len, column)) for column in zip(rows.columns, *page, strict=True)]
+        for cells in (rows.columns, ["-" * width for width in widths], *page):
+            print("".join(f"|{cell:{width}} " for cell, width in zip(cells, widths, strict=True)) + "|")
+        page = list(islice(lines, _PAGE_ROWS))

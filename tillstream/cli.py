@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
 from datetime import date
 from time import sleep
@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillstream import bronze, silver
+from tillstream import bronze, silver, status_history
 from tillstream.analytics import dashboard
 from tillstream.analytics.report import print_report, print_table
 from tillstream.plans import all_plans
@@ -21,7 +21,7 @@ from tillstream.sources import delta_table
 from tillstream.sources.parquet_table import ParquetTable
 from tillstream.sources.tables import Table
 from tillstream.sources.topics import Topic, open_topic
-from tillstream.streaming import ingest, lifecycle, totals, velocity, windows
+from tillstream.streaming import ingest, lifecycle, live, progress, totals, velocity, windows
 from tillstream.streaming.processor import BATCHES_PER_COMPACTION, TABLE_TRIGGER, run_processor
 from tillstream.streaming.runner import Run, compact_every, finish, supervise
 from tillstream.wire import encode_orders, mend_records
@@ -80,6 +80,13 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     _run_stream(spark, args, args.job, start_job, _table(spark, args, args.table, schema))
 
 
+def watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Feed silver from the topic and log what each micro-batch reads, drops, writes and still holds."""
+    schemas = {args.log: progress.PROGRESS, args.silver: SILVER, args.tallies: progress.WINDOW_TALLY}
+    tables = (_table(spark, args, location, schema) for location, schema in schemas.items())
+    _run_stream(spark, args, "watch", progress.start_logged_silver, *tables)
+
+
 def enrich(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream orders into a table with their catalog category and a price range check."""
     enriched = _table(spark, args, args.table, ingest.ENRICHED_ORDER)
@@ -100,14 +107,13 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def show_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh the dashboard's panels until interrupted."""
-    refreshes = dashboard.refreshes(*_bronze_and_silver(spark, args), args.recent, args.export)
-    with suppress(KeyboardInterrupt):
-        while True:
-            with deferred_interrupt():
-                next(refreshes).show()
-            if args.once:
-                return
-            sleep(args.every)
+    _keep_showing(_refreshes(spark, args), args)
+
+
+def live_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Feed bronze and silver from the topic and refresh the dashboard beside them, until interrupted."""
+    with live.table_streams(_topic(spark, args), *_bronze_and_silver(spark, args), args.checkpoints) as queries:
+        _keep_showing(live.while_running(queries, _refreshes(spark, args)), args)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,14 +123,15 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def repair(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Correct the silver windows that late orders belong to."""
+    """Correct the closed silver windows that late orders belong to."""
     orders, windows_table = _bronze_and_silver(spark, args)
     scope = orders.read_date("event_time", args.date) if args.date else orders.read()
-    print_table("Repaired windows", silver.repair(windows_table, scope).groupBy("action").count())
+    repaired = silver.repair(windows_table, silver.in_closed_windows(scope, windows_table.read()))
+    print_table("Repaired windows", repaired.groupBy("action").count())
 
 
 def verify(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the newest windows in which silver and bronze disagree."""
+    """List the windows in which silver and bronze disagree, newest first."""
     orders, windows_table = _bronze_and_silver(spark, args)
     drifted = silver.drift(windows_table.read(), orders.read())
     print_table("Windows that differ", drifted.orderBy("window_start", ascending=False))
@@ -147,16 +154,26 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     _table(spark, args, args.table, StructType()).compact(args.by)
 
 
-def obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List, without deleting them, the folders of a Parquet table that its latest versions don't need."""
-    for folder in ParquetTable(spark, args.table, StructType()).obsolete_folders(args.keep):
-        print(folder)
+def fold(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Drop the replaced rows of an order state table, one bucket after the other, while its stream runs."""
+    for bucket in range(args.buckets):
+        lifecycle.fold_order_state(_table(spark, args, args.table, lifecycle.ORDER_STATE), bucket, args.buckets)
+
+
+def statuses(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the table of status periods from bronze, or merge in what bronze gained after a version."""
+    orders = _table(spark, args, args.bronze, BRONZE)
+    periods, version = _table(spark, args, args.table, status_history.STATUS_PERIOD), orders.latest_version()
+    if args.after is None:
+        periods.overwrite(status_history.status_periods(orders.read()))
+    elif args.after < version:
+        status_history.merge_events(periods, orders.appended(args.after, version), orders.read(args.after))
+    print(f"Current as of bronze version {version}")
 
 
 def history(spark: SparkSession, args: argparse.Namespace) -> None:
     """List a table's latest versions."""
-    versions = _table(spark, args, args.table, StructType()).history(args.latest)
-    print_table("Versions", versions, args.latest)
+    print_table("Versions", _table(spark, args, args.table, StructType()).history(args.latest))
 
 
 def plan(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -202,6 +219,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("ingest", ingest_topic, "topic", "bronze", "checkpoints").add_argument("--quarantine", metavar="LOCATION")
     with_either_source(add("stream", stream, "table", "checkpoints")).add_argument("job", choices=STREAM_JOBS)
     with_either_source(add("enrich", enrich, "table", "checkpoints", "catalog", "prices"))
+    add("watch", watch, "topic", "silver", "log", "tallies", "checkpoints")
     add("publish", publish, "outbox", "topic")
     add("report", report, "bronze", "silver")
     add("backfill", backfill, "bronze", "silver")
@@ -209,18 +227,22 @@ def build_parser() -> argparse.ArgumentParser:
     add("recover", recover, "topic", "bronze")
     add("mend", mend, "quarantine", "bronze")
     add("history", history, "table").add_argument("--latest", type=int, default=5)
-    add("obsolete", obsolete, "table").add_argument("--keep", type=int, required=True, metavar="VERSIONS")
+    add("fold", fold, "table").add_argument("--buckets", type=int, default=lifecycle.ORDER_BUCKETS)
+    add("statuses", statuses, "bronze", "table").add_argument("--after", type=int, metavar="VERSION")
     add("compact", compact, "table").add_argument("--by", help="time column to lay the files out by")
 
     options = add("repair", repair, "bronze", "silver")
     options.add_argument("--date", type=date.fromisoformat, help="repair this UTC event date only")
 
-    options = add("dashboard", show_dashboard, "bronze", "silver")
-    recent = dict(choices=dashboard.RECENT_ORDER_CHOICES, default=dashboard.DEFAULT_RECENT_ORDERS)
-    options.add_argument("--recent", type=int, metavar="5..100", help="orders to list", **recent)
-    options.add_argument("--every", type=int, choices=REFRESH_SECONDS, default=5, metavar="3..30")
-    options.add_argument("--once", action="store_true", help="refresh once and end")
-    options.add_argument("--export", metavar="LOCATION", help="also store each panel as a table")
+    with_streams = add("live", live_dashboard, "topic", "bronze", "silver")
+    with_streams.add_argument("--checkpoints", required=True, metavar="LOCATION")
+    for options in (add("dashboard", show_dashboard, "bronze", "silver"), with_streams):
+        recent = dict(choices=dashboard.RECENT_ORDER_CHOICES, default=dashboard.DEFAULT_RECENT_ORDERS)
+        options.add_argument("--recent", type=int, metavar="5..100", help="orders to list", **recent)
+        options.add_argument("--minutes", type=int, help="print only the newest minutes of the revenue line")
+        options.add_argument("--every", type=int, choices=REFRESH_SECONDS, default=5, metavar="3..30")
+        options.add_argument("--once", action="store_true", help="refresh once and end")
+        options.add_argument("--export", metavar="LOCATION", help="also store each panel as a table")
 
     options = add("plan", plan, "data")
     options.add_argument("name", choices=all_plans())
@@ -265,6 +287,24 @@ def _run_stream(
         supervise([query])
 
 
+def _refreshes(spark: SparkSession, args: argparse.Namespace) -> Iterator[dashboard.Dashboard]:
+    def open_export(name: str, schema: StructType) -> Table:
+        return _table(spark, args, f"{args.export}/{name}", schema)
+
+    return dashboard.refreshes(*_bronze_and_silver(spark, args), args.recent, args.export and open_export)
+
+
+def _keep_showing(refreshes: Iterator[dashboard.Dashboard], args: argparse.Namespace) -> None:
+    with suppress(KeyboardInterrupt):
+        while True:
+            with deferred_interrupt():
+                if panels := next(refreshes, None):
+                    panels.show(args.minutes)
+            if args.once or not panels:
+                return
+            sleep(args.every)
+
+
 def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
     return open_topic(spark, args.topic, dict(args.topic_option))
 

@@ -1,128 +1,84 @@
-"""Exact sliding distinct counts and rate limiting per key, for keys of any size.
+"""Exact sliding distinct counts and rate limiting per key.
 
 Both operators take the columns `key` and `at`, an integer time; lengths are in the unit of `at`.
 """
 
+import math
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import floor_div
-from tillstream.operators.frames import materialize, materialize_measuring, small_frame, union_all
-from tillstream.operators.joins import lookup
-from tillstream.schemas import schema_of
-from tillstream.sources.workspace import new_workspace
+from tillstream.operators.frames import union_all
 
-# The most rows of one key that `space_out` gathers in one task.
-SCAN_LIMIT = 250_000
+
+def periods_reached(at: Column, span: int) -> Column:
+    """The numbers of the two periods of one span in which an event at `at` is recent."""
+    return F.array(floor_div(at, span), floor_div(at, span) + 1)
 
 
 def burst_instants(events: DataFrame, span: int, min_items: int) -> DataFrame:
     """The (key, at) of events at which the key has at least `min_items` distinct recent items.
 
-    An `item` is recent at time t if it has an event in (t - span, t]; `items` is their number. Time
-    is cut into periods of one span. Within a period an item is recent until its last event of the
-    period before expires, and again from its first event on. So the count is a running sum of at
-    most three steps per item, and every (key, period) is computed on its own, from at most one row
-    per instant of one span.
+    An `item` is recent at time t if it has an event in (t - span, t]; `items` is their number. An
+    event comes with a `period`, once for each of its `periods_reached` that is to be examined.
+    Within a period an item is recent until its last event of the period before expires, and again
+    from its first event on. So the count is a running sum of at most three steps per item, and every
+    (key, period) is computed on its own.
     """
-    at, period = F.col("at"), floor_div(F.col("at"), span)
-    nothing = F.lit(None).cast("long")
-    arrival = F.struct(period.alias("period"), at.alias("arrives"), nothing.alias("expires"))
-    expiry = F.struct((period + 1).alias("period"), nothing.alias("arrives"), (at + span).alias("expires"))
-    marks = events.select("key", "item", F.inline(F.array(arrival, expiry)))
-
-    busy = marks.groupBy("key", "period").count().where(F.col("count") >= min_items).drop("count")
-    marks = lookup(marks, busy, ["key", "period"], "left_semi")
-
-    items = marks.groupBy("key", "period", "item").agg(
-        F.min("arrives").alias("arrives"), F.max("expires").alias("expires")
+    at, begin = F.col("at"), F.col("period") * span
+    items = (
+        events.repartition("key", "period")
+        .groupBy("key", "period", "item")
+        .agg(F.collect_set(F.when(at >= begin, at)).alias("times"), F.max(F.when(at < begin, at + span)).alias("expires"))
+        .withColumn("arrives", F.array_min("times"))
     )
     lapses = F.coalesce(F.col("expires") < F.col("arrives"), F.lit(True))
-    steps = items.select(
-        "key",
-        F.inline(
-            F.array(
-                _step(F.when(F.col("expires").isNotNull(), F.col("period") * span), 1),
-                _step(F.when(lapses, F.col("expires")), -1),
-                _step(F.when(lapses, F.col("arrives")), 1),
-            )
-        ),
+    changes = F.array(
+        _step(F.when(F.col("expires").isNotNull(), begin), 1),
+        _step(F.when(lapses, F.col("expires")), -1),
+        _step(F.when(lapses, F.col("arrives")), 1),
     )
     # A step of 0 changes nothing; it marks the instants at which the count is wanted.
-    readings = marks.select("key", F.col("arrives").alias("at"), F.lit(0).alias("step"))
+    readings = F.transform("times", lambda time: _step(time, 0))
     return (
-        steps.unionByName(readings)
+        items.select("key", "period", F.inline(F.concat(changes, readings)))
         .where(at.isNotNull())
-        .groupBy("key", "at")
+        .groupBy("key", "period", "at")
         .agg(F.sum("step").alias("change"), F.bool_or(F.col("step") == 0).alias("wanted"))
-        .withColumn("items", F.sum("change").over(Window.partitionBy("key", period).orderBy("at")))
+        .withColumn("items", F.sum("change").over(Window.partitionBy("key", "period").orderBy("at")))
         .where(F.col("wanted") & (F.col("items") >= min_items))
         .select("key", "at", "items")
     )
 
 
-def space_out(candidates: DataFrame, earlier: DataFrame, gap: int, scan_limit: int = SCAN_LIMIT) -> DataFrame:
-    """Going through each key's candidates in time, keep those at least `gap` after the last kept.
+def space_out(candidates: DataFrame, earlier: DataFrame, gap: int) -> DataFrame:
+    """Going through each key's candidates in time, keep those at least `gap` away from any kept one.
 
-    `earlier` holds the (key, at) kept before. Each choice depends on the one before it, so a key is
-    scanned in one task. Where that would mean more than `scan_limit` rows, time is cut into
-    stretches that are handled one after the other, each by the whole cluster.
+    `earlier` holds the (key, at) kept before, which may lie on either side of a candidate. Each choice
+    depends on the one before it, so sorted candidates are scanned in one pass with constant memory.
     """
-    kept = []
-    for stretch, within_one_gap in _stretches(candidates, gap, scan_limit):
-        if kept:
-            so_far = earlier.union(kept[-1].select("key", "at"))
-            earlier = materialize(so_far.groupBy("key").agg(F.max("at").alias("at")))
-        free_from = earlier.groupBy("key").agg((F.max("at") + gap).alias("free_from"))
-        eligible = lookup(stretch, free_from, "key", "left").where(
-            F.col("free_from").isNull() | (F.col("at") >= F.col("free_from"))
-        )
-        row = F.struct("at", *(name for name in candidates.columns if name not in ("key", "at")))
-        chosen = F.array(F.min(row)) if within_one_gap else _scan(F.sort_array(F.collect_list(row)), gap)
-        rows = eligible.groupBy("key").agg(chosen.alias("chosen")).select("key", F.inline("chosen"))
-        kept.append(materialize(rows))
-    return union_all(kept)
+    barred = earlier.select("key", (F.col("at") - gap + 1).alias("at"), (F.col("at") + gap).alias("barred_until"))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, free_from = None, -math.inf
+        for batch in batches:
+            kept, columns = [], (batch[name].to_pylist() for name in ("key", "at", "barred_until"))
+            for row, (key, at, barred_until) in enumerate(zip(*columns, strict=True)):
+                if key != current:
+                    current, free_from = key, -math.inf
+                if barred_until is not None:
+                    free_from = max(free_from, barred_until)
+                elif at >= free_from:
+                    kept.append(row)
+                    free_from = at + gap
+            yield batch.drop_columns("barred_until").take(pa.array(kept, pa.int64()))
+
+    in_order = union_all([candidates, barred]).repartition("key").sortWithinPartitions("key", "at", F.desc("barred_until"))
+    return in_order.mapInArrow(scan, candidates.schema.toNullable())
 
 
 def _step(at: Column, size: int) -> Column:
     return F.struct(at.alias("at"), F.lit(size).alias("step"))
-
-
-def _scan(in_order: Column, gap: int) -> Column:
-    def consider(kept: Column, row: Column) -> Column:
-        too_soon = row["at"] < F.try_element_at(kept, F.lit(-1))["at"] + gap
-        return F.when(too_soon, kept).otherwise(F.array_append(kept, row))
-
-    return F.aggregate(in_order, F.array(F.get(in_order, 0)), consider)
-
-
-def _stretches(candidates: DataFrame, gap: int, scan_limit: int) -> Iterator[tuple[DataFrame, bool]]:
-    """The candidates in consecutive stretches of time, and whether each lies within one gap.
-
-    A key has at most `scan_limit` rows in a stretch, unless the stretch lies within one gap. There
-    only its earliest eligible row can be kept, which needs no scan.
-    """
-    candidates, measured = materialize_measuring(candidates, rows=F.count("*"))
-    if measured["rows"] <= scan_limit:
-        yield candidates, False
-        return
-    blocks = candidates.withColumn("block", floor_div(F.col("at"), gap))
-    loads = blocks.groupBy("block", "key").count().groupBy("block").agg(F.max("count"))
-    stretches: list[list[int]] = []
-    room = 0
-    for block, load in sorted(loads.collect()):
-        if load > room:
-            stretches.append([])
-            room = scan_limit
-        stretches[-1].append(block)
-        room -= load
-
-    spark = candidates.sparkSession
-    numbering = [(block, number) for number, stretch in enumerate(stretches) for block in stretch]
-    numbered = lookup(blocks, small_frame(spark, numbering, schema_of(block="long", stretch="long")), "block")
-    folder = new_workspace(spark, "stretches")
-    numbered.write.partitionBy("stretch").parquet(folder.location)
-    for number, stretch in enumerate(stretches):
-        yield spark.read.schema(candidates.schema).parquet(folder / f"stretch={number}"), len(stretch) == 1

@@ -1,6 +1,6 @@
 """Making DataFrames: small ones from local values, and durable ones from long plans."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Any, TypeVar
@@ -23,6 +23,12 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
+def constant_array(values: Sequence[float], element_type: str = "long") -> Column:
+    """Numbers as one literal, which is far cheaper to build and plan than a literal for each."""
+    texts = F.split(F.lit(",".join(map(str, values))), ",") if values else F.array()
+    return texts.cast(f"array<{element_type}>")
+
+
 def quoted(name: str) -> Column:
     """The column of exactly this name, whatever dots or backticks it holds."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -33,20 +39,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def drop_local_copies(frame: DataFrame) -> DataFrame:
-    """Drop repeated rows within each Arrow batch, without a shuffle.
-
-    A stream's `dropDuplicates` sends every copy of a row to one task; this thins a flood first.
-    """
-
-    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return frame.mapInArrow(distinct_rows, frame.schema)
-
-
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once, into the shared folder, where it survives the loss of any executor."""
     shared_folder(frame.sparkSession)
@@ -65,3 +57,11 @@ def concurrently(action: Callable[..., _Result], frames: Sequence[DataFrame], *m
     in_same_job_group = inheritable_thread_target(frames[0].sparkSession)(action)
     with ThreadPoolExecutor(len(frames)) as pool:
         return list(pool.map(in_same_job_group, frames, *more))
+
+
+def have_same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Compare row counts and order-independent checksums, in which repeated rows count each time."""
+    values = [quoted(name) for name in one.columns]
+    checksum = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(20,0)")
+    first, second = concurrently(lambda rows: rows.agg(F.count("*"), F.sum(checksum)).first(), [one, other])
+    return first == second

@@ -1,6 +1,9 @@
 """Tables that plans set up in a new workspace."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillstream import silver
 from tillstream.schemas import BRONZE, SILVER
@@ -10,6 +13,12 @@ from tillstream.sources.tables import Table
 from tillstream.sources.workspace import new_workspace
 
 
+def new_tables(spark: SparkSession, label: str) -> Callable[[str, StructType], ParquetTable]:
+    """A function that opens tables by name and schema in one new workspace."""
+    workspace = new_workspace(spark, label)
+    return lambda name, schema: ParquetTable(spark, workspace / name, schema)
+
+
 def stored_bronze(spark: SparkSession, data_dir: str) -> Table:
     """A bronze table whose first version is the exported orders, read where they lie."""
     table = ParquetTable(spark, new_workspace(spark, "bronze").location, BRONZE)

@@ -1,13 +1,22 @@
 """The report, the dashboard and their single panels."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.analytics import dashboard, report
 from tillstream.analytics.dashboard import DEFAULT_RECENT_ORDERS, order_totals
-from tillstream.plans._tables import stored_bronze, stored_silver
+from tillstream.functions.times import period_index
+from tillstream.operators.frames import small_frame, union_all
+from tillstream.plans._tables import new_tables, stored_bronze, stored_silver
+from tillstream.schemas import BRONZE, SILVER, schema_of
 from tillstream.silver import revenue_windows
-from tillstream.sources.datasets import bronze_orders
+from tillstream.sources.datasets import bronze_orders, order_topic
+from tillstream.sources.topics import FolderTopic
 from tillstream.sources.workspace import new_workspace
+from tillstream.streaming.live import table_streams
+from tillstream.streaming.replay import BLOCK_LENGTH, sized_for
+
+_REFRESHED_FIGURE = schema_of(refresh="integer", panel="string", label="string", value="double")
 
 
 def table_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +27,23 @@ def table_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str, recent_count: int = DEFAULT_RECENT_ORDERS) -> DataFrame:
     """Refresh and store every dashboard panel; return the figures behind the tiles and charts."""
     panels = dashboard.refresh(stored_bronze(spark, data_dir), stored_silver(spark, data_dir), recent_count)
-    return panels.export(new_workspace(spark, "dashboard").location).chart_series()
+    return panels.export(new_tables(spark, "dashboard")).chart_series()
+
+
+def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic in four-hour deliveries, refresh the dashboard after each and list its figures."""
+    archive, workspace, open_table = order_topic(spark, data_dir), new_workspace(spark, "live"), new_tables(spark, "live")
+    feed = FolderTopic.create(spark, workspace / "topic")
+    deliveries = feed.stage(archive.read(), period_index("timestamp", BLOCK_LENGTH))
+    tables = open_table("bronze", BRONZE), open_table("silver", SILVER)
+    refreshes, series = dashboard.refreshes(*tables), [small_frame(spark, [], _REFRESHED_FIGURE)]
+    with sized_for(spark, archive), table_streams(feed, *tables, workspace / "checkpoints", interval=0) as queries:
+        for number, delivery in enumerate(deliveries.values(), start=1):
+            feed.release(delivery)
+            for query in queries:
+                query.processAllAvailable()
+            series.append(next(refreshes).chart_series().withColumn("refresh", F.lit(number)))
+    return union_all(series)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.plans._tables import new_tables
 from tillstream.schemas import SILVER
 from tillstream.silver import drift, revenue_windows
 from tillstream.sources.datasets import order_topic
-from tillstream.streaming import lifecycle, totals, velocity, windows
+from tillstream.streaming import lifecycle, progress, totals, velocity, windows
 from tillstream.streaming.replay import catch_up, replay_in_blocks
 from tillstream.wire import decode_orders
 
@@ -31,6 +32,14 @@ def silver_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_in_blocks(topic, windows.start_silver, SILVER, close_windows=True).read()
 
 
+def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the silver stream read, dropped, wrote and still held in each four-hour delivery."""
+    open_table = new_tables(spark, "logged")
+    tables = {"silver": open_table("silver", SILVER), "tallies": open_table("tallies", progress.WINDOW_TALLY)}
+    topic = order_topic(spark, data_dir)
+    return replay_in_blocks(topic, progress.start_logged_silver, progress.PROGRESS, **tables).read()
+
+
 def silver_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows in which silver from four-hour deliveries falls short of the topic's orders."""
     return drift(silver_late_drop(spark, data_dir), decode_orders(order_topic(spark, data_dir).read()))
@@ -81,9 +90,9 @@ def stream_running_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's newest event, upserted from four-hour deliveries."""
+    """Each order's newest event, kept current over four-hour deliveries."""
     topic = order_topic(spark, data_dir)
-    return replay_in_blocks(topic, lifecycle.start_order_state, lifecycle.ORDER_STATE).read()
+    return lifecycle.current_orders(replay_in_blocks(topic, lifecycle.start_order_state, lifecycle.ORDER_STATE).read())
 
 
 def stream_confirm_ship_join(spark: SparkSession, data_dir: str) -> DataFrame:

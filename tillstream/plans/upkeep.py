@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream import bronze
+from tillstream import bronze, status_history
 from tillstream.analytics.dashboard import figures_by_version
 from tillstream.functions.money import finite, sum_or_zero, without_nan
 from tillstream.functions.times import utc_date
 from tillstream.operators.frames import small_frame
-from tillstream.plans._tables import stored_bronze, stored_silver
+from tillstream.plans._tables import new_tables, stored_bronze, stored_silver
 from tillstream.schemas import BRONZE, PROMOTED_ORDER_EVENT, schema_of
 from tillstream.sources import datasets
 from tillstream.sources.parquet_table import ParquetTable
@@ -17,6 +17,7 @@ from tillstream.sources.workspace import new_workspace
 from tillstream.streaming.ingest import start_bronze
 from tillstream.streaming.replay import replay_in_blocks
 from tillstream.streaming.runner import Run, finish
+from tillstream.wire import decode_orders
 
 
 def bronze_history(spark: SparkSession, data_dir: str, latest: int = 5) -> DataFrame:
@@ -68,3 +69,12 @@ def bronze_replay_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver from all of bronze and return the written table."""
     return stored_silver(spark, data_dir).read()
+
+
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the status periods of bronze's orders, merge in the topic's events and return the table."""
+    stored = datasets.bronze_orders(spark, data_dir)
+    history = new_tables(spark, "history")("periods", status_history.STATUS_PERIOD)
+    history.overwrite(status_history.status_periods(stored))
+    status_history.merge_events(history, decode_orders(datasets.order_topic(spark, data_dir).read()), stored)
+    return history.read()

@@ -39,7 +39,7 @@ def revenue_windows(
 
 def backfill(silver: Table, bronze: DataFrame) -> None:
     """Replace silver with the windows of all of bronze, late orders and open windows included."""
-    silver.overwrite(revenue_windows(bronze))
+    silver.overwrite(revenue_windows(bronze), "window_start")
 
 
 def is_delayed(delay: int = WATERMARK_DELAY) -> Column:
@@ -47,11 +47,17 @@ def is_delayed(delay: int = WATERMARK_DELAY) -> Column:
     return F.coalesce(micros_between("event_time", "kafka_ingest_time") > delay, F.lit(False))
 
 
+def in_closed_windows(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """The orders up to silver's newest window. A stream will still write the later windows itself."""
+    return bronze.where(F.col("event_time") < silver.agg(F.max("window_end")).scalar())
+
+
 def repair(silver: Table, bronze: DataFrame, delay: int = WATERMARK_DELAY) -> DataFrame:
     """Upsert the windows that hold a delayed order, and return them as a record of the repair.
 
     The windows are recomputed from `bronze` instead of being added to, so repairing twice is
-    harmless. `bronze` may be cut to whole event dates to repair only those. The record adds
+    harmless. Only their dates are rewritten. `bronze` may be cut to whole event dates to repair only
+    those, and must be cut to `in_closed_windows` if a stream still appends to silver. The record adds
     `delayed_orders` and `action`, which is inserted or updated.
     """
     touched = revenue_windows(bronze, F.count_if(is_delayed(delay)).alias("delayed_orders")).where(
@@ -63,7 +69,7 @@ def repair(silver: Table, bronze: DataFrame, delay: int = WATERMARK_DELAY) -> Da
             touched["*"], F.coalesce("action", F.lit("inserted")).alias("action")
         )
     )
-    silver.upsert(repaired.select(*SILVER.names), SILVER_KEY)
+    silver.upsert(repaired.select(*SILVER.names), SILVER_KEY, "window_start")
     return repaired
 
 

@@ -1,6 +1,6 @@
 """A `Table` in the Delta Lake format, for sessions that have its package and extension."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +10,19 @@ from pyspark.sql.types import StructType
 from tillstream.functions.times import is_on_date
 from tillstream.operators.frames import materialize, small_frame
 from tillstream.sources.files import Folder
-from tillstream.sources.tables import HISTORY, BatchId
+from tillstream.sources.tables import HISTORY, BatchId, Change, Table, TableConflict
 
 # What a session needs, besides the package itself, to use this format.
 SESSION_SETTINGS = {
     "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
     "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+    # `appended` reads the change feed, which a table must have from its creation.
+    "spark.databricks.delta.properties.defaults.enableChangeDataFeed": "true",
 }
 
 
-class DeltaTable:
-    """See `Table` for the methods. Until its first commit the table reads as empty `schema`."""
+class DeltaTable(Table):
+    """Until its first commit the table reads as empty `schema`."""
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType):
         self._spark = spark
@@ -36,6 +38,13 @@ class DeltaTable:
     def read_date(self, time_column: str, day: date) -> DataFrame:
         return self.read().where(is_on_date(time_column, day))
 
+    def appended(self, after: int, until: int) -> DataFrame:
+        versions = {"startingVersion": after + 1, "endingVersion": until}
+        changes = self._spark.read.load(self._root.location, "delta", readChangeFeed=True, **versions)
+        if not changes.where(F.col("_change_type") != "insert").isEmpty():
+            raise TableConflict(f"rows of {self._root.location} were replaced after version {after}")
+        return changes.withColumnRenamed("_commit_version", "version").drop("_change_type", "_commit_timestamp")
+
     def stream(self, since: int = 0) -> DataFrame:
         """Delta can only stream a table that exists, so a missing one is created empty."""
         columns = self._declared.toDDL()
@@ -58,10 +67,13 @@ class DeltaTable:
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         rows.write.save(self._root.location, "delta", "append", mergeSchema=True, **_once(batch))
 
-    def overwrite(self, rows: DataFrame, batch: BatchId | None = None) -> None:
-        rows.write.save(self._root.location, "delta", "overwrite", overwriteSchema=True, **_once(batch))
+    def overwrite(self, rows: DataFrame, time_column: str | None = None) -> None:
+        laid_out = rows.repartitionByRange(time_column) if time_column else rows
+        laid_out.write.save(self._root.location, "delta", "overwrite", overwriteSchema=True)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], batch: BatchId | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], time_column: str | None = None, batch: BatchId | None = None
+    ) -> None:
         """A retried batch merges the same rows again, which leaves the same table."""
         if not self._exists():
             self.append(rows, batch)
@@ -73,6 +85,13 @@ class DeltaTable:
             changed=materialize(rows),
         )
 
+    def rewrite(self, layout: str, parts: Collection[str], change: Change, batch: BatchId | None = None) -> None:
+        chosen = f"{layout} IN ({', '.join(map(repr, parts))})" if parts else "false"
+        # Unlike a pinned version, this read is part of the write's transaction.
+        stored = self._spark.read.load(self._root.location, "delta") if self._exists() else self.read()
+        changed = change(stored.where(chosen))
+        changed.write.save(self._root.location, "delta", "overwrite", replaceWhere=chosen, **_once(batch))
+
     def compact(self, time_column: str | None = None) -> None:
         layout = f"ZORDER BY (`{time_column}`)" if time_column else ""
         self._spark.sql(f"OPTIMIZE {self._sql_name} {layout}")

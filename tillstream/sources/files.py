@@ -1,5 +1,6 @@
 """Small metadata operations on whichever file system Spark can reach. Nothing here deletes."""
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,19 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._path(name))
 
+    def matches(self, pattern: str) -> bool:
+        return bool(self._fs.globStatus(self._path(pattern)))
+
+    def last_numbered(self, name_of: Callable[[int], str]) -> int:
+        """The last of the numbers 0, 1, ... whose names exist, or -1. Bisection spares listing them all."""
+        present, absent = -1, 0
+        while self.exists(name_of(absent)):
+            present, absent = absent, 2 * absent + 1
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            present, absent = (middle, absent) if self.exists(name_of(middle)) else (present, middle)
+        return present
+
     def is_file(self) -> bool:
         return self._fs.isFile(self._path())
 
@@ -38,10 +52,6 @@ class Folder:
         reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
         return reader.readFooter(self._fs.getConf(), self._path()).getBlocks().size()
 
-    def is_mounted(self) -> bool:
-        """Whether this is a path of the operating system rather than of HDFS or an object store."""
-        return self.qualified().startswith("file:")
-
     def create(self, name: str = "") -> None:
         if not self.exists(name):
             self._fs.mkdirs(self._path(name))
@@ -82,7 +92,10 @@ class Folder:
             stream.close()
 
     def read_note(self, folder: str) -> str:
-        stream = self._fs.open(self._path(f"{folder}/note"))
+        return self.read_text(f"{folder}/note")
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._path(name))
         try:
             return bytes(stream.readAllBytes()).decode("utf-8")
         finally:

@@ -8,27 +8,20 @@ atomically, as HDFS and mounted disks do.
 
 import json
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from typing import NamedTuple
+from os.path import commonprefix
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.functions.times import is_on_date, utc_date
-from tillstream.operators.frames import concurrently, small_frame
+from tillstream.functions.times import is_on_date
+from tillstream.operators.frames import have_same_rows, materialize_measuring
 from tillstream.operators.joins import same_key
-from tillstream.schemas import schema_of
 from tillstream.sources.files import Folder, draft_name
-from tillstream.sources.tables import HISTORY, BatchId, TableConflict
-
-# The folder within a version that holds its rows is named for how they were written.
-_APPENDED, _OVERWRITTEN, _UPSERTED, _COMPACTED = _KINDS = ("appended", "overwritten", "upserted", "compacted")
-
-_UPSERTED_IN = "_upserted_in"
-_DATE = "utc_date"
+from tillstream.sources.tables import HISTORY, ONE_PART, BatchId, Change, Table, TableConflict, by_date
 
 
 @dataclass(frozen=True)
@@ -40,32 +33,17 @@ class Version:
     operation: str = ""
     rows_written: int = 0
     schema: dict | None = None
-    # Names relative to the table, or the URIs of adopted data.
+    # Names relative to the table, or the URIs of adopted data. Those ending in part=... follow `layout`.
     folders: list[str] = field(default_factory=list)
-    # Folders whose rows replace older rows with the same key when the table is read.
-    upserts: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
+    layout: str = ONE_PART
+    # The last version that changed the rows in another way than by appending.
+    last_replaced: int = -1
     # The last micro-batch that each stream has written.
     batches: dict[str, int] = field(default_factory=dict)
-    properties: dict = field(default_factory=dict)
-
-    def includes(self, batch: BatchId | None) -> bool:
-        return batch is not None and self.batches.get(batch.stream, -1) >= batch.number
-
 
-class _Draft(NamedTuple):
-    """Rows that are written but not committed; `parts` are the folders in `name` that hold any."""
 
-    name: str
-    parts: list[str]
-    rows: int
-
-    def folders_under(self, parent: str) -> list[str]:
-        return [f"{parent}/{part}" for part in self.parts]
-
-
-class ParquetTable:
-    """See `Table` for the methods. Until its first commit the table reads as empty `schema`."""
+class ParquetTable(Table):
+    """Until its first commit the table reads as empty `schema`."""
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType):
         self._spark = spark
@@ -73,17 +51,7 @@ class ParquetTable:
         self._declared = schema
 
     def latest_version(self) -> int:
-        """Versions have no gaps, so bisection finds the last without listing all of them."""
-        present, absent = -1, 0
-        while self._root.exists(_version_folder(absent)):
-            present, absent = absent, 2 * absent + 1
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            if self._root.exists(_version_folder(middle)):
-                present = middle
-            else:
-                absent = middle
-        return present
+        return self._root.last_numbered(_version_folder)
 
     def version(self, number: int | None = None) -> Version:
         if number is None:
@@ -94,159 +62,136 @@ class ParquetTable:
         return Version(**json.loads(self._root.read_note(_version_folder(number))))
 
     def read(self, version: int | None = None) -> DataFrame:
-        return self._rows(self.version(version))
+        state = self.version(version)
+        return self._scan(state, state.folders)
 
     def read_date(self, time_column: str, day: date) -> DataFrame:
-        version = self.version()
-        if version.properties.get("dated_by") == time_column:
-            wanted = [name for name in version.folders if _date_of(name) in (None, day.isoformat())]
-            version = replace(version, folders=wanted)
-        return self._rows(version).where(is_on_date(time_column, day))
+        state = self.version()
+        folders = _holding(state, by_date(time_column), [day.isoformat()])
+        return self._scan(state, folders).where(is_on_date(time_column, day))
+
+    def appended(self, after: int, until: int) -> DataFrame:
+        state = self.version(until)
+        if state.last_replaced > after:
+            raise TableConflict(f"version {state.last_replaced} of {self._root.location} replaced rows")
+        rows = self._scan(state, self._in_versions(after + 1, until, "appended"))
+        return rows.withColumn("version", _version_of_file()).where(_version_of_file().between(after + 1, until))
 
     def stream(self, since: int = 0) -> DataFrame:
-        reader = self._spark.readStream.schema(self._schema(self.version()))
-        rows = reader.parquet(self._root / f"versions/*/{_APPENDED}")
-        number = F.regexp_extract("_metadata.file_path", rf"/(\d+)/{_APPENDED}/[^/]+$", 1)
-        return rows.where(number.cast("long") >= since) if since else rows
+        rows = self._spark.readStream.schema(self._schema(self.version())).parquet(self._root / "versions/*/appended")
+        return rows.where(_version_of_file() >= since) if since else rows
 
     def history(self, latest: int | None = None) -> DataFrame:
-        versions = map(self.version, range(self.latest_version(), -1, -1)[:latest])
-        rows = [(v.number, v.committed_micros, v.operation, v.rows_written) for v in versions]
-        return small_frame(self._spark, rows, HISTORY)
+        last = self.latest_version()
+        first = 0 if latest is None else max(last - latest + 1, 0)
+        reader = self._spark.read.schema("number long, committed_micros long, operation string, rows_written long")
+        notes = reader.json(self._in_versions(first, last, "note")).where(F.col("number").between(first, last))
+        versions = notes.withColumn("committed_micros", F.timestamp_micros("committed_micros")).toDF(*HISTORY.names)
+        return versions.orderBy(F.desc("version"))
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
-        operation = "STREAMING UPDATE" if batch else "WRITE"
-        self._commit(operation, self._write(rows, _APPENDED), lambda head, new: _with_added(head, rows, new), batch)
+        def change(head: Version, new: list[str]) -> Version:
+            return replace(head, schema=_widened(head, rows), folders=head.folders + new)
 
-    def adopt(self, location: str) -> None:
-        """Add existing Parquet data of the declared schema where it lies. `stream` doesn't see it."""
-        uri = Folder(self._spark, location).qualified()
-        rows = self._scan([uri], self._declared)
-        self._commit("CONVERT", _Draft(draft_name(), [], rows.count()), lambda head, _: _with_added(head, rows, [uri]))
+        self._commit("STREAMING UPDATE" if batch else "WRITE", *self._write(rows, "appended"), change, batch)
 
-    def overwrite(self, rows: DataFrame, batch: BatchId | None = None, **properties) -> None:
-        """`properties` are small JSON values that are committed together with the rows."""
+    def overwrite(self, rows: DataFrame, time_column: str | None = None) -> None:
+        layout = time_column and by_date(time_column)
 
         def change(head: Version, new: list[str]) -> Version:
-            return Version(schema=rows.schema.jsonValue(), folders=new, batches=head.batches, properties=properties)
+            return _replacing(replace(head, schema=rows.schema.jsonValue(), folders=new, layout=layout or ONE_PART))
 
-        self._commit("WRITE", self._write(rows, _OVERWRITTEN), change, batch)
+        self._commit("WRITE", *self._write(rows, "rewritten", layout), change)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], batch: BatchId | None = None) -> None:
-        """Writes only `rows`, however large the table; `compact` later folds them in."""
-        start = self.version()
-        stamped = rows.withColumn(_UPSERTED_IN, F.lit(start.number + 1).cast("long"))
-
-        def change(head: Version, new: list[str]) -> Version:
-            if not set(head.upserts) <= set(start.upserts):
-                raise TableConflict(f"another writer is upserting into {self._root.location}")
-            if head.upserts and head.key != list(key):
-                raise ValueError(f"the table is keyed by {head.key}, not {list(key)}")
-            return replace(head, schema=_widened(head, rows), upserts=[*head.upserts, *new], key=list(key))
+    def adopt(self, location: str) -> None:
+        """Add existing Parquet data of the table's schema where it lies. `stream` doesn't see it."""
+        uri = Folder(self._spark, location).qualified()
+        draft = draft_name(), [], self._scan(self.version(), [uri]).count()
+        self._commit("CONVERT", *draft, lambda head, _: _replacing(replace(head, folders=[*head.folders, uri])))
 
-        self._commit("MERGE", self._write(stamped, _UPSERTED), change, batch)
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], time_column: str | None = None, batch: BatchId | None = None
+    ) -> None:
+        layout = by_date(time_column) if time_column else ONE_PART
+        rows, found = materialize_measuring(rows, parts=F.collect_set(F.expr(layout)))
 
-    def compact(self, time_column: str | None = None) -> None:
-        """What is already compacted in this layout is left alone, and other writers may go on.
+        def merged(stored: DataFrame) -> DataFrame:
+            return stored.join(rows, same_key(stored, rows, key), "left_anti").unionByName(rows)
 
-        The new files are read back and committed only if they hold the same rows as the old ones.
-        """
-        start = self.version()
-        time_column = time_column or start.properties.get("dated_by")
-        rewrite_all = start.upserts or time_column != start.properties.get("dated_by")
-        old = replace(start, folders=[name for name in start.folders if rewrite_all or not _is_compacted(name)])
-        replaced = {*old.folders, *old.upserts}
-        if not replaced:
-            return
-        rows = self._rows(old)
-        draft = self._write_compacted(rows, time_column)
-        rewritten = self._scan(draft.folders_under(draft.name), rows.schema)
-        before, after = concurrently(_fingerprint, [rows, rewritten])
-        if before != after:
-            raise RuntimeError(f"compacting {self._root.location} would have changed its rows")
+        self.rewrite(layout, found["parts"], merged, batch)
 
-        def change(head: Version, new: list[str]) -> Version:
-            if not replaced <= {*head.folders, *head.upserts}:
-                raise TableConflict(f"{self._root.location} was rewritten during its compaction")
-            return replace(
-                head,
-                folders=[name for name in head.folders if name not in replaced] + new,
-                upserts=[name for name in head.upserts if name not in replaced],
-                properties={**head.properties, "dated_by": time_column},
-            )
+    def rewrite(self, layout: str, parts: Collection[str], change: Change, batch: BatchId | None = None) -> None:
+        """Rows that aren't laid out this way yet are moved into their parts by the same commit."""
+        start, is_chosen = self.version(), F.expr(layout).isin(list(parts))
+        old = _holding(start, layout, parts)
+        rows = self._scan(start, old)
+        changed = change(rows.where(is_chosen)).to(rows.schema).union(rows.where(~is_chosen))
 
-        self._commit("OPTIMIZE", draft, change)
+        def swap(head: Version, new: list[str]) -> Version:
+            return _replacing(_swapped(start, head, old, new, layout))
 
-    def obsolete_folders(self, keep: int) -> list[str]:
-        """The data folders that none of the latest `keep` versions reads, for the owner to delete.
+        self._commit("MERGE", *self._write(changed, "rewritten", layout), swap, batch)
 
-        Streams that follow the table must have got past them. All other files have to stay.
-        """
-        first_kept = self.latest_version() - keep + 1
-        if first_kept <= 0:
-            return []
-        kept = self.version(first_kept)
-        needed = {"/".join(name.split("/")[:3]) for name in (*kept.folders, *kept.upserts)}
-        written = (f"{_version_folder(number)}/{kind}" for number in range(first_kept) for kind in _KINDS)
-        return [self._root / name for name in written if name not in needed and self._root.exists(name)]
+    def compact(self, time_column: str | None = None) -> None:
+        """What already lies in this layout is left alone. The new files are checked before they count."""
+        start = self.version()
+        layout = by_date(time_column) if time_column else start.layout
+        if old := _holding(start, layout, parts=()):
+            draft, parts, count = self._write(self._scan(start, old), "rewritten", layout)
+            if not have_same_rows(self._scan(start, old), self._scan(start, [f"{draft}/{part}" for part in parts])):
+                raise RuntimeError(f"compacting {self._root.location} would have changed its rows")
+            self._commit("OPTIMIZE", draft, parts, count, lambda head, new: _swapped(start, head, old, new, layout))
 
     def _schema(self, version: Version) -> StructType:
         return StructType.fromJson(version.schema) if version.schema else self._declared
 
-    def _rows(self, version: Version) -> DataFrame:
-        schema = self._schema(version)
-        settled = self._scan(version.folders, schema)
-        if not version.upserts:
-            return settled
-        upserted = self._scan(version.upserts, schema_of(schema, **{_UPSERTED_IN: "long"}))
-        newest = upserted
-        if len(version.upserts) > 1:
-            age = F.row_number().over(Window.partitionBy(*version.key).orderBy(F.desc(_UPSERTED_IN)))
-            newest = upserted.withColumn("_age", age).where(F.col("_age") == 1)
-        newest = newest.select(*schema.names)
-        if not version.folders:
-            return newest
-        return settled.join(upserted, same_key(settled, upserted, version.key), "left_anti").unionByName(newest)
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         locations = [name if ":" in name else self._root / name for name in folders]
-        return self._spark.read.schema(schema).parquet(*locations, recursiveFileLookup=True)
-
-    def _write(self, rows: DataFrame, kind: str, partition_by: str | None = None) -> _Draft:
-        name, counter = draft_name(), Observation()
+        return self._spark.read.schema(self._schema(version)).parquet(*locations, recursiveFileLookup=True)
+
+    def _in_versions(self, first: int, last: int, name: str) -> list[str]:
+        """A pattern for `name` in these versions and in few others, unless nothing matches it."""
+        pattern = f"{commonprefix([_version_folder(first), _version_folder(last)])}*/{name}"
+        return [f"{self._root.qualified()}/{pattern}"] if self._root.matches(pattern) else []
+
+    def _write(self, rows: DataFrame, kind: str, layout: str | None = None) -> tuple[str, list[str], int]:
+        """Write a draft; returns its name, its folders that hold rows, and the number of rows."""
+        draft, counter = draft_name(), Observation()
+        if layout:
+            # Rebalancing merges small partitions and splits large ones, so a busy part gets many tasks.
+            rows = rows.withColumn("part", F.expr(layout)).hint("rebalance", "part")
         counted = rows.observe(counter, F.count("*").alias("rows"))
-        counted.write.parquet(self._root / f"{name}/{kind}", partitionBy=partition_by)
-        written = counter.get["rows"]
-        parts = [f"{kind}/{part}" for part in self._root.names(f"{name}/{kind}")] if partition_by else [kind]
-        return _Draft(name, parts if written else [], written)
-
-    def _write_compacted(self, rows: DataFrame, time_column: str | None) -> _Draft:
-        # Rebalancing merges small partitions and splits large ones, so a busy date gets many tasks.
-        if time_column is None:
-            return self._write(rows.hint("rebalance"), _COMPACTED)
-        return self._write(rows.withColumn(_DATE, utc_date(time_column)).hint("rebalance", _DATE), _COMPACTED, _DATE)
+        counted.write.parquet(self._root / f"{draft}/{kind}", partitionBy=layout and "part")
+        parts = [f"{kind}/{part}" for part in self._root.names(f"{draft}/{kind}")] if layout else [kind]
+        return draft, parts if counter.get["rows"] else [], counter.get["rows"]
 
     def _commit(
         self,
         operation: str,
-        draft: _Draft,
+        draft: str,
+        parts: list[str],
+        rows_written: int,
         change: Callable[[Version, list[str]], Version],
         batch: BatchId | None = None,
     ) -> None:
         """Commit `change(latest version, the draft's folders)`, again if another writer gets in first."""
-        place = draft.name
-        while not (head := self.version()).includes(batch):
+        while True:
+            head = self.version()
+            if batch and head.batches.get(batch.stream, -1) >= batch.number:
+                return
             target = _version_folder(head.number + 1)
+            changed = change(head, [f"{target}/{part}" for part in parts])
             version = replace(
-                change(head, draft.folders_under(target)),
+                changed,
                 number=head.number + 1,
                 committed_micros=max(time.time_ns() // 1000, head.committed_micros),
                 operation=operation,
-                rows_written=draft.rows,
+                rows_written=rows_written,
+                schema=self._schema(changed).jsonValue(),
                 batches={**head.batches, batch.stream: batch.number} if batch else head.batches,
             )
-            self._root.write_note(place, json.dumps(asdict(version)))
-            if (place := self._root.claim(place, target)) == target:
+            self._root.write_note(draft, json.dumps(asdict(version)))
+            if (draft := self._root.claim(draft, target)) == target:
                 return
 
 
@@ -254,20 +199,25 @@ def _version_folder(number: int) -> str:
     return f"versions/{number:012d}"
 
 
-def _is_compacted(folder: str) -> bool:
-    return folder.startswith("versions/") and folder.split("/")[2] == _COMPACTED
+def _version_of_file() -> Column:
+    return F.regexp_extract("_metadata.file_path", r"/(\d+)/appended/[^/]+$", 1).cast("long")
+
 
+def _holding(version: Version, layout: str, parts: Collection[str]) -> list[str]:
+    """The folders that may hold rows of these parts."""
+    filed_under = {name: name.partition("/rewritten/part=")[2] for name in version.folders}
+    return [name for name, part in filed_under.items() if version.layout != layout or not part or part in parts]
 
-def _date_of(folder: str) -> str | None:
-    """The date under which compaction filed a folder, or None for a folder of mixed dates."""
-    column, _, value = folder.rpartition("/")[2].partition("=")
-    return value if _is_compacted(folder) and column == _DATE else None
 
+def _replacing(head: Version) -> Version:
+    return replace(head, last_replaced=head.number + 1)
 
-def _with_added(version: Version, rows: DataFrame, folders: list[str]) -> Version:
-    if version.upserts:
-        raise ValueError("compact a table that has been upserted before appending to it")
-    return replace(version, schema=_widened(version, rows), folders=[*version.folders, *folders])
+
+def _swapped(start: Version, head: Version, old: list[str], new: list[str], layout: str) -> Version:
+    """`head` with `new` for `old`. Since `start`, other writers may only have appended."""
+    if head.last_replaced != start.last_replaced or not set(start.folders) <= set(head.folders):
+        raise TableConflict("another writer has rewritten the table")
+    return replace(head, folders=sorted(set(head.folders) - set(old)) + new, layout=layout)
 
 
 def _widened(version: Version, rows: DataFrame) -> dict:
@@ -279,10 +229,3 @@ def _widened(version: Version, rows: DataFrame) -> dict:
         elif (stored := schema[column.name].dataType).simpleString() != column.dataType.simpleString():
             raise ValueError(f"column {column.name} is stored as {stored}, not {column.dataType}")
     return schema.jsonValue()
-
-
-def _fingerprint(rows: DataFrame) -> tuple:
-    """The row count and an order-independent checksum, in which repeated rows count each time."""
-    parts: list[Column] = [F.col(name) for name in rows.columns]
-    checksum = F.xxhash64(*parts, *(part.isNull() for part in parts)).cast("decimal(20,0)")
-    return tuple(rows.agg(F.count("*"), F.sum(checksum)).first())

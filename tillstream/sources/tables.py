@@ -1,18 +1,35 @@
 """What the jobs need from a stored table: atomic versions, retry-safe writes and history."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 
+from tillstream.functions.times import DAY
 from tillstream.schemas import schema_of
 
 HISTORY = schema_of(version="long", timestamp="timestamp", operation="string", num_output_rows="long")
 
+# A layout is an SQL expression that names the part of a table in which a row belongs.
+ONE_PART = "'all'"
+
+Change = Callable[[DataFrame], DataFrame]
+
+
+def by_date(time_column: str) -> str:
+    """The layout whose parts are UTC dates like 2025-01-31, and none."""
+    micros = f"unix_micros(`{time_column}`)"
+    return f"coalesce(string(date_from_unix_date(int(({micros} - pmod({micros}, {DAY})) div {DAY}))), 'none')"
+
+
+def by_hash(column: str, buckets: int) -> str:
+    """The layout whose parts are the numbers below `buckets`."""
+    return f"string(pmod(xxhash64(`{column}`), {buckets}))"
+
 
 class TableConflict(RuntimeError):
-    """Another writer changed the rows that this write was based on."""
+    """Another writer changed the rows that this read or write was based on."""
 
 
 class BatchId(NamedTuple):
@@ -31,6 +48,12 @@ class Table(Protocol):
     def read_date(self, time_column: str, day: date) -> DataFrame:
         """The rows whose `time_column` lies on a UTC date, skipping compacted data of others."""
 
+    def appended(self, after: int, until: int) -> DataFrame:
+        """The rows that the versions above `after` up to `until` added, each with its `version`.
+
+        Raises `TableConflict` if one of them replaced rows. Compaction replaces none.
+        """
+
     def stream(self, since: int = 0) -> DataFrame:
         """A stream of the rows appended in version `since` and later. Compaction repeats none."""
 
@@ -43,11 +66,19 @@ class Table(Protocol):
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Add rows. New columns widen the table and read as null in older rows."""
 
-    def overwrite(self, rows: DataFrame, batch: BatchId | None = None) -> None:
-        """Replace all rows in a new version; earlier versions stay readable."""
+    def overwrite(self, rows: DataFrame, time_column: str | None = None) -> None:
+        """Replace all rows in a new version, laid out by `time_column`. Earlier versions stay readable."""
+
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], time_column: str | None = None, batch: BatchId | None = None
+    ) -> None:
+        """Insert or replace rows by `key`, which is unique in `rows`. Null matches null.
+
+        If the key has a `time_column`, only the dates that occur in `rows` are rewritten.
+        """
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], batch: BatchId | None = None) -> None:
-        """Insert or replace rows by `key`, which is unique in `rows`. Null matches null."""
+    def rewrite(self, layout: str, parts: Collection[str], change: Change, batch: BatchId | None = None) -> None:
+        """Replace the rows of some parts of a layout by `change` of them, in one commit."""
 
     def compact(self, time_column: str | None = None) -> None:
         """Rewrite small files into large ones, laid out by `time_column` or else as before."""

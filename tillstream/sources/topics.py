@@ -1,9 +1,9 @@
 """The order topic: a Kafka topic, or a Parquet folder of the same records standing in for one."""
 
 import re
-from dataclasses import dataclass, field
+import time
+from dataclasses import dataclass, field, replace
 from typing import Protocol
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +35,9 @@ class Topic(Protocol):
     def publish(self, records: DataFrame) -> None:
         """Durably append binary `key` and `value` records."""
 
+    def tolerating_loss(self) -> "Topic":
+        """The same topic, whose streams go on instead of failing if retention removes unread records."""
+
     def useful_tasks(self, at_most: int) -> int:
         """How many tasks the records now retained can keep busy, as far as that is known."""
 
@@ -54,7 +57,7 @@ class KafkaTopic:
     """A Kafka topic. Spark's Kafka connector must be on the class path.
 
     `options` go to the connector, for example `minPartitions`, `maxOffsetsPerTrigger` or security
-    settings. Offsets lost to retention don't stop a stream; `quality.offset_gaps` reports them.
+    settings.
     """
 
     spark: SparkSession
@@ -67,7 +70,6 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": starting_offsets,
-            "failOnDataLoss": "false",
             # Offset ranges are split, so that a topic with one busy partition still uses every core.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self.options,
@@ -95,6 +97,9 @@ class KafkaTopic:
     def publish(self, records: DataFrame) -> None:
         records.select("key", "value").write.save(format="kafka", **self.sink_options())
 
+    def tolerating_loss(self) -> Topic:
+        return replace(self, options={"failOnDataLoss": "false", **self.options})
+
     def useful_tasks(self, at_most: int) -> int:
         return at_most
 
@@ -118,8 +123,7 @@ class FolderTopic:
 
     def __init__(self, spark: SparkSession, location: str, options: dict[str, str] | None = None):
         self._spark = spark
-        # As with Kafka's lost offsets, records that retention has removed don't stop a stream.
-        self._options = {"ignoreMissingFiles": "true", **(options or {})}
+        self._options = options or {}
         self._folder = Folder(spark, location)
 
     @classmethod
@@ -141,22 +145,26 @@ class FolderTopic:
         return self._spread(reader.parquet(location, recursiveFileLookup=True))
 
     def stream_from_end(self, checkpoint: str) -> DataFrame:
-        """The backlog's files are noted in the checkpoint, pruned from every scan and never opened.
+        """The checkpoint notes the last delivery's number, and earlier deliveries are never opened.
 
-        They are known by their paths. Their times wouldn't do: a delivery is older than its release.
+        Files that were put into the folder by other means have no number and go by their time.
         """
-        notes, file_id = Folder(self._spark, checkpoint), "xxhash64(_metadata.file_path)"
+        notes = Folder(self._spark, checkpoint)
         if not notes.exists(_START_NOTE):
-            files = self._spark.read.load(self._folder.location, "binaryFile", recursiveFileLookup=True)
-            notes.write_once(_START_NOTE, files.selectExpr(f"listagg(string({file_id}), ',')").first()[0] or "")
-        backlog = notes.read_note(_START_NOTE)
-        return self.stream().where(f"{file_id} NOT IN ({backlog})") if backlog else self.stream()
+            notes.write_once(_START_NOTE, f"{self._folder.last_numbered(_claim_of)} {time.time_ns() // 1000}")
+        last_delivery, started = map(int, notes.read_note(_START_NOTE).split())
+        delivery = F.regexp_extract("_metadata.file_path", r"/delivery-(\d{12})/[^/]+$", 1).try_cast("long")
+        is_newer = F.unix_micros("_metadata.file_modification_time") > started
+        return self.stream().where(F.coalesce(delivery > last_delivery, is_newer))
 
     def publish(self, records: DataFrame) -> None:
         """Records get the time of publishing; a folder assigns no partitions or offsets."""
         published_at = floor_time(F.current_timestamp(), MILLISECOND)
         self.deliver(records.select("key", "value", published_at.alias("timestamp")))
 
+    def tolerating_loss(self) -> Topic:
+        return FolderTopic(self._spark, self._folder.location, {"ignoreMissingFiles": "true", **self._options})
+
     def useful_tasks(self, at_most: int) -> int:
         return min(at_most, max(self._folder.total_bytes() // _TASK_BYTES, 2))
 
@@ -174,8 +182,11 @@ class FolderTopic:
         return dict(sorted((int(name.partition("=")[2]), f"{staged}/{name}") for name in self._folder.names(staged)))
 
     def release(self, staged: str) -> None:
-        """Make a staged delivery visible."""
-        self._folder.rename(staged, f"delivery-{uuid4().hex}")
+        """Make a staged delivery visible under the next number, which racing producers claim in turn."""
+        number = self._folder.last_numbered(_claim_of) + 1
+        while not self._folder.write_once(_claim_of(number), staged):
+            number += 1
+        self._folder.rename(staged, f"delivery-{number:012d}")
 
     def _spread(self, records: DataFrame) -> DataFrame:
         """Deal out the records of a lone file that has too few row groups to occupy the cores."""
@@ -183,3 +194,8 @@ class FolderTopic:
             return records
         tasks = self.useful_tasks(self._spark.sparkContext.defaultParallelism)
         return records.repartition(tasks) if tasks > 2 * self._folder.row_groups() else records
+
+
+def _claim_of(delivery: int) -> str:
+    """Claims are hidden from readers and stay when retention removes the deliveries themselves."""
+    return f"_claims/{delivery:012d}"

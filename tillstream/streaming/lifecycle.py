@@ -1,19 +1,21 @@
 """Streams that follow each order through its statuses."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tillstream.functions.times import HOUR, MILLISECOND, interval_text, shift_time
-from tillstream.operators.frames import drop_local_copies, materialize, materialize_measuring
+from tillstream.functions.times import HOUR, MILLISECOND, interval_text
+from tillstream.operators.ranking import top_rows_per_group
 from tillstream.schemas import CONFIRMED, PENDING, SHIPPED, STATUSES, schema_of
-from tillstream.session import shuffle_width
 from tillstream.silver import WATERMARK_DELAY
-from tillstream.sources.tables import BatchId, Table
-from tillstream.streaming.carry import Carry
-from tillstream.streaming.runner import LARGE_STATE, Run, start, upsert_into, watermarked
+from tillstream.sources.tables import Table, by_hash
+from tillstream.streaming.runner import LARGE_STATE, Run, start, watermarked
 from tillstream.wire import as_orders
 
 ORDER_STATE = schema_of(
@@ -30,13 +32,18 @@ ORDER_STATE = schema_of(
 SHIPMENT = schema_of(order_id="string", confirmed_at="timestamp", shipped_at="timestamp", wait_us="long")
 STUCK_ORDER = schema_of(order_id="string", pending_at="timestamp", deadline="timestamp")
 
-_WAITING_ORDER = schema_of(order_id="string", pending_at="timestamp", progress_at="timestamp")
+ORDER_BUCKETS = 16
+
+# The time of something that hasn't happened.
+_NEVER = 2**63 - 1
 
 
 def start_order_state(source: DataFrame, run: Run, table: Table) -> StreamingQuery:
-    """Upsert `ORDER_STATE` rows: each order's newest event, in whatever order the events arrive.
+    """Store the `ORDER_STATE` of each order that a micro-batch changes: its newest event, whenever that came.
 
     Ties go to the later broker time, then to the later place in the topic if `source` still has it.
+    A trigger writes only the changed orders. Read the table through `current_orders`, and run
+    `fold_order_state` beside the stream to drop the rows that they replace.
     """
     position = [name for name in ("topic_partition", "topic_offset") if name in source.columns]
     recency = ["event_time", "kafka_ingest_time", *position]
@@ -48,30 +55,58 @@ def start_order_state(source: DataFrame, run: Run, table: Table) -> StreamingQue
         .select("order_id", "newest.*", "event_count")
         .select(*ORDER_STATE.names)
     )
-    return start(states, upsert_into(table, ["order_id"]), run, "update", LARGE_STATE)
+    return start(states, table.append, run, "update", LARGE_STATE)
+
+
+def current_orders(states: DataFrame) -> DataFrame:
+    """Each order's last stored state, which is the one that has seen the most events."""
+    return top_rows_per_group(states, "order_id", [F.desc("event_count")], 1).drop("position")
+
+
+def fold_order_state(table: Table, bucket: int, buckets: int = ORDER_BUCKETS) -> None:
+    """Keep only the `current_orders` in one hash bucket of the table; other buckets' files stay."""
+    table.rewrite(by_hash("order_id", buckets), [str(bucket)], current_orders)
 
 
 def start_shipment_matching(
     source: DataFrame, run: Run, table: Table, longest_wait: int = 6 * HOUR
 ) -> StreamingQuery:
-    """Append `SHIPMENT` rows: each confirmation with each shipment that follows it in time.
+    """Append `SHIPMENT` rows: each confirmation with each shipment that follows it in time, once.
 
-    The time bound on the join lets Spark forget both sides as the watermark moves on.
+    Shipments are bucketed by order and by period of `longest_wait`, together with the confirmations of
+    that period and the one before. Grouping drops resends before the only shuffle, bisection finds
+    each shipment's confirmations, and Spark forgets a bucket when the watermark has passed it.
     """
-    events = _status_events(source, [CONFIRMED, SHIPPED]).select("order_id", "status", "event_time")
-    # Both sides of the join share this narrow shuffle, so the source is read and decoded only once.
-    events = drop_local_copies(events.repartition(shuffle_width(source.sparkSession)))
+    at, is_shipment = F.unix_micros("event_time"), F.col("status") == SHIPPED
+    bucket = F.window("event_time", interval_text(2 * longest_wait), interval_text(longest_wait))
+    events = watermarked(_status_events(source, [CONFIRMED, SHIPPED])).select(
+        "order_id", "status", bucket, at.alias("at"), F.unix_micros(F.current_timestamp()).alias("arrived")
+    )
+    sighting = F.struct("at", "arrived")
+    buckets = (
+        events.where(~is_shipment | (F.col("at") >= F.unix_micros("window.start") + longest_wait))
+        .groupBy("order_id", "window")
+        .agg(
+            F.sort_array(F.collect_set(F.when(~is_shipment, sighting))).alias("confirmations"),
+            F.sort_array(F.collect_set(F.when(is_shipment, sighting))).alias("shipments"),
+            F.max("arrived").alias("now"),
+        )
+        .withColumns({name: _first_sightings(F.col(name)) for name in ("confirmations", "shipments")})
+    )
 
-    def times_of(status: str) -> DataFrame:
-        return watermarked(events.where(F.col("status") == status).drop("status")).dropDuplicates().alias(status)
+    def with_range(shipment: Column) -> Column:
+        first, end = (_count_before(F.col("confirmations"), shipment["at"] + shift) for shift in (-longest_wait, 1))
+        return F.struct(shipment.alias("shipped"), first.alias("first"), end.alias("end"))
 
-    confirmed_at, shipped_at = F.col("confirmed.event_time"), F.col("shipped.event_time")
-    latest = confirmed_at + F.expr(f"INTERVAL {interval_text(longest_wait)}")
-    same_order = F.col("confirmed.order_id") == F.col("shipped.order_id")
-    pairs = times_of(CONFIRMED).join(times_of(SHIPPED), same_order & shipped_at.between(confirmed_at, latest))
-    wait = F.unix_micros(shipped_at) - F.unix_micros(confirmed_at)
-    rows = pairs.select("confirmed.order_id", confirmed_at, shipped_at, wait).toDF(*SHIPMENT.names)
-    return start(rows, table.append, run, settings=LARGE_STATE)
+    in_range = F.slice("confirmations", F.col("first") + 1, F.col("end") - F.col("first"))
+    pairs = (
+        buckets.select("order_id", "now", "confirmations", F.inline(F.transform("shipments", with_range)))
+        .withColumn("confirmed", F.explode(in_range))
+        .where(F.greatest("confirmed.arrived", "shipped.arrived") == F.col("now"))
+    )
+    confirmed, shipped = F.col("confirmed.at"), F.col("shipped.at")
+    rows = pairs.select("order_id", F.timestamp_micros(confirmed), F.timestamp_micros(shipped), shipped - confirmed)
+    return start(rows.toDF(*SHIPMENT.names), table.append, run, "update", LARGE_STATE)
 
 
 def start_stuck_order_alerts(
@@ -79,52 +114,74 @@ def start_stuck_order_alerts(
 ) -> StreamingQuery:
     """Append a `STUCK_ORDER` row once the watermark passes the deadline of an order still pending.
 
-    The state store holds the first pending and the first progress time of every order, since
-    progress counts however long before the pending event it came. Only orders that are waiting are
-    carried from batch to batch, so finding the due ones never scans that store.
+    A waiting order has a timer in Spark's state, and one that arrives after its deadline alerts at
+    once. Two times and a flag are kept for every order, since progress counts however long before the
+    pending event it came, and an order alerts only once however late it is sent again.
     """
-    is_pending = F.col("status") == PENDING
-    milestones = (
-        _status_events(source, STATUSES)
-        .groupBy("order_id")
-        .agg(
-            F.min(F.when(is_pending, F.col("event_time"))).alias("pending_at"),
-            F.min(F.when(~is_pending, F.col("event_time"))).alias("progress_at"),
-            F.max(F.unix_micros("event_time")).alias("newest"),
-        )
+
+    def follow(key: tuple, updates: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pending_at, progress_at, alerted = state.getOption or (_NEVER, _NEVER, False)
+        if alerted:
+            return
+        for rows in updates:
+            for _, pending, progress, _ in rows.to_numpy():
+                pending_at, progress_at = min(pending_at, pending), min(progress_at, progress)
+        deadline = pending_at + patience
+        if progress_at > deadline:
+            alerted = deadline // MILLISECOND < state.getCurrentWatermarkMs()
+            if alerted:
+                yield pd.DataFrame({"order_id": key, "pending_at": [pending_at]})
+            else:
+                state.setTimeoutTimestamp(max(deadline // MILLISECOND, 1))
+        state.update((pending_at, progress_at, alerted))
+
+    stuck = watermarked(_milestones(source), delay).groupBy("order_id").applyInPandasWithState(
+        follow,
+        "order_id string, pending_at long",
+        "pending_at long, progress_at long, alerted boolean",
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
     )
-    deadline = shift_time("pending_at", patience)
+    times = (F.timestamp_micros(F.col("pending_at") + shift) for shift in (0, patience))
+    return start(stuck.select("order_id", *times).toDF(*STUCK_ORDER.names), alerts.append, run, settings=LARGE_STATE)
 
-    def is_due(newest_event: int | None) -> Column:
-        if newest_event is None:
-            return F.lit(False)
-        return F.unix_millis(deadline) < (newest_event - delay) // MILLISECOND
 
-    def raise_due(changed: DataFrame, batch: BatchId) -> None:
-        changed, seen = materialize_measuring(changed, newest=F.max("newest"))
-        carry = Carry(changed.sparkSession, run, batch, _WAITING_ORDER)
-        if carry.batch_done:
-            return
-        # An order whose deadline had passed before this batch was judged then, and stays judged.
-        waiting = materialize(
-            changed.select(*_WAITING_ORDER.names, (~is_due(carry.newest_event)).alias("unjudged"))
-            .unionByName(carry.rows.withColumn("unjudged", F.lit(True)))
-            .where(F.col("pending_at").isNotNull())
-            .groupBy("order_id")
-            .agg(
-                F.min("pending_at").alias("pending_at"),
-                F.min("progress_at").alias("progress_at"),
-                F.bool_or("unjudged").alias("unjudged"),
-            )
-            .where(F.col("unjudged") & F.coalesce(F.col("progress_at") > deadline, F.lit(True)))
-            .drop("unjudged")
-        )
-        newest = carry.newest_with(seen["newest"])
-        due = waiting.where(is_due(newest))
-        alerts.append(due.select("order_id", "pending_at", deadline.alias("deadline")), batch)
-        carry.hand_on(waiting.where(~is_due(newest)), newest)
+def _milestones(source: DataFrame) -> DataFrame:
+    """Each order's first pending and first progress time per Arrow batch, so that no flood is shuffled.
+
+    These rows have no `event_time`, and so are never dropped as late. One more row per batch, of no
+    order, carries its newest event time to the watermark.
+    """
+    at, is_pending = F.unix_micros("event_time"), F.col("status") == PENDING
+    events = _status_events(source, STATUSES).select(
+        "order_id",
+        F.when(is_pending, at).otherwise(_NEVER).alias("pending_at"),
+        F.when(~is_pending, at).otherwise(_NEVER).alias("progress_at"),
+        "event_time",
+    )
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts = pa.table(batch).group_by("order_id").aggregate([("pending_at", "min"), ("progress_at", "min")])
+            yield from pa.table([*firsts.columns, pa.nulls(len(firsts))], schema=batch.schema).to_batches()
+            yield pa.record_batch([[""], [_NEVER], [_NEVER], [pc.max(batch["event_time"])]], schema=batch.schema)
+
+    return events.mapInArrow(reduce, events.schema.toNullable())
+
+
+def _first_sightings(sightings: Column) -> Column:
+    """Of sorted (at, arrived) pairs, the first of each time."""
+    return F.filter(sightings, lambda seen, index: ~seen["at"].eqNullSafe(F.get(sightings, index - 1)["at"]))
+
+
+def _count_before(sightings: Column, at: Column) -> Column:
+    """How many of the sorted sightings are earlier than `at`, by bisection."""
+
+    def advance(passed: Column, bit: Column) -> Column:
+        further = passed + F.pow(F.lit(2), bit).cast("int")
+        return F.when(F.get(sightings, further - 1)["at"] < at, further).otherwise(passed)
 
-    return start(milestones, raise_due, run, "update", LARGE_STATE)
+    return F.aggregate(F.sequence(F.floor(F.log2(F.size(sightings) + 1)), F.lit(0)), F.lit(0), advance)
 
 
 def _status_events(source: DataFrame, statuses: Sequence[str]) -> DataFrame:

@@ -42,7 +42,10 @@ def start_processor(
     By default each query reads the topic. `through_bronze` feeds silver and the preview from the
     bronze table instead: the topic is read and decoded once rather than three times, and the tables
     can't disagree about lost offsets, for one more trigger of delay. Keep to the first start's choice.
+
+    Records lost to retention don't stop the processor; `quality.offset_gaps` reports them.
     """
+    topic = topic.tolerating_loss()
 
     def table_run(name: str, table: Table) -> Run:
         upkeep = compact_every(batches_per_compaction, table)

@@ -4,13 +4,12 @@ from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.times import interval_text
 from tillstream.session import SHUFFLE_PARTITIONS, deferred_interrupt, scoped_settings, shuffle_width, unset_among
 from tillstream.silver import WATERMARK_DELAY
-from tillstream.sources.files import Folder
 from tillstream.sources.tables import BatchId, Table, TableConflict
 
 Sink = Callable[[DataFrame, BatchId], None]
@@ -27,15 +26,6 @@ LARGE_STATE = {
 # No micro-batch without input, so the watermark moves on only when more orders arrive.
 NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-# On a mounted disk Hadoop's plain file system already renames atomically and keeps checksums.
-# Spark's defaults add nothing to that there, but start a dozen child processes per state file.
-_MOUNTED_CHECKPOINT = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
 
 @dataclass(frozen=True)
 class Run:
@@ -82,13 +72,15 @@ def start(
             run.after_batch(number)
 
     writer = rows.writeStream.foreachBatch(feed).trigger(**run.trigger())
-    with scoped_settings(spark, unset_among(spark, {**_site_defaults(spark, run), **(settings or {})})):
+    # The checkpoint fixes the number of state partitions for good; adaptive execution can't adjust it.
+    defaults = {SHUFFLE_PARTITIONS: str(shuffle_width(spark)), **(settings or {})}
+    with scoped_settings(spark, unset_among(spark, defaults)):
         return writer.start(outputMode=mode, checkpointLocation=run.checkpoint)
 
 
-def upsert_into(table: Table, key: Sequence[str]) -> Sink:
+def upsert_into(table: Table, key: Sequence[str], time_column: str | None = None) -> Sink:
     """A sink for a query in update mode: each changed row replaces the stored one with its key."""
-    return lambda changed, batch: table.upsert(changed, key, batch)
+    return lambda changed, batch: table.upsert(changed, key, time_column, batch)
 
 
 def compact_every(batches: int, *tables: Table) -> Callable[[int], None]:
@@ -129,9 +121,3 @@ def supervise(queries: Sequence[StreamingQuery], poll_seconds: float = 0.2) -> N
 def stop_all(queries: Sequence[StreamingQuery]) -> None:
     for query in queries:
         query.stop()
-
-
-def _site_defaults(spark: SparkSession, run: Run) -> dict[str, str]:
-    storage = _MOUNTED_CHECKPOINT if Folder(spark, run.checkpoint).is_mounted() else {}
-    # The checkpoint fixes the number of state partitions for good; adaptive execution can't adjust it.
-    return {SHUFFLE_PARTITIONS: str(shuffle_width(spark)), **storage}

@@ -6,33 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.times import MINUTE
-from tillstream.operators.bursts import burst_instants, space_out
+from tillstream.functions.times import MINUTE, interval_text, shift_time
+from tillstream.operators.bursts import burst_instants, periods_reached, space_out
 from tillstream.operators.frames import materialize_measuring
 from tillstream.schemas import schema_of
-from tillstream.silver import WATERMARK_DELAY
 from tillstream.sources.tables import BatchId, Table
-from tillstream.streaming.carry import Carry
-from tillstream.streaming.runner import Run, start
+from tillstream.streaming.runner import LARGE_STATE, NO_IDLE_BATCHES, Run, start
 from tillstream.wire import as_orders
 
 VELOCITY_ALERT = schema_of(user_id="string", alert_time="timestamp", recent_orders="long")
 
-# A buyer (key), an order id (item) and its event time; without an item, the time of an alert.
-_REMEMBERED = schema_of(key="string", item="string", at="long")
-
 
 @dataclass(frozen=True)
 class VelocityRule:
-    """Alert at `min_orders` different orders within `span`, then not again for `quiet`.
+    """Alert at `min_orders` different orders within `span`, and not again within `quiet` of that.
 
-    Orders more than `delay` older than the newest one of an earlier micro-batch are ignored.
+    Orders count together if the job reads them less than `memory` apart, whatever their own times.
     """
 
     min_orders: int = 5
     span: int = MINUTE
     quiet: int = 10 * MINUTE
-    delay: int = WATERMARK_DELAY
+    memory: int = 30 * MINUTE
 
 
 def start_velocity_alerts(
@@ -40,35 +35,32 @@ def start_velocity_alerts(
 ) -> StreamingQuery:
     """Append `VELOCITY_ALERT` rows in the micro-batch that completes a burst, without waiting.
 
-    Between batches the job remembers only the orders and alerts that can still affect a new order.
+    Spark's state holds each buyer's orders by period, which splits a busy buyer and drops resends
+    before the shuffle. It expires by the job's own clock, so no order is ever too late and no sender's
+    clock affects another buyer. Earlier alerts are remembered by the table itself.
     """
-    orders = (
+    at, arrived = F.unix_micros("event_time").alias("at"), F.current_timestamp().alias("arrived")
+    periods = (
         as_orders(source)
         .dropna(subset=["user_id", "event_time"])
-        .select("user_id", "order_id", F.unix_micros("event_time"))
-        .toDF(*_REMEMBERED.names)
+        .select(F.col("user_id").alias("key"), F.col("order_id").alias("item"), at, arrived)
+        .withColumn("period", F.explode(periods_reached(F.col("at"), rule.span)))
+        .withWatermark("arrived", interval_text(MINUTE))
+        .groupBy("key", "period", F.window("arrived", interval_text(2 * rule.memory), interval_text(rule.memory)))
+        .agg(F.collect_set(F.struct("item", "at")).alias("orders"), F.max("arrived").alias("now"))
     )
+    # Of the two windows that are open, the older one holds all that the newer one does.
+    in_older_window = F.col("now") >= shift_time("window.start", rule.memory)
+    busy = periods.where(in_older_window & (F.size("orders") >= rule.min_orders))
 
-    def raise_alerts(arrivals: DataFrame, batch: BatchId) -> None:
-        carry = Carry(arrivals.sparkSession, run, batch, _REMEMBERED)
-        if carry.batch_done:
-            return
-        if carry.newest_event is not None:
-            arrivals = arrivals.where(F.col("at") >= carry.newest_event - rule.delay)
-        is_order = F.col("item").isNotNull()
-        recent, seen = materialize_measuring(
-            arrivals.unionByName(carry.rows.where(is_order)), newest=F.max("at")
-        )
-        newest = carry.newest_with(seen["newest"])
-        if newest is None:
+    def raise_alerts(events: DataFrame, batch: BatchId) -> None:
+        events, seen = materialize_measuring(events, first=F.min("at") - rule.quiet, last=F.max("at") + rule.quiet)
+        if seen["first"] is None:
             return
-        earlier_alerts = carry.rows.where(~is_order).select("key", "at")
-        raised = space_out(burst_instants(recent, rule.span, rule.min_orders), earlier_alerts, rule.quiet)
+        nearby = F.col("alert_time").between(*(F.timestamp_micros(F.lit(seen[end])) for end in ("first", "last")))
+        earlier = alerts.read().where(nearby).select("user_id", F.unix_micros("alert_time")).toDF("key", "at")
+        raised = space_out(burst_instants(events, rule.span, rule.min_orders), earlier, rule.quiet)
         alerts.append(raised.select("key", F.timestamp_micros("at"), "items").toDF(*VELOCITY_ALERT.names), batch)
 
-        horizon = newest - rule.delay - rule.span
-        silencing = earlier_alerts.union(raised.select("key", "at")).where(F.col("at") > horizon - rule.quiet)
-        counting = recent.where(F.col("at") > horizon)
-        carry.hand_on(counting.unionByName(silencing, allowMissingColumns=True), newest)
-
-    return start(orders, raise_alerts, run)
+    events = busy.select("key", "period", F.inline("orders"))
+    return start(events, raise_alerts, run, "update", LARGE_STATE | NO_IDLE_BATCHES)

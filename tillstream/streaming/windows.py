@@ -51,7 +51,7 @@ def start_silver(source: DataFrame, run: Run, silver: Table) -> StreamingQuery:
 def start_silver_upserts(source: DataFrame, run: Run, silver: Table) -> StreamingQuery:
     """Upsert every window that a micro-batch changes, so that readers also see open windows."""
     windows = revenue_windows(watermarked(as_orders(source)))
-    return start(windows, upsert_into(silver, SILVER_KEY), run, "update")
+    return start(windows, upsert_into(silver, SILVER_KEY, "window_start"), run, "update")
 
 
 def start_preview(source: DataFrame, run: Run, latest: Table | None = None) -> StreamingQuery:
@@ -64,7 +64,7 @@ def start_preview(source: DataFrame, run: Run, latest: Table | None = None) -> S
                 # The aggregate's state is saved only for partitions that are read to their end.
                 changed.count()
             else:
-                latest.upsert(changed, SILVER_KEY, batch)
+                latest.upsert(changed, SILVER_KEY, "window_start", batch)
             print(f"Windows changed by trigger {batch.number}")
             changed.orderBy(F.desc("window_start"), "category").show(PREVIEW_ROWS, truncate=False)
         finally:
