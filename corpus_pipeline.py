@@ -4,16 +4,19 @@ Each stage takes `(spark, docs, sf_dir)`, where the folder `sf_dir` holds `docum
 `benchmark` as Parquet. All stages but the last return the documents that stay, unchanged.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.decontamination import drop_contaminated
 from tillstream.llm.exact_dedup import drop_copies
 from tillstream.llm.near_duplicates import drop_near_duplicates
-from tillstream.llm.packing import cut_pieces, place_pieces
+from tillstream.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from tillstream.llm.plans import SEQUENCE_END_ID
 from tillstream.llm.quality import drop_low_quality, fit_quality
-from tillstream.llm.tables import read_table, store
+from tillstream.llm.tables import PARQUET_OPTIONS, read_table, store
+from tillstream.session import build_session
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus into training sequences.")
+    parser.add_argument("data", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args()
+    sequences = assemble_sequences(run(build_session("corpus-pipeline"), args.data), pad_id=SEQUENCE_END_ID)
+    sequences.write.options(**PARQUET_OPTIONS).parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
