@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, prose, read_rows, words
+from tests.llm.corpus import ODD_ROWS, read_rows, words
 from tillstream.llm import plans
 from tillstream.llm.decontamination import drop_contaminated, find_contamination
 from tillstream.llm.wu_manber import WuManber

@@ -52,7 +52,8 @@ def test_expected_counts_weigh_all_paths(small_model):
     for sequence in SEQUENCES:
         total = sum(chance for _, chance in paths(small_model, sequence))
         for path, chance in paths(small_model, sequence):
-            np.add.at(expected, ([0, *np.add(path[:-1], 1).astype(int), *np.add(sequence, 4)], path * 2), chance / total)
+            rows = [0, *(1 + state for state in path[:-1]), *(4 + symbol for symbol in sequence)]
+            np.add.at(expected, (rows, path * 2), chance / total)
     assert small_model.expected_counts(SYMBOLS, OFFSETS[:-1], np.diff(OFFSETS)) == pytest.approx(expected, rel=1e-5)
 
 
@@ -85,7 +86,8 @@ def test_a_model_of_no_texts_knows_no_word(spark, no_docs):
 def test_the_plan_beats_word_counts_on_held_out_texts(spark, corpus_dir):
     rows, result = read_rows(corpus_dir, "documents", "doc_id", "text"), plans.language_model_scores(spark, corpus_dir)
     training, found = [row for row in rows if zlib.crc32(b"%d" % row[0]) % 5 != 1], result.collect()
-    assert_same_rows([(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in found], base_scores(training, rows))
+    counted = [(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in found]
+    assert_same_rows(counted, base_scores(training, rows))
     assert {row.train_tokens for row in found} == {sum(row.n_tokens for row in found if not row.held_out)}
     held_out = [row for row in found if row.held_out]
     assert sum(row.score - row.base_score for row in held_out) > 0.15 * sum(row.n_tokens for row in held_out)

@@ -61,11 +61,13 @@ def test_deep_nesting_and_stray_end_tags_are_tolerated():
 def test_viterbi_and_marginals_agree_with_all_labellings():
     generator = np.random.default_rng(0)
     for _ in range(20):
-        scores, transitions, links = generator.normal(size=6), generator.normal(size=(2, 2, 2)), generator.integers(0, 2, 6)
+        scores, transitions = generator.normal(size=6), generator.normal(size=(2, 2, 2))
+        links = generator.integers(0, 2, 6)
         labellings = np.array(list(product((0, 1), repeat=6)))
         totals = labellings @ scores + transitions[links[1:], labellings[:, :-1], labellings[:, 1:]].sum(axis=1)
         model = ChainCrf({str(step): score for step, score in enumerate(scores)}, transitions.tolist())
-        assert model.decode([([str(step)], link) for step, link in enumerate(links)]) == list(labellings[totals.argmax()])
+        chain = [([str(step)], link) for step, link in enumerate(links)]
+        assert model.decode(chain) == list(labellings[totals.argmax()])
         ones, moves = marginals(scores, transitions, links, list(in_step(np.array([0]), np.array([6]))))
         chances = np.exp(totals) / np.exp(totals).sum()
         assert ones == pytest.approx(chances @ labellings)
@@ -92,7 +94,8 @@ def test_odd_pages_each_get_a_text(spark, extractor):
     long_text = " ".join([FIRST] * 3000)
     cases = [(None, ""), ("", ""), ("<", ""), (f"<nav>{MENU}</nav>", ""), (FIRST, FIRST), (FIRST, FIRST)]
     cases.append((f"<article>{f'<p>{FIRST}' * 3000}</article>", long_text))
-    pages = with_clashing_columns(spark.createDataFrame(pa.table({"html": [page for page, _ in cases], "text": [0] * 7})))
+    table = pa.table({"html": [page for page, _ in cases], "text": range(len(cases))})
+    pages = with_clashing_columns(spark.createDataFrame(table))
     assert_same_rows(extract_main_text(pages, extractor).select("html", "text"), cases)
     assert extract_main_text(pages.limit(0), extractor).collect() == []
 

@@ -101,7 +101,8 @@ def test_canopies_cut_into_blocks_lose_no_link(spark):
 
 def test_work_on_a_crowd_of_near_copies_is_linear(spark, monkeypatch):
     pick, original, sent = random.Random(2), words(100, seed=6), []
-    texts = [original, *([*original[:at], f"own{n}", *original[at:]] for n in range(1500) for at in [pick.randrange(100)])]
+    places = enumerate(pick.choices(range(100), k=1500))
+    texts = [original, *([*original[:at], f"own{number}", *original[at:]] for number, at in places)]
     links_within = near_duplicates._links_within
 
     def counting(tiles, *rest):

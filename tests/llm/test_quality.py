@@ -15,7 +15,8 @@ from tillstream.llm.text_statistics import STATISTICS, text_statistics
 
 def labels_of(spark, rows):
     ids, values = [doc_id for doc_id, _ in rows], [value for _, value in rows]
-    return spark.createDataFrame(pa.table({"doc_id": pa.array(ids, pa.int64()), "quality": pa.array(values, pa.int32())}))
+    columns = {"doc_id": pa.array(ids, pa.int64()), "quality": pa.array(values, pa.int32())}
+    return spark.createDataFrame(pa.table(columns))
 
 
 @pytest.fixture(scope="module")
@@ -74,8 +75,10 @@ def test_without_bad_examples_everything_stays(spark, odd_docs, no_docs, labels,
 
 
 def test_the_plan_is_accurate_on_held_out_documents(spark, corpus_dir):
-    truth, rows = dict(read_rows(corpus_dir, "labels", "doc_id", "quality")), plans.quality_scores(spark, corpus_dir).collect()
+    truth = dict(read_rows(corpus_dir, "labels", "doc_id", "quality"))
+    rows = plans.quality_scores(spark, corpus_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
     assert all(row.predicted == (row.score >= 0.5) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]) > 0.9
+        right = [row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean(right) > 0.9

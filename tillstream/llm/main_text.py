@@ -129,4 +129,5 @@ def _core(blocks: list[Block], title: int | None) -> Element:
         weight = len(text) * (1 - link_share) * (1 if _SIDE_MATTER.isdisjoint(element.marks) else 0.02)
         for ancestor, share in ((element, 0.3), (element.parent, 1), (element.parent.parent, 0.7)):
             weights[ancestor] += share * weight * (1 if ancestor.tag not in ("", "html", "body") else 0.4)
-    return max(weights, key=lambda element: weights[element] * (4 if title is not None and element.holds(title + 1) else 1))
+    after_title = -1 if title is None else title + 1
+    return max(weights, key=lambda element: weights[element] * (4 if element.holds(after_title) else 1))

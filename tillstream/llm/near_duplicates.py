@@ -146,7 +146,8 @@ def _canopies(sets: DataFrame, similarity: Similarity, block_shingles: int) -> t
     members = materialize(chosen.join(sets.drop("text"), "set_id"))
     # The set with the fewest rare subsets to choose from is the most typical one.
     hub = F.max(F.struct("cost", "set_id"))["set_id"].alias("hub")
-    canopies = members.groupBy("canopy").agg(_blocks_needed(block_shingles).alias("blocks"), hub, F.count("*").alias("n"))
+    blocks = _blocks_needed(block_shingles).alias("blocks")
+    canopies = members.groupBy("canopy").agg(blocks, hub, F.count("*").alias("n"))
     members, found = materialize_measuring(
         lookup(members, canopies.where(F.col("n") > 1).drop("n"), "canopy"), blocks=F.max("blocks")
     )

@@ -10,13 +10,14 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import offsets_of, ranges, to_binary
-from tillstream.llm.prefix_sums import PrefixSums, bisect, constant_array
+from tillstream.llm.prefix_sums import PrefixSums, bisect
 from tillstream.llm.tables import id_and_text, store
 from tillstream.llm.tokenizing import ID_TYPE, shared_encoder
+from tillstream.operators.frames import constant_array
 
 SEQUENCE_LENGTH = 2048
 

@@ -66,7 +66,8 @@ class _Layout:
             title = f"<header>{title}</header>"
         extras = (self._comments(), self._sidebar(), self._part("footer", self._other("p", 3, 15)))
         end = self._maybe(0.4 * (self._semantic or self._named), self._pick.choice(extras[not self._named :]))
-        return self._part("content", title + self._maybe_wrapped("".join(parts)) + self._maybe(0.1, self._links(6)) + end)
+        body = self._maybe_wrapped("".join(parts))
+        return self._part("content", title + body + self._maybe(0.1, self._links(6)) + end)
 
     def _passage(self) -> str:
         text = self._words(_MAIN_WORD, 1, self._pick.choice((8, 40, 80, 150))) + self._maybe(0.85, ".")

@@ -60,6 +60,8 @@ def _is_phone(value: Column) -> Column:
     return F.length(_digits(value)).between(10, 15)
 
 
+_AT, _DOT = r"(?:@| ?[\[(]at[\])] ?)", r"(?:\.| ?[\[(]dot[\])] ?)"
+
 # Look-behinds and possessive repeats keep every search linear and off the stack, whatever the text.
 _FINDERS = (
     _Finder("email", True, r"(?:(?<![\w.%+-])|\G)[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
@@ -67,7 +69,7 @@ _FINDERS = (
     _Finder("card", True, r"[0-9](?:[ -]?+[0-9]){13,}+", _is_card),
     _Finder("phone", True, r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
     # Spelled-out or local addresses, IPv6, masked or mistyped cards, and national phone numbers.
-    _Finder("email", False, r"(?<![\w.%+-])[\w.%+-]++(?:@| ?[\[(]at[\])] ?)[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)*+"),
+    _Finder("email", False, rf"(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)*+"),
     _Finder("ip", False, r"\p{XDigit}(?<![\w:].)\p{XDigit}{0,3}+(?::\p{XDigit}{0,4}+){3,7}+(?<!:)(?![\w:])"),
     _Finder("card", False, r"[0-9*](?<![\w*].)(?:[ -]?+[0-9*]){10,17}[ -]?[0-9](?!\w)"),
     _Finder("phone", False, r"[(0-9](?<![\w+(.-].)(?<![0-9*] .)(?:[ ().-]{0,2}+[0-9]){6,11}+(?![ -]?[0-9]|\w)"),

@@ -82,8 +82,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _documents(spark, data_dir), _held_out(LANGUAGE_MODEL_FOLDS)
     model = fit_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.lexicon.tokens).cast("long").alias("train_tokens")
-    scores = score_texts(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = score_texts(docs, model).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.tables import whole_row
+from tillstream.operators.frames import constant_array
 from tillstream.session import shuffle_width
 
 # Ranges reach tasks by a hash, which is even only if each task gets several.
@@ -56,11 +57,6 @@ class PrefixSums:
         return ranged.select("row", rows_before.alias("rows_before"), size_before.alias("size_before"))
 
 
-def constant_array(values: list, element_type: str = "long") -> Column:
-    """Numbers as one literal, which is far cheaper to build and plan than a literal for each."""
-    return F.split(F.lit(",".join(map(str, values or [0]))), ",").cast(f"array<{element_type}>")
-
-
 def bisect(cuts: list[int], value: Column) -> Column:
     """How many of the sorted `cuts` are at most `value`; 0 for null."""
     if not cuts:

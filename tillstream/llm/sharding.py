@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.prefix_sums import PrefixSums, bisect, constant_array
+from tillstream.llm.prefix_sums import PrefixSums, bisect
 from tillstream.llm.tables import whole_text
+from tillstream.operators.frames import constant_array
 
 _ADDED = ("size", "shard", "slot")
 

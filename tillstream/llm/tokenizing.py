@@ -44,7 +44,8 @@ class TextEncoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         marks = set(string.punctuation).difference(*(token.content for token in added))
-        kinds = dict.fromkeys(string.ascii_letters, _LETTER) | dict.fromkeys(" \n", _SPACE) | dict.fromkeys(marks, _MARK)
+        members = {_LETTER: string.ascii_letters, _SPACE: " \n", _MARK: marks}
+        kinds = {character: kind for kind, characters in members.items() for character in characters}
         self._kinds = bytes(kinds.get(chr(byte), _OTHER) for byte in range(256))
         self._words = self._ids = pa.array([], pa.binary())
 
@@ -91,7 +92,8 @@ class TextEncoder:
         data, bounds = from_binary(new)
         # Words that begin with white space and end in a visible character keep their ids when joined.
         joinable = (self._kinds_of(data[bounds[:-1]]) == _SPACE) & _follows_visible(data, bounds[1:])
-        encoded = [self._ask_library(new.filter(~joinable), 0), self._ask_library(new.filter(joinable), _BYTES_PER_CALL)]
+        alone, joined = new.filter(~joinable), new.filter(joinable)
+        encoded = [self._ask_library(alone, 0), self._ask_library(joined, _BYTES_PER_CALL)]
         in_order = pa.concat_arrays(encoded).take(np.argsort(np.argsort(joinable, kind="stable")))
         self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, in_order])
         return numbered.indices[known:]
