@@ -212,7 +212,7 @@ def test_orders_of_any_age_shape_the_forecast(spark, categories):
     assert [row.forecast_orders for row in forecast.collect()] == pytest.approx([1.0] * 168)
 
 
-def test_anomaly_scores_do_not_depend_on_which_buyers_are_split(awkward_orders, without_broadcasts, monkeypatch, capsys):
+def test_splitting_busy_buyers_changes_no_anomaly_score(awkward_orders, without_broadcasts, monkeypatch, capsys):
     scores = anomalies.score_orders(awkward_orders)
     scores.explain("formatted")
     exchanges = [step for step in capsys.readouterr().out.split("\n\n") if ") Exchange" in step]

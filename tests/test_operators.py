@@ -204,7 +204,8 @@ def test_burst_instants_match_brute_force(table, rng):
         for _, at in seen
     }
     rows = table(events, key="string", item="string", at="long")
-    result = burst_instants(rows.withColumn("period", F.explode(periods_reached(F.col("at"), 10))), span=10, min_items=4)
+    in_periods = rows.withColumn("period", F.explode(periods_reached(F.col("at"), span=10)))
+    result = burst_instants(in_periods, span=10, min_items=4)
     assert_same_rows(result, [row for row in counts if row[2] >= 4])
 
 

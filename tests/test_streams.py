@@ -240,7 +240,11 @@ def test_the_progress_log_survives_a_crash_and_agrees_with_sparks_state(spark, j
     log.feed(*placed("00:00", "00:10", None), b"no order")
     log.crash_after(log.table, "append", *placed("00:11"))
     rows = log.feed(*placed("00:00:01", "00:00:02", "00:12"))
-    expected = [(0, 4, 1, 1, 0, 2, None, 0, 2), (1, 1, 0, 0, 0, 1, at("00:08"), 1, 2), (2, 3, 0, 0, 2, 1, at("00:09"), 0, 3)]
+    expected = [
+        (0, 4, 1, 1, 0, 2, None, 0, 2),
+        (1, 1, 0, 0, 0, 1, at("00:08"), 1, 2),
+        (2, 3, 0, 0, 2, 1, at("00:09"), 0, 3),
+    ]
     assert_same_rows(rows.drop("duration_ms"), expected)
     assert log.rows_in_state() == 3
     assert_counts(silver.read(), {"00:00": 1})

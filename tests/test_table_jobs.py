@@ -138,7 +138,9 @@ def test_the_panels_are_recomputed_only_after_a_commit(spark, bronze_table, silv
     assert next(refreshes).kpis.first().total_orders == 1
 
 
-def test_a_refresh_reads_only_new_commits_and_equals_a_full_one(spark, awkward_shop, bronze_table, silver_table, tmp_path):
+def test_a_refresh_reads_only_new_commits_and_equals_a_full_one(
+    spark, awkward_shop, bronze_table, silver_table, tmp_path
+):
     orders, is_old = datasets.bronze_orders(spark, awkward_shop), F.coalesce(F.col("amount") < 50, F.lit(True))
     windows, refreshes = silver.revenue_windows(orders), dashboard.refreshes(bronze_table, silver_table)
     bronze_table.append(orders.where(is_old))

@@ -190,7 +190,8 @@ def figures_by_version(bronze: Table, latest: int | None = None) -> DataFrame:
     by_category = order_totals(orders, "version", "category").withColumn("categories", is_debut.cast("long"))
     # A version without rows still gets its line.
     versions, added = orders.sparkSession.range(first, last + 1).toDF("version"), _ADDED_UP + ("categories",)
-    steps = union_all([by_category, versions]).groupBy("version").agg(*(sum_or_zero(name).alias(name) for name in added))
+    sums = (sum_or_zero(name).alias(name) for name in added)
+    steps = union_all([by_category, versions]).groupBy("version").agg(*sums)
     count, revenue, priced, categories = (F.sum(name).over(Window.orderBy("version")) for name in added)
     figures = steps.select("version", count, revenue, F.try_divide(revenue, priced), categories)
     return figures.toDF("version", "total_orders", "total_revenue", "avg_order_value", "active_categories")
@@ -275,7 +276,8 @@ def _totals_by_dollar(bronze: DataFrame) -> DataFrame:
 
 def _added_totals(totals: DataFrame) -> DataFrame:
     extremes = F.min("least_amount").alias("least_amount"), F.max("greatest_amount").alias("greatest_amount")
-    return totals.groupBy("category", "status", "dollars").agg(*(F.sum(name).alias(name) for name in _ADDED_UP), *extremes)
+    sums = (F.sum(name).alias(name) for name in _ADDED_UP)
+    return totals.groupBy("category", "status", "dollars").agg(*sums, *extremes)
 
 
 def _minute_revenue(silver: DataFrame) -> DataFrame:

@@ -95,7 +95,8 @@ def _with_buyers(context: DataFrame, orders: DataFrame) -> DataFrame:
     is_busy, has_buyer = F.col("busy_buyer") != "", F.isnotnull("user_id")
     # Both have a row per hot key, and `hot_keys` bounds those.
     busy = orders.where(is_busy).groupBy("user_id").agg(*(habit.alias(name) for name, habit in habits.items()))
-    floods = orders.where("is_flood").groupBy("user_id", "period").agg(F.count_distinct("order_id").alias("same_period"))
+    same_period = F.count_distinct("order_id").alias("same_period")
+    floods = orders.where("is_flood").groupBy("user_id", "period").agg(same_period)
     anywhere = F.xxhash64("order_id", "kafka_ingest_time", F.spark_partition_id())
     part = F.when(~has_buyer | F.col("is_flood"), anywhere).when(is_busy, F.col("period"))
 
@@ -117,7 +118,8 @@ def _moments() -> dict[str, Column]:
     moments = {}
     for name in _MEASURED:
         value = F.col(f"log_{name}")
-        moments |= {f"{name}_count": F.count(value), f"{name}_sum": F.sum(value), f"{name}_squares": F.sum(value * value)}
+        parts = {"count": F.count(value), "sum": F.sum(value), "squares": F.sum(value * value)}
+        moments |= {f"{name}_{part}": total for part, total in parts.items()}
     return moments
 
 

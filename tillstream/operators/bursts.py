@@ -29,11 +29,11 @@ def burst_instants(events: DataFrame, span: int, min_items: int) -> DataFrame:
     (key, period) is computed on its own.
     """
     at, begin = F.col("at"), F.col("period") * span
+    times, expires = F.collect_set(F.when(at >= begin, at)), F.max(F.when(at < begin, at + span))
     items = (
         events.repartition("key", "period")
         .groupBy("key", "period", "item")
-        .agg(F.collect_set(F.when(at >= begin, at)).alias("times"), F.max(F.when(at < begin, at + span)).alias("expires"))
-        .withColumn("arrives", F.array_min("times"))
+        .agg(times.alias("times"), F.array_min(times).alias("arrives"), expires.alias("expires"))
     )
     lapses = F.coalesce(F.col("expires") < F.col("arrives"), F.lit(True))
     changes = F.array(
@@ -76,7 +76,8 @@ def space_out(candidates: DataFrame, earlier: DataFrame, gap: int) -> DataFrame:
                     free_from = at + gap
             yield batch.drop_columns("barred_until").take(pa.array(kept, pa.int64()))
 
-    in_order = union_all([candidates, barred]).repartition("key").sortWithinPartitions("key", "at", F.desc("barred_until"))
+    by_key = union_all([candidates, barred]).repartition("key")
+    in_order = by_key.sortWithinPartitions("key", "at", F.desc("barred_until"))
     return in_order.mapInArrow(scan, candidates.schema.toNullable())
 
 

@@ -32,7 +32,8 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, recent_count: int = DE
 
 def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic in four-hour deliveries, refresh the dashboard after each and list its figures."""
-    archive, workspace, open_table = order_topic(spark, data_dir), new_workspace(spark, "live"), new_tables(spark, "live")
+    archive, workspace = order_topic(spark, data_dir), new_workspace(spark, "live")
+    open_table = new_tables(spark, "live-tables")
     feed = FolderTopic.create(spark, workspace / "topic")
     deliveries = feed.stage(archive.read(), period_index("timestamp", BLOCK_LENGTH))
     tables = open_table("bronze", BRONZE), open_table("silver", SILVER)

@@ -16,10 +16,11 @@ from tillstream.sources.tables import HISTORY, BatchId, Change, Table, TableConf
 SESSION_SETTINGS = {
     "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
     "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
-    # `appended` reads the change feed, which a table must have from its creation.
-    "spark.databricks.delta.properties.defaults.enableChangeDataFeed": "true",
 }
 
+# `appended` reads the change feed, which a table must have from its creation.
+_CHANGE_FEED = "delta.enableChangeDataFeed"
+
 
 class DeltaTable(Table):
     """Until its first commit the table reads as empty `schema`."""
@@ -49,7 +50,8 @@ class DeltaTable(Table):
         """Delta can only stream a table that exists, so a missing one is created empty."""
         columns = self._declared.toDDL()
         if not self._exists():
-            self._spark.sql(f"CREATE TABLE IF NOT EXISTS {self._sql_name} ({columns}) USING delta")
+            definition = f"({columns}) USING delta TBLPROPERTIES ({_CHANGE_FEED} = true)"
+            self._spark.sql(f"CREATE TABLE IF NOT EXISTS {self._sql_name} {definition}")
         options = {"startingVersion": "latest" if since > self.latest_version() else since} if since else {}
         return self._spark.readStream.load(self._root.location, "delta", skipChangeCommits=True, **options)
 
@@ -65,11 +67,11 @@ class DeltaTable(Table):
         return commits.withColumn("num_output_rows", written).select(*HISTORY.names)
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
-        rows.write.save(self._root.location, "delta", "append", mergeSchema=True, **_once(batch))
+        self._save(rows, "append", batch, mergeSchema=True)
 
     def overwrite(self, rows: DataFrame, time_column: str | None = None) -> None:
         laid_out = rows.repartitionByRange(time_column) if time_column else rows
-        laid_out.write.save(self._root.location, "delta", "overwrite", overwriteSchema=True)
+        self._save(laid_out, "overwrite", None, overwriteSchema=True)
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], time_column: str | None = None, batch: BatchId | None = None
@@ -89,8 +91,7 @@ class DeltaTable(Table):
         chosen = f"{layout} IN ({', '.join(map(repr, parts))})" if parts else "false"
         # Unlike a pinned version, this read is part of the write's transaction.
         stored = self._spark.read.load(self._root.location, "delta") if self._exists() else self.read()
-        changed = change(stored.where(chosen))
-        changed.write.save(self._root.location, "delta", "overwrite", replaceWhere=chosen, **_once(batch))
+        self._save(change(stored.where(chosen)), "overwrite", batch, replaceWhere=chosen)
 
     def compact(self, time_column: str | None = None) -> None:
         layout = f"ZORDER BY (`{time_column}`)" if time_column else ""
@@ -99,6 +100,6 @@ class DeltaTable(Table):
     def _exists(self) -> bool:
         return self._root.exists("_delta_log")
 
-
-def _once(batch: BatchId | None) -> dict:
-    return {"txnAppId": batch.stream, "txnVersion": batch.number} if batch else {}
+    def _save(self, rows: DataFrame, mode: str, batch: BatchId | None, **options) -> None:
+        once = {"txnAppId": batch.stream, "txnVersion": batch.number} if batch else {}
+        rows.write.option(_CHANGE_FEED, True).save(self._root.location, "delta", mode, **options, **once)

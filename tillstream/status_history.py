@@ -26,7 +26,8 @@ def status_periods(events: DataFrame) -> DataFrame:
     winner = F.max(F.struct("kafka_ingest_time", "status"))["status"].alias("status")
     instants = _usable(events).groupBy("order_id", "event_time").agg(winner)
     steps = materialize(instants.select("order_id", F.struct("event_time", "status").alias("step")))
-    changes = running_totals(steps, "order_id", "step").where(~F.col("step.status").eqNullSafe(F.col("previous.status")))
+    is_change = ~F.col("step.status").eqNullSafe(F.col("previous.status"))
+    changes = running_totals(steps, "order_id", "step").where(is_change)
     # With time reversed, a change's predecessor is the change that ends its period.
     starts = materialize(changes.select("order_id", "step.*", (-F.unix_micros("step.event_time")).alias("reversed")))
     periods = running_totals(starts, "order_id", "reversed")

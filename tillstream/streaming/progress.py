@@ -2,7 +2,7 @@
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,7 +28,9 @@ PROGRESS = schema_of(
     open_windows="long",
     duration_ms="long",
 )
-WINDOW_TALLY = schema_of(delivery="integer", outcome="string", window_end="timestamp", category="string", records="long")
+WINDOW_TALLY = schema_of(
+    delivery="integer", outcome="string", window_end="timestamp", category="string", records="long"
+)
 
 
 def start_logged_silver(records: DataFrame, run: Run, log: Table, silver: Table, tallies: Table) -> StreamingQuery:
@@ -48,12 +50,14 @@ def start_logged_silver(records: DataFrame, run: Run, log: Table, silver: Table,
 
     def write(rows: DataFrame, batch: BatchId) -> None:
         planned, before = (_plan_of_batch(rows.sparkSession, run, batch.number - back) for back in (0, 1))
-        watermark, late_until = (F.timestamp_millis(F.lit(p.get("batchWatermarkMs") or None)) for p in (planned, before))
+        # Spark closes windows by this batch's watermark, but drops orders by that of the batch before.
+        watermark, late_until = _watermark_in(planned), _watermark_in(before)
         rows = materialize(rows.groupBy(rows.columns).agg(F.count("*").alias("records")))
         silver.append(rows.where(is_window).select(*SILVER.names), batch)
 
         outcome = F.when(F.col("rejected"), rejected).when(end.isNull(), untimed).when(end <= late_until, late)
-        tally = rows.where(~is_window).withColumns({"delivery": F.lit(batch.number), "outcome": outcome.otherwise(counted)})
+        labels = {"delivery": F.lit(batch.number), "outcome": outcome.otherwise(counted)}
+        tally = rows.where(~is_window).withColumns(labels)
         tallies.append(tally.select(*WINDOW_TALLY.names), batch)
 
         still_open = tallies.read().where((F.col("outcome") == counted) & F.coalesce(end > watermark, F.lit(True)))
@@ -74,4 +78,11 @@ def start_logged_silver(records: DataFrame, run: Run, log: Table, silver: Table,
 
 def _plan_of_batch(spark: SparkSession, run: Run, number: int) -> dict:
     """The start time and watermark that Spark noted in the checkpoint before it ran a micro-batch."""
-    return json.loads(Folder(spark, run.checkpoint).read_text(f"offsets/{number}").split("\n")[1]) if number >= 0 else {}
+    if number < 0:
+        return {}
+    return json.loads(Folder(spark, run.checkpoint).read_text(f"offsets/{number}").split("\n")[1])
+
+
+def _watermark_in(plan: dict) -> Column:
+    """Null before there is one, which Spark notes as 0."""
+    return F.timestamp_millis(F.lit(plan.get("batchWatermarkMs") or None))
