@@ -226,6 +226,13 @@ def test_an_order_that_arrives_after_its_deadline_alerts_exactly_once(job):
     assert_same_rows(alerts.feed(*late, event("silent", "00:10")), expected)
 
 
+def test_progress_clears_an_order_whose_deadline_has_moved(job):
+    alerts = job(lifecycle.start_stuck_order_alerts, lifecycle.STUCK_ORDER)
+    alerts.feed(event(time="09:00:30"))
+    alerts.feed(event(time="08:59:30"), event(time="09:01", status="confirmed"))
+    assert alerts.feed(event("other", "15:00", status="shipped")).isEmpty()
+
+
 def test_a_fast_clock_does_not_silence_another_buyers_burst(job):
     alerts = job(velocity.start_velocity_alerts, velocity.VELOCITY_ALERT)
     alerts.feed(*placed("00:00:01", "00:00:02"), event(time="00:07", user_id="fast"), event(time=at("00:00", day=900)))

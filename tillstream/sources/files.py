@@ -1,6 +1,7 @@
 """Small metadata operations on whichever file system Spark can reach. Nothing here deletes."""
 
 from collections.abc import Callable
+from os.path import commonprefix
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,8 +29,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._path(name))
 
-    def matches(self, pattern: str) -> bool:
-        return bool(self._fs.globStatus(self._path(pattern)))
+    def between(self, first: str, last: str, inside: str = "") -> list[str]:
+        """A pattern for `inside` in the names from `first` to `last` and in few others, unless nothing matches it."""
+        pattern = f"{commonprefix([first, last])}*{inside}"
+        return [f"{self.qualified()}/{pattern}"] if self._fs.globStatus(self._path(pattern)) else []
 
     def last_numbered(self, name_of: Callable[[int], str]) -> int:
         """The last of the numbers 0, 1, ... whose names exist, or -1. Bisection spares listing them all."""

@@ -11,7 +11,6 @@ import time
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -150,9 +149,7 @@ class ParquetTable(Table):
         return self._spark.read.schema(self._schema(version)).parquet(*locations, recursiveFileLookup=True)
 
     def _in_versions(self, first: int, last: int, name: str) -> list[str]:
-        """A pattern for `name` in these versions and in few others, unless nothing matches it."""
-        pattern = f"{commonprefix([_version_folder(first), _version_folder(last)])}*/{name}"
-        return [f"{self._root.qualified()}/{pattern}"] if self._root.matches(pattern) else []
+        return self._root.between(_version_folder(first), _version_folder(last), f"/{name}")
 
     def _write(self, rows: DataFrame, kind: str, layout: str | None = None) -> tuple[str, list[str], int]:
         """Write a draft; returns its name, its folders that hold rows, and the number of rows."""

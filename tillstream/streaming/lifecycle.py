@@ -1,20 +1,18 @@
 """Streams that follow each order through its statuses."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tillstream.functions.times import HOUR, MILLISECOND, interval_text
+from tillstream.functions.times import HOUR, interval_text, period_index, period_start, shift_time
+from tillstream.operators.frames import materialize_measuring
 from tillstream.operators.ranking import top_rows_per_group
 from tillstream.schemas import CONFIRMED, PENDING, SHIPPED, STATUSES, schema_of
 from tillstream.silver import WATERMARK_DELAY
-from tillstream.sources.tables import Table, by_hash
+from tillstream.sources.files import Folder
+from tillstream.sources.tables import BatchId, Table, by_hash
 from tillstream.streaming.runner import LARGE_STATE, Run, start, watermarked
 from tillstream.wire import as_orders
 
@@ -34,8 +32,7 @@ STUCK_ORDER = schema_of(order_id="string", pending_at="timestamp", deadline="tim
 
 ORDER_BUCKETS = 16
 
-# The time of something that hasn't happened.
-_NEVER = 2**63 - 1
+_MILESTONES = schema_of(order_id="string", pending_at="timestamp", progress_at="timestamp")
 
 
 def start_order_state(source: DataFrame, run: Run, table: Table) -> StreamingQuery:
@@ -114,59 +111,46 @@ def start_stuck_order_alerts(
 ) -> StreamingQuery:
     """Append a `STUCK_ORDER` row once the watermark passes the deadline of an order still pending.
 
-    A waiting order has a timer in Spark's state, and one that arrives after its deadline alerts at
-    once. Two times and a flag are kept for every order, since progress counts however long before the
-    pending event it came, and an order alerts only once however late it is sent again.
-    """
-
-    def follow(key: tuple, updates: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pending_at, progress_at, alerted = state.getOption or (_NEVER, _NEVER, False)
-        if alerted:
-            return
-        for rows in updates:
-            for _, pending, progress, _ in rows.to_numpy():
-                pending_at, progress_at = min(pending_at, pending), min(progress_at, progress)
-        deadline = pending_at + patience
-        if progress_at > deadline:
-            alerted = deadline // MILLISECOND < state.getCurrentWatermarkMs()
-            if alerted:
-                yield pd.DataFrame({"order_id": key, "pending_at": [pending_at]})
-            else:
-                state.setTimeoutTimestamp(max(deadline // MILLISECOND, 1))
-        state.update((pending_at, progress_at, alerted))
-
-    stuck = watermarked(_milestones(source), delay).groupBy("order_id").applyInPandasWithState(
-        follow,
-        "order_id string, pending_at long",
-        "pending_at long, progress_at long, alerted boolean",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    times = (F.timestamp_micros(F.col("pending_at") + shift) for shift in (0, patience))
-    return start(stuck.select("order_id", *times).toDF(*STUCK_ORDER.names), alerts.append, run, settings=LARGE_STATE)
+    Spark's state holds every order's first pending and first progress time, since progress counts
+    however long before the pending event it came. No event is too late for it: an order that arrives
+    after its deadline alerts at once, and none alerts twice.
 
-
-def _milestones(source: DataFrame) -> DataFrame:
-    """Each order's first pending and first progress time per Arrow batch, so that no flood is shuffled.
-
-    These rows have no `event_time`, and so are never dropped as late. One more row per batch, of no
-    order, carries its newest event time to the watermark.
+    A changed order is also noted in the checkpoint under the hour of its deadline, and a micro-batch
+    reads back only the hours that the watermark crosses. Timers would cost a Python call per order.
     """
-    at, is_pending = F.unix_micros("event_time"), F.col("status") == PENDING
-    events = _status_events(source, STATUSES).select(
-        "order_id",
-        F.when(is_pending, at).otherwise(_NEVER).alias("pending_at"),
-        F.when(~is_pending, at).otherwise(_NEVER).alias("progress_at"),
-        "event_time",
+    is_pending, deadline = F.col("status") == PENDING, shift_time("pending_at", patience)
+    milestones = watermarked(_status_events(source, STATUSES), delay).groupBy("order_id").agg(
+        F.min(F.when(is_pending, F.col("event_time"))).alias("pending_at"),
+        F.min(F.when(~is_pending, F.col("event_time"))).alias("progress_at"),
+        # An earlier pending event moves the deadline, but the old hour must still learn of any progress.
+        F.collect_set(F.when(is_pending, period_index(shift_time("event_time", patience), HOUR))).alias("hours"),
     )
 
-    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            firsts = pa.table(batch).group_by("order_id").aggregate([("pending_at", "min"), ("progress_at", "min")])
-            yield from pa.table([*firsts.columns, pa.nulls(len(firsts))], schema=batch.schema).to_batches()
-            yield pa.record_batch([[""], [_NEVER], [_NEVER], [pc.max(batch["event_time"])]], schema=batch.schema)
+    def raise_due(changed: DataFrame, batch: BatchId) -> None:
+        spark = changed.sparkSession
+        before, watermark = (run.batch_start(spark, batch.number - back).watermark for back in (1, 0))
+        agenda, first_hour, hour = Folder(spark, f"{run.checkpoint}/agenda"), before // HOUR, watermark // HOUR
+        changed, seen = materialize_measuring(changed, first=F.least(F.min("hour"), F.lit(first_hour)))
+        # A retry notes the same orders again, which changes nothing.
+        ahead = changed.where(F.col("hour") >= hour).withColumn("hour", F.lpad("hour", 9, "0"))
+        ahead.hint("rebalance", "hour").write.parquet(agenda.location, "append", partitionBy="hour")
+        if not watermark:
+            return
+        noted = spark.read.schema(_MILESTONES).parquet(*agenda.between(f"hour={first_hour:09d}", f"hour={hour:09d}"))
+        is_crossed = F.regexp_extract("_metadata.file_path", r"(\d+)/[^/]+$", 1).cast("long").between(first_hour, hour)
+        due = (
+            changed.select(*_MILESTONES.names)
+            .union(noted.where(is_crossed).select(*_MILESTONES.names))
+            .groupBy("order_id")
+            .agg(F.min("pending_at").alias("pending_at"), F.min("progress_at").alias("progress_at"))
+            .where((F.unix_micros(deadline) < watermark) & F.coalesce(F.col("progress_at") > deadline, F.lit(True)))
+            .select("order_id", "pending_at", deadline.alias("deadline"))
+        )
+        is_recent = F.col("deadline") >= period_start(F.lit(seen["first"]), HOUR)
+        alerts.append(due.where(is_recent).join(alerts.read().where(is_recent), "order_id", "left_anti"), batch)
 
-    return events.mapInArrow(reduce, events.schema.toNullable())
+    by_hour = milestones.select(*_MILESTONES.names, F.explode("hours").alias("hour"))
+    return start(by_hour, raise_due, run, "update", LARGE_STATE)
 
 
 def _first_sightings(sightings: Column) -> Column:

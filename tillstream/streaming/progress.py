@@ -1,17 +1,14 @@
 """The silver stream with a log of what each delivery brings, to spot a stalled watermark or growing state."""
 
-import json
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.money import sum_or_zero
-from tillstream.functions.times import floor_time, shift_time
+from tillstream.functions.times import MILLISECOND, floor_time, shift_time
 from tillstream.operators.frames import materialize, union_all
 from tillstream.schemas import SILVER, schema_of
 from tillstream.silver import WINDOW_LENGTH, revenue_windows
-from tillstream.sources.files import Folder
 from tillstream.sources.tables import BatchId, Table
 from tillstream.streaming.runner import NO_IDLE_BATCHES, Run, start, watermarked
 from tillstream.wire import decode_orders, triage_records
@@ -49,9 +46,9 @@ def start_logged_silver(records: DataFrame, run: Run, log: Table, silver: Table,
     is_window, end = F.isnull("rejected"), F.col("window_end")
 
     def write(rows: DataFrame, batch: BatchId) -> None:
-        planned, before = (_plan_of_batch(rows.sparkSession, run, batch.number - back) for back in (0, 1))
+        starts = [run.batch_start(rows.sparkSession, batch.number - back) for back in (0, 1)]
         # Spark closes windows by this batch's watermark, but drops orders by that of the batch before.
-        watermark, late_until = _watermark_in(planned), _watermark_in(before)
+        watermark, late_until = (F.timestamp_micros(F.lit(began.watermark or None)) for began in starts)
         rows = materialize(rows.groupBy(rows.columns).agg(F.count("*").alias("records")))
         silver.append(rows.where(is_window).select(*SILVER.names), batch)
 
@@ -68,21 +65,9 @@ def start_logged_silver(records: DataFrame, run: Run, log: Table, silver: Table,
             "watermark": watermark,
             "written_windows": rows.where(is_window).groupBy().count().scalar(),
             "open_windows": still_open.select(end, "category").distinct().groupBy().count().scalar(),
-            "duration_ms": F.greatest(F.unix_millis(F.current_timestamp()) - planned["batchTimestampMs"], F.lit(0)),
+            "duration_ms": F.greatest(F.unix_millis(F.current_timestamp()) - starts[0].time // MILLISECOND, F.lit(0)),
         }
         line = tally.agg(*(figure.alias(name) for name, figure in figures.items()))
         log.append(line.where(F.col("records") > 0), batch)
 
     return start(union_all([closed, read]), write, run, settings=NO_IDLE_BATCHES)
-
-
-def _plan_of_batch(spark: SparkSession, run: Run, number: int) -> dict:
-    """The start time and watermark that Spark noted in the checkpoint before it ran a micro-batch."""
-    if number < 0:
-        return {}
-    return json.loads(Folder(spark, run.checkpoint).read_text(f"offsets/{number}").split("\n")[1])
-
-
-def _watermark_in(plan: dict) -> Column:
-    """Null before there is one, which Spark notes as 0."""
-    return F.timestamp_millis(F.lit(plan.get("batchWatermarkMs") or None))

@@ -1,15 +1,18 @@
 """Starting, finishing and supervising streaming queries."""
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.times import interval_text
+from tillstream.functions.times import MILLISECOND, interval_text
 from tillstream.session import SHUFFLE_PARTITIONS, deferred_interrupt, scoped_settings, shuffle_width, unset_among
 from tillstream.silver import WATERMARK_DELAY
+from tillstream.sources.files import Folder
 from tillstream.sources.tables import BatchId, Table, TableConflict
 
 Sink = Callable[[DataFrame, BatchId], None]
@@ -27,6 +30,13 @@ LARGE_STATE = {
 NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
+class BatchStart(NamedTuple):
+    """When a micro-batch began and with which watermark, in epoch microseconds. No watermark is 0."""
+
+    time: int
+    watermark: int
+
+
 @dataclass(frozen=True)
 class Run:
     """Where a query keeps its progress and how it is triggered.
@@ -45,6 +55,13 @@ class Run:
             return {"availableNow": True}
         return {"processingTime": interval_text(self.interval)}
 
+    def batch_start(self, spark: SparkSession, number: int) -> BatchStart:
+        """What Spark noted in the checkpoint before it ran a micro-batch, and uses again on a retry."""
+        if number < 0:
+            return BatchStart(0, 0)
+        noted = json.loads(Folder(spark, self.checkpoint).read_text(f"offsets/{number}").split("\n")[1])
+        return BatchStart(noted["batchTimestampMs"] * MILLISECOND, noted["batchWatermarkMs"] * MILLISECOND)
+
 
 def watermarked(orders: DataFrame, delay: int = WATERMARK_DELAY) -> DataFrame:
     return orders.withWatermark("event_time", interval_text(delay))
