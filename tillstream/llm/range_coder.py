@@ -4,7 +4,7 @@ A block is cut into lanes of equal length that advance in step, so that numpy co
 lane at once. Each lane has its own 64-bit range coder. All lanes share one model, which starts
 from nothing in every block and learns after every step, the same way in encoder and decoder.
 
-Layout, little-endian: the header; each lane's number of code words (32 bits); the code words (32 bits).
+Layout, little-endian: the header; each lane's number of code words (16 bits); the code words (32 bits).
 """
 
 import math
@@ -20,12 +20,12 @@ _HEADER = "<4sIIIII"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _MARK = b"TRC1"
 
-_MOST_LANES = 4096
+_MOST_LANES = 2**16
 _WEIGHT_BITS, _FREQUENCY_BITS = 8, 20
 _TOTAL_BITS = np.uint64(_WEIGHT_BITS + _FREQUENCY_BITS)
 _WORD_BITS, _WORD_MASK = np.uint64(32), np.uint64(2**32 - 1)
 
-_CONTEXT_BITS = 19
+_CONTEXT_BITS = 18
 _CONFIDENCE_BITS = 3
 _SURE = 2**_CONFIDENCE_BITS - 1
 
@@ -91,7 +91,8 @@ class _Mixture:
     def find(self, points: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold `points`: take out the spikes, then read the order-0 table."""
         if self._id_at is None:
-            self._id_at = np.repeat(np.arange(len(self._widths), dtype=np.int32), self._widths)
+            ids = np.arange(len(self._widths), dtype=np.min_scalar_type(len(self._widths)))
+            self._id_at = np.repeat(ids, self._widths)
         (first, second), (first_spike, second_spike) = self._orders, self._spikes
         first_at = self._base_weight * self._begins.take(first.guess) + second_spike * (second.guess < first.guess)
         second_at = self._base_weight * self._begins.take(second.guess) + first_spike * (first.guess <= second.guess)
@@ -129,10 +130,10 @@ class _Mixture:
 
 
 def encode_block(ids: np.ndarray, alphabet: int) -> bytes:
-    """A self-contained block of `ids`, all of which are below `alphabet`."""
+    """A self-contained block of fewer than 2**31 `ids`, all of which are below `alphabet`."""
     if not 0 < alphabet <= 2 ** (_FREQUENCY_BITS - 1) or (len(ids) and not 0 <= ids.min() <= ids.max() < alphabet):
         raise ValueError(f"ids must lie in an alphabet of at most {2 ** (_FREQUENCY_BITS - 1)}")
-    lanes = min(_MOST_LANES, 2 * math.isqrt(len(ids)) + 1, len(ids) // 128 + 1)
+    lanes = min(_MOST_LANES, 4 * math.isqrt(len(ids)) + 1, len(ids) // 128 + 1)
     padded = np.zeros((lanes, -(-len(ids) // lanes)), np.int32)
     padded.reshape(-1)[: len(ids)] = ids
 
@@ -156,12 +157,14 @@ def encode_block(ids: np.ndarray, alphabet: int) -> bytes:
         np.multiply(unit, width, out=size)
         shift_out(np.flatnonzero(size <= _WORD_MASK))
         model.learn(step)
-    for _ in range(2):
-        shift_out(np.arange(lanes))
+    # Each final interval holds a number whose second word is 0, which needn't be stored.
+    low += _WORD_MASK
+    carry |= low < _WORD_MASK
+    shift_out(np.arange(lanes))
 
     lane_of_word = np.concatenate(writers)
     code = _carried(np.concatenate(words)[np.argsort(lane_of_word, kind="stable")])
-    body = np.bincount(lane_of_word).astype("<u4").tobytes() + code.astype("<u4").tobytes()
+    body = np.bincount(lane_of_word).astype("<u2").tobytes() + code.astype("<u4").tobytes()
     fields = _MARK, len(ids), alphabet, lanes, zlib.crc32(ids.astype("<u4"))
     return struct.pack(_HEADER, *fields, _checksum(fields, body)) + body
 
@@ -175,8 +178,9 @@ def decode_block(block: bytes) -> np.ndarray:
     if mark != _MARK or checksum != _checksum(fields, body):
         raise CorruptBlock("the block's bytes don't match their checksum")
 
-    code = np.frombuffer(body, "<u4").astype(np.uint64)
-    position = lanes + offsets_of(code[:lanes].astype(np.int64))[:-1] + 2
+    bounds = offsets_of(np.frombuffer(body, "<u2", lanes).astype(np.int64))
+    code = np.insert(np.frombuffer(body, "<u4", offset=2 * lanes), bounds[1:], 0).astype(np.uint64)
+    position = bounds[:-1] + np.arange(lanes) + 2
     value, size = code[position - 2] << _WORD_BITS | code[position - 1], np.full(lanes, 2**64 - 1, np.uint64)
     model, steps = _Mixture(alphabet, lanes), np.empty((-(-count // lanes), lanes), np.int32)
     for step in steps:
