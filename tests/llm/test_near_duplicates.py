@@ -68,7 +68,8 @@ def test_probes_find_every_link_from_either_side(seed, similarity):
             found[searcher].update(index.candidates(row))
     assert all(other in found[one] and one in found[other] for one, other in linked_pairs(texts, similarity))
     expected = expected_components(list(enumerate(texts)), similarity)
-    assert connect(sets, similarity, np.arange(len(texts))).tolist() == [component for _, _, component in expected]
+    labels = connect(sets, similarity, np.arange(len(texts)), sets.sizes)
+    assert labels.tolist() == [component for _, _, component in expected]
 
 
 def test_probes_pass_over_texts_that_share_half_of_their_words():
@@ -99,17 +100,31 @@ def test_canopies_cut_into_blocks_lose_no_link(spark):
     assert_same_rows(find_near_duplicates(documents(spark, rows), block_shingles=3000), expected_components(rows))
 
 
-def test_work_on_a_crowd_of_near_copies_is_linear(spark, monkeypatch):
-    pick, original, sent = random.Random(2), words(100, seed=6), []
-    places = enumerate(pick.choices(range(100), k=1500))
-    texts = [original, *([*original[:at], f"own{number}", *original[at:]] for number, at in places)]
-    links_within = near_duplicates._links_within
+@pytest.fixture
+def sent(monkeypatch) -> list[int]:
+    """How many sets each pass sends to the tasks that compare them."""
+    counts, links_within = [], near_duplicates._links_within
 
     def counting(tiles, *rest):
-        sent.append(tiles.count())
+        counts.append(tiles.count())
         return links_within(tiles, *rest)
 
     monkeypatch.setattr(near_duplicates, "_links_within", counting)
+    return counts
+
+
+def test_work_on_a_template_whose_texts_just_miss_each_other_is_linear(spark, sent):
+    template = words(100, seed=6)
+    rows = [(number, " ".join([*template, *(f"own{number}x{n}" for n in range(14))])) for number in range(900)]
+    found = find_near_duplicates(documents(spark, rows), block_shingles=5000)
+    assert found.where("doc_id = component_id").count() == len(rows)
+    assert len(rows) <= sum(sent) < 5 * len(rows)
+
+
+def test_work_on_a_crowd_of_near_copies_is_linear(spark, sent):
+    pick, original = random.Random(2), words(100, seed=6)
+    places = enumerate(pick.choices(range(100), k=1500))
+    texts = [original, *([*original[:at], f"own{number}", *original[at:]] for number, at in places)]
     found = find_near_duplicates(documents(spark, list(enumerate(map(" ".join, texts)))), block_shingles=5000)
     assert found.select("component_id").distinct().collect() == [(0,)]
     # A copy meets the original, and for each of the four shingles that it lacks, the others that lack it.

@@ -32,6 +32,7 @@ BLOCK_SHINGLES = 200_000
 # What a set weighs in a block besides its shingles, so that a block of tiny sets stays small too.
 _SET_OVERHEAD = 100
 _FINGERPRINT_BITS = 48
+_MEMBER = ("canopy", "set_id", "cost", "sharable", "label")
 _BANDS = "array<struct<band: int, spare: int, subsets: array<long>>>"
 
 
@@ -72,7 +73,7 @@ def _join(docs: DataFrame, similarity: Similarity, block_shingles: int) -> tuple
 
     sets = _screen(distinct, "set_id", similarity, 1.0).where(F.isnotnull("text"))
     members, most_blocks = _canopies(sets, similarity, block_shingles)
-    blocks = members.select("canopy", "set_id", "cost", F.col("doc_id").alias("label"), _blocks_of_member())
+    blocks = members.withColumnRenamed("doc_id", "label").select(*_MEMBER, _blocks_of_member())
     roots = _roots(_links_within(blocks, sets, similarity).union(copies.drop("digest")))
     if most_blocks > 1:
         tiles = _tiles(members.where(F.col("blocks") > 1), roots, similarity, block_shingles)
@@ -191,7 +192,7 @@ def _tiles(members: DataFrame, roots: Dimension, similarity: Similarity, block_s
     Stragglers are the sets outside the canopy's largest component.
     """
     labelled = lookup(members, roots, "doc_id", "left").withColumn("label", F.coalesce("root", "doc_id"))
-    labelled = materialize(labelled.select("canopy", "set_id", "cost", "label", "n_shingles", "sharable"))
+    labelled = materialize(labelled.select(*_MEMBER, "n_shingles"))
     size, sharable = F.col("n_shingles"), F.col("sharable")
     bounds = F.min(size).alias("least_size"), F.max(sharable).alias("most_sharable")
     may_link = similarity.links(F.least(sharable, "most_sharable"), size, F.col("least_size"))
@@ -208,7 +209,7 @@ def _tiles(members: DataFrame, roots: Dimension, similarity: Similarity, block_s
 
     def tiled(side: DataFrame, row: Column, column: Column) -> DataFrame:
         placed = lookup(side, grids, "canopy").withColumn("row", row).withColumn("column", column)
-        return placed.select("canopy", "set_id", "cost", "label", F.expr("row * columns + `column` AS tile"))
+        return placed.select(*_MEMBER, (F.col("row") * F.col("columns") + F.col("column")).alias("tile"))
 
     by_row = tiled(stragglers, _block_among("rows"), F.explode(_all_blocks("columns")))
     by_column = tiled(partners.drop("rows"), F.explode(_all_blocks("rows")), _block_among("columns"))
@@ -220,8 +221,8 @@ def _links_within(tiles: DataFrame, sets: DataFrame, similarity: Similarity) ->
 
     def span(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("cost", "descending")])
-        labels = tile["label"].to_numpy()
-        roots = connect(shingle_sets(tile["text"].combine_chunks(), similarity.words), similarity, labels)
+        labels, sharable = tile["label"].to_numpy(), tile["sharable"].to_numpy()
+        roots = connect(shingle_sets(tile["text"].combine_chunks(), similarity.words), similarity, labels, sharable)
         return pa.table({"doc_id": labels[roots != labels], "root": roots[roots != labels]})
 
     with_texts = tiles.join(sets.select("set_id", "text"), "set_id")

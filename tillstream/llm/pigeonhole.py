@@ -83,12 +83,13 @@ class BandIndex:
         return np.flatnonzero(np.bincount(np.append(equal_or_smaller, self._deletions.owners(subsets[dealt > 1]))))
 
 
-def connect(sets: ShingleSets, similarity: Similarity, labels: np.ndarray) -> np.ndarray:
+def connect(sets: ShingleSets, similarity: Similarity, labels: np.ndarray, sharable: np.ndarray) -> np.ndarray:
     """Merge the `labels` of sets that are linked, directly or through others, into the least of them.
 
-    Candidates are verified on their exact shingles. Sets with equal labels are never compared, and
-    those that have joined set 0 don't search, as whatever links with them finds them. So a crowd of
-    near copies costs little more than one search if its most typical member comes first.
+    Candidates are verified on their exact shingles, unless `sharable`, a bound on each set's overlap
+    with any other, rules them out. Sets with equal labels are never compared, and those that have
+    joined set 0 don't search, as whatever links with them finds them. So a crowd of near copies costs
+    little more than one search if its most typical member comes first.
     """
     labels, in_searcher = labels.copy(), np.zeros(len(sets.hashes), bool)
     for band in bands_of(sets, similarity):
@@ -99,7 +100,7 @@ def connect(sets: ShingleSets, similarity: Similarity, labels: np.ndarray) -> np
             if searcher and labels[searcher] == labels[0]:
                 continue
             size, found = sets.sizes[searcher], index.candidates(row)
-            in_range = similarity.links(np.minimum(size, sets.sizes[found]), size, sets.sizes[found])
+            in_range = similarity.links(np.minimum(sharable[searcher], sharable[found]), size, sets.sizes[found])
             found = found[in_range & (labels[found] != labels[searcher])]
             if not len(found):
                 continue
