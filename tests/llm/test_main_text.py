@@ -35,6 +35,14 @@ PAGES = {
     f"<aside>{ASIDE}</aside><p hidden>{ASIDE}<p>{THIRD}<div class=comments>{2 * REMARK}</div></article>",
     "wrapped": f"<form><div class='page has-sidebar'><nav>{MENU}</nav><article>{ARTICLE}</article>"
     f"<div class=sidebar>{ASIDE}</div><footer>{ASIDE}</footer></div></form>",
+    "line breaks": f"<div><div>{MENU}</div><div>{ASIDE}</div><div><h1>{TITLE}</h1>{FIRST}<hr>{SECOND}<hr>{THIRD}</div>"
+    f"<div>{2 * REMARK}</div><div>{ASIDE}</div></div>",
+    "long discussion": f"<div>{MENU}</div><div><div>{ARTICLE}</div><div><h3>{prose(2, 7)}</h3>{25 * REMARK}</div>",
+    "discussion inside": f"<div>{MENU}</div><div>{ARTICLE}<div>{4 * REMARK}<form><input></form></div></div>",
+    "teasers": f"<header><h1>{prose(2, 8)}</h1></header><main><article>{ARTICLE.replace('h1', 'h2')}</article></main>"
+    f"<aside>{3 * f'<article><h3><a>{TITLE}</a></h3><p>{ASIDE}</article>'}</aside>",
+    "chunks": f"<div>{MENU}</div><div><div><h1>{TITLE}</h1></div><div><p>{FIRST}<p>{SECOND}</div>"
+    f"<div><a>{ASIDE}</a></div><div><p>{THIRD}</div></div><div>{ASIDE}</div>",
     "alone": f"<html><body>{ARTICLE}",
 }
 

@@ -49,8 +49,9 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 class Element:
     """A block-level element. `marks` are the telling tags and purposes of itself and its ancestors."""
 
-    def __init__(self, tag: str, parent: "Element | None", marks: frozenset[str], first_block: int):
-        self.tag, self.parent, self.marks = tag, parent or self, marks
+    def __init__(self, tag: str, attributes: dict[str, str | None], parent: "Element | None", first_block: int):
+        self.tag, self.style, self.parent = tag, attributes.get("class"), parent or self
+        self.marks = _own_marks(tag, attributes)
         self.depth = parent.depth + 1 if parent else 0
         self.first_block = self.end_block = first_block
         self.has_controls = False
@@ -95,7 +96,7 @@ class _BlockParser(HTMLParser):
         HTMLParser.__init__(self)
         self.blocks: list[Block] = []
         self.elements: list[Element] = []
-        self._open, self._open_tags = [Element("", None, frozenset(), 0)], Counter()
+        self._open, self._open_tags = [Element("", {}, None, 0)], Counter()
         self._parts, self._link_characters, self._in_link, self._unseen = [], 0, False, 0
 
     def handle_starttag(self, tag, attrs):
@@ -109,7 +110,7 @@ class _BlockParser(HTMLParser):
                 self._close_element()
             self._open[-1].has_controls |= tag in _CONTROLS
             if tag not in _VOID:
-                self.elements.append(Element(tag, self._open[-1], _own_marks(tag, attrs), len(self.blocks)))
+                self.elements.append(Element(tag, dict(attrs), self._open[-1], len(self.blocks)))
                 self._open.append(self.elements[-1])
                 self._open_tags[tag] += 1
                 self._unseen += tag in _UNSEEN
@@ -148,9 +149,9 @@ class _BlockParser(HTMLParser):
         return element.tag
 
 
-def _own_marks(tag: str, attributes: list[tuple[str, str | None]]) -> frozenset[str]:
+def _own_marks(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
     own = {f"<{tag}>"} if tag in _TELLING_TAGS else set()
-    for name, value in attributes if tag not in ("html", "body") else ():
+    for name, value in attributes.items() if tag not in ("html", "body") else ():
         if name in ("class", "id", "role") and value:
             own.update(filter(None, (_PURPOSE_OF.get(part.lower()) for part in _NAME_PART.findall(value))))
         elif name == "hidden" or (name == "style" and _INVISIBLE.search(value or "")):

@@ -87,18 +87,21 @@ def block_chain(blocks: list[Block]) -> list[Step]:
     """Each block's features: its ancestors' tags and names, its text, and its place on the page."""
     if not blocks:
         return []
-    titles = [number for number, block in enumerate(blocks) if block.element.tag == "h1"]
-    title = max(titles, key=lambda number: (_declared_main(blocks[number].element), number), default=None)
-    core, chain, previous = _core(blocks, title), [], blocks[0].element
-    declared = any(_declared_main(block.element) for block in blocks)
+    title, declared = _title(blocks), any(_declared_main(block.element) for block in blocks)
+    core, chain, last_part = _core(blocks, title), [], None
+    usual = _usual_paragraph(blocks[core.first_block : core.end_block])
+    opening = "titled" if core.first_block == title else "plain"
     for number, (text, link_share, element) in enumerate(blocks):
         place = "core" if core.holds(number) else "before" if number < core.first_block else "after"
-        size = min((text.count(" ") + 1).bit_length(), 7)
+        size, deeper = min((text.count(" ") + 1).bit_length(), 7), max(min(element.depth - usual.depth, 2), -1)
+        styled_alike = element.style == usual.style, element.parent.style in (None, usual.parent.style)
         features = [
             *sorted(element.marks),
             f"tag {element.tag}",
             f"parent {element.parent.tag}",
-            f"{place} at depth {max(min(element.depth - core.depth, 4), -1)}",
+            f"{place} at depth {max(min(element.depth - core.depth, 4), -1)} of a {opening} core",
+            f"{place} as {'usual tag' if element.tag == usual.tag else element.tag} {deeper} deeper than usual",
+            f"{place} styled alike {styled_alike}",
             f"size {size}",
             f"links {round(4 * link_share)}",
             "untitled" if title is None else "title" if number == title else f"below title {number > title}",
@@ -106,14 +109,17 @@ def block_chain(blocks: list[Block]) -> list[Step]:
         flags = {
             "side matter": not _SIDE_MATTER.isdisjoint(element.marks),
             "outside the declared article": declared and not _declared_main(element),
+            f"usual paragraph {place} {opening}": element.tag == usual.tag and all(styled_alike) and not deeper,
             "beside controls": element.has_controls or element.parent.has_controls,
+            "beside the title": title is not None and element.parent is blocks[title].element.parent,
             "ends a sentence": text[-1] in ".!?",
             "notice words": size < 7 and _NOTICE_WORDS.search(text.lower()),
         }
-        same_part = element.marks == previous.marks and core.holds(number) == core.holds(number - 1)
-        link = _OTHER_PART if not same_part else _SIBLINGS if element.parent is previous.parent else _SAME_PART
+        part = place, element.marks, link_share > 0.7
+        same_parent = element.parent is blocks[number - 1].element.parent
+        link = _OTHER_PART if part != last_part else _SIBLINGS if same_parent else _SAME_PART
         chain.append((features + [name for name, holds in flags.items() if holds], link))
-        previous = element
+        last_part = part
     return chain
 
 
@@ -122,12 +128,35 @@ def _declared_main(element: Element) -> bool:
     return not _ARTICLE_TAGS.isdisjoint(element.marks) and _SIDE_MATTER.isdisjoint(element.marks) and not is_byline
 
 
+def _title(blocks: list[Block]) -> int | None:
+    """The heading that opens a declared article, or else the last top heading: a logo comes earlier."""
+    headings = [(number, block.element) for number, block in enumerate(blocks) if block.element.tag in ("h1", "h2")]
+    last_top = max((number for number, element in headings if element.tag == "h1"), default=None)
+    declared = next((number for number, block in enumerate(blocks) if _declared_main(block.element)), None)
+    return declared if declared in dict(headings) else last_top
+
+
 def _core(blocks: list[Block], title: int | None) -> Element:
     """The element in which running text gathers most closely, best of all right after the title."""
     weights: dict[Element, float] = defaultdict(float)
-    for text, link_share, element in blocks:
-        weight = len(text) * (1 - link_share) * (1 if _SIDE_MATTER.isdisjoint(element.marks) else 0.02)
-        for ancestor, share in ((element, 0.3), (element.parent, 1), (element.parent.parent, 0.7)):
+    for number, block in enumerate(blocks):
+        element, weight = block.element, _running_text(block)
+        # Text that stands among other blocks belongs to its element, and a paragraph to its parent.
+        container = element if element.holds(number - 1) or element.holds(number + 1) else element.parent
+        for ancestor, share in ((element, 0.3), (container, 1), (container.parent, 0.7)):
             weights[ancestor] += share * weight * (1 if ancestor.tag not in ("", "html", "body") else 0.4)
     after_title = -1 if title is None else title + 1
-    return max(weights, key=lambda element: weights[element] * (4 if element.holds(after_title) else 1))
+    return max(weights, key=lambda element: weights[element] * (6 if element.holds(after_title) else 1))
+
+
+def _running_text(block: Block) -> float:
+    return len(block.text) * (1 - block.link_share) * (1 if _SIDE_MATTER.isdisjoint(block.element.marks) else 0.02)
+
+
+def _usual_paragraph(blocks: list[Block]) -> Element:
+    """An element of the kind that holds the most running text, with more weight on what comes first."""
+    kinds = [(block.element.tag, block.element.style, block.element.depth) for block in blocks]
+    weights: dict[tuple, float] = defaultdict(float)
+    for number, block in enumerate(blocks):
+        weights[kinds[number]] += _running_text(block) / (number + 3)
+    return blocks[kinds.index(max(weights, key=weights.get))].element

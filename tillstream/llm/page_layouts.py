@@ -1,7 +1,8 @@
 """Labelled pages of common layouts, so that an extractor can be trained before anyone has labelled any.
 
 The pages are made up and their words are filler. They show how an article sits among menus,
-sidebars, notices, adverts, forms and comments: in semantic tags, in named divisions, and in bare ones.
+sidebars, notices, adverts, forms and comments: in semantic tags, in named divisions, and in ones
+whose names say nothing.
 """
 
 import random
@@ -35,10 +36,13 @@ class _Layout:
     def __init__(self, pick: random.Random):
         self._pick = pick
         self._semantic, self._named = pick.random() < 0.5, pick.random() < 0.6
-        self._paragraph = pick.choice(("p", "p", "p", "div"))
+        self._styled = self._named or pick.random() < 0.7
+        self._paragraph, self._loose_text = pick.choice(("p", "p", "p", "div")), pick.random() < 0.1
+        self._side_paragraph = pick.choice((self._paragraph, "span"))
 
     def page(self) -> str:
-        title = f"<h1>{self._words(_MAIN_WORD, 2, 12)}</h1>"
+        heading = "h1" if self._pick.random() < 0.85 else "h2"
+        title = f"<{heading}>{self._words(_MAIN_WORD, 2, 12)}</{heading}>"
         title_outside = self._pick.random() < 0.12
         article = title + self._article("") if title_outside else self._article(self._maybe(0.85, title))
         column = article + self._maybe(0.5, self._comments()) + self._maybe(0.3, self._form())
@@ -50,7 +54,7 @@ class _Layout:
         logo = self._other(self._pick.choice(("div", "div", "p", "h1")), 1, 4)
         top = self._maybe(0.6, self._part("header", logo + self._maybe(0.5, self._other("p", 3, 12))))
         top += self._maybe(0.9, self._part("menu", self._links(2))) + self._maybe(0.3, self._advert())
-        legal = self._other(self._paragraph, 3, 40, self._maybe(0.6, "&copy; "))
+        legal = self._other(self._side_paragraph, 3, 40, self._maybe(0.6, "&copy; "))
         bottom = self._maybe(0.9, self._part("footer", self._maybe(0.4, self._links(2)) + legal))
         body = [top, self._maybe_wrapped("".join(middle)), bottom]
         body.insert(self._pick.randint(0, 3), self._maybe(0.5, self._notice()))
@@ -58,14 +62,17 @@ class _Layout:
 
     def _article(self, title: str) -> str:
         parts = [self._passage() for _ in range(self._pick.choice((1, 2, 3, 5, 8, 12)))]
-        for interruption in (self._advert(), self._sidebar(), self._form(), self._notice()):
-            parts.insert(self._pick.randint(1, len(parts)), self._maybe(0.25 * self._named, interruption))
+        if self._pick.random() < 0.25:
+            chunk, size = "section" if self._semantic else "div", self._pick.randint(1, 4)
+            parts = [f"<{chunk}>{''.join(parts[at : at + size])}</{chunk}>" for at in range(0, len(parts), size)]
         if self._pick.random() < 0.2:
-            parts = [f"<section>{''.join(parts[at : at + 3])}</section>" for at in range(0, len(parts), 3)]
-        if self._semantic and self._pick.random() < 0.3:
-            title = f"<header>{title}</header>"
+            parts.insert(self._pick.randint(1, len(parts)), f"<div>{self._other('a', 3, 25)}</div>")
+        for interruption in (self._advert(), self._sidebar(), self._form(), self._notice()):
+            parts.insert(self._pick.randint(1, len(parts)), self._maybe(0.2 * self._styled, interruption))
+        if self._pick.random() < 0.3:
+            title = f"<header>{title}</header>" if self._semantic else f"<div>{title}</div>"
         extras = (self._comments(), self._sidebar(), self._part("footer", self._other("p", 3, 15)))
-        end = self._maybe(0.4 * (self._semantic or self._named), self._pick.choice(extras[not self._named :]))
+        end = self._maybe(0.4, self._pick.choice(extras) if self._styled or self._semantic else extras[0])
         body = self._maybe_wrapped("".join(parts))
         return self._part("content", title + body + self._maybe(0.1, self._links(6)) + end)
 
@@ -83,6 +90,8 @@ class _Layout:
             f"<pre>{text}</pre>",
         )
         plain = f"<{self._paragraph}>{self._pick.choice((text, text, linked))}</{self._paragraph}>"
+        if self._loose_text:
+            plain = text + self._pick.choice(("<br><br>", "<hr>"))
         return self._pick.choice(rarer) if self._pick.random() < 0.25 else plain
 
     def _comments(self) -> str:
@@ -90,17 +99,19 @@ class _Layout:
         signed, answerable = self._pick.random() < 0.7, self._pick.random() < 0.4
         posts = [
             f"<{tag}>{signed * self._other('div', 1, 5)}{self._other('p', 3, 70)}{answerable * '<a>Reply</a>'}</{tag}>"
-            for _ in range(self._pick.randint(1, 6))
+            for _ in range(self._pick.choice((1, 2, 3, 4, 6, 15)))
         ]
         return self._part("comments", self._maybe(0.5, self._other("h3", 0, 1, "Comments ")) + "".join(posts))
 
     def _sidebar(self) -> str:
-        teaser = self._other(self._paragraph, 5, 45)
-        body = self._pick.choice((self._links(8), teaser, teaser + self._links(8)))
+        teaser = self._other(self._side_paragraph, 5, 45)
+        card = "article" if self._semantic else "div"
+        cards = 3 * f"<{card}><h3>{self._other('a', 2, 8)}</h3>{teaser}</{card}>"
+        body = self._pick.choice((self._links(8), teaser, teaser + self._links(8), cards))
         return self._part("sidebar", self._maybe(0.6, self._other(self._pick.choice(("h2", "h3", "h4")), 1, 3)) + body)
 
     def _notice(self) -> str:
-        text = self._other(self._paragraph, 6, 45, self._maybe(0.4, "Cookies "))
+        text = self._other(self._side_paragraph, 6, 45, self._maybe(0.4, "Cookies "))
         return self._part("notice", text + self._maybe(0.5, self._other("button", 1, 2)))
 
     def _advert(self) -> str:
@@ -116,8 +127,9 @@ class _Layout:
 
     def _part(self, purpose: str, inner: str) -> str:
         tag = self._pick.choice(_TAGS[purpose]) if self._semantic else "div"
-        name = f' class="{self._pick.choice(PURPOSE_WORDS[purpose])}"'
-        return f"<{tag}{self._maybe(self._named * (1 if tag in ('div', 'section') else 0.4), name)}>{inner}</{tag}>"
+        word = self._pick.choice(PURPOSE_WORDS[purpose]) if self._named else f"x{list(_TAGS).index(purpose)}"
+        name = f' class="{word}"'
+        return f"<{tag}{self._maybe(self._styled * (1 if tag in ('div', 'section') else 0.4), name)}>{inner}</{tag}>"
 
     def _other(self, tag: str, least: int, most: int, lead: str = "") -> str:
         return f"<{tag}>{lead}{self._words(_OTHER_WORD, least, most)}{self._maybe(0.8 * (most > 8), '.')}</{tag}>"
