@@ -104,13 +104,19 @@ def _words(text: Column) -> Column:
 
 def _matches(texts: DataFrame) -> DataFrame:
     """(`doc_id`, `matches`): each finder's matches, with the words around them and the gap to the one before."""
-    values, gaps, matches = {}, {}, []
+    text, values, gaps, matches = F.col("text"), {}, {}, []
+    # What any match of a kind must contain is far cheaper to look for than its patterns.
+    clued = texts.withColumn("has_digit", text.rlike("[0-9]"))
+    clues = dict.fromkeys(KINDS, F.col("has_digit")) | {
+        "email": text.contains("@") | text.contains("at]") | text.contains("at)"),
+        "ip": F.col("has_digit") | text.contains(":"),
+    }
     for number, finder in enumerate(_FINDERS):
         found, between = f"values_{number}", f"gaps_{number}"
-        values[found] = F.regexp_extract_all("text", F.lit(finder.pattern), 0)
+        values[found] = F.regexp_extract_all(F.when(clues[finder.kind], text).otherwise(""), F.lit(finder.pattern), 0)
         gaps[between] = F.when(F.size(found) > 0, F.split("text", finder.pattern))
         matches.append(_in_context(number, F.col(found), F.col(between)))
-    return texts.withColumns(values).withColumns(gaps).select("doc_id", F.concat(*matches).alias("matches"))
+    return clued.withColumns(values).withColumns(gaps).select("doc_id", F.concat(*matches).alias("matches"))
 
 
 def _in_context(finder: int, values: Column, gaps: Column) -> Column:
