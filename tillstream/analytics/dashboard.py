@@ -93,27 +93,25 @@ class Dashboard:
         )
 
 
-class Summary:
-    """A small digest of a table that is kept current from the rows appended since it was last asked for."""
+@dataclass
+class _Summary:
+    """A small digest of one version of a table. `merge` makes one digest of the rows of two."""
 
-    def __init__(self, table: Table, digest: Change, merge: Change):
-        self.table, self._digest, self._merge = table, digest, merge
-        self._version, self._rows = -1, None
+    table: Table
+    digest: Change
+    merge: Change
+    version: int | None = None
+    rows: DataFrame | None = None
 
-    def as_of(self, version: int) -> DataFrame:
-        if self._rows is None or version != self._version:
-            self._rows, self._version = materialize(self._advanced_to(version)), version
-        return self._rows
-
-    def _advanced_to(self, version: int) -> DataFrame:
+    def advanced_to(self, version: int) -> DataFrame:
         if version < 0:
-            return self._digest(self.table.read().limit(0))
-        if self._rows is not None:
+            return self.digest(self.table.read().limit(0))
+        if self.rows is not None:
             # If rows were replaced, as by a repair, the table has to be read again.
             with suppress(TableConflict):
-                added = self.table.appended(self._version, version).drop("version")
-                return self._merge(union_all([self._rows, self._digest(added)]))
-        return self._digest(self.table.read(version))
+                added = self.table.appended(self.version, version).drop("version")
+                return self.merge(union_all([self.rows, self.digest(added)]))
+        return self.digest(self.table.read(version))
 
 
 def refresh(bronze: Table, silver: Table, recent_count: int = DEFAULT_RECENT_ORDERS) -> Dashboard:
@@ -133,15 +131,18 @@ def refreshes(
         return latest_windows(windows, DISPLAYED_WINDOWS).drop("position")
 
     summaries = [
-        Summary(bronze, _totals_by_dollar, _added_totals),
-        Summary(bronze, newest_orders, newest_orders),
-        Summary(silver, _minute_revenue, _added_minutes),
-        Summary(silver, newest_windows, newest_windows),
+        _Summary(bronze, _totals_by_dollar, _added_totals),
+        _Summary(bronze, newest_orders, newest_orders),
+        _Summary(silver, _minute_revenue, _added_minutes),
+        _Summary(silver, newest_windows, newest_windows),
     ]
-    shown_versions = None
     while True:
-        if (versions := {table: table.latest_version() for table in (bronze, silver)}) != shown_versions:
-            totals, recent, timeline, windows = (summary.as_of(versions[summary.table]) for summary in summaries)
+        versions = {table: table.latest_version() for table in (bronze, silver)}
+        if stale := [summary for summary in summaries if summary.version != versions[summary.table]]:
+            advanced = concurrently(materialize, [summary.advanced_to(versions[summary.table]) for summary in stale])
+            for summary, rows in zip(stale, advanced, strict=True):
+                summary.version, summary.rows = versions[summary.table], rows
+            totals, recent, timeline, windows = (summary.rows for summary in summaries)
             shown = Dashboard(
                 kpis=kpi_summary(totals),
                 categories=revenue_by_category(totals),
@@ -151,7 +152,7 @@ def refreshes(
                 windows=latest_windows_display(windows),
                 recent=recent,
             )
-            shown_versions, shown = versions, shown.export(export_to) if export_to else shown
+            shown = shown.export(export_to) if export_to else shown
         yield shown
 
 
