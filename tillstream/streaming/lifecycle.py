@@ -32,6 +32,7 @@ STUCK_ORDER = schema_of(order_id="string", pending_at="timestamp", deadline="tim
 
 ORDER_BUCKETS = 16
 
+_NOTES_PER_TASK = 1_000_000
 _MILESTONES = schema_of(order_id="string", pending_at="timestamp", progress_at="timestamp")
 
 
@@ -130,10 +131,11 @@ def start_stuck_order_alerts(
         spark = changed.sparkSession
         before, watermark = (run.batch_start(spark, batch.number - back).watermark for back in (1, 0))
         agenda, first_hour, hour = Folder(spark, f"{run.checkpoint}/agenda"), before // HOUR, watermark // HOUR
-        changed, seen = materialize_measuring(changed, first=F.least(F.min("hour"), F.lit(first_hour)))
+        earliest = F.least(F.min("hour"), F.lit(first_hour))
+        changed, seen = materialize_measuring(changed, first=earliest, rows=F.count("*"))
         # A retry notes the same orders again, which changes nothing.
         ahead = changed.where(F.col("hour") >= hour).withColumn("hour", F.lpad("hour", 9, "0"))
-        ahead.hint("rebalance", "hour").write.parquet(agenda.location, "append", partitionBy="hour")
+        ahead.coalesce(seen["rows"] // _NOTES_PER_TASK + 1).write.parquet(agenda.location, "append", partitionBy="hour")
         if not watermark:
             return
         noted = spark.read.schema(_MILESTONES).parquet(*agenda.between(f"hour={first_hour:09d}", f"hour={hour:09d}"))
