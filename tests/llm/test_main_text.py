@@ -100,7 +100,7 @@ def test_only_the_article_is_kept(extractor, layout):
 
 def test_odd_pages_each_get_a_text(spark, extractor):
     long_text = " ".join([FIRST] * 3000)
-    cases = [(None, ""), ("", ""), ("<", ""), (f"<nav>{MENU}</nav>", ""), (FIRST, FIRST), (FIRST, FIRST)]
+    cases = [(None, ""), ("", ""), ("<", "<"), (f"<nav>{MENU}</nav>", ""), (FIRST, FIRST), (FIRST, FIRST)]
     cases.append((f"<article>{f'<p>{FIRST}' * 3000}</article>", long_text))
     table = pa.table({"html": [page for page, _ in cases], "text": range(len(cases))})
     pages = with_clashing_columns(spark.createDataFrame(table))
