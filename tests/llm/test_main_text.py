@@ -2,11 +2,15 @@
 
 import html
 import re
+import time
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import prose, read_rows, with_clashing_columns
@@ -14,7 +18,14 @@ from tillstream.llm import plans
 from tillstream.llm.arrays import in_step
 from tillstream.llm.chain_crf import ChainCrf, marginals
 from tillstream.llm.html_blocks import leaf_blocks
-from tillstream.llm.main_text import LABELLED_PAGE, block_chain, extract_main_text, fit_extractor, starter_pages
+from tillstream.llm.main_text import (
+    LABELLED_PAGE,
+    block_chain,
+    extract_main_text,
+    fit_extractor,
+    label_by_markup,
+    starter_pages,
+)
 from tillstream.llm.page_layouts import labelled_layouts
 from tillstream.operators.frames import small_frame
 
@@ -66,6 +77,38 @@ def test_deep_nesting_and_stray_end_tags_are_tolerated():
     assert texts_of("<div>" * 50_000 + "deep" + "</table>" * 50_000 + "</div>out") == ["deep", "out"]
 
 
+@pytest.mark.parametrize(
+    ("page", "texts"),
+    [
+        ("<p>un<script>a < b</SCRIPT >broken<p>next", ["unbroken", "next"]),
+        ("<p>see <a>this<svg><title>icon</title><path/></svg></a>, then", ["see this, then"]),
+        ("<p>one <x-term>two</x-term>, <picture><source><img></picture>three", ["one two, three"]),
+        ("<x-card>one</x-card><x-card>two</x-card>", ["one", "two"]),
+        ("<head><title>never closed<body><p>text", ["text"]),
+        ("<script src='a.js'/><p>1 < 2 <3<!-->, 4", ["1 < 2 <3, 4"]),
+        ('<p>cut off <a href="http://exa', ["cut off"]),
+        (f"<p title='&#{'1' * 5000};'>&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"]),
+    ],
+    ids=["script", "icon", "inline", "custom blocks", "open title", "brackets", "cut off", "long references"],
+)
+def test_awkward_markup_neither_splits_nor_spoils_a_sentence(page, texts):
+    assert texts_of(page) == texts
+
+
+@pytest.mark.parametrize("unfinished", ["<a ", '<a b="', "<a b='c\"", "<!--", "</", "<?", "<![", "<style>", "<a b = "])
+def test_unfinished_markup_takes_linear_time(unfinished):
+    started = time.process_time()
+    assert texts_of("<p>text" + unfinished * 200_000) == ["text"]
+    assert time.process_time() - started < 5
+
+
+@given(st.lists(st.sampled_from([*"<>/!-='\"& #;1ax", "<p>", "</p>", "<svg>", "</svg>", "<script>", "<body>", "<td>"])))
+def test_any_text_is_a_page(fragments):
+    blocks = leaf_blocks("".join(fragments))
+    assert len(block_chain(blocks)) == len(blocks)
+    assert all(block.text.strip() and block.element.holds(number) for number, block in enumerate(blocks))
+
+
 def test_viterbi_and_marginals_agree_with_all_labellings():
     generator = np.random.default_rng(0)
     for _ in range(20):
@@ -108,6 +151,12 @@ def test_odd_pages_each_get_a_text(spark, extractor):
     assert extract_main_text(pages.limit(0), extractor).collect() == []
 
 
+def test_a_page_in_another_encoding_fails_no_job(spark, extractor):
+    pages = spark.range(1).select(F.lit(b"<article><p>caf\xe9 " + FIRST.encode()).cast("string").alias("html"))
+    assert extract_main_text(pages, extractor).first().text == f"caf\ufffd {FIRST}"
+    assert label_by_markup(pages).first().labels == [True]
+
+
 def test_labels_must_fit_their_page(spark):
     with pytest.raises(ValueError, match="one label for each"):
         fit_extractor(small_frame(spark, [("<p>one<p>two", [True])], LABELLED_PAGE))

@@ -2,21 +2,27 @@
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
 from itertools import accumulate
 from typing import NamedTuple
 
+from tillstream.llm.html_tokens import Tag, html_tokens
+
 # Groups of HTML elements: those within a line, those without content, and those whose content isn't page text.
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small"
-    " span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s"
+    " samp small source span strike strong sub sup time tt u var wbr".split()
 )
-_VOID = frozenset("area base col embed hr input link meta param source track".split())
+_VOID = frozenset("area base col embed hr input link meta param track".split())
 _UNSEEN = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
 _CONTROLS = frozenset("button input select textarea".split())
 
+# The unseen elements that can stand in the middle of a sentence, and the blocks in which custom elements are inline.
+_UNINTERRUPTING = frozenset("noscript script style svg template".split())
+_PHRASING_ONLY = frozenset("h1 h2 h3 h4 h5 h6 p pre".split())
+
 # The open elements whose end tag a start tag implies. Any block-level tag ends a paragraph.
 _IMPLIED_ENDS = {
+    "body": {"head", "title"},
     "li": {"p", "li"},
     "dd": {"p", "dd", "dt"},
     "dt": {"p", "dd", "dt"},
@@ -49,7 +55,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 class Element:
     """A block-level element. `marks` are the telling tags and purposes of itself and its ancestors."""
 
-    def __init__(self, tag: str, attributes: dict[str, str | None], parent: "Element | None", first_block: int):
+    def __init__(self, tag: str, attributes: dict[str, str], parent: "Element | None", first_block: int):
         self.tag, self.style, self.parent = tag, attributes.get("class"), parent or self
         self.marks = _own_marks(tag, attributes)
         self.depth = parent.depth + 1 if parent else 0
@@ -71,12 +77,10 @@ def leaf_blocks(html: str | None) -> list[Block]:
 
     Any text is a page: missing and stray end tags are tolerated, and null has no blocks.
     """
-    parser = _BlockParser()
-    # Browsers read marked sections as comments, whereas the standard parser may reject them.
-    parser.feed((html or "").replace("<![", "<!-["))
-    parser.close()
-    _inherit_marks(parser.elements, parser.blocks)
-    return parser.blocks
+    page = _BlockBuilder()
+    page.read(html or "")
+    _inherit_marks(page.elements, page.blocks)
+    return page.blocks
 
 
 def _inherit_marks(elements: list[Element], blocks: list[Block]) -> None:
@@ -91,57 +95,63 @@ def _inherit_marks(elements: list[Element], blocks: list[Block]) -> None:
             element.marks |= element.parent.marks
 
 
-class _BlockParser(HTMLParser):
+class _BlockBuilder:
     def __init__(self):
-        HTMLParser.__init__(self)
         self.blocks: list[Block] = []
         self.elements: list[Element] = []
         self._open, self._open_tags = [Element("", {}, None, 0)], Counter()
         self._parts, self._link_characters, self._in_link, self._unseen = [], 0, False, 0
 
-    def handle_starttag(self, tag, attrs):
-        if tag == "br":
-            self._parts.append(" ")
-        elif tag in _INLINE:
-            self._in_link |= tag == "a"
-        else:
-            self._end_block()
-            while self._open[-1].tag in _IMPLIED_ENDS.get(tag, () if tag in _UNSEEN else ("p",)):
-                self._close_element()
-            self._open[-1].has_controls |= tag in _CONTROLS
-            if tag not in _VOID:
-                self.elements.append(Element(tag, dict(attrs), self._open[-1], len(self.blocks)))
-                self._open.append(self.elements[-1])
-                self._open_tags[tag] += 1
-                self._unseen += tag in _UNSEEN
-
-    def handle_endtag(self, tag):
-        if tag == "a":
-            self._in_link = False
-        elif self._open_tags[tag]:
-            self._end_block()
-            self._in_link = False
-            while self._close_element() != tag:
-                pass
+    def read(self, html: str) -> None:
+        for token in html_tokens(html):
+            if isinstance(token, str):
+                self._text(token)
+            elif token.is_end:
+                self._end_tag(token.name)
+            elif token.name == "br":
+                self._text(" ")
+            elif token.name in _INLINE or ("-" in token.name and self._open[-1].tag in _PHRASING_ONLY):
+                self._in_link |= token.name == "a" and not self._unseen
+            else:
+                self._start_element(token)
+        while self._open:
+            self._close_element()
 
-    def handle_data(self, data):
+    def _text(self, text: str) -> None:
         if not self._unseen:
-            self._parts.append(data)
-            self._link_characters += len(data.strip()) if self._in_link else 0
+            self._parts.append(text)
+            self._link_characters += len(text.strip()) if self._in_link else 0
 
-    def close(self):
-        HTMLParser.close(self)
-        self._end_block()
-        while self._open:
+    def _start_element(self, tag: Tag) -> None:
+        name = tag.name
+        if name not in _UNINTERRUPTING:
+            self._end_block()
+        while self._open[-1].tag in _IMPLIED_ENDS.get(name, () if name in _UNSEEN else ("p",)):
             self._close_element()
+        self._open[-1].has_controls |= name in _CONTROLS
+        if name not in _VOID:
+            self.elements.append(Element(name, tag.attributes(), self._open[-1], len(self.blocks)))
+            self._open.append(self.elements[-1])
+            self._open_tags[name] += 1
+            self._unseen += name in _UNSEEN
+
+    def _end_tag(self, name: str) -> None:
+        if name == "a":
+            self._in_link = False
+        elif self._open_tags[name]:
+            # An icon leaves the link around it open; the end of a visible block doesn't.
+            self._in_link &= self._unseen > 0
+            while self._close_element() != name:
+                pass
 
     def _end_block(self) -> None:
-        if self._parts:
+        if self._parts and not self._unseen:
             if text := " ".join("".join(self._parts).split()):
                 self.blocks.append(Block(text, min(self._link_characters / len(text), 1), self._open[-1]))
             self._parts, self._link_characters = [], 0
 
     def _close_element(self) -> str:
+        self._end_block()
         element = self._open.pop()
         element.end_block = len(self.blocks)
         self._open_tags[element.tag] -= 1
@@ -149,11 +159,11 @@ class _BlockParser(HTMLParser):
         return element.tag
 
 
-def _own_marks(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
+def _own_marks(tag: str, attributes: dict[str, str]) -> frozenset[str]:
     own = {f"<{tag}>"} if tag in _TELLING_TAGS else set()
     for name, value in attributes.items() if tag not in ("html", "body") else ():
         if name in ("class", "id", "role") and value:
             own.update(filter(None, (_PURPOSE_OF.get(part.lower()) for part in _NAME_PART.findall(value))))
-        elif name == "hidden" or (name == "style" and _INVISIBLE.search(value or "")):
+        elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             own.add("hidden")
     return frozenset(own)

@@ -4,7 +4,7 @@ import re
 from collections import defaultdict
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType
 
@@ -38,7 +38,7 @@ def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
     """Add or replace `text`: the blocks of `html` that `model` takes for the article, joined by spaces.
 
     It is empty for a null page and for one without such blocks. Each row is read on its own and as
-    a whole, however long or broken; nothing is shuffled.
+    a whole, however long or broken; nothing is shuffled. Bytes that aren't UTF-8 read as U+FFFD.
     """
 
     def extract(pages: pa.Array) -> pa.Array:
@@ -49,7 +49,7 @@ def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
             texts.append(" ".join(block.text for block, is_main in zip(blocks, labels, strict=True) if is_main))
         return pa.array(texts, pa.string())
 
-    return pages.withColumn("text", text_function(extract, "string")("html"))
+    return pages.withColumn("text", text_function(extract, "string")(_valid_html()))
 
 
 def fit_extractor(
@@ -60,7 +60,7 @@ def fit_extractor(
     def chains(pages: pa.Array) -> pa.Array:
         return pa.array([block_chain(leaf_blocks(html))[: max_blocks + 1] for html in pages.to_pylist()], _CHAIN)
 
-    chain = text_function(chains, "array<struct<features: array<string>, link: int>>")("html")
+    chain = text_function(chains, "array<struct<features: array<string>, link: int>>")(_valid_html())
     sample = bounded_sample(labelled.where(F.size("labels").between(1, max_blocks)), "html", max_pages)
     examples = sample.select(chain, "labels").collect()
     if any(len(steps) != len(labels) or None in labels for steps, labels in examples):
@@ -80,7 +80,7 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
         labels = ([_declared_main(block.element) for block in leaf_blocks(html)] for html in pages.to_pylist())
         return pa.array([page if any(page) else [] for page in labels], pa.list_(pa.bool_()))
 
-    return pages.select("html", text_function(label, "array<boolean>")("html").alias("labels"))
+    return pages.select("html", text_function(label, "array<boolean>")(_valid_html()).alias("labels"))
 
 
 def block_chain(blocks: list[Block]) -> list[Step]:
@@ -123,6 +123,10 @@ def block_chain(blocks: list[Block]) -> list[Step]:
     return chain
 
 
+def _valid_html() -> Column:
+    return F.make_valid_utf8("html")
+
+
 def _declared_main(element: Element) -> bool:
     is_byline = element.tag != "h1" and not _HEADERS.isdisjoint(element.marks)
     return not _ARTICLE_TAGS.isdisjoint(element.marks) and _SIDE_MATTER.isdisjoint(element.marks) and not is_byline
