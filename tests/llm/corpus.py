@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 from functools import cache
 from pathlib import Path
 
@@ -46,6 +47,9 @@ ODD_ROWS: list[Row] = [
     (11, "x" * 20_000),
 ]
 
+# A third of the rows have no id, and another third share one.
+HOT_ID_ROWS: list[Row] = [((None, 1500, number)[number % 3], prose(5, number)) for number in range(3000)]
+
 # Names that the operators use themselves, and one that needs quoting.
 CLASHING = (
     *("row", "hash", "content", "size", "shard", "slot", "order", "range", "start", "length", "ids", "offset"),
@@ -71,7 +75,11 @@ def read_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
 
 
 def in_id_order(rows: list[Row]) -> list[Row]:
-    return sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, (row[1] or "").encode()))
+    def rank(row: Row) -> tuple:
+        text = (row[1] or "").encode()
+        return row[0] is not None, row[0] or 0, zlib.crc32(text), text
+
+    return sorted(rows, key=rank)
 
 
 @cache

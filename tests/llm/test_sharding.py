@@ -2,17 +2,18 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, documents, prose, read_rows
+from tests.llm.corpus import HOT_ID_ROWS, ODD_ROWS, documents, in_id_order, prose, read_rows
 from tillstream.llm import plans
 from tillstream.llm.sharding import assign_shards, write_shards
 
 
 def expected_shards(rows, shards):
-    sized = [(doc_id, len((text or "").encode()) + 1) for doc_id, text in rows]
+    sized = [(doc_id, len((text or "").encode()) + 1) for doc_id, text in in_id_order(rows)]
     total, before, slots = sum(size for _, size in sized), 0, Counter()
-    for doc_id, size in sorted(sized, key=lambda row: (row[0] is not None, row[0] or 0, row[1])):
+    for doc_id, size in sized:
         shard = (2 * before + size) * shards // (2 * total)
         yield doc_id, size, shard, slots[shard]
         slots[shard] += 1
@@ -26,6 +27,13 @@ def test_odd_rows_are_placed_as_by_one_running_sum(odd_docs, shards):
     assert_same_rows(placed.select("doc_id", "text", "row"), [(*row, "extra") for row in ODD_ROWS])
 
 
+def test_rows_that_share_an_id_or_have_none_are_placed_by_many_tasks(spark, fixed_partitions):
+    placed = assign_shards(documents(spark, HOT_ID_ROWS), 16)
+    found = placed.select("doc_id", "size", "shard", "slot", F.spark_partition_id().alias("task")).collect()
+    assert_same_rows([row[:4] for row in found], expected_shards(HOT_ID_ROWS, 16))
+    assert max(Counter(row.task for row in found).values()) < len(found) / 4
+
+
 def test_the_plan_balances_bytes_to_within_one_document(spark, corpus_dir):
     rows, result = read_rows(corpus_dir, "documents", "doc_id", "text"), plans.balanced_shards(spark, corpus_dir)
     checksums = {doc_id: zlib.crc32(text.encode()) for doc_id, text in rows}

@@ -12,8 +12,9 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, documents, in_id_order, prose, read_rows, token_ids, unpacked
+from tests.llm.corpus import HOT_ID_ROWS, ODD_ROWS, documents, in_id_order, prose, read_rows, token_ids, unpacked
 from tillstream.llm import plans, tokenizing
+from tillstream.llm.packing import cut_pieces
 from tillstream.llm.range_coder import CorruptBlock, decode_block, encode_block
 from tillstream.llm.token_files import read_tokens, write_tokens
 from tillstream.llm.tokenizing import TextEncoder
@@ -105,6 +106,24 @@ def test_odd_rows_come_back_in_id_order(spark, odd_docs, tmp_path, block_ids, fi
     assert_same_rows([(*row[:3], unpacked(row.ids)) for row in found], expected_layout(ODD_ROWS))
 
 
+def test_rows_that_share_an_id_or_have_none_are_coded_by_many_tasks(spark, tmp_path, fixed_partitions):
+    folder = str(tmp_path / "tokens")
+    write_tokens(documents(spark, HOT_ID_ROWS), folder, end_id=0)
+    found = read_tokens(spark, folder).collect()
+    assert_same_rows([(*row[:3], unpacked(row.ids)) for row in found], expected_layout(HOT_ID_ROWS))
+    parts = spark.read.parquet(folder).groupBy("part").agg(F.sum(F.size("doc_ids"))).collect()
+    assert max(count for _, count in parts) < len(found) / 4
+
+
+def test_bytes_that_are_not_utf8_are_coded_as_replacement_characters(spark, tmp_path):
+    # Corrupted for the test: a Latin-1 letter, and a character that is cut off.
+    text = b"caf\xe9 au lait \xe2\x82"
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(text).cast("string").alias("text"))
+    write_tokens(docs, str(tmp_path / "tokens"), end_id=0)
+    for coded in (read_tokens(spark, str(tmp_path / "tokens")), cut_pieces(docs, end_id=0)):
+        assert unpacked(coded.first().ids) == token_ids(text.decode(errors="replace"), 0)
+
+
 def test_a_damaged_file_fails_the_read(spark, tmp_path):
     write_tokens(documents(spark, [(1, "some text")]), str(tmp_path / "good"), end_id=0)
     cut_off = spark.read.parquet(str(tmp_path / "good")).withColumn("code", F.substring("code", 1, 30))

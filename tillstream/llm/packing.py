@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import offsets_of, ranges, to_binary
 from tillstream.llm.prefix_sums import PrefixSums, bisect
-from tillstream.llm.tables import id_and_text, store
+from tillstream.llm.tables import id_and_valid_text, store
 from tillstream.llm.tokenizing import ID_TYPE, shared_encoder
 from tillstream.operators.frames import constant_array
 
@@ -31,7 +31,7 @@ def cut_pieces(
 
     A document is its token ids and then `end_id`, so a null or empty text is one piece of one id.
     `ids` holds little-endian unsigned 32-bit integers. Every row is cut, whether its id repeats or
-    is null. Other columns are ignored.
+    is null. Bytes that aren't UTF-8 read as U+FFFD. Other columns are ignored.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_file)
 
@@ -45,7 +45,7 @@ def cut_pieces(
             columns = [doc_ids.take(owners), starts, lengths, tokens[owners], to_binary(ids, offsets_of(lengths))]
             yield pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
-    return id_and_text(docs).mapInArrow(cut, _PIECE)
+    return id_and_valid_text(docs).mapInArrow(cut, _PIECE)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:

@@ -1,7 +1,10 @@
 """Prefix sums over a whole table, from per-partition totals instead of a sort in one task."""
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import accumulate
+from operator import le, lt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,22 +25,28 @@ class PrefixSums:
     """
 
     key: Column
+    spread: Column
     size: Column
-    cuts: list[int]
+    in_range: Column
     rows_before: list[int]
     size_before: list[int]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Column, size: Column) -> "PrefixSums":
-        """Measure `rows`: one pass over the keys for the cuts, and one for the totals."""
-        wanted = _RANGES_PER_TASK * shuffle_width(rows.sparkSession)
+    def of(cls, rows: DataFrame, key: Column, size: Column, spread: Column | None = None) -> "PrefixSums":
+        """Measure `rows`: one pass over the keys for the cuts, and one for the totals.
+
+        `spread` is an unsigned 32-bit hash. It orders the rows of one key, and divides them among
+        as many ranges as they fill, so that a hot key, be it null, doesn't end up in one task.
+        """
+        wanted, spread = _RANGES_PER_TASK * shuffle_width(rows.sparkSession), F.lit(0) if spread is None else spread
         shares = constant_array([step / wanted for step in range(1, wanted)], "double")
-        cuts = sorted(set(rows.agg(F.percentile_approx(key.cast("long"), shares, 10 * wanted)).first()[0] or ()))
-        totals = rows.groupBy(bisect(cuts, key)).agg(F.count("*"), F.sum(size)).collect()
-        counts, sizes = [0] * (len(cuts) + 1), [0] * (len(cuts) + 1)
-        for number, count, total in totals:
+        quantiles = F.percentile_approx(key.cast("long"), shares, 10 * wanted)
+        cuts, null_share = rows.agg(quantiles, F.avg(key.isNull().cast("int"))).first()
+        in_range = _range_of(key, spread, cuts or [], math.ceil(wanted * (null_share or 0)))
+        counts, sizes = [0] * 2 * wanted, [0] * 2 * wanted
+        for number, count, total in rows.groupBy(in_range).agg(F.count("*"), F.sum(size)).collect():
             counts[number], sizes[number] = count, total
-        return cls(key, size, cuts, [0, *accumulate(counts)], [0, *accumulate(sizes)])
+        return cls(key, spread, size, in_range, [0, *accumulate(counts)], [0, *accumulate(sizes)])
 
     @property
     def total_size(self) -> int:
@@ -46,25 +55,31 @@ class PrefixSums:
     def number(self, rows: DataFrame, *ties: Column) -> DataFrame:
         """The measured rows as (`row` struct, `rows_before`, `size_before`), through one shuffle.
 
-        Rows are ordered by key with nulls first, then by size, then by `ties`.
+        Rows are ordered by key with nulls first, then by spread, by size and by `ties`.
         """
-        order = F.struct(self.key, self.size, *ties).alias("order")
-        in_range = bisect(self.cuts, self.key).alias("range")
-        ranged = rows.select(whole_row(rows), order, self.size.alias("size"), in_range)
+        order = F.struct(self.key, self.spread, self.size, *ties).alias("order")
+        ranged = rows.select(whole_row(rows), order, self.size.alias("size"), self.in_range.alias("range"))
         so_far = Window.partitionBy("range").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
         rows_before = F.get(constant_array(self.rows_before), "range") + F.count("*").over(so_far)
         size_before = F.get(constant_array(self.size_before), "range") + F.zeroifnull(F.sum("size").over(so_far))
         return ranged.select("row", rows_before.alias("rows_before"), size_before.alias("size_before"))
 
 
-def bisect(cuts: list[int], value: Column) -> Column:
-    """How many of the sorted `cuts` are at most `value`; 0 for null."""
+def bisect(cuts: list[int], value: Column, precedes: Callable[[Column, Column], Column] = le) -> Column:
+    """How many of the sorted `cuts` precede `value`, by default those that are at most it; 0 for null."""
     if not cuts:
         return F.lit(0).cast("int")
     steps = constant_array([2**bit for bit in reversed(range(len(cuts).bit_length()))], "int")
     sorted_cuts = constant_array(cuts)
 
     def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(sorted_cuts, passed + step - 1) <= value, passed + step).otherwise(passed)
+        return F.when(precedes(F.get(sorted_cuts, passed + step - 1), value), passed + step).otherwise(passed)
 
     return F.aggregate(steps, F.lit(0), advance)
+
+
+def _range_of(key: Column, spread: Column, cuts: list[int], null_ranges: int) -> Column:
+    """Nulls have the first ranges. A key that equals some cuts may lie in any range that those bound."""
+    first = F.when(key.isNull(), 0).otherwise(null_ranges + bisect(cuts, key, lt))
+    end = F.when(key.isNull(), null_ranges).otherwise(null_ranges + bisect(cuts, key) + 1)
+    return F.shiftright(first * (2**32 - spread) + end * spread, 32).cast("int")

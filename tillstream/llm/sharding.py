@@ -23,12 +23,13 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     misses its share of the bytes by at most the size of the largest document. A document larger
     than a share can leave a shard empty.
 
-    Every row gets its own slot, repeated rows too; null ids come first. Other columns are kept,
-    except those named like the three added ones. The texts are shuffled once.
+    Every row gets its own slot, repeated rows too; null ids come first. Rows of one id are ordered
+    by the CRC-32 of their texts, so that many tasks share them. Other columns are kept, except
+    those named like the three added ones. The texts are shuffled once.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    sums = PrefixSums.of(docs, F.col("doc_id"), stored_size())
+    sums = PrefixSums.of(docs, F.col("doc_id"), stored_size(), F.crc32(whole_text()))
     # In half bytes, so that middles are whole numbers.
     targets = [-(-2 * sums.total_size * shard // shards) for shard in range(1, shards)]
 
@@ -36,7 +37,7 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
         numbered = sums.number(docs.drop(*_ADDED).withColumn("size", stored_size()), *ties)
         return numbered.withColumn("shard", bisect(targets, 2 * F.col("size_before") + F.col("row.size")))
 
-    # This pass moves only ids and sizes.
+    # This pass moves only ids, checksums and sizes.
     firsts = dict(placed().groupBy("shard").agg(F.min("rows_before")).collect())
     first_row = F.get(constant_array([firsts.get(shard, 0) for shard in range(shards)]), "shard")
     return placed(F.xxhash64("text")).select("row.*", "shard", (F.col("rows_before") - first_row).alias("slot"))

@@ -32,6 +32,11 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
+def id_and_valid_text(docs: DataFrame) -> DataFrame:
+    """`id_and_text` for libraries that insist on UTF-8: any other bytes become U+FFFD."""
+    return id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
+
+
 def whole_row(rows: DataFrame) -> Column:
     """All columns as the struct `row`, in which they pass through an operator whatever their names."""
     return F.struct(*map(quoted, rows.columns)).alias("row")

@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from tillstream.llm.arrays import offsets_of, to_binary
 from tillstream.llm.range_coder import decode_block, encode_block
-from tillstream.llm.tables import PARQUET_OPTIONS, id_and_text
+from tillstream.llm.tables import PARQUET_OPTIONS, id_and_valid_text
 from tillstream.llm.tokenizing import shared_encoder
 from tillstream.schemas import schema_of
 
@@ -39,7 +39,8 @@ def write_tokens(
     """Write every document's ids, followed by `end_id`, to a new `folder` by rising `doc_id`.
 
     A block closes with the document that brings it to `block_ids`. A null or empty text is just
-    the end id. Every row is written: null ids come first, and rows of one id are ordered by text.
+    the end id. Every row is written: null ids come first, and rows of one id are ordered by the
+    CRC-32 of their texts, so that many tasks share them. Bytes that aren't UTF-8 read as U+FFFD.
     Other columns are ignored. The texts are shuffled once and tokenized once.
     """
     encoder, layout = shared_encoder(docs.sparkSession, tokenizer_file), to_arrow_schema(BLOCK)
@@ -52,7 +53,8 @@ def write_tokens(
             yield pa.record_batch([[value] for value in row], layout)
             before += len(ids)
 
-    ordered = id_and_text(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ranged = id_and_valid_text(docs).withColumn("spread", F.crc32("text")).repartitionByRange("doc_id", "spread")
+    ordered = ranged.sortWithinPartitions("doc_id", "spread", "text")
     ordered.mapInArrow(encode, BLOCK).write.options(compression="snappy", **PARQUET_OPTIONS).parquet(folder)
 
 
