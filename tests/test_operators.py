@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
-from tillstream.operators import baskets
+from tillstream.operators import baskets, joins
 from tillstream.operators.baskets import Baskets, companions, shared_baskets
 from tillstream.operators.bursts import burst_instants, periods_reached, space_out
 from tillstream.operators.frames import small_frame
 from tillstream.operators.graphs import connected_components, page_rank
-from tillstream.operators.joins import Dimension, lookup
+from tillstream.operators.joins import Dimension, hot_keys, lookup
 from tillstream.operators.ordered import neighbours, running_totals
 from tillstream.operators.percentiles import exact_percentiles
 from tillstream.operators.ranking import number_rows
@@ -68,6 +68,28 @@ def test_a_shuffled_lookup_spreads_identical_rows(spark, without_broadcasts, unm
     assert largest_partition(lookup(rows, spark.range(10), "id")) <= 1600
 
 
+def test_a_shuffled_lookup_matches_hot_keys_of_another_type(spark, without_broadcasts):
+    rows = spark.range(300).select((F.col("id") % 2).cast("int").alias("id"))
+    assert lookup(rows, spark.range(2).union(spark.range(2**40, 2**40 + 1)), "id").count() == 300
+
+
+def test_only_keys_that_fill_a_task_are_hot_wherever_their_rows_lie(spark):
+    number = F.col("id")
+    key = F.when(number % 19 == 0, -1).when(number < 12_000, -2).otherwise(number % 5000)
+    rows = spark.range(200_000, numPartitions=70).select(key.alias("key"), "id")
+    is_hot, is_hot_id = hot_keys(rows, ["key"], ["id"])
+    assert_same_rows(rows.where(is_hot | is_hot_id).select("key").distinct(), [(-1,), (-2,)])
+    assert rows.where(hot_keys(rows.limit(0), ["key"])[0]).isEmpty()
+
+
+def test_the_copies_of_a_dimension_grow_only_in_step_with_the_cluster(spark):
+    rows = spark.range(300_000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 20_000).alias("id"))
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        salts = joins._salts_of_key(rows, ["id"])
+    widest, extra_copies = spark.range(20_000).agg(F.max(salts), F.sum(salts - 1)).first()
+    assert widest >= 1000 and extra_copies < 2000
+
+
 def test_running_totals_match_brute_force(table, rng):
     rows = [(rng.choice(["hot", "hot", f"k{n % 50}"]), rng.choice([7, rng.randrange(300)]), n % 9) for n in range(3000)]
     history = by_key(rows)

@@ -1,5 +1,7 @@
 """Joins of many rows to a dimension whose size isn't known in advance."""
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -10,14 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, NumericType, StringType, TimestampType
 
-from tillstream.operators.frames import materialize_measuring, quoted
+from tillstream.operators.frames import constant_array, materialize_measuring, quoted
 from tillstream.session import shuffle_width
 
 BROADCAST_LIMIT_SETTING = "spark.tillstream.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
-# Spark's frequent-items summary can't look for keys with a smaller share of the rows than this.
+# Looking for keys with a smaller share of the rows than this would take too large a sketch.
 _LEAST_HOT_SHARE = 1e-4
+_SKETCH_GROUPS = 64
+# The parts of a hot key reach tasks by a hash, which is even only if each task gets several.
+_SALTS_PER_TASK = 4
 # A stream's hot keys can't be known beforehand, so all of its keys are split this many ways.
 _STREAM_SALTS = 16
 _HASHABLE = (BinaryType, NumericType, StringType, TimestampType)
@@ -77,11 +82,32 @@ def lookup(
 def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[Column]:
     """For each key, a condition that holds for every value which would overfill a task, found in one pass.
 
-    It may hold for some other values too, but for no more than 10,000 in all.
+    It may also hold for values that would fill a quarter of a task, so for no more than 40,000 in all.
     """
-    hashes = {f"key_{number}": F.xxhash64(*key) for number, key in enumerate(keys)}
-    found = rows.select(*hashes.values()).toDF(*hashes).freqItems(list(hashes), _hot_share(rows)).first()
-    return [key_hash.isin(hot) for key_hash, hot in zip(hashes.values(), found, strict=True)]
+    return [F.xxhash64(*key).isin(list(loads)) for key, loads in zip(keys, _hot_loads(rows, keys), strict=True)]
+
+
+def _hot_loads(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[dict[int, float]]:
+    """For each key, the hashes of its hot values with about how many tasks each would fill, heaviest first.
+
+    Frequent-items sketches are merged in groups of partitions, so that no task gets them all. A hot
+    value has at least half of a task's rows in the groups where it has half the hot share.
+    """
+    share, names = _hot_share(rows), [f"key_{number}" for number in range(len(keys))]
+    # A sketch that tracks so many values overestimates none by a quarter of the hot share.
+    limits = F.lit(math.ceil(4 / share)), F.lit(math.ceil(12 / share))
+    sketches = (F.call_function("approx_top_k", F.col(name), *limits).alias(name) for name in names)
+    hashed = rows.select(F.spark_partition_id() % _SKETCH_GROUPS, *(F.xxhash64(*key) for key in keys))
+    groups = hashed.toDF("group", *names).groupBy("group").agg(F.count("*").alias("rows"), *sketches)
+    frequent = (F.filter(name, lambda value: value["count"] >= share / 2 * F.col("rows")).alias(name) for name in names)
+    found = groups.select("rows", *frequent).collect()
+    task_rows = share * sum(group.rows for group in found)
+
+    def loads(name: str) -> dict[int, float]:
+        counts = sum((Counter(dict(group[name])) for group in found), Counter())
+        return {value: count / task_rows for value, count in counts.most_common() if count >= task_rows / 2}
+
+    return list(map(loads, names))
 
 
 def _row_bytes(frame: DataFrame) -> Column:
@@ -104,9 +130,16 @@ def _salted_join(rows: DataFrame, dimension: DataFrame, key: list[str], how: str
 
 
 def _salts_of_key(rows: DataFrame, key: list[str]) -> Column:
-    """How many ways to split a key: widely if it would overfill a task, otherwise not at all."""
-    (is_hot,) = hot_keys(rows, key)
-    return F.when(is_hot, round(1 / _hot_share(rows))).otherwise(1)
+    """How many ways to split a key: in proportion to its rows if it is hot, otherwise not at all.
+
+    So the copies of dimension rows add up to a few per task, however many keys are hot.
+    """
+    (loads,) = _hot_loads(rows, [key])
+    # Equal numbers of different types hash differently, and both sides must split a key alike.
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
+    ways = constant_array([math.ceil(_SALTS_PER_TASK * load) for load in loads.values()], "int")
+    ways_of_key = F.map_from_arrays(constant_array(list(loads)), ways)[key_hash]
+    return F.when(key_hash.isin(list(loads)), ways_of_key).otherwise(1)
 
 
 def _hot_share(rows: DataFrame) -> float:
