@@ -25,12 +25,14 @@ from tillstream.llm.texts import text_function
 from tillstream.operators.frames import materialize, materialize_measuring
 from tillstream.operators.graphs import connected_components
 from tillstream.operators.joins import Dimension, hot_keys, lookup
+from tillstream.session import shuffle_width
 
 NEAR_DUPLICATE = Similarity(words=5, percent=80)
 BLOCK_SHINGLES = 200_000
 
 # What a set weighs in a block besides its shingles, so that a block of tiny sets stays small too.
 _SET_OVERHEAD = 100
+_LEAST_BLOCK_SHINGLES = 10_000
 _FINGERPRINT_BITS = 48
 _MEMBER = ("canopy", "set_id", "cost", "sharable", "label")
 _BANDS = "array<struct<band: int, spare: int, subsets: array<long>>>"
@@ -144,7 +146,10 @@ def _canopies(sets: DataFrame, similarity: Similarity, block_shingles: int) -> t
         .agg(F.sum("cost").alias("cost"))
         .select((F.col("rank") % 2**56).alias("set_id"), "canopy", "cost")
     )
-    members = materialize(chosen.join(sets.drop("text"), "set_id"))
+    members, total = materialize_measuring(chosen.join(sets.drop("text"), "set_id"), weight=_weight())
+    # Blocks shrink when there is too little work to give every task a full one.
+    even_share = (total["weight"] or 0) // shuffle_width(sets.sparkSession)
+    block_shingles = min(block_shingles, max(even_share, _LEAST_BLOCK_SHINGLES))
     # The set with the fewest rare subsets to choose from is the most typical one.
     hub = F.max(F.struct("cost", "set_id"))["set_id"].alias("hub")
     blocks = _blocks_needed(block_shingles).alias("blocks")
@@ -167,10 +172,13 @@ def _with_lists(postings: DataFrame) -> DataFrame:
     return joined.withColumns({name: F.coalesce(name, value.over(same_list)) for name, value in summary.items()})
 
 
+def _weight() -> Column:
+    return F.sum(F.col("n_shingles") + _SET_OVERHEAD)
+
+
 def _blocks_needed(block_shingles: int) -> Column:
     """An aggregate over sets. However large they are, a block gets a few of them."""
-    by_weight = F.sum(F.col("n_shingles") + _SET_OVERHEAD) / block_shingles
-    return F.ceil(F.least(by_weight, F.count("*") / 4))
+    return F.ceil(F.least(_weight() / block_shingles, F.count("*") / 4))
 
 
 def _block_among(blocks: str) -> Column:
