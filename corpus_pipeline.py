@@ -5,6 +5,7 @@ Each stage takes `(spark, docs, sf_dir)`, where the folder `sf_dir` holds `docum
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tillstream.llm.near_duplicates import drop_near_duplicates
 from tillstream.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from tillstream.llm.plans import SEQUENCE_END_ID
 from tillstream.llm.quality import drop_low_quality, fit_quality
-from tillstream.llm.tables import PARQUET_OPTIONS, read_table, store
+from tillstream.llm.tables import PARQUET_OPTIONS, read_table, store, store_once
 from tillstream.session import build_session
 
 
@@ -61,13 +62,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
+    """`run`, keeping the stages' results in `work` and skipping those that are already there.
+
+    A `work` folder belongs to one input: changes to the tables in `sf_dir` aren't noticed.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = store_once(spark, work, name, partial(stage, spark, docs, sf_dir))
+    return docs
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus into training sequences.")
     parser.add_argument("data", help="the folder with documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the sequences")
-    args = parser.parse_args()
-    sequences = assemble_sequences(run(build_session("corpus-pipeline"), args.data), pad_id=SEQUENCE_END_ID)
-    sequences.write.options(**PARQUET_OPTIONS).parquet(args.output)
+    parser.add_argument("--work", help="keep the stages' results here, and go on after the last finished one")
+    args, spark = parser.parse_args(), build_session("corpus-pipeline")
+    pieces = resume(spark, args.data, args.work) if args.work else run(spark, args.data)
+    assemble_sequences(pieces, pad_id=SEQUENCE_END_ID).write.options(**PARQUET_OPTIONS).parquet(args.output)
 
 
 if __name__ == "__main__":

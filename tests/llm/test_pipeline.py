@@ -56,3 +56,24 @@ def test_the_command_writes_sequences_of_exactly_the_clean_documents(spark, plan
     assert {len(unpacked(row.ids)) for row in sequences} == {2048}
     packed = [token for row in sequences for token in unpacked(row.ids)[: sum(row.lengths)]]
     assert sorted(packed) == sorted(token for text in CLEAN.values() for token in token_ids(text, 1))
+
+
+def test_a_broken_run_goes_on_after_its_last_finished_stage(spark, planted_dir, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name, condition):
+        def apply(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, apply
+
+    first = stage("first", "doc_id < 10")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", "isnull(assert_true(doc_id < 5, 'lost'))")])
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.resume(spark, planted_dir, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", "doc_id > 6")])
+    for _ in range(2):
+        kept = corpus_pipeline.resume(spark, planted_dir, str(tmp_path))
+        assert sorted(row.doc_id for row in kept.collect()) == [7, 8, 9]
+    assert started == ["first", "second", "second"]

@@ -1,5 +1,8 @@
 """Reading a corpus's tables, and keeping intermediate results where they outlive any executor."""
 
+from collections.abc import Callable
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,10 +53,27 @@ def fold_of(folds: int) -> Column:
 def store(frame: DataFrame, label: str) -> DataFrame:
     """Compute `frame` once into a compressed table in the shared folder, whose readers can skip columns."""
     folder = new_workspace(frame.sparkSession, label).location
-    frame.write.options(compression="zstd", **PARQUET_OPTIONS).parquet(folder)
+    _write(frame, folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def store_once(spark: SparkSession, folder: str, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that `folder` holds under `label`; `compute` is called only if no run has finished it.
+
+    Each attempt writes to a new place, which is noted once it is whole, so a broken one is never read.
+    """
+    work = Folder(spark, folder)
+    if not work.exists(f"finished/{label}"):
+        attempt = f"{label}-{uuid4().hex}"
+        _write(compute(), work / attempt)
+        work.write_once(f"finished/{label}", attempt)
+    return spark.read.parquet(work / work.read_note(f"finished/{label}"))
+
+
+def _write(frame: DataFrame, folder: str) -> None:
+    frame.write.options(compression="zstd", **PARQUET_OPTIONS).parquet(folder)
+
+
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """At most `limit` rows, those whose `key` has the least hashes; all rows if there are no more."""
     draw = F.pmod(F.xxhash64(key), F.lit(2**40)) / 2**40
