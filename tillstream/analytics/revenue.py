@@ -1,12 +1,13 @@
 """Revenue and order volume over time and across the shop's dimensions. Only finite amounts count."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import HALF_CENT, finite, finite_sum, is_finite, revenue_ratio, sum_or_zero
 from tillstream.functions.times import DAY, MINUTE, floor_div, period_index, period_start, utc_date
 from tillstream.operators.joins import lookup
 from tillstream.operators.percentiles import exact_percentiles
+from tillstream.session import shuffle_width
 
 _MINUTES_PER_DAY = DAY // MINUTE
 
@@ -26,8 +27,9 @@ def cube(bronze: DataFrame) -> DataFrame:
     `rolled_up` tells a left-out dimension from a null value: it adds 4 for the date, 2 for the
     category and 1 for the status.
 
-    `DataFrame.cube` would shuffle eight copies of every row to count distinct buyers. Here a buyer's
-    rows, at most one per cell, are brought together first, so the copies never leave their task.
+    `DataFrame.cube` would hold eight copies of every buyer's rows to count distinct buyers. Here a
+    buyer is credited to just one of the cells that a subset merges. Such counts add up like the other
+    measures, so only the cells' totals are copied.
     """
     dimensions = list(_CUBE_DIMENSIONS)
     per_buyer = (
@@ -39,19 +41,28 @@ def cube(bronze: DataFrame) -> DataFrame:
             F.count(finite("amount")).alias("priced_orders"),
         )
     )
+    marks = {f"credited_{rolled_up}": first for rolled_up, first in enumerate(_first_cells_of_buyer())}
+    cells = (
+        # A fixed width, since adaptive execution would go by compressed bytes, not by what the sorts hold.
+        per_buyer.repartition(shuffle_width(bronze.sparkSession), "user_id")
+        .withColumns(marks)
+        .groupBy(*dimensions)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("orders", "revenue", "priced_orders")),
+            F.array(*(F.count(F.when(F.col(name), F.col("user_id"))) for name in marks)).alias("credited"),
+        )
+    )
     left_out = {name: F.col("rolled_up").bitwiseAND(flag) != 0 for name, flag in _CUBE_DIMENSIONS.items()}
-    buyers_in_cells = (
-        per_buyer.repartition("user_id")
-        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(dimensions))))))
+    return (
+        cells.select("*", F.posexplode("credited").alias("rolled_up", "buyers"))
         .withColumns({name: F.when(~left_out[name], F.col(name)) for name in dimensions})
-        .groupBy("rolled_up", *dimensions, "user_id")
-        .agg(*(F.sum(name).alias(name) for name in ("orders", "revenue", "priced_orders")))
-    )
-    return buyers_in_cells.groupBy("rolled_up", *dimensions).agg(
-        F.sum("orders").alias("orders"),
-        F.count("user_id").alias("buyers"),
-        sum_or_zero("revenue").alias("total_revenue"),
-        F.try_divide(F.sum("revenue"), F.sum("priced_orders")).alias("avg_order_value"),
+        .groupBy("rolled_up", *dimensions)
+        .agg(
+            F.sum("orders").alias("orders"),
+            sum_or_zero("buyers").alias("buyers"),
+            sum_or_zero("revenue").alias("total_revenue"),
+            F.try_divide(F.sum("revenue"), F.sum("priced_orders")).alias("avg_order_value"),
+        )
     )
 
 
@@ -148,3 +159,21 @@ def _minute_totals(bronze: DataFrame) -> DataFrame:
         .groupBy(period_index("event_time", MINUTE).alias("minute"))
         .agg(F.count("*").alias("orders"), finite_sum("amount").alias("revenue"))
     )
+
+
+def _first_cells_of_buyer() -> list[Column]:
+    """For each value of `rolled_up`, whether a cell is its buyer's first among those merged with it.
+
+    Needs one row per buyer and cell. Every subset of three dimensions leads one of their rotations,
+    so three sorts serve all eight subsets.
+    """
+    dimensions, firsts = list(_CUBE_DIMENSIONS), {0: F.lit(True)}
+    for turn in range(len(dimensions)):
+        rotation = dimensions[turn:] + dimensions[:turn]
+        buyer = Window.partitionBy("user_id").orderBy(*rotation)
+        rolled_up, is_first = sum(_CUBE_DIMENSIONS.values()), F.row_number().over(buyer) == 1
+        for name in rotation:
+            firsts.setdefault(rolled_up, is_first)
+            rolled_up -= _CUBE_DIMENSIONS[name]
+            is_first = is_first | ~F.lag(name).over(buyer).eqNullSafe(F.col(name))
+    return [firsts[rolled_up] for rolled_up in range(2 ** len(dimensions))]
