@@ -1,16 +1,18 @@
 """How the streaming jobs behave across micro-batches, crashes and restarts."""
 
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
+from itertools import product
 from operator import add
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.builders import at, event, frame, record, records_frame
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tillstream.cli import STREAM_JOBS
-from tillstream.functions.times import MINUTE
+from tillstream.functions.times import MINUTE, epoch_micros
 from tillstream.plans import sql, streams
 from tillstream.schemas import BRONZE, CATEGORY_PRICES, PRODUCT_CATALOG, SILVER, STATUSES, TOPIC_RECORD
 from tillstream.sources.parquet_table import ParquetTable
@@ -53,6 +55,9 @@ class Job:
     def rows_in_state(self):
         return sum(operator.numRowsTotal for operator in self.query.lastProgress.stateOperators)
 
+    def state(self):
+        return self.spark.read.load(self.run.checkpoint, "statestore")
+
 
 @pytest.fixture
 def job(spark, tmp_path):
@@ -283,6 +288,60 @@ def test_bursts_and_quiet_periods_reach_across_batches(job):
     assert_same_rows(rows, [("u", at("00:00:50"), 5), ("u", at("00:10:50"), 6)])
 
 
+def test_a_buyers_orders_are_stored_once_per_window_and_two_minutes_to_a_row(job):
+    alerts = job(velocity.start_velocity_alerts, velocity.VELOCITY_ALERT)
+    alerts.feed(*placed(*(f"00:00:{second}" for second in range(0, 600, 10))))
+    order_ids = F.regexp_count(F.hex("value.buf"), F.hex(F.lit("o00:00:")))
+    held = alerts.state().groupBy("key.window").agg(F.sum(order_ids), F.max(order_ids))
+    assert set(rows_of(held.drop("window"))) == {(60, 12)}
+
+
+def test_only_the_minutes_that_a_new_order_reaches_are_examined_again(job, monkeypatch):
+    alerts = job(velocity.start_velocity_alerts, velocity.VELOCITY_ALERT)
+    alerts.feed(*placed(*(f"00:00:{second}" for second in range(0, 600, 10))))
+    examined, burst_instants = [], velocity.burst_instants
+
+    def noting(events, *rule):
+        examined.extend(rows_of(events.groupBy("period").count()))
+        return burst_instants(events, *rule)
+
+    monkeypatch.setattr(velocity, "burst_instants", noting)
+    alerts.feed(*placed("00:04:05"))
+    assert_same_rows(examined, [(epoch_micros(at(minute)) // MINUTE, 13) for minute in ("00:04", "00:05")])
+
+
+def test_any_order_completes_a_burst_wherever_the_minute_ends(job):
+    alerts = job(velocity.start_velocity_alerts, velocity.VELOCITY_ALERT)
+    first, last, expected = [], [], []
+    for begin, missing in product(range(0, 120, 10), range(5)):
+        times, buyer = [f"00:00:{begin + step}" for step in (0, 15, 30, 45, 59.999999)], f"u{begin}-{missing}"
+        burst = placed(*times, user_id=buyer)
+        last.append(burst.pop(missing))
+        first += burst
+        expected.append((buyer, at(times[-1]), 5))
+    assert alerts.feed(*first).count() == 0
+    assert_same_rows(alerts.feed(*last), expected)
+
+
+def test_bursts_count_different_order_ids_that_have_a_buyer_and_a_time(job):
+    alerts = job(velocity.start_velocity_alerts, velocity.VELOCITY_ALERT)
+    times = ["00:01:30", "00:01:45", "00:02:00", "00:02:15", "00:02:29"]
+    around_epoch = [datetime.fromtimestamp(second, timezone.utc) for second in range(-3, 2)]
+    # The broken payloads are made up for the test.
+    assert alerts.feed(None, b"", b"no order").count() == 0
+    rows = alerts.feed(
+        *placed(*times, user_id=None),
+        *placed(*times[:4], None, user_id="no time"),
+        *placed(*times[:4], "00:02:30", user_id="too slow"),
+        *placed(*times[:4] * 3, user_id="resent"),
+        *(event("one", time, user_id="one id") for time in times),
+        *(event(name, time, user_id="no id") for name, time in zip([*"abcd", None], times, strict=True)),
+        *(event(name, "00:02", user_id="") for name in ["", *"abcde"]),
+        *placed(*around_epoch, user_id="early"),
+    )
+    assert_same_rows(rows, [("", at("00:02"), 6), ("early", around_epoch[-1], 5)])
+
+
 @pytest.mark.parametrize(
     ("name", "options", "delayed_by"),
     [

@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.times import MINUTE, interval_text, shift_time
+from tillstream.functions.times import MINUTE, floor_div, interval_text, shift_time
 from tillstream.operators.bursts import burst_instants, periods_reached, space_out
 from tillstream.operators.frames import materialize_measuring
 from tillstream.schemas import schema_of
@@ -35,23 +35,16 @@ def start_velocity_alerts(
 ) -> StreamingQuery:
     """Append `VELOCITY_ALERT` rows in the micro-batch that completes a burst, without waiting.
 
-    Spark's state holds each buyer's orders by period, which splits a busy buyer and drops resends
+    Spark's state holds each buyer's orders by block of time, which splits a busy buyer and drops resends
     before the shuffle. It expires by the job's own clock, so no order is ever too late and no sender's
     clock affects another buyer. Earlier alerts are remembered by the table itself.
     """
     at, arrived = F.unix_micros("event_time").alias("at"), F.current_timestamp().alias("arrived")
-    periods = (
+    orders = (
         as_orders(source)
         .dropna(subset=["user_id", "event_time"])
         .select(F.col("user_id").alias("key"), F.col("order_id").alias("item"), at, arrived)
-        .withColumn("period", F.explode(periods_reached(F.col("at"), rule.span)))
-        .withWatermark("arrived", interval_text(MINUTE))
-        .groupBy("key", "period", F.window("arrived", interval_text(2 * rule.memory), interval_text(rule.memory)))
-        .agg(F.collect_set(F.struct("item", "at")).alias("orders"), F.max("arrived").alias("now"))
     )
-    # Of the two windows that are open, the older one holds all that the newer one does.
-    in_older_window = F.col("now") >= shift_time("window.start", rule.memory)
-    busy = periods.where(in_older_window & (F.size("orders") >= rule.min_orders))
 
     def raise_alerts(events: DataFrame, batch: BatchId) -> None:
         events, seen = materialize_measuring(events, first=F.min("at") - rule.quiet, last=F.max("at") + rule.quiet)
@@ -62,5 +55,45 @@ def start_velocity_alerts(
         raised = space_out(burst_instants(events, rule.span, rule.min_orders), earlier, rule.quiet)
         alerts.append(raised.select("key", F.timestamp_micros("at"), "items").toDF(*VELOCITY_ALERT.names), batch)
 
-    events = busy.select("key", "period", F.inline("orders"))
+    events = _events_to_examine(_blocks(orders, rule), rule)
     return start(events, raise_alerts, run, "update", LARGE_STATE | NO_IDLE_BATCHES)
+
+
+def _blocks(orders: DataFrame, rule: VelocityRule) -> DataFrame:
+    """The state: each buyer's `orders` per block of two periods and window of arrival.
+
+    An order is stored only in its own block. A burst with it may reach into the nearer neighbour, which
+    just counts the order. That changes the neighbour's row, so Spark emits both blocks.
+    """
+    at, block, length = F.col("at"), F.col("block"), 2 * rule.span
+    within_span = F.array(floor_div(at - rule.span, length), floor_div(at + rule.span, length))
+
+    def if_changed(period: Column) -> Column:
+        last_change = F.max(F.when(F.array_contains("periods", period), F.col("arrived")))
+        return F.when(last_change >= F.current_timestamp(), period)
+
+    return (
+        orders.withColumn("periods", periods_reached(at, rule.span))
+        .withColumn("block", F.explode(within_span))
+        .withColumn("order", F.when(floor_div(at, length) == block, F.struct("item", "at")))
+        .withWatermark("arrived", interval_text(MINUTE))
+        .groupBy("key", "block", F.window("arrived", interval_text(2 * rule.memory), interval_text(rule.memory)))
+        .agg(
+            F.collect_set("order").alias("orders"),
+            F.count("*").alias("orders_nearby"),
+            # A block's orders are recent in its own two periods and in the one after them.
+            F.array(*(if_changed(2 * block + step) for step in range(3))).alias("changed_periods"),
+        )
+    )
+
+
+def _events_to_examine(blocks: DataFrame, rule: VelocityRule) -> DataFrame:
+    """The orders that may belong to a burst, once for each of their periods that the micro-batch changed."""
+    # Of the two windows that are open, the older one holds all that the newer one does.
+    in_older_window = F.current_timestamp() >= shift_time("window.start", rule.memory)
+    periods = F.array_intersect(periods_reached(F.col("at"), rule.span), "changed_periods")
+    return (
+        blocks.where(in_older_window & (F.col("orders_nearby") >= rule.min_orders))
+        .select("key", "changed_periods", F.inline("orders"))
+        .select("key", F.explode(periods).alias("period"), "item", "at")
+    )
