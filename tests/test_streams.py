@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, event, frame, record, records_frame
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tillstream.cli import STREAM_JOBS
-from tillstream.functions.times import MINUTE, epoch_micros
+from tillstream.functions.times import MINUTE, epoch_micros, shift_time
 from tillstream.plans import sql, streams
 from tillstream.schemas import BRONZE, CATEGORY_PRICES, PRODUCT_CATALOG, SILVER, STATUSES, TOPIC_RECORD
 from tillstream.sources.parquet_table import ParquetTable
@@ -40,6 +40,13 @@ class Job:
         finish(self.query)
         return self.table.read()
 
+    def feed_after(self, minutes, *payloads):
+        """Like `feed`, with the job's clock put forward."""
+        clock = shift_time(F.current_timestamp(), minutes * MINUTE)
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(F, "current_timestamp", lambda: clock)
+            return self.feed(*payloads)
+
     def crash_after(self, owner, method, *payloads):
         """Like `feed`, but fail once `owner.method` has done its work, before progress is saved."""
         original = getattr(owner, method)
@@ -296,6 +303,38 @@ def test_a_buyers_orders_are_stored_once_per_window_and_two_minutes_to_a_row(job
     assert set(rows_of(held.drop("window"))) == {(60, 12)}
 
 
+def test_the_first_backlog_fills_one_window_of_arrival(job):
+    alerts = job(velocity.start_velocity_alerts, velocity.VELOCITY_ALERT)
+    alerts.feed(*placed("00:00:10", "00:00:10", None), *placed("00:00:10", user_id=None))
+    # The one order that counts is in its own block and is counted by the nearer neighbour.
+    assert alerts.rows_in_state() == 2
+    assert alerts.state().select("key.window").distinct().count() == 1
+
+
+@pytest.mark.parametrize(("first", "second"), [(0, 25), (25, 50), (50, 75), (-5, 5), (0, -5)])
+def test_orders_read_within_the_memory_count_together_at_any_age_of_the_job(job, first, second):
+    alerts = job(velocity.start_velocity_alerts, velocity.VELOCITY_ALERT)
+    times = ["00:01:50", "00:01:55", "00:02:00", "00:02:05"]
+    assert alerts.feed_after(first, *placed(*times, *times, None), *placed("00:02:01", user_id=None)).isEmpty()
+    assert_same_rows(alerts.feed_after(second, *placed(times[0], "00:02:10")), [("u", at("00:02:10"), 5)])
+
+
+def test_the_first_backlog_is_forgotten_like_any_other_orders(job):
+    alerts = job(velocity.start_velocity_alerts, velocity.VELOCITY_ALERT)
+    alerts.feed(*placed("00:00:01", "00:00:02", "00:00:03", "00:00:04"), event(user_id="gone"))
+    alerts.feed_after(65, *placed("00:00:05"))
+    assert alerts.feed_after(66, *placed("00:00:06")).isEmpty()
+    assert_same_rows(alerts.state().select("key.key").distinct(), [("u",)])
+
+
+def test_a_checkpoint_that_lacks_its_first_start_keeps_its_orders(job):
+    alerts = job(velocity.start_velocity_alerts, velocity.VELOCITY_ALERT)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Run, "first_start", lambda run, spark: 0)
+        alerts.feed(*placed("00:00:01", "00:00:02", "00:00:03", "00:00:04"))
+    assert_same_rows(alerts.feed(*placed("00:00:05")), [("u", at("00:00:05"), 5)])
+
+
 def test_only_the_minutes_that_a_new_order_reaches_are_examined_again(job, monkeypatch):
     alerts = job(velocity.start_velocity_alerts, velocity.VELOCITY_ALERT)
     alerts.feed(*placed(*(f"00:00:{second}" for second in range(0, 600, 10))))

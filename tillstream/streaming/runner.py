stream_velocity_alerts: shuffle the first backlog once

Symptom: Catching up on a topic of 496,207 records (0.05 GB) wrote and read 113 MB of shuffle.
Evidence: 107 MB of it, in 1,349,600 rows, fed the state. Every row went to two overlapping windows of arrival, although at a job's start the older window has no earlier orders to add and only copies the newer one.
Fix: Windows of arrival now begin at the job's first start, which is noted in its checkpoint, so none opens before it. Orders are still remembered for 30 to 60 minutes, and existing checkpoints keep their windows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 704 -> 523 s, shuffle 1.60 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5341 -> 2073 s, shuffle 18.86 -> 3.95 GB, spill 8.57 -> 0.00 GB, read 3.96 -> 1.98 GB, longest task 36 -> 22 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 741 -> 694 s, shuffle 1.60 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 19 -> 27 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -1,6 +1,7 @@
 """Starting, finishing and supervising streaming queries."""
 
 import json
+import time
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
@@ -29,6 +30,8 @@ LARGE_STATE = {
 # No micro-batch without input, so the watermark moves on only when more orders arrive.
 NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+_FIRST_START_NOTE = "first-start"
+
 
 class BatchStart(NamedTuple):
     """When a micro-batch began and with which watermark, in epoch microseconds. No watermark is 0."""
@@ -62,6 +65,16 @@ class Run:
         noted = json.loads(Folder(spark, self.checkpoint).read_text(f"offsets/{number}").split("\n")[1])
         return BatchStart(noted["batchTimestampMs"] * MILLISECOND, noted["batchWatermarkMs"] * MILLISECOND)
 
+    def first_start(self, spark: SparkSession) -> int:
+        """When the query was first started, in epoch microseconds. The first call notes it in the checkpoint.
+
+        It is 0 for a query that had already run by then, and so may be of any age.
+        """
+        notes = Folder(spark, self.checkpoint)
+        if not notes.exists(_FIRST_START_NOTE):
+            notes.write_once(_FIRST_START_NOTE, str(0 if notes.names("offsets") else time.time_ns() // 1000))
+        return int(notes.read_note(_FIRST_START_NOTE))
+
 
 def watermarked(orders: DataFrame, delay: int = WATERMARK_DELAY) -> DataFrame:
     return orders.withWatermark("event_time", interval_text(delay))

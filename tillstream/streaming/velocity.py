@@ -39,6 +39,7 @@ def start_velocity_alerts(
     before the shuffle. It expires by the job's own clock, so no order is ever too late and no sender's
     clock affects another buyer. Earlier alerts are remembered by the table itself.
     """
+    first_start = run.first_start(source.sparkSession)
     at, arrived = F.unix_micros("event_time").alias("at"), F.current_timestamp().alias("arrived")
     orders = (
         as_orders(source)
@@ -55,11 +56,28 @@ def start_velocity_alerts(
         raised = space_out(burst_instants(events, rule.span, rule.min_orders), earlier, rule.quiet)
         alerts.append(raised.select("key", F.timestamp_micros("at"), "items").toDF(*VELOCITY_ALERT.names), batch)
 
-    events = _events_to_examine(_blocks(orders, rule), rule)
+    events = _events_to_examine(_blocks(orders, rule, first_start), rule, first_start)
     return start(events, raise_alerts, run, "update", LARGE_STATE | NO_IDLE_BATCHES)
 
 
-def _blocks(orders: DataFrame, rule: VelocityRule) -> DataFrame:
+def _in_arrival_windows(orders: DataFrame, memory: int, first_start: int) -> DataFrame:
+    """Each order once per open `window`. One opens every `memory` from `first_start` on and lasts twice as long.
+
+    The older of two open windows joins new orders to those read before the newer one opened. At first there
+    are none, so the backlog that a job begins with is shuffled and stored for a single window.
+    """
+    opening = F.timestamp_micros(F.lit(first_start))
+    window = F.window("arrived", *map(interval_text, (2 * memory, memory, first_start % memory)))
+    return (
+        # A clock that is set back must not leave an order without a window.
+        orders.withColumn("arrived", F.greatest("arrived", opening))
+        .withWatermark("arrived", interval_text(MINUTE))
+        .select("*", window)
+        .where(F.col("window.start") >= opening)
+    )
+
+
+def _blocks(orders: DataFrame, rule: VelocityRule, first_start: int) -> DataFrame:
     """The state: each buyer's `orders` per block of two periods and window of arrival.
 
     An order is stored only in its own block. A burst with it may reach into the nearer neighbour, which
@@ -73,11 +91,11 @@ def _blocks(orders: DataFrame, rule: VelocityRule) -> DataFrame:
         return F.when(last_change >= F.current_timestamp(), period)
 
     return (
-        orders.withColumn("periods", periods_reached(at, rule.span))
+        _in_arrival_windows(orders, rule.memory, first_start)
+        .withColumn("periods", periods_reached(at, rule.span))
         .withColumn("block", F.explode(within_span))
         .withColumn("order", F.when(floor_div(at, length) == block, F.struct("item", "at")))
-        .withWatermark("arrived", interval_text(MINUTE))
-        .groupBy("key", "block", F.window("arrived", interval_text(2 * rule.memory), interval_text(rule.memory)))
+        .groupBy("key", "block", "window")
         .agg(
             F.collect_set("order").alias("orders"),
             F.count("*").alias("orders_nearby"),
@@ -87,10 +105,11 @@ def _blocks(orders: DataFrame, rule: VelocityRule) -> DataFrame:
     )
 
 
-def _events_to_examine(blocks: DataFrame, rule: VelocityRule) -> DataFrame:
+def _events_to_examine(blocks: DataFrame, rule: VelocityRule, first_start: int) -> DataFrame:
     """The orders that may belong to a burst, once for each of their periods that the micro-batch changed."""
-    # Of the two windows that are open, the older one holds all that the newer one does.
-    in_older_window = F.current_timestamp() >= shift_time("window.start", rule.memory)
+    # Of two windows that are open, the older one holds all that the newer one does. None is older than the first.
+    in_first_window = F.unix_micros("window.start") == first_start
+    in_older_window = in_first_window | (F.current_timestamp() >= shift_time("window.start", rule.memory))
     periods = F.array_intersect(periods_reached(F.col("at"), rule.span), "changed_periods")
     return (
         blocks.where(in_older_window & (F.col("orders_nearby") >= rule.min_orders))
