@@ -1,12 +1,15 @@
+import math
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, bronze_frame, order
 from tests.comparison import assert_same_rows, rows_of
-from tillstream.operators.frames import small_frame
+from tillstream.operators.frames import fingerprinted, have_same_rows, small_frame
 from tillstream.schemas import BRONZE, schema_of
 from tillstream.sources.delta_table import SESSION_SETTINGS, DeltaTable
 from tillstream.sources.files import Folder
@@ -201,6 +204,56 @@ def test_a_compaction_that_changes_rows_is_not_committed(parquet_table, stock, m
     assert parquet_table.version().number == 0
 
 
+@pytest.mark.parametrize("time_column", [None, "event_time"])
+def test_a_compaction_reads_the_old_files_only_to_rewrite_them(spark, tmp_path, monkeypatch, time_column):
+    bronze = ParquetTable(spark, str(tmp_path), BRONZE)
+    orders = bronze_frame(spark, order(), order(), order("", None, user_id=None, amount=math.nan))
+    bronze.append(orders)
+
+    def spoil_old_files():
+        for path in bronze.read().inputFiles():
+            # The damage is made up for the test: any further read of these files fails.
+            Path(urlparse(path).path).write_bytes(b"not Parquet")
+
+    after_next(monkeypatch, bronze, "_write", spoil_old_files)
+    bronze.compact(time_column)
+    assert_same_rows(bronze.read(), orders)
+
+
+@pytest.mark.parametrize("time_column", [None, "event_time"])
+@pytest.mark.parametrize(
+    "damage",
+    [lambda rows: rows.distinct(), lambda rows: rows.union(rows), lambda rows: rows.fillna("")],
+    ids=["lost", "doubled", "altered"],
+)
+def test_rows_damaged_after_they_were_read_stop_a_compaction(spark, tmp_path, monkeypatch, time_column, damage):
+    bronze = ParquetTable(spark, str(tmp_path), BRONZE)
+    bronze.append(bronze_frame(spark, order(), order(), order(time=None, user_id=None)))
+    write = bronze._write
+    monkeypatch.setattr(bronze, "_write", lambda rows, *where: write(damage(rows), *where))
+    with pytest.raises(RuntimeError, match="changed its rows"):
+        bronze.compact(time_column)
+    assert bronze.latest_version() == 0
+
+
+def test_rows_that_were_observed_twice_still_match_their_copy(stock):
+    rows = stock(("a", 1), ("a", 1), (None, None))
+    rerun, seen = fingerprinted(rows.union(rows))
+    rerun.collect()
+    assert seen.get["rows"] == 6
+    assert have_same_rows(rows, rows, seen)
+    assert not have_same_rows(rows, rows.distinct(), seen)
+
+
+@pytest.mark.parametrize("time_column", [None, "event_time"])
+def test_files_without_rows_are_compacted_away(spark, tmp_path, time_column):
+    bronze = ParquetTable(spark, str(tmp_path / "bronze"), BRONZE)
+    bronze_frame(spark).write.parquet(str(tmp_path / "export"))
+    bronze.adopt(str(tmp_path / "export"))
+    bronze.compact(time_column)
+    assert (bronze.version().operation, bronze.read().inputFiles()) == ("OPTIMIZE", [])
+
+
 def test_an_upsert_leaves_other_dates_files_alone_and_appends_go_on(spark, tmp_path):
     table, key = ParquetTable(spark, str(tmp_path), BRONZE), ["order_id", "event_time"]
     table.overwrite(bronze_frame(spark, order(), order(time=at("00:00", day=1)), order(time=None)), "event_time")

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Any, TypeVar
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -59,9 +60,41 @@ def concurrently(action: Callable[..., _Result], frames: Sequence[DataFrame], *m
         return list(pool.map(in_same_job_group, frames, *more))
 
 
-def have_same_rows(one: DataFrame, other: DataFrame) -> bool:
-    """Compare row counts and order-independent checksums, in which repeated rows count each time."""
-    values = [quoted(name) for name in one.columns]
-    checksum = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(20,0)")
-    first, second = concurrently(lambda rows: rows.agg(F.count("*"), F.sum(checksum)).first(), [one, other])
+def fingerprinted(frame: DataFrame) -> tuple[DataFrame, Observation]:
+    """The same rows, and the observation in which the first job to read them leaves their count and checksum."""
+    observation, unused_name = Observation(), f"hash_{uuid4().hex}"
+    # Hashing costs less in a column of its own than inside the observation.
+    hashed = frame.withColumn(unused_name, _row_hash(frame.columns))
+    return hashed.observe(observation, *_fingerprint(F.col(unused_name))).drop(unused_name), observation
+
+
+def have_same_rows(one: DataFrame, other: DataFrame, seen: Observation | None = None) -> bool:
+    """Compare row counts and order-independent checksums, in which repeated rows count each time.
+
+    `seen`, from `fingerprinted(one)`, spares reading `one` again. Spark observes a stage twice if it has to
+    rerun it, so a difference counts only once both frames have been read.
+    """
+
+    def measure(rows: DataFrame, known: dict[str, Any] | None) -> dict[str, Any]:
+        return known or rows.agg(*_fingerprint(_row_hash(one.columns))).first().asDict()
+
+    observed = seen and _observed(seen)
+    first, second = concurrently(measure, [one, other], [observed, None])
+    if observed and first != second:
+        first = measure(one, None)
     return first == second
+
+
+def _row_hash(columns: Sequence[str]) -> Column:
+    values = [quoted(name) for name in columns]
+    return F.xxhash64(*values, *map(F.isnull, values))
+
+
+def _fingerprint(row_hash: Column) -> list[Column]:
+    return [F.count("*").alias("rows"), F.sum(row_hash.cast("decimal(20,0)")).alias("checksum")]
+
+
+def _observed(observation: Observation) -> dict[str, Any] | None:
+    """The observed values, if any. A bare `get` waits for a job to run, and fails if Spark pruned an empty stage."""
+    outcome = observation._jo.future().value()
+    return observation.get if outcome.isDefined() and outcome.get().get().length() else None
