@@ -90,6 +90,24 @@ def test_the_layout_report_counts_rows_and_files_per_event_date(spark, bronze_ta
     assert_same_rows(bronze.layout_by_date(bronze_table.read()), expected)
 
 
+def test_the_layout_report_scans_the_table_once(spark, bronze_table, capsys):
+    bronze_table.append(bronze_frame(spark, order()))
+    bronze.layout_by_date(bronze_table.read()).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_the_layout_report_counts_repeated_missing_and_odd_order_ids(spark, bronze_table):
+    assert bronze.layout_by_date(bronze_table.read()).isEmpty()
+    nothing_known = order(None, None, amount=None, kafka_ingest_time=None)
+    bronze_table.append(bronze_frame(spark, order(), order(), order(None), nothing_known).coalesce(1))
+    named_like_a_file = order(bronze_table.read().select("_metadata.file_path").first().file_path)
+    later = bronze_frame(spark, order(), order("", "01:00", amount=math.nan), named_like_a_file)
+    bronze_table.append(later.coalesce(1))
+    expected = [(date(2025, 3, 31), 6, 3, 50.0, at("00:00"), at("01:00"), 2), (None, 1, 0, 0.0, None, None, 1)]
+    assert_same_rows(bronze.layout_by_date(bronze_table.read()), expected)
+
+
 def test_repair_makes_silver_equal_to_a_backfill_however_often_it_runs(spark, awkward_shop, silver_table):
     orders = datasets.bronze_orders(spark, awkward_shop)
     for _ in range(2):

@@ -1,12 +1,14 @@
 """Batch upkeep of the bronze table: recovering from the topic and checking the file layout."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import finite_sum
 from tillstream.functions.times import HOUR, parse_instant, period_index, utc_date
 from tillstream.operators.frames import materialize
-from tillstream.operators.joins import lookup, same_key
+from tillstream.operators.joins import lookup
 from tillstream.schemas import BRONZE, ORDER_EVENT
 from tillstream.sources.tables import Table
 from tillstream.wire import decode_orders
@@ -47,19 +49,31 @@ def missing_events(stored: DataFrame, replayed: DataFrame) -> DataFrame:
 
 
 def layout_by_date(bronze: DataFrame) -> DataFrame:
-    """Per UTC event date, what a freshly read table holds and in how many files."""
-    event_date = utc_date("event_time").alias("event_date")
-    files = (
-        bronze.select(event_date, F.col("_metadata.file_path"))
-        .groupBy("event_date")
-        .agg(F.count_distinct("file_path").alias("file_count"))
+    """Per UTC event date, what a freshly read table holds and in how many files.
+
+    One scan tallies each row under two names, its order id and its file. They share a column because a
+    second distinct count would widen the key of every order id that a task holds.
+    """
+    # No stored order id can begin with a text that is only now drawn at random.
+    file_mark = uuid4().hex
+    names = F.array("order_id", F.concat(F.lit(file_mark), "_metadata.file_path"))
+    tallies = (
+        bronze.withColumn("event_date", utc_date("event_time"))
+        .withColumn("name", F.explode(names))
+        .groupBy("event_date", "name")
+        .agg(
+            F.count("*").alias("rows"),
+            finite_sum("amount").alias("revenue"),
+            F.min("kafka_ingest_time").alias("first_ingest"),
+            F.max("kafka_ingest_time").alias("last_ingest"),
+        )
     )
-    contents = bronze.groupBy(event_date).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("order_id").alias("order_ids"),
-        finite_sum("amount").alias("total_revenue"),
-        F.min("kafka_ingest_time").alias("first_ingest"),
-        F.max("kafka_ingest_time").alias("last_ingest"),
+    is_order = F.col("name").isNull() | ~F.col("name").startswith(file_mark)
+    return tallies.groupBy("event_date").agg(
+        F.sum(F.when(is_order, F.col("rows"))).alias("row_count"),
+        F.count(F.when(is_order, F.col("name"))).alias("order_ids"),
+        F.sum(F.when(is_order, F.col("revenue"))).alias("total_revenue"),
+        F.min("first_ingest").alias("first_ingest"),
+        F.max("last_ingest").alias("last_ingest"),
+        F.count_if(~is_order).alias("file_count"),
     )
-    joined = contents.join(files, same_key(contents, files, ["event_date"]))
-    return joined.select(contents["*"], "file_count")
