@@ -5,12 +5,14 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.builders import at, bronze_frame, order
 from tests.comparison import assert_same_rows, rows_of
 from tillstream.operators.frames import fingerprinted, have_same_rows, small_frame
 from tillstream.schemas import BRONZE, schema_of
+from tillstream.session import scoped_settings
 from tillstream.sources.delta_table import SESSION_SETTINGS, DeltaTable
 from tillstream.sources.files import Folder
 from tillstream.sources.parquet_table import ParquetTable
@@ -236,6 +238,35 @@ def test_rows_damaged_after_they_were_read_stop_a_compaction(spark, tmp_path, mo
     assert bronze.latest_version() == 0
 
 
+def test_a_table_of_one_part_is_compacted_without_a_shuffle(parquet_table, stock, monkeypatch, capsys):
+    rows = [("a", 1), ("a", 1), (None, None)]
+    for _ in range(3):
+        parquet_table.append(stock(*rows))
+    write = DataFrameWriter.parquet
+
+    def explaining(writer, *args, **options):
+        writer._df.explain()
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining)
+    for _ in range(2):
+        parquet_table.compact()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+    assert len(parquet_table.read().inputFiles()) == 1
+    assert_same_rows(parquet_table.read(), rows * 3)
+
+
+def test_more_data_than_a_task_reads_is_compacted_into_several_files(spark, parquet_table, tmp_path):
+    rows = spark.range(8000, numPartitions=16).select(F.md5(F.col("id").cast("string")), "id").toDF(*STOCK.names)
+    parquet_table.append(rows)
+    over_a_quarter = Folder(spark, str(tmp_path)).total_bytes() * 2 // 7
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": str(over_a_quarter)}):
+        parquet_table.compact()
+    assert len(parquet_table.read().inputFiles()) == 4
+    assert_same_rows(parquet_table.read(), rows)
+
+
 def test_rows_that_were_observed_twice_still_match_their_copy(stock):
     rows = stock(("a", 1), ("a", 1), (None, None))
     rerun, seen = fingerprinted(rows.union(rows))

@@ -40,6 +40,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def tasks_filled_by(scan: DataFrame) -> int:
+    """How many tasks the files of `scan` fill, if each takes as many bytes as the session lets it read."""
+    size = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return size // scan.sparkSession._jconf.filesMaxPartitionBytes() + 1
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once, into the shared folder, where it survives the loss of any executor."""
     shared_folder(frame.sparkSession)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.functions.times import is_on_date
-from tillstream.operators.frames import fingerprinted, have_same_rows, materialize_measuring
+from tillstream.operators.frames import fingerprinted, have_same_rows, materialize_measuring, tasks_filled_by
 from tillstream.operators.joins import same_key
 from tillstream.sources.files import Folder, draft_name
 from tillstream.sources.tables import HISTORY, ONE_PART, BatchId, Change, Table, TableConflict, by_date
@@ -138,7 +138,11 @@ class ParquetTable(Table):
         if old := _holding(start, layout, parts=()):
             stored = self._scan(start, old)
             rows, seen = fingerprinted(stored)
-            draft, parts, count = self._write(rows, "rewritten", layout)
+            if layout == ONE_PART:
+                # No row has to move to another part, so tasks merge the files that they read without a shuffle.
+                draft, parts, count = self._write(rows.coalesce(tasks_filled_by(stored)), "rewritten/part=all")
+            else:
+                draft, parts, count = self._write(rows, "rewritten", layout)
             if not have_same_rows(stored, self._scan(start, [f"{draft}/{part}" for part in parts]), seen):
                 raise RuntimeError(f"compacting {self._root.location} would have changed its rows")
             self._commit("OPTIMIZE", draft, parts, count, lambda head, new: _swapped(start, head, old, new, layout))
